@@ -20,3 +20,12 @@ def as_column(value: ColumnOrName) -> Column:
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     return reduce(and_, conditions, F.lit(True))
+
+
+def evaluated_once(value: Column) -> Column:
+    """The value as a one-row generator, for a costly column that filters go on to use.
+
+    Catalyst copies an ordinary column's expression into every filter that it pushes below it, but
+    pushes no filter below the generator that makes the column. Such a column is never pruned.
+    """
+    return F.explode(F.array(value))

@@ -1,0 +1,53 @@
+"""Cutting quoted multi-line CSV text into records and fields.
+
+Commas separate fields, and LF or CRLF ends a record. A field that starts with a double quote may
+hold commas, line breaks and doubled quotes; if it is never closed it runs to the end of the file.
+Text after its closing quote is kept as it is. Backslashes are plain text, nothing is trimmed, empty
+fields are null and empty lines are no records.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from reeltally.functions.columns import ColumnOrName, as_column
+from reeltally.functions.text import without_byte_order_mark
+
+# Every repeated group is possessive, so matching takes linear time and constant stack.
+_QUOTED = r'"(?:[^"]+|"")*+'
+_RECORD = rf'(?:\r?\n)*+((?:[^"\r\n]+|(?<![^,\n]){_QUOTED}"?|"|\r(?!\n))*+)'
+_FIELD = rf',({_QUOTED}(?:"[^,]+)?|[^,]*)'
+_AROUND_CLOSING_QUOTE = r'(?s)"((?:[^"]+|"")*+)"?(.*)'
+_ENDS_INSIDE_QUOTES = rf'\A(?:[^"]+|(?<=[^,])"|{_QUOTED}")*+"'
+
+
+def records(content: ColumnOrName) -> Column:
+    """The text of each record of a whole file, the header first."""
+    matches = F.regexp_extract_all(without_byte_order_mark(content), F.lit(_RECORD))
+    return F.array_remove(matches, "")
+
+
+def first_record(content: ColumnOrName) -> Column:
+    """The text of a whole file's header; empty if the file has no record."""
+    return F.regexp_extract(without_byte_order_mark(content), _RECORD, 1)
+
+
+def fields(record: ColumnOrName) -> Column:
+    """The fields of a record, still to be decoded by ``value`` so that unused ones cost little."""
+    return F.regexp_extract_all(F.concat(F.lit(","), as_column(record)), F.lit(_FIELD))
+
+
+def value(field: Column) -> Column:
+    """What one of the ``fields`` stands for; null if it is empty."""
+    inside, after = (F.regexp_extract(field, _AROUND_CLOSING_QUOTE, group) for group in (1, 2))
+    return (
+        F.when(field.isin("", '"'), None)
+        .when(~field.startswith('"'), field)
+        .when(F.locate('"', field, 2) == 0, F.substr(field, F.lit(2)))
+        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
+    )
+
+
+def ends_inside_quotes(line: ColumnOrName, starts_inside: bool) -> Column:
+    """Whether a quoted field is still open at the end of a line."""
+    line = as_column(line)
+    return (F.concat(F.lit('"'), line) if starts_inside else line).rlike(_ENDS_INSIDE_QUOTES)

@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from reeltally.functions.columns import ColumnOrName, all_of, as_column
+from reeltally.functions.columns import ColumnOrName, all_of, as_column, evaluated_once
 from reeltally.functions.numbers import to_number
 from reeltally.operators.ranking import first_per_key
 from reeltally.operators.skew import join_lookup
@@ -69,13 +70,14 @@ class CleaningRules:
 
     def valid_rows(self, raw: DataFrame) -> DataFrame:
         """The rows that pass, typed and filled, with repeated keys still present."""
-        typed = read_numbers(require(raw, self.required), self.numbers)
-        return fill(keep_within(typed, self.ranges), self.fills)
+        rows = require(raw, self.required).withColumns(self._conversions)
+        return fill(keep_within(rows, self.ranges), self.fills)
 
     def clean(self, raw: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
         """Each key's first valid row in ``order``, typed and filled."""
         return first_per_key(self.valid_rows(raw), [self.key], order)
 
+    @cached_property
     def violations(self) -> dict[str, Column]:
         """For each rule in order, by name, whether a raw row breaks it."""
         broken = {f"null_{name}": as_column(name).isNull() for name in self.required}
@@ -88,12 +90,18 @@ class CleaningRules:
 
     def first_violation(self) -> Column:
         """The name of the first rule that a raw row breaks, null if it is valid."""
-        return F.coalesce(*(F.when(broken, rule) for rule, broken in self.violations().items()))
+        return F.coalesce(*(F.when(broken, rule) for rule, broken in self.violations.items()))
 
     def invalid_rows(self, raw: DataFrame) -> DataFrame:
         """The raw rows that do not pass, with their ``reason``."""
         return raw.withColumn("reason", self.first_violation()).where(F.col("reason").isNotNull())
 
+    @cached_property
+    def _conversions(self) -> dict[str, Column]:
+        """Like ``read_numbers``, but a number is not parsed again for each end of its range."""
+        numbers = {name: to_number(name, type_) for name, type_ in self.numbers.items()}
+        return {**numbers, **{name: evaluated_once(numbers[name]) for name in self.ranges}}
+
 
 def removed_rows(raw: DataFrame, rules: CleaningRules, order: str) -> DataFrame:
     """Every raw row that ``rules.clean`` leaves out, repeats of a key included.
@@ -125,7 +133,7 @@ def rule_report(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     ``violations`` counts the rows that break it, ``removed`` those that break no earlier rule,
     and ``remaining`` the rows that are left after it.
     """
-    violations = rules.violations()
+    violations = rules.violations
     valid = all_of(~as_column(rule) for rule in violations)
     # There is one row for each combination of broken rules that occurs.
     combinations = (

@@ -7,6 +7,7 @@ same ``record_id`` are copies and count once.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions.columns import evaluated_once
 from reeltally.functions.numbers import is_finite, whole_quotient
 from reeltally.functions.timings import amdahl_speedup, array_mean, finite_runs, parallel_fraction
 from reeltally.operators import distribution
@@ -154,7 +155,7 @@ def scaling_fit(timings: DataFrame, predict_for: int = 32) -> DataFrame:
 
 def _timed(timings: DataFrame) -> DataFrame:
     """The records whose finite runs have a positive mean, with that ``average_seconds``."""
-    time = F.explode(F.array(array_mean(finite_runs("runs_seconds"))))
+    time = evaluated_once(array_mean(finite_runs("runs_seconds")))
     return timings.withColumn("average_seconds", time).where(F.col("average_seconds") > 0)
 
 

@@ -1,8 +1,11 @@
 """CSV exports of the catalogue: reading, loading and checking them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.functions import csv
 from reeltally.functions.numbers import to_identifier
 from reeltally.operators.cleaning import CleaningRules
 from reeltally.operators.profiling import type_evidence
@@ -22,16 +25,7 @@ def raw_movies(records: DataFrame) -> DataFrame:
     Fields go by position, whatever the header says. Absent ones are null, extra ones ignored, and
     either makes the record ``ragged``. Only ``movie_id`` is converted.
     """
-    values = {
-        name: quoted_csv.field_value(F.get("fields", index))
-        for index, name in enumerate(MOVIE_FIELDS)
-    }
-    values["movie_id"] = to_identifier(values["movie_id"])
-    return records.where(F.col("record_no") > 0).select(
-        *FILE_ORDER,
-        *(value.alias(name) for name, value in values.items()),
-        (F.size("fields") != len(MOVIE_FIELDS)).alias("ragged"),
-    )
+    return records.where(F.col("record_no") > 0).select(*FILE_ORDER, *_movie_columns())
 
 
 def read_exports(spark: SparkSession, location: str) -> DataFrame:
@@ -97,7 +91,7 @@ def audit(files: DataFrame) -> DataFrame:
 
 def column_types(files: DataFrame) -> DataFrame:
     """The inferred type of each header column of every whole file, and the evidence for it."""
-    value = quoted_csv.field_value(F.get("fields", F.col("index")))
+    value = csv.value(F.get("fields", F.col("index")))
     return (
         quoted_csv.split_records(_with_header(files))
         .select("*", F.posexplode_outer("header").alias("index", "column_name"))
@@ -107,6 +101,14 @@ def column_types(files: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _movie_columns() -> tuple[Column, ...]:
+    values = {name: csv.value(F.get("fields", index)) for index, name in enumerate(MOVIE_FIELDS)}
+    values["movie_id"] = to_identifier(values["movie_id"])
+    values["ragged"] = F.size("fields") != len(MOVIE_FIELDS)
+    return tuple(value.alias(name) for name, value in values.items())
+
+
 def _with_header(files: DataFrame) -> DataFrame:
-    names = F.transform(quoted_csv.header_fields("content"), quoted_csv.field_value)
+    names = F.transform(csv.fields(csv.first_record("content")), csv.value)
     return files.select("file_id", "content", names.alias("header"))

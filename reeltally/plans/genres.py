@@ -168,7 +168,7 @@ def top_words(movies: DataFrame, n: int = 10) -> DataFrame:
 
     counts = materialised(
         movies.select(
-            F.explode(F.array(TAGS.distinct("genres"))).alias("genres"),
+            TAGS.distinct("genres").alias("genres"),
             F.array_distinct(letter_runs("summary")).alias("words"),
         )
         .withColumn("genre", and_null("genres"))

@@ -44,8 +44,8 @@ decade_top3 AS (
 margins AS (
     SELECT movie_id, title, year, decade, rating_score,
            avg_rating AS decade_avg_rating,
-           sign(score_units * n - units) * ((abs(score_units * n - units) + 5000 * n) // (10000 * n)
-                          sign(score_units * n - units) * ((abs(score_units * n - units) + 5000 * n) // (10000 * n))
+           sign(score_units * n - units)
+               * ((abs(score_units * n - units) + 5000 * n) // (10000 * n))
                / 100 AS rating_above_decade_avg,
            rating_count
     FROM movies JOIN decades USING (decade) JOIN decade_trend USING (decade)

@@ -1,27 +1,23 @@
-"""Quoted multi-line CSV.
-
-Commas separate fields, and LF or CRLF ends a record. A field that starts with a double quote may
-hold commas, line breaks and doubled quotes; if it is never closed it runs to the end of the file.
-Backslashes are plain text, nothing is trimmed, empty fields are null and empty lines no records.
+"""Reading and writing quoted multi-line CSV, in the dialect of ``functions.csv``.
 
 Spark's own multi-line reader cannot read contents that are held in a table, tell a record's number
-or its count of fields, or split a file among tasks. So records are cut by regular expressions.
+or its count of fields, or split a file among tasks. These readers can.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from reeltally.functions.columns import ColumnOrName, as_column
+from reeltally.functions import csv
+from reeltally.functions.columns import evaluated_once
 from reeltally.functions.numbers import to_plain_text
-from reeltally.functions.text import without_byte_order_mark
+from reeltally.sources import large_csv
 from reeltally.sources.files import read_whole_files
+from reeltally.sources.tables import is_table
 from reeltally.sources.versions import publish
 
-# All quantifiers are possessive, so matching takes linear time and constant stack.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
+# Up to this size a file is read whole by one task, which needs no shuffle.
+WHOLE_FILE_BYTES = 64 * 2**20
 
 # Spark's writer would otherwise trim values and escape quotes with a backslash.
 _WRITE_OPTIONS = {
@@ -32,53 +28,31 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",
+    "maxRecordsPerFile": 100_000,
 }
 
 
-def split_fields(record: ColumnOrName) -> Column:
-    """The fields of a record as they are written, quotes included."""
-    return F.regexp_extract_all(F.concat(F.lit(","), as_column(record)), F.lit(f",({_FIELD})"))
-
-
-def field_value(written: Column) -> Column:
-    """The value that a written field stands for; null if it is empty."""
-    unquoted = F.regexp_replace(F.substr(written, F.lit(2)), '"("?)', "$1")
-    return (
-        F.when(written.isin("", '"', '""'), None)
-        .when(written.startswith('"'), unquoted)
-        .otherwise(written)
-    )
-
-
-def header_fields(content: ColumnOrName) -> Column:
-    """The written fields of a whole file's first record."""
-    return split_fields(F.regexp_extract(without_byte_order_mark(content), _RECORD, 1))
-
-
 def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     """Replace each whole file's ``content`` by one row per record, without a shuffle.
 
-    ``record_no`` is 0 for the header. ``fields`` are as written; see ``field_value``. With
+    ``record_no`` is 0 for the header; ``csv.value`` decodes each of the ``fields``. With
     ``keep_empty_files``, a file without records gives one row in which both are null.
     """
-    texts = F.regexp_extract_all(without_byte_order_mark("content"), F.lit(_RECORD))
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    records = files.select("*", explode(F.array_remove(texts, "")).alias("record_no", "text"))
+    records = files.select("*", explode(csv.records("content")).alias("record_no", "text"))
     return _with_fields(records.drop("content"))
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    # Generating the array stops Catalyst from copying the split into every filter on a field.
-    return (
-        records.select("*", F.explode(F.array(split_fields("text"))).alias("fields"))
-        .withColumn("record_no", F.col("record_no").cast("bigint"))
-        .drop("text")
-    )
-
-
 def read_records(spark: SparkSession, location: str) -> DataFrame:
     """``file_id``, ``record_no`` and ``fields`` of CSV files, or of a table that archives them."""
-    return split_records(read_whole_files(spark, location).select("file_id", "content"))
+    small = read_whole_files(spark, location, max_bytes=WHOLE_FILE_BYTES)
+    records = split_records(small.select("file_id", "content"))
+    if is_table(location):
+        return records
+    lines = large_csv.read_lines(spark, location, above_bytes=WHOLE_FILE_BYTES)
+    if lines.isEmpty():
+        return records
+    return records.unionByName(_with_fields(large_csv.assemble_records(lines)))
 
 
 def publish_csv(rows: DataFrame, location: str) -> str:
@@ -89,3 +63,12 @@ def publish_csv(rows: DataFrame, location: str) -> str:
     doubles = [column.name for column in rows.schema if isinstance(column.dataType, DoubleType)]
     plain = rows.withColumns({name: to_plain_text(name) for name in doubles})
     return publish(plain, location, "csv", **_WRITE_OPTIONS)
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    return records.withColumns(
+        {
+            "record_no": F.col("record_no").cast("bigint"),
+            "fields": evaluated_once(csv.fields("text")),
+        }
+    ).drop("text")

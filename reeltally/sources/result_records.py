@@ -5,8 +5,10 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.functions.columns import evaluated_once
 from reeltally.functions.text import without_byte_order_mark
 from reeltally.sources.files import read_whole_files
+from reeltally.sources.tables import SCHEMAS, is_table
 
 # What precedes a record in a log, and the members of a record.
 RESULT_MARKER = "A3_RESULT_JSON="
@@ -42,10 +44,10 @@ def is_json_file() -> Column:
 
 def read_result_files(spark: SparkSession, location: str) -> DataFrame:
     """Whole result files with their ``trial_id``. Loose files of one folder form one trial."""
-    files = read_whole_files(spark, location)
-    if "trial_id" in files.columns:
-        return files
-    return files.withColumn("trial_id", F.regexp_replace("file_id", r"/[^/]*\z", ""))
+    if is_table(location):
+        return spark.read.schema(SCHEMAS["bench_files"]).parquet(location)
+    folder = F.regexp_replace("file_id", r"/[^/]*\z", "")
+    return read_whole_files(spark, location).withColumn("trial_id", folder)
 
 
 def extract_results(files: DataFrame) -> DataFrame:
@@ -59,9 +61,10 @@ def extract_results(files: DataFrame) -> DataFrame:
         F.try_element_at(marked, F.lit(-1))
     )
     carried = [name for name in files.columns if name != "content"]
-    # Generating the parsed value stops filters on the members from repeating the parse.
-    parsed = files.select(*carried, text.alias("text")).select(
-        "*", F.inline(F.array(_parse_sealed(F.col("text"))))
+    parsed = (
+        files.select(*carried, text.alias("text"))
+        .withColumn("envelope", evaluated_once(_parse_sealed(F.col("text"))))
+        .select("*", "envelope.*")
     )
     valid = (
         F.col("record").isNotNull()

@@ -18,9 +18,10 @@ MOVIE_FIELDS = (
 )
 
 RAW_MOVIE_SCHEMA = ", ".join(["movie_id bigint", *(f"{name} string" for name in MOVIE_FIELDS[1:])])
+ARCHIVE_SCHEMA = "file_id bigint, file_name string, content string"
 
 SCHEMAS = {
-    "movie_files": "file_id bigint, file_name string, content string",
+    "movie_files": ARCHIVE_SCHEMA,
     "movie_rows": f"row_no bigint, {RAW_MOVIE_SCHEMA}",
     "movie_updates": f"update_id bigint, fetched_at timestamp_ntz, {RAW_MOVIE_SCHEMA}",
     "bench_files": "file_id bigint, trial_id bigint, file_name string, content string",
