@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from reeltally.plans import exports, genres
 from reeltally.plans.catalogue import BENCHMARK_RULES
-from reeltally.sources.result_records import marker_line
+from reeltally.sources.result_records import RESULT_SCHEMA, marker_line
 from reeltally.sources.scratch import checkpointed
+from reeltally.sources.versions import publish
 
 
 class Benchmark(NamedTuple):
@@ -25,10 +26,11 @@ def query(spark: SparkSession, source: str) -> DataFrame:
     return genres.counts_and_means(movies).orderBy(F.desc("movie_count"), F.desc("avg_rating"))
 
 
-def run(spark: SparkSession, source: str, runs: int = 3) -> Benchmark:
+def run(spark: SparkSession, source: str, runs: int = 3, output: str | None = None) -> Benchmark:
     """Run the query ``runs`` times from scratch and print the result record as a marked line.
 
-    The summary job finds that line in the log.
+    The summary job finds that line in the log. It also reads the JSON file that is published if
+    an ``output`` location is given.
     """
     if runs < 1:
         raise ValueError(f"a benchmark needs at least one run, not {runs}")
@@ -45,4 +47,6 @@ def run(spark: SparkSession, source: str, runs: int = 3) -> Benchmark:
         "result_rows": result.count(),
     }
     print(marker_line(record))
+    if output:
+        publish(spark.createDataFrame([record], RESULT_SCHEMA).coalesce(1), output, "json")
     return Benchmark(result, record)

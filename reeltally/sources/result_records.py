@@ -25,6 +25,8 @@ _MEMBER_TYPES = {
     "average_seconds": ("double", _NUMERIC),
     "result_rows": ("bigint", "BIGINT"),
 }
+RESULT_SCHEMA = ", ".join(f"{name} {types[0]}" for name, types in _MEMBER_TYPES.items())
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
