@@ -16,7 +16,7 @@ from reeltally.functions.text import without_byte_order_mark
 _QUOTED = r'"(?:[^"]+|"")*+'
 _RECORD = rf'(?:\r?\n)*+((?:[^"\r\n]+|(?<![^,\n]){_QUOTED}"?|"|\r(?!\n))*+)'
 _FIELD = rf',({_QUOTED}(?:"[^,]+)?|[^,]*)'
-_AROUND_CLOSING_QUOTE = r'(?s)"((?:[^"]+|"")*+)"?(.*)'
+_UP_TO_NEXT_QUOTE = r'(?s)\G([^"]*+)"(?:(")|(.*))'
 _ENDS_INSIDE_QUOTES = rf'\A(?:[^"]+|(?<=[^,])"|{_QUOTED}")*+"'
 
 
@@ -32,22 +32,23 @@ def first_record(content: ColumnOrName) -> Column:
 
 
 def fields(record: ColumnOrName) -> Column:
-    """The fields of a record, still to be decoded by ``value`` so that unused ones cost little."""
-    return F.regexp_extract_all(F.concat(F.lit(","), as_column(record)), F.lit(_FIELD))
-
-
-def value(field: Column) -> Column:
-    """What one of the ``fields`` stands for; null if it is empty."""
-    inside, after = (F.regexp_extract(field, _AROUND_CLOSING_QUOTE, group) for group in (1, 2))
-    return (
-        F.when(field.isin("", '"'), None)
-        .when(~field.startswith('"'), field)
-        .when(F.locate('"', field, 2) == 0, F.substr(field, F.lit(2)))
-        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
-    )
+    """The values of a record's fields; an empty one is null."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), as_column(record)), F.lit(_FIELD))
+    return F.transform(written, _value)
 
 
 def ends_inside_quotes(line: ColumnOrName, starts_inside: bool) -> Column:
     """Whether a quoted field is still open at the end of a line."""
     line = as_column(line)
     return (F.concat(F.lit('"'), line) if starts_inside else line).rlike(_ENDS_INSIDE_QUOTES)
+
+
+def _value(field: Column) -> Column:
+    """Decode a match of ``_FIELD``, which keeps a closing quote only if more text follows it."""
+    inside = F.substr(field, F.lit(2))
+    return (
+        F.when(field.isin("", '"'), None)
+        .when(~field.startswith('"'), field)
+        .when(F.locate('"', field, 2) == 0, inside)
+        .otherwise(F.regexp_replace(inside, _UP_TO_NEXT_QUOTE, "$1$2$3"))
+    )

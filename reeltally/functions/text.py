@@ -14,6 +14,9 @@ BYTE_ORDER_MARK = "\ufeff"
 # What a cleaned table holds in place of an absent tag list.
 UNKNOWN = "Unknown"
 
+# The unified ideographs in everyday use, as a range of a regular expression.
+_HAN = r"\u3400-\u9fff"
+
 
 def is_missing(value: ColumnOrName) -> Column:
     """Whether a value of any type is null, empty or only spaces. Tabs and "NA" are values."""
@@ -62,8 +65,8 @@ def terms(text: ColumnOrName) -> Column:
     Han script has no spaces between words, so it yields overlapping character pairs.
     """
     text = F.lower(F.coalesce(text, F.lit("")))
-    words = F.regexp_extract_all(text, F.lit(r"[a-z[\p{L}&&\P{IsIdeographic}]]++"), 0)
-    pairs = F.regexp_extract_all(text, F.lit(r"(?=([^\x00-\u2e7f&&\p{IsIdeographic}]{2}))"), 1)
+    words = F.regexp_extract_all(text, F.lit(rf"[\p{{L}}&&[^{_HAN}]]++"), 0)
+    pairs = F.regexp_extract_all(text, F.lit(f"(?=([{_HAN}]{{2}}))"), 1)
     return F.concat(words, pairs)
 
 

@@ -1,90 +1,85 @@
-"""Themes in movie summaries, found by latent Dirichlet allocation."""
+"""Themes in movie summaries, found without looking at the genre tags."""
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.text import TAGS, terms
+from reeltally.operators.mixture import fit_mixture
+from reeltally.operators.ranking import first_per_key
 from reeltally.plans.catalogue import decade
 from reeltally.sources.scratch import checkpointed, materialised
 
-_SCHEMA = (
-    "topic int, top_terms string, main_genre string, main_genre_share double, "
-    "decade int, movies double, decade_share double"
-)
 _MAX_TERMS = 2**12
 _MIN_MOVIES_PER_TERM = 5
 # Terms in a larger share of the summaries are function words, whatever the language.
-_MAX_SHARE_PER_TERM = 0.1
+_MAX_SHARE_PER_TERM = 0.3
 _TERMS_SHOWN = 8
-_ITERATIONS = 20
 
 
 def by_decade(movies: DataFrame, count: int = 10, seed: int = 0) -> DataFrame:
-    """One row per ``topic`` and decade.
+    """One row per ``topic`` and decade, for up to ``count`` topics.
 
-    A movie is divided among the topics of its whole summary. ``movies`` adds up those parts, and
-    ``decade_share`` is the topic's part of its decade. ``top_terms`` describe the topic.
-    ``main_genre`` is the first genre that holds most of it; a low ``main_genre_share`` marks a
-    theme that the genre tags do not capture. Summaries without any known term are left out.
+    Each movie belongs to the topic that best explains its whole summary, and ``decade_share`` is
+    the topic's part of its decade. Movies without a summary, or with none of the common terms in
+    it, form the topic null. ``top_terms`` describe a topic. ``main_genre`` is the commonest first
+    genre of its movies; a low ``main_genre_share`` marks a theme that the tags do not capture.
     """
-    genre = TAGS.first("genres").alias("genre")
-    summaries = materialised(movies.select(decade(), genre, terms("summary").alias("terms")))
-    size = summaries.count()
-    vectoriser = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=_MAX_TERMS,
-        minDF=_MIN_MOVIES_PER_TERM,
-        maxDF=max(size * _MAX_SHARE_PER_TERM, _MIN_MOVIES_PER_TERM),
-        binary=True,
-    ).fit(summaries)
-    vocabulary = vectoriser.vocabulary
-    if not vocabulary:
-        return movies.sparkSession.createDataFrame([], _SCHEMA)
-
-    vectors = vectoriser.transform(summaries)
-    # Mini-batches add up to at least one pass over all summaries, and more over few.
-    batch_share = min(1.0, max(1 / _ITERATIONS, 4000 / size))
-    model = LDA(
-        k=count, seed=seed, maxIter=_ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0
-    ).fit(vectors)
-    described = sorted(model.describeTopics(_TERMS_SHOWN).collect())
-    top_terms = [" ".join(vocabulary[index] for index in row.termIndices) for row in described]
+    documents, vocabulary = _documents(movies)
+    known = F.size("terms") > 0
+    assigned = documents.where(~known).withColumn("topic", F.lit(None).cast("int"))
+    top_terms = []
+    if vocabulary:
+        readable = documents.where(known)
+        mixture = fit_mixture(readable.select("terms"), len(vocabulary), count, seed)
+        assigned = assigned.union(readable.withColumn("topic", mixture.cluster_of("terms")))
+        top_terms = [
+            " ".join(vocabulary[term] for term in telling)
+            for telling in mixture.telling_terms(_TERMS_SHOWN)
+        ]
 
-    parts = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "part")
-    cells = checkpointed(
-        model.transform(vectors)
-        .select("decade", "genre", parts)
-        .groupBy("topic", "decade", "genre")
-        .agg(F.sum("part").alias("movies"))
-        .where(F.col("movies") > 0)
-    )
-    movies_sum = F.sum("movies").alias("movies")
-    leading = (
-        cells.groupBy("topic", "genre")
-        .agg(F.when(F.col("genre").isNotNull(), F.sum("movies")).alias("movies"))
-        .groupBy("topic")
-        .agg(
-            F.max_by("genre", "movies").alias("main_genre"),
-            (F.max("movies") / F.sum("movies")).alias("main_genre_share"),
-        )
+    cells = checkpointed(assigned.groupBy("topic", "decade", "genre").count())
+    in_decade, in_topic = (
+        F.sum("movie_count").over(Window.partitionBy(name)) for name in ("decade", "topic")
     )
     return (
         cells.groupBy("topic", "decade")
-        .agg(movies_sum)
-        .join(leading, "topic")
+        .agg(F.sum("count").alias("movie_count"))
+        .join(F.broadcast(_main_genres(cells)), "topic", "left")
         .select(
             "topic",
-            F.lit(top_terms)[F.col("topic")].alias("top_terms"),
-            "main_genre",
-            "main_genre_share",
             "decade",
-            "movies",
-            (F.col("movies") / F.sum("movies").over(Window.partitionBy("decade"))).alias(
-                "decade_share"
-            ),
+            "movie_count",
+            (F.col("movie_count") / in_decade).alias("decade_share"),
+            F.lit(top_terms).cast("array<string>")[F.col("topic")].alias("top_terms"),
+            "main_genre",
+            (F.col("genre_movies") / in_topic).alias("main_genre_share"),
         )
     )
+
+
+def _documents(movies: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Each movie's ``decade``, first ``genre`` and ``terms``, which index the returned list."""
+    genre = TAGS.first("genres").alias("genre")
+    summaries = materialised(movies.select(decade(), genre, "summary"))
+    worded = summaries.withColumn("words", terms("summary"))
+    vectoriser = CountVectorizer(
+        inputCol="words",
+        outputCol="vector",
+        vocabSize=_MAX_TERMS,
+        minDF=_MIN_MOVIES_PER_TERM,
+        maxDF=max(summaries.count() * _MAX_SHARE_PER_TERM, _MIN_MOVIES_PER_TERM),
+    ).fit(worded)
+    numbers = F.unwrap_udt("vector")["indices"].alias("terms")
+    documents = materialised(vectoriser.transform(worded).select("decade", "genre", numbers))
+    return documents, vectoriser.vocabulary
+
+
+def _main_genres(cells: DataFrame) -> DataFrame:
+    """One row per topic: its commonest genre and how many of its movies have it."""
+    genres = (
+        cells.where(F.col("genre").isNotNull())
+        .groupBy("topic", F.col("genre").alias("main_genre"))
+        .agg(F.sum("count").alias("genre_movies"))
+    )
+    return first_per_key(genres, ["topic"], [F.desc("genre_movies"), "main_genre"])

@@ -12,6 +12,7 @@ from reeltally.functions.columns import ColumnOrName, all_of, as_column, evaluat
 from reeltally.functions.numbers import to_number
 from reeltally.operators.ranking import first_per_key
 from reeltally.operators.skew import join_lookup
+from reeltally.sources.scratch import materialised
 
 ANY_NUMBER = (float("-inf"), float("inf"))
 REPEATED_ID = "repeated_id"
@@ -111,7 +112,7 @@ def removed_rows(raw: DataFrame, rules: CleaningRules, order: str) -> DataFrame:
     """
     kept = f"kept_{order}"
     judged = raw.withColumn("reason", rules.first_violation())
-    shared_keys = (
+    shared_keys = materialised(
         judged.groupBy(rules.key)
         .agg(
             F.min(F.when(F.col("reason").isNull(), F.col(order))).alias(kept),

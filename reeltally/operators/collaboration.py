@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.skew import every_salt, join_lookup, salt_count, salt_of
-from reeltally.sources.scratch import materialised
+from reeltally.sources.scratch import iterate, materialised
 
 _STEPS_PER_SAVE = 6
-_MAX_SAVES = 100
 
 
 def collaboration_rank(
@@ -52,19 +51,18 @@ def collaboration_rank(
     start = people.select("member", "strength", salts.alias("salts")).withColumns(
         {"rank": F.lit(1.0), "previous": F.lit(1.0)}
     )
-    ranks = _iterate(start, seats, damping, tolerance)
+    ranks = _settled(start, seats, damping, tolerance)
     return _partner_counts(people, seats).join(ranks.select("member", "rank"), "member")
 
 
-def _iterate(state: DataFrame, seats: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    unsettled = F.abs(F.col("rank") - F.col("previous")) > tolerance * F.col("rank")
-    for _ in range(_MAX_SAVES):
+def _settled(start: DataFrame, seats: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    def several_steps(state):
         for _ in range(_STEPS_PER_SAVE):
             state = _step(state, seats, damping)
-        state = materialised(state)
-        if state.where(unsettled).isEmpty():
-            return state
-    raise RuntimeError(f"ranks did not settle to within {tolerance}")
+        return state
+
+    moving = F.abs(F.col("rank") - F.col("previous")) > tolerance * F.col("rank")
+    return iterate(start, several_steps, until=lambda state: state.where(moving).isEmpty())
 
 
 def _step(state: DataFrame, seats: DataFrame, damping: float) -> DataFrame:

@@ -4,11 +4,13 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Its i
 the logarithm of a chain's length, and neither step adds an edge or gathers a node's neighbours.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.skew import join_lookup
-from reeltally.sources.scratch import materialised
+from reeltally.sources.scratch import iterate, materialised
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -18,11 +20,9 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
         .distinct()
     )
-    steps = [_large_star, _small_star]
-    while not _only_stars(links):
-        links = materialised(steps[0](links))
-        steps.reverse()
-    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    steps = cycle([_large_star, _small_star])
+    stars = iterate(links, lambda current: next(steps)(current), until=_only_stars)
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ def nearest_neighbours(items: DataFrame, key: str, traits: Column, count: int) -
         .where(F.col("item") != F.col("neighbour"))
         .repartition("item")
         .distinct()
+        .withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared")))
     )
     order = [F.desc("similarity"), "neighbour"]
     return top_n_per_group(candidates, ["item"], order, count, "position").select(
@@ -97,9 +98,12 @@ def _matched(holdings: DataFrame, list_length: int) -> DataFrame:
     lists = _worthwhile(holdings).join(leaders, "combination")
 
     def match(leader):
-        shared = F.size(F.array_intersect("traits", leader["traits"]))
-        similarity = shared / (F.col("size") + leader["size"] - shared)
-        return F.struct(leader["item"].alias("neighbour"), similarity.alias("similarity"))
+        shared = F.filter(leader["traits"], lambda trait: F.array_contains("traits", trait))
+        return F.struct(
+            leader["item"].alias("neighbour"),
+            F.size(shared).alias("shared"),
+            (F.col("size") + leader["size"]).alias("sizes"),
+        )
 
     return (
         join_lookup(holdings, lists, ["combination"], spread=["item"], sizes="holders")

@@ -47,7 +47,10 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> Self:
         """Slice the rows. This computes and checkpoints them, so pass only the columns needed."""
         sliced = checkpointed(cut_into_slices(rows, by, order))
-        return cls(sliced, by, order, sliced.rdd.getNumPartitions() > 1)
+        if sliced.rdd.getNumPartitions() > 1:
+            return cls(sliced, by, order)
+        # A checkpoint forgets that it has one partition; saying so spares the windows a shuffle.
+        return cls(sliced.coalesce(1), by, order, several_slices=False)
 
     @property
     def rows(self) -> DataFrame:

@@ -92,12 +92,9 @@ def conflicting_copies(rows: DataFrame, key: str) -> DataFrame:
         .groupBy(key, *(compact(name).alias(name) for name in fields))
         .agg(F.count("*").alias("_copies"))
     )
-
-    def varies(value):
-        partly_null = F.count(value).between(1, F.count("*") - 1)
-        return partly_null | (F.min(value) != F.max(value))
-
-    conflicts = F.array(*(F.when(varies(as_column(name)), name) for name in fields))
+    # Unlike texts, hashes aggregate without a sort.
+    hashes = {name: F.xxhash64(as_column(name)) for name in fields}
+    conflicts = F.array(*(F.when(F.min(code) < F.max(code), name) for name, code in hashes.items()))
     return (
         variants.groupBy(key)
         .agg(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.columns import ColumnOrName, all_of
+from reeltally.sources.sizing import fits_broadcast
 
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 16_384
@@ -38,9 +39,10 @@ def join_lookup(
 ) -> DataFrame:
     """An ``inner`` or ``left`` join of rows to a table with one row per key, salting hot keys.
 
-    Adaptive execution does not split a skewed join whose other side is an aggregate on the same
-    key, which is the usual shape here. So the rows of the largest keys are divided by a hash of
-    the ``spread`` columns, and only those keys' lookup rows are repeated.
+    A lookup within the session's broadcast threshold needs no care. Beyond it, adaptive execution
+    does not split a skewed join whose other side is an aggregate on the same key, which is the
+    usual shape here. So the rows of the largest keys are divided by a hash of the ``spread``
+    columns, and only those keys' lookup rows are repeated.
 
     ``sizes`` says how many rows a key has: the name of a column of ``lookup``, or a table of the
     keys and a ``count``. By default ``rows`` are counted. It affects the balance, not the result.
@@ -48,6 +50,8 @@ def join_lookup(
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup join is inner or left, not {how}")
     keys = list(keys)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
     if sizes is None:
         sizes = rows.groupBy(*keys).count()
     elif isinstance(sizes, str):

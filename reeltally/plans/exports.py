@@ -12,7 +12,7 @@ from reeltally.operators.profiling import type_evidence
 from reeltally.operators.skew import join_lookup
 from reeltally.sources import quoted_csv
 from reeltally.sources.batch_table import BatchTable
-from reeltally.sources.scratch import checkpointed
+from reeltally.sources.scratch import reused
 from reeltally.sources.tables import MOVIE_FIELDS, RAW_MOVIE_SCHEMA
 from reeltally.sources.versions import latest_version
 
@@ -73,7 +73,7 @@ def audit(files: DataFrame) -> DataFrame:
         "long_records": is_record & (F.size("fields") > F.col("width")),
         "multiline_records": is_record & F.array_join("fields", ",").contains("\n"),
     }
-    counts = checkpointed(
+    counts = reused(
         quoted_csv.split_records(described, keep_empty_files=True)
         .groupBy("file_id", "digest", "header_ok")
         .agg(*(F.count_if(shape).alias(name) for name, shape in shapes.items()))
@@ -91,11 +91,10 @@ def audit(files: DataFrame) -> DataFrame:
 
 def column_types(files: DataFrame) -> DataFrame:
     """The inferred type of each header column of every whole file, and the evidence for it."""
-    value = csv.value(F.get("fields", F.col("index")))
     return (
         quoted_csv.split_records(_with_header(files))
         .select("*", F.posexplode_outer("header").alias("index", "column_name"))
-        .withColumn("value", F.when(F.col("record_no") > 0, value))
+        .withColumn("value", F.when(F.col("record_no") > 0, F.get("fields", F.col("index"))))
         .groupBy("file_id", (F.col("index") + 1).alias("column_no"), "column_name")
         .agg(*(measure.alias(name) for name, measure in type_evidence("value").items()))
     )
@@ -103,12 +102,12 @@ def column_types(files: DataFrame) -> DataFrame:
 
 @cache
 def _movie_columns() -> tuple[Column, ...]:
-    values = {name: csv.value(F.get("fields", index)) for index, name in enumerate(MOVIE_FIELDS)}
+    values = {name: F.get("fields", index) for index, name in enumerate(MOVIE_FIELDS)}
     values["movie_id"] = to_identifier(values["movie_id"])
     values["ragged"] = F.size("fields") != len(MOVIE_FIELDS)
     return tuple(value.alias(name) for name, value in values.items())
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    names = F.transform(csv.fields(csv.first_record("content")), csv.value)
-    return files.select("file_id", "content", names.alias("header"))
+    header = csv.fields(csv.first_record("content"))
+    return files.select("file_id", "content", header.alias("header"))

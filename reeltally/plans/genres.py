@@ -11,7 +11,7 @@ from reeltally.operators.sketches import distinct_sketch
 from reeltally.operators.skew import join_lookup
 from reeltally.operators.tags import explode_mentions, explode_tags
 from reeltally.plans.catalogue import POPULAR_FROM, decade, is_popular, is_rated, rated_score
-from reeltally.sources.scratch import checkpointed, materialised
+from reeltally.sources.scratch import materialised, reused
 
 # Texts that single-machine data frame libraries commonly read as a missing value.
 NULL_SPELLINGS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan")
@@ -99,7 +99,8 @@ def decade_totals(movies: DataFrame) -> DataFrame:
 
 def against_peers(movies: DataFrame, min_ratings: int = POPULAR_FROM) -> DataFrame:
     """Each popular rated movie's ``margin`` over all rated movies of its genre and decade."""
-    rated = explode_tags(movies.where(is_rated()).select("*", decade()), "genres", "genre")
+    needed = movies.select("movie_id", decade(), "rating_score", "rating_count", "genres")
+    rated = explode_tags(reused(needed.where(is_rated())), "genres", "genre")
     peers = (
         rated.groupBy("genre", "decade")
         .agg(
@@ -128,7 +129,7 @@ def pairs(movies: DataFrame) -> DataFrame:
     Movies are first counted per distinct set of genres, so a set is taken apart into pairs once,
     however many movies have it.
     """
-    sets = checkpointed(
+    sets = reused(
         movies.groupBy(F.sort_array(TAGS.distinct("genres")).alias("genres"))
         .agg(
             F.count("*").alias("movies"),

@@ -9,7 +9,7 @@ from reeltally.operators.ranking import top_n, top_n_per_group
 from reeltally.operators.skew import join_lookup
 from reeltally.operators.tags import explode_tags
 from reeltally.plans.catalogue import POPULAR_FROM, best_first, decade, is_popular, is_rated
-from reeltally.sources.scratch import materialised
+from reeltally.sources.scratch import materialised, reused
 
 _RATING = ("rating_score", "rating_count")
 
@@ -44,6 +44,7 @@ def best_margins(movies: DataFrame, n: int = 10, min_ratings: int = POPULAR_FROM
 
     The margin is taken from the unrounded mean and ranked after rounding to two decimals.
     """
+    movies = reused(movies.select("movie_id", "title", "year", *_RATING))
     total, count = F.col("decade_total"), F.col("decade_movies")
     decades = movies.groupBy(decade()).agg(
         F.sum(exact("rating_score")).alias("decade_total"), F.count("*").alias("decade_movies")
@@ -72,11 +73,12 @@ def best_weighted(movies: DataFrame, n: int = 100, prior_ratings: int = POPULAR_
 
     Thinly rated movies are pulled toward that mean instead of being cut off at a threshold.
     """
-    rated = movies.where(is_rated() & (F.col("rating_count") > 0))
+    shown = movies.select("movie_id", "title", *_RATING)
+    rated = reused(shown.where(is_rated() & (F.col("rating_count") > 0)))
     mean = rated.select(F.sum(exact("rating_score")).cast("double") / F.count("*")).scalar()
     votes = F.col("rating_count").cast("double")
     weighted = (votes * F.col("rating_score") + prior_ratings * mean) / (votes + prior_ratings)
-    scored = rated.select("movie_id", "title", *_RATING, weighted.alias("weighted_score"))
+    scored = rated.withColumn("weighted_score", weighted)
     return top_n(scored, [F.desc("weighted_score"), "movie_id"], n)
 
 

@@ -14,7 +14,7 @@ from reeltally.plans.catalogue import (
     is_rated,
     rated_score,
 )
-from reeltally.sources.scratch import checkpointed, materialised
+from reeltally.sources.scratch import materialised, reused
 
 # A question for the view of cleaned movies. Its window runs over one row per year, 151 at most.
 YEARLY_TREND = """
@@ -75,7 +75,7 @@ def score_histogram(movies: DataFrame) -> DataFrame:
 def per_country(movies: DataFrame) -> DataFrame:
     """Movies, co-productions, mean score and share of the decade for each producing country."""
     # Null is one more country that every movie has; it yields the decades' totals in the same pass.
-    cells = checkpointed(
+    cells = reused(
         movies.withColumn("countries", F.coalesce(TAGS.distinct("countries"), F.array()))
         .withColumn("country", F.explode(F.array_append("countries", None)))
         .groupBy("country", decade())

@@ -6,10 +6,10 @@ from reeltally.jobs import analysis, cleaning, genre_benchmark
 from reeltally.operators.cleaning import read_numbers
 from reeltally.plans import exports
 from reeltally.plans.catalogue import NUMBER_TYPES
-from reeltally.queries.inputs import cleaned_movies
+from reeltally.queries.inputs import cleaned_movies, export_files
 from reeltally.sources.quoted_csv import publish_csv
 from reeltally.sources.scratch import scratch_location
-from reeltally.sources.tables import MOVIE_FIELDS, read_table, table_path
+from reeltally.sources.tables import MOVIE_FIELDS, table_path
 
 
 def movie_cleaning_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -31,18 +31,18 @@ def genre_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the exports into a raw table that keeps every record and where it came from."""
-    files = read_table(spark, data_dir, "movie_files")
+    files = export_files(spark, data_dir)
     return exports.load(files, output or scratch_location(spark, "raw-movies"))
 
 
 def movie_csv_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each export's header and record shapes, and whether it was sent before."""
-    return exports.audit(read_table(spark, data_dir, "movie_files"))
+    return exports.audit(export_files(spark, data_dir))
 
 
 def movie_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each export's column types, and count the stray values that turn numbers into text."""
-    return exports.column_types(read_table(spark, data_dir, "movie_files"))
+    return exports.column_types(export_files(spark, data_dir))
 
 
 def movie_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

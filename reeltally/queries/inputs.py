@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.plans import catalogue
-from reeltally.sources.tables import read_table, read_table_as_stored
+from reeltally.sources.files import read_whole_files
+from reeltally.sources.tables import read_table, read_table_as_stored, table_path
 
 
 def cleaned_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +17,11 @@ def raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_as_stored(spark, data_dir, "movie_rows").drop("row_no")
 
 
+def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue's CSV exports, one whole file per row."""
+    return read_whole_files(spark, table_path(data_dir, "movie_files"))
+
+
 def tests_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The load tests and their requests."""
     return read_table(spark, data_dir, "load_tests"), read_table(spark, data_dir, "load_requests")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.sources.sizing import on_all_cores
 from reeltally.sources.tables import ARCHIVE_SCHEMA, is_table
 
 
@@ -14,7 +15,7 @@ def read_whole_files(spark: SparkSession, location: str, max_bytes: int | None =
     does not list empty ones. Loose files above ``max_bytes`` are not opened.
     """
     if is_table(location):
-        return spark.read.schema(ARCHIVE_SCHEMA).parquet(location)
+        return on_all_cores(spark.read.schema(ARCHIVE_SCHEMA).parquet(location), "file_id")
     files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
     if max_bytes is not None:
         files = files.where(F.col("_metadata.file_size") <= max_bytes)

@@ -1,10 +1,13 @@
 """The few Hadoop file system calls that PySpark does not offer. They work on any scheme."""
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -14,9 +17,19 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+def glob_escaped(location: str) -> str:
+    """A glob that matches only the location itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names directly inside a folder that match a glob, from the last to the first."""
+    file_system, path = _resolve(spark, f"{glob_escaped(folder)}/{pattern}")
+    for status in reversed(file_system.globStatus(path) or []):
+        yield status.getPath().getName()
+
+
+def remove(spark: SparkSession, scratch_folder: str) -> None:
+    """Delete a scratch folder that the caller itself has just made."""
+    file_system, path = _resolve(spark, scratch_folder)
+    file_system.delete(path, True)

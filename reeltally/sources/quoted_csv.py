@@ -17,7 +17,7 @@ from reeltally.sources.tables import is_table
 from reeltally.sources.versions import publish
 
 # Up to this size a file is read whole by one task, which needs no shuffle.
-WHOLE_FILE_BYTES = 64 * 2**20
+WHOLE_FILE_BYTES = 32 * 2**20
 
 # Spark's writer would otherwise trim values and escape quotes with a backslash.
 _WRITE_OPTIONS = {
@@ -35,8 +35,8 @@ _WRITE_OPTIONS = {
 def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     """Replace each whole file's ``content`` by one row per record, without a shuffle.
 
-    ``record_no`` is 0 for the header; ``csv.value`` decodes each of the ``fields``. With
-    ``keep_empty_files``, a file without records gives one row in which both are null.
+    A record has its ``fields`` and a ``record_no``, 0 for the header. With ``keep_empty_files``, a
+    file without records gives one row in which both are null.
     """
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
     records = files.select("*", explode(csv.records("content")).alias("record_no", "text"))

@@ -1,11 +1,14 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results that are used more than once, kept so that they outlive any executor."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltally.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,9 +47,38 @@ def materialised(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column and has a measured size, so the
     optimiser's estimates do not compound from one iteration of a loop to the next.
     """
-    location = scratch_location(rows.sparkSession, "table")
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return _written(rows, scratch_location(rows.sparkSession, "table"))
+
+
+def iterate(
+    state: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    until: Callable[[DataFrame], bool],
+    max_steps: int = 200,
+) -> DataFrame:
+    """Apply ``step`` until its result satisfies ``until``, saving each result like ``materialised``.
+
+    A table is removed once the next one is complete, so the loop never holds more than two.
+    """
+    spark = state.sparkSession
+    folder = scratch_location(spark, "loop")
+    for number in range(max_steps):
+        state = _written(step(state), f"{folder}/{number}")
+        if number > 0:
+            filesystem.remove(spark, f"{folder}/{number - 1}")
+        if until(state):
+            return state
+    raise RuntimeError(f"the loop did not settle within {max_steps} steps")
+
+
+def reused(rows: DataFrame) -> DataFrame:
+    """Let several branches of one plan share the scans and shuffles behind the rows, lazily.
+
+    Spark reuses a shuffle only among identical plans, and pushing each branch's own filters and
+    columns down would make them differ. Nothing is pushed below a generator, so select the columns
+    first.
+    """
+    return rows.select(F.inline_outer(F.array(F.struct("*"))))
 
 
 @contextmanager
@@ -56,3 +88,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

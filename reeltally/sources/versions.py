@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from reeltally.sources.filesystem import child_names, exists
+from reeltally.sources.filesystem import exists, names_descending
 
 _VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]+")
 
@@ -28,7 +28,7 @@ class Version(NamedTuple):
 def newest_first(spark: SparkSession, location: str) -> Iterator[Version]:
     """The complete versions from the highest number down, one for each number."""
     last_number = None
-    for name in reversed(child_names(spark, location)):
+    for name in names_descending(spark, location, "v[0-9]*-*"):
         match = _VERSION_NAME.fullmatch(name)
         if match and int(match[1]) != last_number and exists(spark, f"{location}/{name}/_SUCCESS"):
             last_number = int(match[1])

@@ -3,9 +3,7 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from reeltally.functions import csv
 from reeltally.plans import exports
 from reeltally.sources import quoted_csv
 from tests.awkward import BOM, HEADER
@@ -52,9 +50,8 @@ def random_texts(count, length):
 
 
 def values_by_file(records):
-    decoded = records.select("file_id", "record_no", F.transform("fields", csv.value))
     files = {}
-    for file_id, record_no, values in rows_of(decoded):
+    for file_id, record_no, values in rows_of(records.select("file_id", "record_no", "fields")):
         assert record_no == len(files.setdefault(file_id, []))
         files[file_id].append(values)
     return files
