@@ -6,7 +6,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.jobs import analysis, benchmark_summary, cleaning, genre_benchmark, word_count
+from reeltally.jobs import (
+    analysis,
+    benchmark_summary,
+    cleaning,
+    csv_profile,
+    genre_benchmark,
+    word_count,
+)
 from reeltally.plans import catalogue, exports
 from reeltally.queries.registry import QUERIES
 from reeltally.session import build_session
@@ -16,13 +23,6 @@ from reeltally.streaming.catalogue import DecadeLeaders, MissingMonitor, MovieIn
 from reeltally.streaming.load_tests import OutageSessions, RequestWindows
 from reeltally.streaming.words import WordCounts
 
-JOBS = {
-    "clean": cleaning,
-    "analyse": analysis,
-    "summarise": benchmark_summary,
-    "count-words": word_count,
-}
-
 STREAMS = {
     "movie-ingest": MovieIngest,
     "decade-leaders": DecadeLeaders,
@@ -33,44 +33,51 @@ STREAMS = {
     "speedups": Speedups,
 }
 
-_SOURCE_HELP = "a file, folder or glob, or a .parquet table that archives such files"
-_DATA_HELP = "the folder that holds the raw tables as <name>.parquet"
+# The arguments that several commands share. Each is passed to the parameter of the same name.
+_ARGUMENTS = {
+    "source": {"help": "a file, folder or glob, or a .parquet table that archives such files"},
+    "data_dir": {"help": "the folder that holds the raw tables as <name>.parquet"},
+    "output": {"help": "the job's own folder, in which it publishes its results"},
+    "--output": {"help": "where to publish the result"},
+    "--by-header": {"action": "store_true", "help": "find the fields by name, not by position"},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name and show the first rows of its result."""
-    options = _parser().parse_args(arguments)
-    if options.command == "list":
+    options = vars(_parser().parse_args(arguments))
+    command = options.pop("command")
+    if command == "list":
         for name, query in QUERIES.items():
             print(f"{name:30}{_summary(query)}")
         return
-    spark = build_session(f"reeltally {options.command}")
-    options.run(spark, options).show(options.rows, truncate=options.width)
+    run, rows, width = (options.pop(name) for name in ("run", "rows", "width"))
+    run(build_session(f"reeltally {command}"), **options).show(rows, truncate=width)
 
 
-def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return JOBS[options.command].run(spark, options.source, options.output)
+def _benchmark(spark: SparkSession, **options) -> DataFrame:
+    return genre_benchmark.run(spark, **options).genres
 
 
-def _benchmark(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return genre_benchmark.run(spark, options.source, options.runs, options.output).genres
+def _question(
+    spark: SparkSession, source: str, question: str, output: str | None, by_header: bool
+) -> DataFrame:
+    movies = exports.clean(exports.read_exports(spark, source, by_header), catalogue.ANALYSIS_RULES)
+    return _delivered(catalogue.ask(movies, question), output)
 
 
-def _question(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    movies = exports.clean(exports.read_exports(spark, options.source), catalogue.ANALYSIS_RULES)
-    return _delivered(catalogue.ask(movies, options.question), options.output)
-
-
-def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    query = QUERIES[options.name]
+def _query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame:
+    query = QUERIES[name]
     if "output" in inspect.signature(query).parameters:
-        return query(spark, options.data_dir, options.output)
-    return _delivered(query(spark, options.data_dir), options.output)
+        return query(spark, data_dir, output)
+    return _delivered(query(spark, data_dir), output)
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job = STREAMS[options.name](spark, options.output)
-    job.start(options.data_dir, options.interval).awaitTermination()
+def _stream(
+    spark: SparkSession, name: str, data_dir: str, output: str, interval: str | None
+) -> DataFrame:
+    job = STREAMS[name](spark, output)
+    job.start(data_dir, interval).awaitTermination()
     return job.result()
 
 
@@ -94,29 +101,33 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    for name, job in JOBS.items():
-        command = add_command(name, _job, _summary(job))
-        command.add_argument("source", help=_SOURCE_HELP)
-        command.add_argument("output", help="where to publish the results")
+    def add_arguments(command: argparse.ArgumentParser, *names: str) -> None:
+        for name in names:
+            command.add_argument(name, **_ARGUMENTS[name])
+
+    for name, job, flags in [
+        ("profile", csv_profile, []),
+        ("clean", cleaning, ["--by-header"]),
+        ("analyse", analysis, ["--by-header"]),
+        ("summarise", benchmark_summary, []),
+        ("count-words", word_count, []),
+    ]:
+        add_arguments(add_command(name, job.run, _summary(job)), "source", "output", *flags)
 
     command = add_command("benchmark", _benchmark, _summary(genre_benchmark))
-    command.add_argument("source", help=_SOURCE_HELP)
+    add_arguments(command, "source", "--output", "--by-header")
     command.add_argument("--runs", type=int, default=3, help="how often to run the query")
-    command.add_argument("--output", help="where to publish the result record as JSON")
 
     command = add_command("sql", _question, "Answer SQL over the cleaned exports, named movies.")
-    command.add_argument("source", help=_SOURCE_HELP)
+    add_arguments(command, "source", "--output", "--by-header")
     command.add_argument("question", help="the SQL text")
-    command.add_argument("--output", help="where to publish the answer")
 
     command = add_command("query", _query, "Run a named query.")
     command.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
-    command.add_argument("data_dir", help=_DATA_HELP)
-    command.add_argument("--output", help="where to publish the result")
+    add_arguments(command, "data_dir", "--output")
 
     command = add_command("stream", _stream, "Keep a result current as a raw table grows.")
     command.add_argument("name", choices=STREAMS)
-    command.add_argument("data_dir", help=_DATA_HELP)
-    command.add_argument("output", help="the job's own folder; give the same one to resume")
+    add_arguments(command, "data_dir", "output")
     command.add_argument("--interval", help='keep looking for new files, such as "1 minute"')
     return parser

@@ -49,14 +49,14 @@ REPORTS = {
 }
 
 
-def run(spark: SparkSession, source: str, output: str) -> DataFrame:
+def run(spark: SparkSession, source: str, output: str, by_header: bool = False) -> DataFrame:
     """Analyse the exports at ``source`` and return a digest of all reports.
 
     Publishes the cleaned ``movies`` and each of ``REPORTS`` under ``output``, and leaves the
     movies in the session as a SQL view. The reports read the stored table, each only its own
     columns, and run side by side so that their small last stages do not leave the cluster idle.
     """
-    cleaned = exports.clean(exports.read_exports(spark, source), ANALYSIS_RULES)
+    cleaned = exports.clean(exports.read_exports(spark, source, by_header), ANALYSIS_RULES)
     movies = publish_table(cleaned, f"{output}/movies")
     movies.createOrReplaceTempView(VIEW)
 

@@ -10,13 +10,13 @@ from reeltally.sources.tables import MOVIE_FIELDS
 from reeltally.sources.versions import publish_table
 
 
-def run(spark: SparkSession, source: str, output: str) -> DataFrame:
+def run(spark: SparkSession, source: str, output: str, by_header: bool = False) -> DataFrame:
     """Clean the exports at ``source`` and return the report.
 
     Publishes ``raw``, ``movies`` and ``report`` under ``output``, and prints the fields with their
     types and a few records from before and after. The CSV is parsed only once.
     """
-    raw = publish_table(exports.read_exports(spark, source), f"{output}/raw")
+    raw = publish_table(exports.read_exports(spark, source, by_header), f"{output}/raw")
     movies = publish_table(exports.clean(raw, LIGHT_RULES), f"{output}/movies")
     raw = raw.select(*MOVIE_FIELDS)
 

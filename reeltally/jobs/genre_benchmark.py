@@ -20,13 +20,19 @@ class Benchmark(NamedTuple):
     record: dict
 
 
-def query(spark: SparkSession, source: str) -> DataFrame:
+def query(spark: SparkSession, source: str, by_header: bool = False) -> DataFrame:
     """Movies and mean score per genre of the exports at ``source``, the largest genre first."""
-    movies = exports.clean(exports.read_exports(spark, source), BENCHMARK_RULES)
+    movies = exports.clean(exports.read_exports(spark, source, by_header), BENCHMARK_RULES)
     return genres.counts_and_means(movies).orderBy(F.desc("movie_count"), F.desc("avg_rating"))
 
 
-def run(spark: SparkSession, source: str, runs: int = 3, output: str | None = None) -> Benchmark:
+def run(
+    spark: SparkSession,
+    source: str,
+    runs: int = 3,
+    output: str | None = None,
+    by_header: bool = False,
+) -> Benchmark:
     """Run the query ``runs`` times from scratch and print the result record as a marked line.
 
     The summary job finds that line in the log. It also reads the JSON file that is published if
@@ -37,7 +43,7 @@ def run(spark: SparkSession, source: str, runs: int = 3, output: str | None = No
     seconds = []
     for _ in range(runs):
         start = time.perf_counter()
-        result = checkpointed(query(spark, source))
+        result = checkpointed(query(spark, source, by_header))
         seconds.append(time.perf_counter() - start)
     record = {
         "engine": "pyspark",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.skew import every_salt, join_lookup, salt_count, salt_of
 from reeltally.sources.scratch import iterate, materialised
 
-_STEPS_PER_SAVE = 6
+_STEPS_PER_SAVE = 4
 
 
 def collaboration_rank(
@@ -24,7 +24,30 @@ def collaboration_rank(
     ``members`` is the array of a work's distinct members. Ranks average 1. The iteration ends when
     no rank changes by more than ``tolerance`` times its size.
     """
-    seats = materialised(
+    people, seats = _network(works, members)
+
+    def several_steps(state):
+        for _ in range(_STEPS_PER_SAVE):
+            state = _step(state, seats, damping)
+        return state
+
+    start = people.withColumns({"rank": F.lit(1.0), "previous": F.lit(1.0)})
+    moving = F.abs(F.col("rank") - F.col("previous")) > tolerance * F.col("rank")
+    ranks = iterate(start, several_steps, until=lambda state: state.where(moving).isEmpty())
+    partners = F.col("largest.others") + F.coalesce("further", F.lit(0))
+    return (
+        people.join(ranks.select("person", "rank"), "person")
+        .join(_further_partners(seats), "person", "left")
+        .select("member", partners.alias("partners"), "rank")
+    )
+
+
+def _network(works: DataFrame, members: Column) -> tuple[DataFrame, DataFrame]:
+    """One row per ``person``, and one per seat that a person has in a ``crew``; both are numbers.
+
+    Works with the same members form one crew. The seats of a very busy person are salted.
+    """
+    named_seats = materialised(
         works.groupBy(F.sort_array(members).alias("members"))
         .agg(F.count("*").alias("works"))
         .where(F.size("members") > 1)
@@ -32,37 +55,23 @@ def collaboration_rank(
         .select("crew", "works", "others", F.explode("members").alias("member"))
     )
     people = materialised(
-        seats.groupBy("member").agg(
+        named_seats.groupBy("member")
+        .agg(
             F.count("*").alias("seats"),
+            salt_count(F.count("*")).alias("salts"),
             F.sum(F.col("works") * F.col("others")).alias("strength"),
             F.max(F.struct("others", "crew")).alias("largest"),
         )
+        .withColumn("person", F.monotonically_increasing_id())
     )
-    salts = salt_count(F.col("seats"))
-    seats = materialised(
-        join_lookup(seats, people, ["member"], spread=["crew"], sizes="seats").select(
-            "crew",
-            "works",
-            "member",
-            salt_of(["crew"], salts).alias("salt"),
-            F.col("largest.crew").alias("largest_crew"),
-        )
-    )
-    start = people.select("member", "strength", salts.alias("salts")).withColumns(
-        {"rank": F.lit(1.0), "previous": F.lit(1.0)}
+    seats = join_lookup(named_seats, people, ["member"], spread=["crew"], sizes="seats").select(
+        "crew",
+        "works",
+        "person",
+        salt_of(["crew"], F.col("salts")).alias("salt"),
+        F.col("largest.crew").alias("largest_crew"),
     )
-    ranks = _settled(start, seats, damping, tolerance)
-    return _partner_counts(people, seats).join(ranks.select("member", "rank"), "member")
-
-
-def _settled(start: DataFrame, seats: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    def several_steps(state):
-        for _ in range(_STEPS_PER_SAVE):
-            state = _step(state, seats, damping)
-        return state
-
-    moving = F.abs(F.col("rank") - F.col("previous")) > tolerance * F.col("rank")
-    return iterate(start, several_steps, until=lambda state: state.where(moving).isEmpty())
+    return people, materialised(seats)
 
 
 def _step(state: DataFrame, seats: DataFrame, damping: float) -> DataFrame:
@@ -77,10 +86,10 @@ def _step(state: DataFrame, seats: DataFrame, damping: float) -> DataFrame:
     drawn = F.col("works") * (F.sum(payment).over(Window.partitionBy("crew")) - payment)
     target = (1 - damping) + damping * F.sum("drawn")
     return (
-        state.select("*", every_salt(F.col("salts")).alias("salt"))
-        .join(seats, ["member", "salt"])
-        .select(*state.columns, drawn.alias("drawn"))
-        .groupBy("member", "strength", "salts")
+        state.withColumn("salt", every_salt(F.col("salts")))
+        .join(seats, ["person", "salt"])
+        .withColumn("drawn", drawn)
+        .groupBy("person", "strength", "salts")
         .agg(
             (momentum * target + (1 - momentum) * F.max("previous")).alias("rank"),
             F.max("rank").alias("previous"),
@@ -88,21 +97,19 @@ def _step(state: DataFrame, seats: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def _partner_counts(people: DataFrame, seats: DataFrame) -> DataFrame:
-    """The others in a member's largest crew, plus those met only in smaller ones.
+def _further_partners(seats: DataFrame) -> DataFrame:
+    """How many partners a person has beyond the others in their largest crew.
 
-    Only the latter have to be listed, so a huge crew adds no rows to the join.
+    Only these have to be listed to be counted, so a huge crew adds no rows to the join.
     """
-    seated = seats.select("crew", F.col("member").alias("partner"))
-    further = (
+    seated = seats.select("crew", F.col("person").alias("partner"))
+    return (
         seats.where(F.col("crew") != F.col("largest_crew"))
         .join(seated, "crew")
-        .where(F.col("member") != F.col("partner"))
-        .select("member", "partner", F.col("largest_crew").alias("crew"))
+        .where(F.col("person") != F.col("partner"))
+        .select("person", "partner", F.col("largest_crew").alias("crew"))
         .distinct()
         .join(seated, ["crew", "partner"], "left_anti")
-        .groupBy("member")
-        .count()
+        .groupBy("person")
+        .agg(F.count("*").alias("further"))
     )
-    partners = F.col("largest.others") + F.coalesce("count", F.lit(0))
-    return people.join(further, "member", "left").select("member", partners.alias("partners"))

@@ -109,5 +109,7 @@ def correlations(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
 
 
 def _correlation(x: str, y: str) -> Column:
-    """Like ``corr``, which fails on a constant column in ANSI mode."""
-    return clamp(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)), -1.0, 1.0)
+    """Like ``corr``, which on a constant column fails or correlates its rounding errors."""
+    varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varied, clamp(ratio, -1.0, 1.0))

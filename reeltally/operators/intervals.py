@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 from reeltally.operators.ordered import OrderedGroups
 
 
-def peak_overlap(rows: DataFrame, by: Sequence[str], start: Column, end: Column) -> DataFrame:
+def peak_overlap(
+    rows: DataFrame, by: Sequence[str], key: str, start: Column, end: Column
+) -> DataFrame:
     """Per group, the most intervals open at once (``peak``) and the first such point (``at``).
 
     An interval includes its start and excludes its end. It adds one to a running count at the
-    former and takes it off at the latter, so intervals are never compared with one another.
+    former and takes it off at the latter, so intervals are never compared with one another. At one
+    point, ends go before starts, and the unique ``key`` lets a crowd of them spread over tasks.
     """
     edges = F.array(
         F.struct(start.alias("at"), F.lit(1).alias("change")),
         F.struct(end.alias("at"), F.lit(-1).alias("change")),
     )
-    changes = (
-        rows.select(*by, F.inline(edges)).groupBy(*by, "at").agg(F.sum("change").alias("change"))
-    )
-    swept = OrderedGroups.of(changes, by, ["at"]).accumulate(sums_before={"open": F.col("change")})
-    level = F.struct((F.col("open") + F.col("change")).alias("peak"), (-F.col("at")).alias("early"))
+    ordered = OrderedGroups.of(rows.select(*by, key, F.inline(edges)), by, ["at", "change", key])
+    swept = ordered.accumulate(sums_before={"open": F.col("change")})
+    level = F.struct((F.col("open") + 1).alias("peak"), (-F.col("at")).alias("early"))
     return (
         swept.rows.where(F.col("change") > 0)
         .groupBy(*by)

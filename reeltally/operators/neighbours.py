@@ -2,10 +2,13 @@
 
 Among the items that hold a given combination of traits, those with the fewest traits are the best
 match on that combination for every other holder. So each combination needs only a short list of
-leaders, and an item is compared with the leaders of its own combinations, however many items hold
-them. Combinations grow by one trait at a time, rarest trait first, and stop growing once all their
-holders fit on the list. Whoever is left off a list is therefore matched or beaten by the leaders
-of the very combination that they share with the item.
+leaders, and an item meets only the leaders of its own combinations, however many items hold them.
+Combinations grow by one trait at a time, rarest trait first, for as long as they are crowded, that
+is, have more holders than fit on the list. Whoever is left off a list is therefore matched or
+beaten by the leaders of the very combination that they share with the item.
+
+Two items that meet at only a part of what they share get too low a similarity there. It never
+makes the cut: the whole of what they share yields the true one, or enough closer leaders.
 """
 
 from functools import reduce
@@ -17,6 +20,9 @@ from reeltally.operators.ranking import top_n_per_group
 from reeltally.operators.skew import join_lookup
 from reeltally.sources.scratch import materialised
 
+# A combination is a shorter one, known by its number, plus one more trait.
+_COMBINATION = ["parent", "trait"]
+
 
 def nearest_neighbours(items: DataFrame, key: str, traits: Column, count: int) -> DataFrame:
     """For each item, the up to ``count`` most similar others that share a trait.
@@ -24,19 +30,20 @@ def nearest_neighbours(items: DataFrame, key: str, traits: Column, count: int) -
     ``traits`` is an array without repeats. Returns ``key``, ``position`` from 1, ``neighbour`` and
     ``similarity``. The choice among equally similar neighbours is repeatable but arbitrary.
     """
-    growing, matches = _encoded(items, key, traits), []
-    while not matches or not growing.isEmpty():
-        level = materialised(_matched(_extended(growing), count + 1))
-        matches.append(level.select("item", F.inline("matches")))
-        growing = level.where(
-            (F.col("holders") > count + 1) & (F.col("used") < F.size("traits"))
-        ).drop("matches")
+    is_crowded = F.col("holders") > count + 1
+    crowds, levels = _encoded(items, key, traits), []
+    while not levels or not crowds.isEmpty():
+        holdings = _extended(crowds)
+        lists = materialised(_leader_lists(holdings, count + 1))
+        crowds = materialised(_holders_of(lists.where(is_crowded), holdings))
+        levels.append((lists, crowds))
+    lists, crowds = (reduce(DataFrame.union, tables) for tables in zip(*levels, strict=True))
     candidates = (
-        reduce(DataFrame.unionByName, matches)
+        _matches_within(lists.where(~is_crowded))
+        .union(_matches_with_leaders(crowds))
         .where(F.col("item") != F.col("neighbour"))
-        .repartition("item")
-        .distinct()
-        .withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared")))
+        .groupBy("item", "neighbour")
+        .agg(F.max("similarity").alias("similarity"))
     )
     order = [F.desc("similarity"), "neighbour"]
     return top_n_per_group(candidates, ["item"], order, count, "position").select(
@@ -51,7 +58,7 @@ def _encoded(items: DataFrame, key: str, traits: Column) -> DataFrame:
     """
     held = materialised(
         items.select(F.col(key).alias("item"), traits.alias("traits")).select(
-            "item", F.size("traits").alias("size"), F.explode("traits").alias("trait")
+            "item", F.size("traits").alias("size"), F.explode_outer("traits").alias("trait")
         )
     )
     codes = materialised(
@@ -67,70 +74,88 @@ def _encoded(items: DataFrame, key: str, traits: Column) -> DataFrame:
         .agg(F.sort_array(F.collect_list("code")).alias("traits"))
     )
     return materialised(coded).withColumns(
-        {
-            "combination": F.array().cast("array<bigint>"),
-            "used": F.lit(0),
-            "holders": F.lit(None).cast("bigint"),
-        }
+        {"number": F.lit(0), "length": F.lit(0), "holders": F.lit(None).cast("bigint")}
     )
 
 
-def _extended(growing: DataFrame) -> DataFrame:
-    """Extend each item's combination by each of its traits after the ``used`` ones."""
-    unused = F.slice("traits", F.col("used") + 1, F.size("traits"))
-    return growing.select("*", F.posexplode(unused).alias("skipped", "trait")).select(
+def _extended(crowds: DataFrame) -> DataFrame:
+    """Extend each item's combination by each of the ``traits`` that it has left."""
+    return crowds.select(
         "item",
         "size",
         "traits",
-        F.array_append("combination", F.col("trait")).alias("combination"),
-        (F.col("used") + F.col("skipped") + 1).alias("used"),
+        F.col("number").alias("parent"),
+        F.col("length").alias("parent_length"),
         F.col("holders").alias("parent_holders"),
+        F.posexplode("traits").alias("index", "trait"),
     )
 
 
-def _matched(holdings: DataFrame, list_length: int) -> DataFrame:
-    """Add each combination's number of ``holders`` and the item's ``matches`` with its leaders."""
+def _leader_lists(holdings: DataFrame, list_length: int) -> DataFrame:
+    """The ``number``, ``holders`` and ``leaders`` of each combination with several holders.
+
+    Traits that are ``common`` to all holders of the parent belong to all its extensions, and only
+    one of them makes an extension of its own. Otherwise a few items with the same forty traits
+    would be followed into each of 2^40 combinations.
+    """
+    counts = (
+        holdings.groupBy(*_COMBINATION)
+        .agg(
+            F.count("*").alias("holders"),
+            *(F.max(name).alias(name) for name in ("parent_holders", "parent_length")),
+        )
+        .where(F.col("holders") > 1)
+    )
     leaders = (
-        top_n_per_group(holdings, ["combination"], ["size", "item"], list_length, "place")
-        .groupBy("combination")
+        top_n_per_group(holdings, _COMBINATION, ["size", "item"], list_length, "place")
+        .groupBy(*_COMBINATION)
         .agg(F.collect_list(F.struct("item", "size", "traits")).alias("leaders"))
     )
-    lists = _worthwhile(holdings).join(leaders, "combination")
-
-    def match(leader):
-        shared = F.filter(leader["traits"], lambda trait: F.array_contains("traits", trait))
-        return F.struct(
-            leader["item"].alias("neighbour"),
-            F.size(shared).alias("shared"),
-            (F.col("size") + leader["size"]).alias("sizes"),
-        )
-
+    trait, parent_holders = F.col("trait"), F.col("parent_holders")
+    # Single traits have no parent to compare with, and are too many for one partition.
+    siblings = Window.partitionBy("parent", F.when(parent_holders.isNull(), trait))
+    common = F.collect_list(F.when(F.col("holders") == parent_holders, trait)).over(siblings)
     return (
-        join_lookup(holdings, lists, ["combination"], spread=["item"], sizes="holders")
-        .withColumn("matches", F.transform("leaders", match))
-        .drop("leaders", "parent_holders")
+        counts.join(leaders, _COMBINATION)
+        .withColumn("common", common)
+        .where(~F.array_contains("common", trait) | (trait == F.array_min("common")))
+        .withColumn("number", F.monotonically_increasing_id())
     )
 
 
-def _worthwhile(holdings: DataFrame) -> DataFrame:
-    """The combinations that can lead to what two items share, with their ``holders``.
-
-    If all holders of a combination also have some further trait, any two of them share that
-    trait, so extensions that skip it are dropped. Otherwise a few items with the same forty traits
-    would be followed into each of 2^40 combinations.
-    """
-    trait = F.element_at("combination", -1)
-    # Single traits have no parent to compare with, and are too many for one partition.
-    parent = F.slice("combination", 1, F.greatest(F.size("combination") - 1, F.lit(1)))
-    siblings = Window.partitionBy(parent)
-    counts = (
-        holdings.groupBy("combination")
-        .agg(F.count("*").alias("holders"), F.max("parent_holders").alias("parent_holders"))
-        .where(F.col("holders") > 1)
+def _holders_of(lists: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The items at each listed combination, with its ``length`` and its leaders' sizes."""
+    adds_trait = ~F.array_contains("common", F.col("trait"))
+    brief = lists.select(
+        *_COMBINATION,
+        "number",
+        "holders",
+        "common",
+        (F.col("parent_length") + F.size("common") + adds_trait.cast("int")).alias("length"),
+        F.map_from_arrays("leaders.item", "leaders.size").alias("leaders"),
+    )
+    later = F.slice("traits", F.col("index") + 2, F.size("traits"))
+    left = F.when(adds_trait, F.array_except(later, "common")).alias("traits")
+    return join_lookup(holdings, brief, _COMBINATION, spread=["item"], sizes="holders").select(
+        "item", "size", left, "number", "length", "holders", "leaders"
     )
-    common = F.min(F.when(F.col("holders") == F.col("parent_holders"), trait)).over(siblings)
+
+
+def _matches_within(lists: DataFrame) -> DataFrame:
+    """The similarities among the few holders of each combination that is not crowded."""
+    shared = F.col("parent_length") + F.size(F.array_intersect("traits", "other.traits"))
     return (
-        counts.withColumn("common", common)
-        .where(F.col("common").isNull() | (trait <= F.col("common")))
-        .select("combination", "holders")
+        lists.select("*", F.inline("leaders"))
+        .withColumn("other", F.explode("leaders"))
+        .select("item", F.col("other.item").alias("neighbour"), _similarity(shared, "other.size"))
     )
+
+
+def _matches_with_leaders(crowds: DataFrame) -> DataFrame:
+    """The similarities that a crowded combination guarantees between holders and leaders."""
+    leaders = crowds.select("*", F.explode("leaders").alias("neighbour", "neighbour_size"))
+    return leaders.select("item", "neighbour", _similarity(F.col("length"), "neighbour_size"))
+
+
+def _similarity(shared: Column, other_size: str) -> Column:
+    return (shared / (F.col("size") + F.col(other_size) - shared)).alias("similarity")

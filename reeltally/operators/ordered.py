@@ -35,22 +35,28 @@ class OrderedGroups:
     groups that cross a slice boundary need such rows, so that table has fewer than two rows per
     slice however large the data is, and is broadcast.
 
-    ``order`` must be unique within a group.
+    Attributes:
+        sliced: The rows with their ``SLICE``.
+        placed: The same rows with each slice in a partition of its own, ready for a window.
+            Hashing would put several slices of a hot group into one task and leave others idle.
+        by: The columns that identify a group.
+        order: The order of a group's rows, without ties.
+        several_slices: Whether anything has to be carried from part to part at all.
     """
 
     sliced: DataFrame
+    placed: DataFrame
     by: Sequence[str]
     order: Sequence[ColumnOrName]
-    several_slices: bool = True
+    several_slices: bool
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> Self:
         """Slice the rows. This computes and checkpoints them, so pass only the columns needed."""
         sliced = checkpointed(cut_into_slices(rows, by, order))
-        if sliced.rdd.getNumPartitions() > 1:
-            return cls(sliced, by, order)
-        # A checkpoint forgets that it has one partition; saying so spares the windows a shuffle.
-        return cls(sliced.coalesce(1), by, order, several_slices=False)
+        slices = sliced.rdd.getNumPartitions()
+        placed = sliced.repartitionById(slices, SLICE) if slices > 1 else sliced.coalesce(1)
+        return cls(sliced, placed, by, order, several_slices=slices > 1)
 
     @property
     def rows(self) -> DataFrame:
@@ -87,34 +93,37 @@ class OrderedGroups:
 
         columns = {name: over(self._within_part, name, value) for name, value in values.items()}
         if not self.several_slices:
-            return replace(self, sliced=self.sliced.withColumns(columns))
+            return self._continued(self.placed.withColumns(columns))
         rows = self._with_carry(
             {name: aggregate(name, value) for name, value in values.items()},
             {name: over(self._across_parts, name, F.col(name)) for name in values},
         )
         rows = rows.withColumns({name: combined(name) for name in values})
-        return replace(self, sliced=rows.drop("_carry"))
+        return self._continued(rows.drop("_carry"))
 
     def numbered(self, name: str) -> Self:
         """Add each row's number within its group, from 1."""
         counted = self.accumulate(sums_before={name: F.lit(1)})
-        return replace(self, sliced=counted.sliced.withColumn(name, F.col(name) + 1))
+        return self._continued(counted.placed.withColumn(name, F.col(name) + 1))
 
     def preceding(self, name: str, value: str, count: int) -> Self:
         """Add an array of a non-null column's values in the up to ``count`` rows just before."""
         recent = F.collect_list(value).over(self._within_part.rowsBetween(-count, -1))
         if not self.several_slices:
-            return replace(self, sliced=self.sliced.withColumn(name, recent))
-        local = self.sliced.withColumns(
+            return self._continued(self.placed.withColumn(name, recent))
+        local = self.placed.withColumns(
             {name: recent, "_place": F.row_number().over(self._within_part)}
         )
         tail = F.max_by(F.array_append(name, F.col(value)), "_place")
         earlier_tails = F.collect_list("_tail").over(self._across_parts.rowsBetween(-count, -1))
-        rows = replace(self, sliced=local)._with_carry(
+        rows = self._continued(local)._with_carry(
             {"_tail": tail}, {"values": _last(F.flatten(earlier_tails), count)}
         )
         joined = F.coalesce(_last(F.concat("_carry.values", name), count), name)
-        return replace(self, sliced=rows.withColumn(name, joined).drop("_carry", "_place"))
+        return self._continued(rows.withColumn(name, joined).drop("_carry", "_place"))
+
+    def _continued(self, placed: DataFrame) -> Self:
+        return replace(self, sliced=placed, placed=placed)
 
     @property
     def _within_part(self) -> WindowSpec:
@@ -140,7 +149,7 @@ class OrderedGroups:
             )
             .where(F.col("_parts") > 1)
         )
-        joined = self.sliced.select("*", part).join(F.broadcast(carry), "_part", "left")
+        joined = self.placed.select("*", part).join(F.broadcast(carry), "_part", "left")
         return joined.drop("_part", "_parts")
 
 

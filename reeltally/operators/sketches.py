@@ -31,6 +31,7 @@ def frequent_items(rows: DataFrame, item: str, share: float) -> DataFrame:
     a quarter of it: a frequent-items sketch with m slots errs by at most 3.5 / m of the rows.
     """
     slots, most_reported = F.lit(round(16 / share)), F.lit(round(2 / share))
+    # Grouping by a constant gives no row for no input, where combining no sketches would fail.
     merged = (
         rows.where(F.col(item).isNotNull())
         .select(item, merge_group())
@@ -39,11 +40,11 @@ def frequent_items(rows: DataFrame, item: str, share: float) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col(item), slots).alias("sketch"),
             F.count("*").alias("total"),
         )
+        .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), slots).alias("sketch"),
             F.sum("total").alias("total"),
         )
-        .where(F.col("total") > 0)
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
     return (

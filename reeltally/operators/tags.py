@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.functions.text import TAGS, TagList
+from reeltally.functions.text import TAGS, TagList, strip_white_space
 
 
 def explode_tags(rows: DataFrame, source: str, tag: str, tags: TagList = TAGS) -> DataFrame:
@@ -28,16 +28,13 @@ def explode_mentions(rows: DataFrame, source: str, tag: str, tags: TagList = TAG
     )
 
 
-def tag_table(
-    rows: DataFrame, key: str, sources: Sequence[str], tags: TagList = TAGS
-) -> DataFrame:
+def tag_table(rows: DataFrame, key: str, sources: Sequence[str], tags: TagList = TAGS) -> DataFrame:
     """Normalise list columns to one row per key, ``field`` and distinct ``tag``.
 
     ``first_position`` counts all pieces of the list from 1, also those that are no tag.
     """
-    lists = [F.struct(F.lit(name).alias("field"), F.col(name).alias("text")) for name in sources]
     return (
-        rows.select(key, F.inline(F.array(*lists)))
+        rows.unpivot(key, list(sources), "field", "text")
         .select(key, "field", F.posexplode(tags.pieces("text")).alias("index", "tag"))
         .where(tags.is_tag(F.col("tag")))
         .groupBy(key, "field", "tag")
@@ -46,3 +43,20 @@ def tag_table(
             F.count("*").cast("int").alias("mentions"),
         )
     )
+
+
+def spelling_variants(rows: DataFrame, sources: Sequence[str], tags: TagList = TAGS) -> DataFrame:
+    """Tags that differ from a more used one only in case, outer white space or Unicode form.
+
+    Each comes with its ``field`` and ``uses``, and with the ``usual_tag`` and its ``usual_uses``.
+    """
+    # This collation equates composed and decomposed letters, but tells accents apart.
+    reading = F.collate(strip_white_space(F.col("tag")), "UNICODE_CI")
+    spellings = Window.partitionBy("field", reading).orderBy(F.desc("uses"), "tag")
+    return (
+        explode_tags(rows.unpivot([], list(sources), "field", "text"), "text", "tag", tags)
+        .groupBy("field", "tag")
+        .agg(F.count("*").alias("uses"))
+        .withColumns({f"usual_{name}": F.first(name).over(spellings) for name in ("tag", "uses")})
+        .where(F.col("tag") != F.col("usual_tag"))
+    )

@@ -13,7 +13,7 @@ from reeltally.sources.result_records import RESULT_MEMBERS, is_json_file
 SETUPS = {0: "baseline", 1: "one", 2: "two"}
 
 # A line that starts with "yy/MM/dd HH:mm:ss LEVEL ".
-_LOG_ENTRY = r"[\r\n](\d\d/\d\d/\d\d \d\d:[0-5]\d:[0-5]\d [A-Z]++) "
+_LOG_ENTRY = r"[\r\n](\d\d/\d\d/\d\d \d\d:[0-5]\d:[0-5]\d [A-Z]++ [^\r\n]*+)"
 _STAMP_LENGTH = len("yy/MM/dd HH:mm:ss")
 
 
@@ -78,25 +78,14 @@ def summary_table(summaries: DataFrame) -> DataFrame:
 
 
 def log_summaries(files: DataFrame) -> DataFrame:
-    """Entries, warnings, errors and wall time of every log.
-
-    Lines without a valid stamp and level are ignored. Stamps need not be in order.
-    """
-    text = F.concat(F.lit("\n"), without_byte_order_mark("content"))
-    stamp = F.replace(F.substring("entry", 1, _STAMP_LENGTH), F.lit("/"), F.lit("-"))
-    entries = (
-        files.where(~is_json_file())
-        .select(
-            "file_id", F.explode_outer(F.regexp_extract_all(text, F.lit(_LOG_ENTRY))).alias("entry")
-        )
-        .withColumn("at", F.concat(F.lit("20"), stamp).try_cast("timestamp_ntz"))
-    )
+    """Entries, warnings, errors and wall time of every log. Stamps need not be in order."""
 
     def count_level(level):
-        return F.count(F.when(F.col("entry").endswith(f" {level}"), F.col("at")))
+        return F.count(F.when(F.col("level") == level, F.col("at")))
 
     return (
-        entries.groupBy("file_id")
+        _log_entries(files)
+        .groupBy("file_id")
         .agg(
             F.count("at").alias("entries"),
             count_level("WARN").alias("warnings"),
@@ -106,3 +95,43 @@ def log_summaries(files: DataFrame) -> DataFrame:
         )
         .withColumn("wall_seconds", seconds_between("first_at", "last_at").cast("bigint"))
     )
+
+
+def alert_patterns(files: DataFrame) -> DataFrame:
+    """Warnings and errors of all logs, grouped by their message with each number masked as ``#``.
+
+    Many ``occurrences`` in few ``logs`` point to single bad runs, many logs to a standing problem.
+    """
+    pattern = F.regexp_replace("message", "[0-9]+", "#").alias("pattern")
+    return (
+        _log_entries(files)
+        .where(F.col("level").isin("WARN", "ERROR") & F.col("at").isNotNull())
+        .groupBy("level", pattern)
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.count_distinct("file_id").alias("logs"),
+            F.min("at").alias("first_at"),
+            F.max("at").alias("last_at"),
+        )
+    )
+
+
+def _log_entries(files: DataFrame) -> DataFrame:
+    """``at``, ``level`` and ``message`` of each stamped line, and a row for a log without any.
+
+    Only rows with a valid ``at`` are entries.
+    """
+    text = F.concat(F.lit("\n"), without_byte_order_mark("content"))
+    lines = F.regexp_extract_all(text, F.lit(_LOG_ENTRY))
+    stamp = F.replace(F.substring("line", 1, _STAMP_LENGTH), F.lit("/"), F.lit("-"))
+    rest = F.substr("line", F.lit(_STAMP_LENGTH + 2))
+    return (
+        files.where(~is_json_file())
+        .select("file_id", F.explode_outer(lines).alias("line"))
+        .select(
+            "file_id",
+            F.concat(F.lit("20"), stamp).try_cast("timestamp_ntz").alias("at"),
+            F.substring_index(rest, " ", 1).alias("level"),
+            F.substr(rest, F.instr(rest, " ") + 1).alias("message"),
+        )
+    )

@@ -1,6 +1,6 @@
 """CSV exports of the catalogue: reading, loading and checking them."""
 
-from functools import cache
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,26 +12,28 @@ from reeltally.operators.profiling import type_evidence
 from reeltally.operators.skew import join_lookup
 from reeltally.sources import quoted_csv
 from reeltally.sources.batch_table import BatchTable
-from reeltally.sources.scratch import reused
+from reeltally.sources.scratch import materialised
 from reeltally.sources.tables import MOVIE_FIELDS, RAW_MOVIE_SCHEMA
-from reeltally.sources.versions import latest_version
 
 FILE_ORDER = ("file_id", "record_no")
 
 
-def raw_movies(records: DataFrame) -> DataFrame:
+def raw_movies(records: DataFrame, layout: Sequence[str] = MOVIE_FIELDS) -> DataFrame:
     """CSV records as raw movie rows: ``file_id``, ``record_no``, the fields and ``ragged``.
 
-    Fields go by position, whatever the header says. Absent ones are null, extra ones ignored, and
-    either makes the record ``ragged``. Only ``movie_id`` is converted.
+    Fields go by their position in ``layout``, whatever a file's header says. Absent ones are null,
+    extra ones ignored, and either makes the record ``ragged``. Only ``movie_id`` is converted.
     """
-    return records.where(F.col("record_no") > 0).select(*FILE_ORDER, *_movie_columns())
+    return records.where(F.col("record_no") > 0).select(*FILE_ORDER, *_movie_columns(layout))
 
 
-def read_exports(spark: SparkSession, location: str) -> DataFrame:
-    """The raw movies of a CSV file, folder or glob, a published export or an archive table."""
-    published = latest_version(spark, location)
-    return raw_movies(quoted_csv.read_records(spark, published.path if published else location))
+def read_exports(spark: SparkSession, location: str, by_header: bool = False) -> DataFrame:
+    """The raw movies of a CSV file, folder or glob, a published export or an archive table.
+
+    With ``by_header`` the first file's header gives the layout, in any order and with any extras.
+    """
+    records = quoted_csv.read_records(spark, location)
+    return raw_movies(records, quoted_csv.first_header(records) if by_header else MOVIE_FIELDS)
 
 
 def clean(raw: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -62,6 +64,7 @@ def audit(files: DataFrame) -> DataFrame:
     described = _with_header(files).select(
         "file_id",
         "content",
+        "file_bytes",
         F.sha2("content", 256).alias("digest"),
         (F.col("header") == F.lit(list(MOVIE_FIELDS))).alias("header_ok"),
         F.size("header").alias("width"),
@@ -73,7 +76,7 @@ def audit(files: DataFrame) -> DataFrame:
         "long_records": is_record & (F.size("fields") > F.col("width")),
         "multiline_records": is_record & F.array_join("fields", ",").contains("\n"),
     }
-    counts = reused(
+    counts = materialised(
         quoted_csv.split_records(described, keep_empty_files=True)
         .groupBy("file_id", "digest", "header_ok")
         .agg(*(F.count_if(shape).alias(name) for name, shape in shapes.items()))
@@ -100,14 +103,15 @@ def column_types(files: DataFrame) -> DataFrame:
     )
 
 
-@cache
-def _movie_columns() -> tuple[Column, ...]:
-    values = {name: F.get("fields", index) for index, name in enumerate(MOVIE_FIELDS)}
+def _movie_columns(layout: Sequence[str]) -> list[Column]:
+    if lacking := [name for name in MOVIE_FIELDS if name not in layout]:
+        raise ValueError(f"the exports lack the columns {lacking}")
+    fields = F.col("fields")
+    values = {name: F.get(fields, layout.index(name)) for name in MOVIE_FIELDS}
     values["movie_id"] = to_identifier(values["movie_id"])
-    values["ragged"] = F.size("fields") != len(MOVIE_FIELDS)
-    return tuple(value.alias(name) for name, value in values.items())
+    values["ragged"] = F.size(fields) != len(layout)
+    return [value.alias(name) for name, value in values.items()]
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    header = csv.fields(csv.first_record("content"))
-    return files.select("file_id", "content", header.alias("header"))
+    return files.withColumn("header", csv.fields(csv.first_record("content")))

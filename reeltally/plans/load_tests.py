@@ -91,18 +91,12 @@ def latency_estimates(
     tests: DataFrame, requests: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)
 ) -> DataFrame:
     """Estimated latency percentiles of each ``url`` over all its tests, without sorting them."""
-    located = join_lookup(
-        _once(requests, "duration_seconds"),
-        tests.select("test_id", "url"),
-        ["test_id"],
-        spread=["request_id"],
-        sizes=requests.groupBy("test_id").count(),
-    )
     shares = [percent / 100 for percent in percents]
     latencies = F.percentile_approx("duration_seconds", shares, _QUANTILE_ACCURACY)
     by_percent = F.map_from_arrays(F.lit(list(percents)), "latencies")
     return (
-        located.groupBy("url")
+        _with_test(requests, tests.select("test_id", "url"))
+        .groupBy("url")
         .agg(F.count("*").alias("requests"), latencies.alias("latencies"))
         .select("*", F.explode(by_percent).alias("percentile", "latency_seconds"))
         .select("url", "percentile", "requests", "latency_seconds")
@@ -117,7 +111,8 @@ def peak_concurrency(tests: DataFrame, requests: DataFrame) -> DataFrame:
         to_micros("finished_at").alias("end"),
         micros.alias("length"),
     )
-    peaks = peak_overlap(flights, ["test_id"], F.col("end") - F.col("length"), F.col("end"))
+    end = F.col("end")
+    peaks = peak_overlap(flights, ["test_id"], "request_id", end - F.col("length"), end)
     return peaks.join(tests, "test_id", "left").select(
         "test_id",
         F.col("peak").alias("peak_in_flight"),
@@ -171,11 +166,43 @@ def capacity_curve(tests: DataFrame, requests: DataFrame) -> DataFrame:
     return levels.withColumn("gain", F.try_divide("ok_per_second", lower))
 
 
+def failure_causes(tests: DataFrame, requests: DataFrame) -> DataFrame:
+    """Why the requests to each ``url`` failed, and each cause's ``share`` of its failures.
+
+    An unanswered request is a ``timeout`` if it lasted as long as its test allowed.
+    """
+    status = F.col("status")
+    cause = (
+        F.when(status.isNull() & (F.col("duration_seconds") >= F.col("timeout_seconds")), "timeout")
+        .when(status.isNull(), "no_connection")
+        .when(status.between(400, 499), "client_error")
+        .when(status.between(500, 599), "server_error")
+        .otherwise("other_status")
+    )
+    return (
+        _with_test(requests.where(~is_ok()), tests.select("test_id", "url", "timeout_seconds"))
+        .groupBy("url", cause.alias("cause"))
+        .agg(
+            F.count("*").alias("failures"),
+            F.count_distinct("test_id").alias("tests"),
+            F.avg("duration_seconds").alias("avg_latency_seconds"),
+        )
+        .withColumn("share", F.col("failures") / F.sum("failures").over(Window.partitionBy("url")))
+    )
+
+
 def _once(requests: DataFrame, *columns: Column | str) -> DataFrame:
     """Each request once, with its ids and only the given columns."""
     return requests.select("request_id", "test_id", *columns).distinct()
 
 
+def _with_test(requests: DataFrame, tests: DataFrame) -> DataFrame:
+    """Each request of a listed test once, with its status, its duration and the test's columns."""
+    outcomes = _once(requests, "status", "duration_seconds")
+    sizes = requests.groupBy("test_id").count()
+    return join_lookup(outcomes, tests, ["test_id"], spread=["request_id"], sizes=sizes)
+
+
 def _with_totals(tests: DataFrame, requests: DataFrame, how: str) -> DataFrame:
     """The tests with ``completed``, ``ok``, summed ``latency`` and ``total_seconds``."""
     totals = (

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.ordered import OrderedGroups
+from reeltally.operators.profiling import per_field
 from reeltally.plans.catalogue import ANALYSIS_RULES
+from reeltally.sources.tables import MOVIE_FIELDS
 
 # An update is cleaned like a catalogue row, and must also say when it was fetched.
 UPDATE_RULES = replace(ANALYSIS_RULES, required=("fetched_at", *ANALYSIS_RULES.required))
@@ -47,3 +49,20 @@ def score_history(updates: DataFrame) -> DataFrame:
             F.count_if(is_own).alias("fetches"),
         )
     )
+
+
+def field_changes(updates: DataFrame) -> DataFrame:
+    """How often each field's cleaned value differs from that in the movie's previous valid update.
+
+    Fields that seldom change need not be fetched again. Values are shuffled as 64-bit hashes.
+    """
+    fields = MOVIE_FIELDS[1:]
+    hashes = F.array(*map(F.xxhash64, fields)).alias("hashes")
+    fetches = UPDATE_RULES.valid_rows(updates).select("movie_id", *AGE, hashes).distinct()
+    paired = OrderedGroups.of(fetches, ["movie_id"], AGE).preceding("before", "hashes", 1)
+    before, now = F.get("before", 0), F.col("hashes")
+    changed = paired.rows.withColumns({name: before[n] != now[n] for n, name in enumerate(fields)})
+    counts = per_field(
+        changed, fields, lambda flag: {"refetches": F.count(flag), "changes": F.count_if(flag)}
+    )
+    return counts.withColumn("change_rate", F.try_divide("changes", "refetches"))

@@ -27,6 +27,11 @@ def driver_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_files.log_summaries(read_table(spark, data_dir, "bench_files"))
 
 
+def log_alert_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which warnings and errors recur across benchmark runs, with their numbers masked."""
+    return benchmark_files.alert_patterns(read_table(spark, data_dir, "bench_files"))
+
+
 def bench_record_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish measured run times as JSON result records and return them as read back."""
     records = benchmark_history.result_records(read_table(spark, data_dir, "bench_timings"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.jobs import genre_refresh
 from reeltally.jobs.catalogue_store import CatalogueStore
 from reeltally.operators.sampling import stratified_sample
-from reeltally.operators.tags import tag_table
+from reeltally.operators.tags import spelling_variants, tag_table
 from reeltally.plans import catalogue, matching, updates
 from reeltally.queries.inputs import cleaned_movies
 from reeltally.sources.scratch import scratch_location
@@ -35,6 +35,11 @@ def movie_tag_bridge(spark: SparkSession, data_dir: str, output: str | None = No
     return publish_table(tags, output or scratch_location(spark, "tags"))
 
 
+def tag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List stray spellings of tags, which split the statistics of one genre, country or name."""
+    return spelling_variants(cleaned_movies(spark, data_dir), catalogue.LIST_FIELDS)
+
+
 def relisted_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group films that are listed under several ids, through chains of shared titles."""
     return matching.relisting_groups(cleaned_movies(spark, data_dir))
@@ -60,6 +65,11 @@ def movie_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.score_history(read_table(spark, data_dir, "movie_updates"))
 
 
+def movie_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each field changes from one fetch of a movie to the next."""
+    return updates.field_changes(read_table(spark, data_dir, "movie_updates"))
+
+
 def genre_stats_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish genre statistics as of the end of every month in which movies were updated."""
     return genre_refresh.run(

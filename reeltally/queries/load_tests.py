@@ -27,6 +27,11 @@ def load_capacity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_tests.capacity_curve(*tests_and_requests(spark, data_dir))
 
 
+def load_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each target's failures into timeouts, refused connections and error statuses."""
+    return load_tests.failure_causes(*tests_and_requests(spark, data_dir))
+
+
 def request_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests each test really had in flight at once."""
     return load_tests.peak_concurrency(*tests_and_requests(spark, data_dir))

@@ -1,19 +1,6 @@
-WITH lines AS (
-    SELECT file_id,
-           unnest(regexp_split_to_array(regexp_replace(content, '\A\x{FEFF}', ''), '[\r\n]'))
-               AS line
-    FROM bench_files
-    WHERE lower(file_name) NOT LIKE '%.json'
-),
-entries AS (
-    SELECT file_id,
-           CASE WHEN regexp_matches(line, '\A\d\d/\d\d/\d\d \d\d:\d\d:\d\d [A-Z]+ ')
-                THEN try_strptime('20' || line[:17], '%Y/%m/%d %H:%M:%S') END AS stamp,
-           split_part(line, ' ', 3) AS level
-    FROM lines
-)
+WITH $log_entries
 SELECT file_id, count(stamp) AS entries, count(stamp) FILTER (level = 'WARN') AS warnings,
        count(stamp) FILTER (level = 'ERROR') AS errors, min(stamp) AS first_at,
        max(stamp) AS last_at, date_diff('second', first_at, last_at) AS wall_seconds
-FROM entries
+FROM log_entries
 GROUP BY file_id

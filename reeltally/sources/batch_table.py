@@ -16,8 +16,10 @@ class BatchTable:
     Appending costs as much as the batch, not as the table: each batch becomes a version folder of
     its own, and ``merge`` combines rows on reading, for instance by keeping the newest row of a
     key or by adding up counts. ``merge`` must return the columns it is given, and the same rows
-    whether or not some of its input was merged before. After ``snapshot_every`` batches the merged
-    rows are saved, so a reader never opens more than that many folders. There is one writer.
+    whether or not some of its input was merged before. There is one writer.
+
+    To keep reads short, the merged rows are saved after ``snapshot_every`` batches, and later each
+    time the history has grown by a quarter, so that saving never dominates the cost of appending.
     """
 
     spark: SparkSession
@@ -45,7 +47,7 @@ class BatchTable:
         if batch_no < expected:
             return False
         write_version(rows.write.format("parquet"), self._batches, batch_no)
-        if len(self._folders()) > self.snapshot_every:
+        if self.merge and len(self._folders()) > max(self.snapshot_every, batch_no // 5):
             write_version(self.read().write.format("parquet"), self._snapshots, batch_no)
         return True
 

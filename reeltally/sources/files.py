@@ -7,25 +7,28 @@ from reeltally.sources.sizing import on_all_cores
 from reeltally.sources.tables import ARCHIVE_SCHEMA, is_table
 
 
-def read_whole_files(spark: SparkSession, location: str, max_bytes: int | None = None) -> DataFrame:
-    """One row per file: ``file_id``, ``file_name`` and ``content``.
+def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
+    """One row per file: ``file_id``, ``file_name``, ``content`` and ``file_bytes``.
 
     ``file_id`` identifies a file and gives the delivery order. An archive table brings its own.
-    For a file, folder or glob it is the file's path, so loose files count in path order; Spark
-    does not list empty ones. Loose files above ``max_bytes`` are not opened.
+    For a file, folder or glob it is the file's path, so loose files count in path order. Spark
+    does not list empty ones, and does not open those that a filter on ``file_bytes`` rules out.
     """
     if is_table(location):
-        return on_all_cores(spark.read.schema(ARCHIVE_SCHEMA).parquet(location), "file_id")
-    files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-    if max_bytes is not None:
-        files = files.where(F.col("_metadata.file_size") <= max_bytes)
-    return files.select(
+        return archived_files(spark.read.schema(ARCHIVE_SCHEMA).parquet(location))
+    return spark.read.text(location, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("content"),
+        F.col("_metadata.file_size").alias("file_bytes"),
     )
 
 
+def archived_files(archive: DataFrame) -> DataFrame:
+    """Rows of an archive table in the form of ``read_whole_files``."""
+    return on_all_cores(archive, "file_id").withColumn("file_bytes", F.octet_length("content"))
+
+
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """One ``line_text`` per line of plain text files, or of a table that archives such lines."""
     if is_table(location):

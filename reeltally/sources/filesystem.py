@@ -3,17 +3,19 @@
 import re
 from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
@@ -24,12 +26,6 @@ def glob_escaped(location: str) -> str:
 
 def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The names directly inside a folder that match a glob, from the last to the first."""
-    file_system, path = _resolve(spark, f"{glob_escaped(folder)}/{pattern}")
+    file_system, path = resolve(spark, f"{glob_escaped(folder)}/{pattern}")
     for status in reversed(file_system.globStatus(path) or []):
         yield status.getPath().getName()
-
-
-def remove(spark: SparkSession, scratch_folder: str) -> None:
-    """Delete a scratch folder that the caller itself has just made."""
-    file_system, path = _resolve(spark, scratch_folder)
-    file_system.delete(path, True)

@@ -10,14 +10,18 @@ from pyspark.sql.types import DoubleType
 
 from reeltally.functions import csv
 from reeltally.functions.columns import evaluated_once
-from reeltally.functions.numbers import to_plain_text
+from reeltally.functions.numbers import bucket_start, to_plain_text
 from reeltally.sources import large_csv
 from reeltally.sources.files import read_whole_files
+from reeltally.sources.sizing import estimated_bytes
 from reeltally.sources.tables import is_table
-from reeltally.sources.versions import publish
+from reeltally.sources.versions import latest_version, publish
 
-# Up to this size a file is read whole by one task, which needs no shuffle.
+# Up to this size a file is read whole by one task. Larger loose files are read block by block.
 WHOLE_FILE_BYTES = 32 * 2**20
+# Parsing this much never holds up a stage, however small the other files are.
+SMALL_FILE_BYTES = 4 * 2**20
+_RECORDS_DEALT_TOGETHER = 256
 
 # Spark's writer would otherwise trim values and escape quotes with a backslash.
 _WRITE_OPTIONS = {
@@ -32,29 +36,65 @@ _WRITE_OPTIONS = {
 }
 
 
-def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """Replace each whole file's ``content`` by one row per record, without a shuffle.
+def read_records(spark: SparkSession, location: str) -> DataFrame:
+    """``file_id``, ``record_no`` (0 for the header) and ``fields`` of CSV files.
 
-    A record has its ``fields`` and a ``record_no``, 0 for the header. With ``keep_empty_files``, a
-    file without records gives one row in which both are null.
+    The location is a file, folder or glob, a published export or a table that archives files.
     """
-    explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    records = files.select("*", explode(csv.records("content")).alias("record_no", "text"))
-    return _with_fields(records.drop("content"))
-
-
-def read_records(spark: SparkSession, location: str) -> DataFrame:
-    """``file_id``, ``record_no`` and ``fields`` of CSV files, or of a table that archives them."""
-    small = read_whole_files(spark, location, max_bytes=WHOLE_FILE_BYTES)
-    records = split_records(small.select("file_id", "content"))
     if is_table(location):
-        return records
+        return split_records(read_whole_files(spark, location).drop("file_name"))
+    if published := latest_version(spark, location):
+        location = published.path
+    whole = read_whole_files(spark, location).where(F.col("file_bytes") <= WHOLE_FILE_BYTES)
+    records = split_records(whole.drop("file_name"))
     lines = large_csv.read_lines(spark, location, above_bytes=WHOLE_FILE_BYTES)
     if lines.isEmpty():
         return records
     return records.unionByName(_with_fields(large_csv.assemble_records(lines)))
 
 
+def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
+    """Replace each whole file's ``content`` and ``file_bytes`` by ``record_no`` and ``fields``.
+
+    A file is parsed where it is read, without a shuffle, unless it is more than one core's share
+    of the input; then its records are dealt out among the tasks first. With ``keep_empty_files``,
+    a file without records gives one row in which both new columns are null.
+    """
+    explode = F.posexplode_outer if keep_empty_files else F.posexplode
+    texts = explode(csv.records("content")).alias("record_no", "text")
+
+    def cut(some_files):
+        return some_files.select("*", texts).drop("content", "file_bytes")
+
+    total_bytes = estimated_bytes(files)
+    if total_bytes <= SMALL_FILE_BYTES:
+        return _with_fields(cut(files))
+    share = total_bytes // files.sparkSession.sparkContext.defaultParallelism
+    oversized = F.col("file_bytes") > min(max(share, SMALL_FILE_BYTES), WHOLE_FILE_BYTES)
+    dealt_out = cut(files.where(oversized)).repartition(
+        "file_id", bucket_start("record_no", _RECORDS_DEALT_TOGETHER)
+    )
+    return _with_fields(cut(files.where(~oversized)).union(dealt_out))
+
+
+def first_header(records: DataFrame) -> list[str]:
+    """The column names of the first file; an empty or repeated one is named by its position."""
+    header = records.where(F.col("record_no") == 0).orderBy("file_id").select("fields").first()
+    names = header.fields if header else []
+    folded = [name and name.lower() for name in names]
+    return [
+        name if name and folded.index(name.lower()) == index else f"_c{index}"
+        for index, name in enumerate(names)
+    ]
+
+
+def read_columns(spark: SparkSession, location: str) -> DataFrame:
+    """Any CSV files as one table of text columns, named by the header of the first file."""
+    records = read_records(spark, location)
+    columns = (F.get("fields", n).alias(name) for n, name in enumerate(first_header(records)))
+    return records.where(F.col("record_no") > 0).select(*columns)
+
+
 def publish_csv(rows: DataFrame, location: str) -> str:
     """Publish the rows as CSV files that read back unchanged, and return their folder.
 

@@ -49,7 +49,7 @@ def read_result_files(spark: SparkSession, location: str) -> DataFrame:
     if is_table(location):
         return spark.read.schema(SCHEMAS["bench_files"]).parquet(location)
     folder = F.regexp_replace("file_id", r"/[^/]*\z", "")
-    return read_whole_files(spark, location).withColumn("trial_id", folder)
+    return read_whole_files(spark, location).drop("file_bytes").withColumn("trial_id", folder)
 
 
 def extract_results(files: DataFrame) -> DataFrame:

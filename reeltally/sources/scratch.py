@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.sources import filesystem
+from reeltally.sources.sizing import unsplit_if_tiny
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -56,16 +57,17 @@ def iterate(
     until: Callable[[DataFrame], bool],
     max_steps: int = 200,
 ) -> DataFrame:
-    """Apply ``step`` until its result satisfies ``until``, saving each result like ``materialised``.
+    """Apply ``step`` until its result satisfies ``until``, saving each one like ``materialised``.
 
-    A table is removed once the next one is complete, so the loop never holds more than two.
+    The loop removes each table it wrote once the next is complete, so it holds at most two.
     """
     spark = state.sparkSession
     folder = scratch_location(spark, "loop")
     for number in range(max_steps):
         state = _written(step(state), f"{folder}/{number}")
         if number > 0:
-            filesystem.remove(spark, f"{folder}/{number - 1}")
+            file_system, own_table = filesystem.resolve(spark, f"{folder}/{number - 1}")
+            file_system.delete(own_table, True)
         if until(state):
             return state
     raise RuntimeError(f"the loop did not settle within {max_steps} steps")
@@ -92,4 +94,4 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _written(rows: DataFrame, location: str) -> DataFrame:
     rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return unsplit_if_tiny(rows.sparkSession.read.schema(rows.schema).parquet(location))

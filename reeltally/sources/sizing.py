@@ -2,11 +2,18 @@
 
 from pyspark.sql import DataFrame
 
+# Adaptive execution would merge the partitions of a shuffle this small into one anyway.
+TINY_BYTES = 2**20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate, which goes by the size of the files behind the rows."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast the rows in a join, going by the size of their files."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether the rows are within the session's threshold for broadcast joins."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
@@ -19,3 +26,9 @@ def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
     if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores, key)
+
+
+def unsplit_if_tiny(scan: DataFrame) -> DataFrame:
+    """Tell Spark that one tiny file is one partition, which spares what follows its shuffles."""
+    is_tiny = estimated_bytes(scan) <= TINY_BYTES and len(scan.inputFiles()) == 1
+    return scan.coalesce(1) if is_tiny else scan

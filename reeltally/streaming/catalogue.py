@@ -9,9 +9,10 @@ from reeltally.operators.cleaning import require
 from reeltally.operators.profiling import per_field
 from reeltally.operators.ranking import first_per_key
 from reeltally.plans import exports, rankings
-from reeltally.plans.catalogue import ANALYSIS_RULES, MOVIE_SCHEMA, decade
+from reeltally.plans.catalogue import ANALYSIS_RULES, MOVIE_SCHEMA, decade, is_popular
 from reeltally.plans.updates import AGE, UPDATE_RULES, newest_first
 from reeltally.sources.batch_table import BatchTable
+from reeltally.sources.files import archived_files
 from reeltally.sources.quoted_csv import split_records
 from reeltally.sources.scratch import cached
 from reeltally.sources.tables import MOVIE_FIELDS, RAW_MOVIE_SCHEMA
@@ -43,12 +44,13 @@ class MovieIngest(StreamJob):
         )
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        return exports.raw_movies(split_records(arriving)).drop("ragged")
+        return arriving.select("file_id", "content")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            self.invalid.append(ANALYSIS_RULES.invalid_rows(batch), batch_no)
-            self.movies.append(ANALYSIS_RULES.clean(batch, exports.FILE_ORDER), batch_no)
+        records = split_records(archived_files(batch))
+        with cached(exports.raw_movies(records).drop("ragged")) as raw:
+            self.invalid.append(ANALYSIS_RULES.invalid_rows(raw), batch_no)
+            self.movies.append(ANALYSIS_RULES.clean(raw, exports.FILE_ORDER), batch_no)
 
     def result(self) -> DataFrame:
         return self.movies.read()
@@ -105,7 +107,7 @@ class DecadeLeaders(StreamJob):
         before = leaders.select("movie_id", F.col("decade").alias("led"), merit.alias("led_with"))
         # There are at most three leaders in each of 16 decades.
         fallen = changed.join(F.broadcast(before), "movie_id").where(
-            (decade() != F.col("led")) | (merit < F.col("led_with"))
+            (decade() != F.col("led")) | (merit < F.col("led_with")) | ~is_popular()
         )
         if not fallen.isEmpty():
             return self.movies.read()

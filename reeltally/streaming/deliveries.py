@@ -10,20 +10,22 @@ def first_deliveries(batch: DataFrame, batch_no: int, key: str, location: str) -
     """The rows of a batch whose ``key`` no earlier batch had, once each. Equal keys are copies.
 
     The rows seen so far are kept as a table at ``location``. Streaming ``dropDuplicates`` would
-    hold every key in executor state for good, and send all copies of a row to one task. Keys are
-    delivery numbers, so Parquet's statistics let the lookup skip most of that table.
+    hold every key in executor state for good, and send all copies of a row to one task. Of that
+    table, only the keys in the batch's range are read, and the batch's own keys narrow them down,
+    so a batch that is small enough to broadcast never makes the history shuffle.
     """
     seen = BatchTable(
         batch.sparkSession,
         location,
         batch.schema.toNullable().toDDL(),
         merge=lambda rows: rows.orderBy(key),
-        snapshot_every=512,
+        snapshot_every=128,
     )
     fresh = batch.distinct()
     if batch_no > 0:
         lowest, highest = batch.select(F.min(key), F.max(key)).first()
         earlier = seen.read_unmerged(before=batch_no).where(F.col(key).between(lowest, highest))
-        fresh = fresh.join(earlier, key, "left_anti")
+        repeated = earlier.select(key).join(batch.select(key).distinct(), key, "left_semi")
+        fresh = fresh.join(repeated, key, "left_anti")
     seen.append(fresh, batch_no)
     return seen.read_batch(batch_no)

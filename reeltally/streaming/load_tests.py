@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.numbers import bucket_start
 from reeltally.functions.times import MICROS_PER_SECOND, from_micros, period_start, to_micros
 from reeltally.operators.intervals import merge_nearby
+from reeltally.operators.skew import join_lookup
 from reeltally.plans.load_tests import is_ok
 from reeltally.sources.batch_table import BatchTable
 from reeltally.streaming.deliveries import first_deliveries
@@ -104,9 +105,7 @@ class OutageSessions(StreamJob):
             )
             .drop("period")
         )
-        stored = self.bursts.read_unmerged(before=batch_no)
-        tests = fresh.select("test_id").distinct()
-        affected = self._net(stored.join(tests, "test_id", "left_semi"))
+        affected = self._net(self._within_reach(self.bursts.read_unmerged(before=batch_no), fresh))
         united = merge_nearby(
             pieces.unionByName(affected.drop("sign")),
             ["test_id"],
@@ -132,6 +131,18 @@ class OutageSessions(StreamJob):
             )
         )
 
+    def _within_reach(self, bursts: DataFrame, failures: DataFrame) -> DataFrame:
+        """The bursts that lie in or next to the time that their test's new failures span."""
+        spans = failures.groupBy("test_id").agg(
+            (F.min("at") - self.gap_micros).alias("earliest"),
+            (F.max("at") + self.gap_micros).alias("latest"),
+        )
+        return (
+            join_lookup(bursts, spans, ["test_id"], spread=["first"])
+            .where((F.col("last") >= F.col("earliest")) & (F.col("first") <= F.col("latest")))
+            .select(*bursts.columns)
+        )
+
     @classmethod
     def _net(cls, rows: DataFrame) -> DataFrame:
         return (

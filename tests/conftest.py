@@ -6,6 +6,7 @@ import pytest
 
 from reeltally.operators import skew
 from reeltally.session import build_session
+from reeltally.sources import quoted_csv, sizing
 from reeltally.sources.tables import SCHEMAS
 from tests import awkward
 from tests.support import settings, write_tables
@@ -19,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tests spend their time on planning, where the optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -47,6 +50,8 @@ def empty_dir(tmp_path_factory):
 def as_if_large(spark, monkeypatch):
     """Make small data take the paths of large data: many slices, salted keys, shuffled joins."""
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
+    monkeypatch.setattr(sizing, "TINY_BYTES", -1)
+    monkeypatch.setattr(quoted_csv, "SMALL_FILE_BYTES", 100)
     large = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

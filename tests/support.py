@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+import re
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -81,9 +83,14 @@ def assert_matches_sql(frame, data_dir, name) -> None:
 
 
 def executed_plan(frame) -> str:
-    """Run a DataFrame and return the physical plan that adaptive execution ended with."""
+    """Run a DataFrame and describe the operators that adaptive execution ended up with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    text = printed.getvalue()
+    final_trees = re.findall(r"(?s)== Final Plan ==(.*?)== Initial Plan ==", text)
+    final = set(re.findall(r"\(\d+\)", "".join(final_trees)))
+    return "\n".join(part for part in text.split("\n\n") if part.strip().split(" ")[0] in final)
 
 
 @contextmanager

@@ -6,6 +6,7 @@ import pytest
 
 from reeltally.plans import exports
 from reeltally.sources import quoted_csv
+from reeltally.sources.files import archived_files
 from tests.awkward import BOM, HEADER
 from tests.support import rows_of, settings
 
@@ -59,7 +60,7 @@ def values_by_file(records):
 
 def split(spark, contents):
     files = spark.createDataFrame(list(enumerate(contents)), "file_id int, content string")
-    found = values_by_file(quoted_csv.split_records(files))
+    found = values_by_file(quoted_csv.split_records(archived_files(files)))
     return [found.get(file_id, []) for file_id in range(len(contents))]
 
 
@@ -126,9 +127,8 @@ def test_a_location_may_be_a_folder_a_file_or_a_glob(spark, tmp_path, location):
 def test_loading_a_file_again_adds_no_rows(spark, tmp_path):
     def load(*file_ids):
         files = [(file_id, f"{HEADER}\n7,Same\n7,Same\n") for file_id in file_ids]
-        table = exports.load(
-            spark.createDataFrame(files, "file_id bigint, content string"), str(tmp_path)
-        )
+        archive = spark.createDataFrame(files, "file_id bigint, content string")
+        table = exports.load(archived_files(archive), str(tmp_path))
         return rows_of(table.select("file_id", "record_no"))
 
     assert load(1) == [(1, 1), (1, 2)]
