@@ -40,15 +40,6 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def compact(text: ColumnOrName) -> Column:
-    """A stand-in of at most 64 bytes that is equal exactly when the texts are equal.
-
-    Long texts become their SHA-256 digest, which is longer than any text kept as it is.
-    """
-    text = as_column(text).cast("string")
-    return F.when(F.octet_length(text) >= 64, F.sha2(text, 256)).otherwise(text)
-
-
 def space_separated(text: ColumnOrName) -> Column:
     """The pieces between single spaces, empty ones included."""
     return F.split(text, " ")

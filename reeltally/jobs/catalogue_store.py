@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.plans.catalogue import MOVIE_SCHEMA
-from reeltally.plans.updates import AGE, UPDATE_RULES
+from reeltally.plans.updates import UPDATE_RULES, newest_versions
 from reeltally.sources.batch_table import BatchTable
 from reeltally.sources.tables import MOVIE_FIELDS, SCHEMAS
 
@@ -17,8 +17,13 @@ class CatalogueStore:
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        schema = f"{MOVIE_SCHEMA}, fetched_at timestamp_ntz, update_id bigint, original boolean"
-        self._movies = BatchTable(spark, f"{location}/movies", schema, _newest_versions)
+        self._originals = BatchTable(spark, f"{location}/originals", MOVIE_SCHEMA)
+        self._changed = BatchTable(
+            spark,
+            f"{location}/changed",
+            f"{MOVIE_SCHEMA}, fetched_at timestamp_ntz, update_id bigint",
+            newest_versions,
+        )
         self._invalid = BatchTable(
             spark,
             f"{location}/invalid_updates",
@@ -28,39 +33,31 @@ class CatalogueStore:
 
     def initialise(self, movies: DataFrame) -> None:
         """Store the cleaned catalogue, unless the store already has one."""
-        untouched = {
-            "fetched_at": F.lit(None).cast("timestamp_ntz"),
-            "update_id": F.lit(None).cast("bigint"),
-            "original": F.lit(True),
-        }
-        self._movies.append(movies.withColumns(untouched), batch_no=0)
+        self._originals.append(movies, batch_no=0)
 
     def merge(self, updates: DataFrame) -> None:
         """Replace or insert the movies that have a valid raw update, and set the others aside."""
-        if self._movies.next_batch_no() == 0:
+        if self._originals.next_batch_no() == 0:
             raise RuntimeError("initialise the store before merging updates into it")
         self._invalid.append(UPDATE_RULES.invalid_rows(updates))
-        valid = UPDATE_RULES.valid_rows(updates).withColumn("original", F.lit(False))
-        self._movies.append(_newest_versions(valid))
+        self._changed.append(newest_versions(UPDATE_RULES.valid_rows(updates)))
 
     def movies(self) -> DataFrame:
-        """The current movies, with the winning ``update_id`` and the ``action`` that it took."""
-        action = (
-            F.when(F.col("update_id").isNull(), "kept")
-            .when(F.col("original"), "updated")
-            .otherwise("inserted")
+        """The current movies, with the winning ``update_id`` and the ``action`` that it took.
+
+        While the changed ids are few enough for Spark to broadcast, the other rows never shuffle.
+        """
+        originals, changed = self._originals.read(), self._changed.read()
+        changed_ids = self._changed.read_unmerged().select("movie_id")
+        kept = originals.join(changed_ids, "movie_id", "left_anti")
+        replaced = originals.select("movie_id").join(changed_ids, "movie_id", "left_semi")
+        return (
+            changed.join(replaced.withColumn("action", F.lit("updated")), "movie_id", "left")
+            .fillna("inserted", ["action"])
+            .select(*MOVIE_FIELDS, "update_id", "action")
+            .unionByName(kept.withColumn("action", F.lit("kept")), allowMissingColumns=True)
         )
-        return self._movies.read().select(*MOVIE_FIELDS, "update_id", action.alias("action"))
 
     def invalid_updates(self) -> DataFrame:
         """The raw updates that were set aside, each once, with the ``reason``."""
         return self._invalid.read()
-
-
-def _newest_versions(versions: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct(*MOVIE_FIELDS[1:], *AGE), F.struct(*AGE))
-    return (
-        versions.groupBy("movie_id")
-        .agg(newest.alias("newest"), F.bool_or("original").alias("original"))
-        .select("movie_id", "newest.*", "original")
-    )

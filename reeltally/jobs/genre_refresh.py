@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import exact
-from reeltally.operators.ranking import first_per_key
 from reeltally.operators.tags import explode_mentions
-from reeltally.plans.updates import UPDATE_RULES, newest_first
+from reeltally.plans.updates import UPDATE_RULES, newest_versions
 from reeltally.sources.scratch import checkpointed
 from reeltally.sources.versions import current_path, latest_version, publish
 
@@ -47,7 +46,7 @@ def run(
 
 def month_location(output: str, month: date) -> str:
     """Where one month's statistics are published."""
-    return f"{output}/{month:%Y-%m}"
+    return f"{output}/{month.year:04}-{month.month:02}"
 
 
 def _monthly_changes(movies: DataFrame, updates: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def _monthly_changes(movies: DataFrame, updates: DataFrame) -> DataFrame:
     A version of a movie is added in its own month and taken off in that of its successor. Only the
     last version of a month matters, so the window holds at most one row per month.
     """
-    month_ends = first_per_key(updates, ["movie_id", "month"], newest_first())
+    month_ends = newest_versions(updates, per=["month"])
     versions = movies.select(*_COUNTED).unionByName(
         month_ends.select(*_COUNTED, "month"), allowMissingColumns=True
     )
@@ -83,9 +82,10 @@ def _monthly_changes(movies: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _as_of(changes: DataFrame, month: date) -> DataFrame:
+    month_start = F.lit(month.isoformat()).cast("date")
     return (
-        changes.where(F.col("effective").isNull() | (F.col("effective") <= month))
-        .groupBy(F.lit(month).alias("month_start"), "genre")
+        changes.where(F.col("effective").isNull() | (F.col("effective") <= month_start))
+        .groupBy(month_start.alias("month_start"), "genre")
         .agg(
             F.sum("movies").alias("movie_count"),
             F.try_divide(F.sum("scores").cast("double"), F.sum("mentions")).alias("avg_rating"),

@@ -1,6 +1,6 @@
 """A proposed main genre, from the summary, for movies that list none."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from reeltally.sources.scratch import materialised
 _MAX_GENRES = 64
 _MAX_TERMS = 2**15
 _MIN_MOVIES_PER_TERM = 4
+_MIN_SHARE_PER_TERM = 1e-5
 # Every summary has this term, so that the vocabulary is never empty.
 _ANY_SUMMARY = ""
 
@@ -45,7 +46,7 @@ def impute(movies: DataFrame) -> DataFrame:
         .withColumn("label", F.array_position(labels, F.col("genre")) - 1)
         .where(F.col("label") >= 0)
     )
-    model = _classifier(train_movies=sum(row["count"] for row in common)).fit(train)
+    model = _fitted(train, train_movies=sum(row["count"] for row in common))
     predicted = labels[F.col("prediction").cast("int")].alias("predicted_genre")
     return model.transform(examples).select(*shown, predicted)
 
@@ -68,15 +69,25 @@ def _commonest_genres(examples: DataFrame, n: int) -> DataFrame:
     return counts.orderBy(F.desc("count"), "genre").limit(n)
 
 
-def _classifier(train_movies: int) -> Pipeline:
-    return Pipeline(
-        stages=[
-            CountVectorizer(
-                inputCol="terms",
-                outputCol="features",
-                vocabSize=_MAX_TERMS,
-                minDF=min(_MIN_MOVIES_PER_TERM, train_movies),
-            ),
-            NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol=""),
-        ]
+def _fitted(train: DataFrame, train_movies: int) -> PipelineModel:
+    """Fit the model to movies with a ``label`` and ``terms``.
+
+    All it learns is how often a term occurs under a label, so it is given these counts as weights.
+    Given the movies, every task that reads them would send on a dense vector for each label.
+    """
+    occurrences = train.select("label", F.explode("terms").alias("term"))
+    counts = materialised(occurrences.groupBy("label", "term").count())
+    enough = max(train_movies * _MIN_SHARE_PER_TERM, min(train_movies, _MIN_MOVIES_PER_TERM))
+    vocabulary = (
+        counts.groupBy("term")
+        .agg(F.sum("count").alias("movies"))
+        .where(F.col("movies") >= enough)
+        .orderBy(F.desc("movies"), "term")
+        .limit(_MAX_TERMS)
+    )
+    weighted = counts.join(F.broadcast(vocabulary), "term").withColumn("terms", F.array("term"))
+    vectoriser = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS)
+    bayes = NaiveBayes(
+        modelType="complement", weightCol="count", probabilityCol="", rawPredictionCol=""
     )
+    return Pipeline(stages=[vectoriser, bayes]).fit(materialised(weighted))

@@ -12,6 +12,8 @@ from reeltally.sources.scratch import checkpointed, materialised
 
 _MAX_TERMS = 2**12
 _MIN_MOVIES_PER_TERM = 5
+# Rarer terms are no candidates, which keeps their number fixed as the catalogue grows.
+_MIN_SHARE_PER_TERM = 1e-4
 # Terms in a larger share of the summaries are function words, whatever the language.
 _MAX_SHARE_PER_TERM = 0.3
 _TERMS_SHOWN = 8
@@ -63,12 +65,13 @@ def _documents(movies: DataFrame) -> tuple[DataFrame, list[str]]:
     genre = TAGS.first("genres").alias("genre")
     summaries = materialised(movies.select(decade(), genre, "summary"))
     worded = summaries.withColumn("words", terms("summary"))
+    total = summaries.count()
     vectoriser = CountVectorizer(
         inputCol="words",
         outputCol="vector",
         vocabSize=_MAX_TERMS,
-        minDF=_MIN_MOVIES_PER_TERM,
-        maxDF=max(summaries.count() * _MAX_SHARE_PER_TERM, _MIN_MOVIES_PER_TERM),
+        minDF=max(total * _MIN_SHARE_PER_TERM, _MIN_MOVIES_PER_TERM),
+        maxDF=max(total * _MAX_SHARE_PER_TERM, _MIN_MOVIES_PER_TERM),
     ).fit(worded)
     numbers = F.unwrap_udt("vector")["indices"].alias("terms")
     documents = materialised(vectoriser.transform(worded).select("decade", "genre", numbers))

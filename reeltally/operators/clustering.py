@@ -1,17 +1,19 @@
 """k-means with guarantees that MLlib alone does not give: no empty cluster, and a stable result."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 Point = Sequence[float]
 
 # The result is stable once no more than this share of the rows would change cluster.
 _STRAY_SHARE = 0.005
-_MAX_REPAIRS = 100
+_MAX_PASSES = 100
+_SURPLUS_FACTOR = 5
 
 
 def standardised(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -33,50 +35,64 @@ def k_means(rows: DataFrame, fields: Sequence[str], k: int, seed: int = 0) -> Da
     """
     if rows.isEmpty():
         return rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    vectors = rows.select(array_to_vector(F.array(*fields)).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=60, tol=0.005).fit(vectors)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
-
-    for _ in range(_MAX_REPAIRS):
-        assigned = rows.withColumn("nearest", _nearest(fields, centres))
-        means, outlier = _means_and_outlier(assigned, fields)
-        used = [centres[cluster] for cluster in means]
-        if len(used) < k and outlier is not None:
-            centres = [*used, outlier]
-        elif len(used) < len(centres):
-            centres = used
-        else:
-            centres = list(means.values())
-            cluster = F.col("nearest.cluster")
-            strays = F.avg((_nearest(fields, centres)["cluster"] != cluster).cast("int"))
-            if assigned.select(strays).first()[0] <= _STRAY_SHARE:
-                squares = F.array(*(_squared_distance(fields, centre) for centre in centres))
-                return assigned.select(
-                    *rows.columns, cluster, F.sqrt(squares[cluster]).alias("distance")
-                )
+    unsettled = F.lit(-1)
+    # Unless it is unsettled, cluster is the assignment whose means are the current centres.
+    centres, cluster = _first_centres(rows, fields, k, seed), unsettled
+    for _ in range(_MAX_PASSES):
+        squares = F.array(*(_squared_distance(fields, centre) for centre in centres))
+        assigned = rows.withColumns({"cluster": cluster, "squares": squares})
+        found = _reassigned(assigned, fields)
+        if sum(c.newcomers for c in found) <= _STRAY_SHARE * sum(c.size for c in found):
+            distance = F.sqrt(F.get("squares", F.col("cluster")))
+            return assigned.withColumn("distance", distance).drop("squares")
+        cluster = _nearest(squares) if len(found) == len(centres) else unsettled
+        centres = [c.mean for c in found]
+        if len(found) < k and (varied := [c for c in found if c.varied]):
+            centres.append(max(varied, key=lambda c: c.reach).farthest)
+            cluster = unsettled
     raise RuntimeError("the clusters did not settle")
 
 
-def _means_and_outlier(
-    assigned: DataFrame, fields: Sequence[str]
-) -> tuple[Mapping[int, Point], Point | None]:
-    """The mean of each non-empty cluster, and the point best suited to start another one.
+def _first_centres(rows: DataFrame, fields: Sequence[str], k: int, seed: int) -> list[Point]:
+    """Find more clusters than needed, then keep uniting the two that add the least error.
+
+    This is Ward's criterion. Starting from just ``k`` centres often ends in a poor local optimum.
+    """
+    vectors = rows.select(array_to_vector(F.array(*fields)).alias("features"))
+    model = KMeans(k=k * _SURPLUS_FACTOR, seed=seed, maxIter=3).fit(vectors)
+    found = zip(model.summary.clusterSizes, model.clusterCenters(), strict=False)
+    clusters = [(size, centre) for size, centre in found if size]
+
+    def added_error(pair):
+        (m, a), (n, b) = (clusters[index] for index in pair)
+        return m * n / (m + n) * ((a - b) ** 2).sum()
+
+    while len(clusters) > k:
+        first, second = min(combinations(range(len(clusters)), 2), key=added_error)
+        (n, b), (m, a) = clusters.pop(second), clusters.pop(first)
+        clusters.append((m + n, (m * a + n * b) / (m + n)))
+    return [centre.tolist() for _, centre in clusters]
+
+
+def _reassigned(assigned: DataFrame, fields: Sequence[str]) -> list[Row]:
+    """A summary of each non-empty cluster after moving every row to its nearest centre.
 
-    That is the one farthest from its centre among the clusters with more than one distinct point.
+    The ``farthest`` point of a cluster with ``varied`` points can start another cluster.
     """
-    varied = F.greatest(F.lit(False), *(F.min(name) < F.max(name) for name in fields))
+    nearest, square = F.col("nearest"), F.array_min("squares")
     clusters = (
-        assigned.groupBy("nearest.cluster")
+        assigned.withColumn("nearest", _nearest(F.col("squares")))
+        .groupBy(nearest)
         .agg(
-            F.array(*(F.avg(name) for name in fields)).alias("mean"),
-            F.array(*(F.max_by(name, "nearest.square") for name in fields)).alias("farthest"),
-            F.when(varied, F.max("nearest.square")).alias("reach"),
+            F.count("*").alias("size"),
+            F.count_if(nearest != F.col("cluster")).alias("newcomers"),
+            F.array(*map(F.avg, fields)).alias("mean"),
+            (F.array(*map(F.min, fields)) != F.array(*map(F.max, fields))).alias("varied"),
+            F.array(*(F.max_by(name, square) for name in fields)).alias("farthest"),
+            F.max(square).alias("reach"),
         )
-        .collect()
     )
-    splittable = [row for row in clusters if row.reach is not None]
-    outlier = max(splittable, key=lambda row: row.reach).farthest if splittable else None
-    return {row.cluster: row.mean for row in sorted(clusters)}, outlier
+    return sorted(clusters.collect())
 
 
 def _squared_distance(fields: Sequence[str], centre: Point) -> Column:
@@ -84,9 +100,5 @@ def _squared_distance(fields: Sequence[str], centre: Point) -> Column:
     return sum(gap * gap for gap in gaps)
 
 
-def _nearest(fields: Sequence[str], centres: Sequence[Point]) -> Column:
-    options = [
-        F.struct(_squared_distance(fields, centre).alias("square"), F.lit(number).alias("cluster"))
-        for number, centre in enumerate(centres)
-    ]
-    return F.array_min(F.array(*options))
+def _nearest(squares: Column) -> Column:
+    return (F.array_position(squares, F.array_min(squares)) - 1).cast("int")

@@ -17,7 +17,7 @@ _STEPS_PER_SAVE = 4
 
 
 def collaboration_rank(
-    works: DataFrame, members: Column, damping: float = 0.85, tolerance: float = 1e-7
+    works: DataFrame, members: Column, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """``member``, number of distinct ``partners`` and ``rank`` of everyone who has a partner.
 

@@ -12,20 +12,23 @@ from reeltally.operators.ordered import OrderedGroups
 from reeltally.operators.skew import join_lookup
 
 
-def value_ladder(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct ``value``, placed in the group's ascending order.
+def value_ladder(
+    rows: DataFrame, by: Sequence[str], value: str, key: str | None = None
+) -> DataFrame:
+    """One step per group and distinct ``value``, placed in the group's ascending order.
 
-    ``ties`` counts the rows with that value, ``below`` those with a smaller one and ``total`` all
-    of the group; null values are skipped. Group the ladder by ``by`` and use this module's
-    aggregates on it. Spark's own exact ``percentile`` holds a group's values in one task's memory.
+    ``ties`` counts the rows of a step, ``below`` those of the lower steps and ``total`` all of the
+    group; null values are skipped. Group the ladder by ``by`` and use this module's aggregates on
+    it. Spark's own exact ``percentile`` holds a group's values in one task's memory.
+
+    If values seldom repeat, name a unique ``key``: each row is then a step, which saves a shuffle.
     """
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*by, F.col(value).alias("value"))
-        .agg(F.count("*").alias("ties"))
-    )
-    ties = F.col("ties")
-    ordered = OrderedGroups.of(counts, by, ["value"])
+    values = rows.withColumn("value", F.col(value)).where(F.col("value").isNotNull())
+    if key:
+        steps, order = values.select(*by, "value", key, F.lit(1).alias("ties")), ["value", key]
+    else:
+        steps, order = values.groupBy(*by, "value").agg(F.count("*").alias("ties")), ["value"]
+    ties, ordered = F.col("ties"), OrderedGroups.of(steps, by, order)
     return ordered.accumulate(sums_before={"below": ties}, group_sums={"total": ties}).rows
 
 

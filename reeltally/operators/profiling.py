@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.columns import ColumnOrName, as_column
 from reeltally.functions.numbers import is_number, percentage, to_identifier, to_number
-from reeltally.functions.text import compact, is_missing
+from reeltally.functions.text import is_missing
 from reeltally.operators import distribution
 from reeltally.operators.sketches import MERGE_GROUP, distinct_sketch, merge_group
+from reeltally.operators.skew import join_lookup
+from reeltally.sources.scratch import materialised
 
 # From the narrowest type to the one that holds anything.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
@@ -81,28 +83,24 @@ def unreadable_numbers(rows: DataFrame, types: Mapping[str, str], order: str) ->
     )
 
 
-def conflicting_copies(rows: DataFrame, key: str) -> DataFrame:
+def conflicting_copies(rows: DataFrame, key: str, row_id: str) -> DataFrame:
     """Keys with several rows: ``row_count``, distinct ``variants`` and ``conflicting_fields``.
 
-    Values compare as text, and null equals only null. Long ones are shuffled as digests.
+    All columns but the unique ``row_id`` are compared as stored, and null equals only null. They
+    travel as 64-bit hashes, and only for the keys that a first look at the key column singles out.
     """
-    fields = [name for name in rows.columns if name != key]
-    variants = (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key, *(compact(name).alias(name) for name in fields))
-        .agg(F.count("*").alias("_copies"))
+    fields = [name for name in rows.columns if name not in (key, row_id)]
+    repeated = materialised(
+        rows.groupBy(key).agg(F.count(key).alias("row_count")).where(F.col("row_count") > 1)
     )
-    # Unlike texts, hashes aggregate without a sort.
-    hashes = {name: F.xxhash64(as_column(name)) for name in fields}
-    conflicts = F.array(*(F.when(F.min(code) < F.max(code), name) for name, code in hashes.items()))
+    hashed = rows.withColumns({name: F.xxhash64(as_column(name)) for name in fields})
+    conflicts = (F.when(F.min(as_column(name)) < F.max(as_column(name)), name) for name in fields)
     return (
-        variants.groupBy(key)
-        .agg(
-            F.sum("_copies").alias("row_count"),
-            F.count("*").alias("variants"),
-            conflicts.alias("conflicting_fields"),
-        )
-        .where(F.col("row_count") > 1)
+        join_lookup(hashed, repeated, [key], spread=[row_id], sizes="row_count")
+        .drop(row_id)
+        .distinct()
+        .groupBy(key, "row_count")
+        .agg(F.count("*").alias("variants"), F.array(*conflicts).alias("conflicting_fields"))
         .withColumn("conflicting_fields", F.array_compact("conflicting_fields"))
     )
 

@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import is_finite
-from reeltally.functions.times import MICROS_PER_SECOND, from_micros, seconds_between, to_micros
+from reeltally.functions.times import (
+    MICROS_PER_SECOND,
+    from_micros,
+    micros_between,
+    seconds_between,
+    to_micros,
+)
 from reeltally.operators import distribution
 from reeltally.operators.intervals import peak_overlap
 from reeltally.operators.ordered import OrderedGroups
@@ -75,9 +81,9 @@ def progress(tests: DataFrame, requests: DataFrame, every: int = 500) -> DataFra
 def latency_percentiles(requests: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Exact nearest-rank latencies per test, apart for ``ok`` and ``failed`` requests."""
     outcome = F.when(is_ok(), "ok").otherwise("failed").alias("outcome")
-    durations = _once(requests, outcome, "duration_seconds")
+    durations = _once(requests, outcome, F.col("duration_seconds").alias("seconds"))
     return (
-        distribution.value_ladder(durations, ["test_id", "outcome"], "duration_seconds")
+        distribution.value_ladder(durations, ["test_id", "outcome"], "seconds", key="request_id")
         .groupBy("test_id", "outcome")
         .agg(
             F.sum("ties").alias("requests"),
@@ -105,9 +111,12 @@ def latency_estimates(
 
 def peak_concurrency(tests: DataFrame, requests: DataFrame) -> DataFrame:
     """The most requests each test had in flight at once, and when, beside what was configured."""
-    micros = F.floor(F.col("duration_seconds") * MICROS_PER_SECOND + 0.5)
+    seconds = F.col("duration_seconds")
+    # An absurd duration starts at the earliest timestamp rather than overflowing.
+    longest = micros_between(F.expr("TIMESTAMP_NTZ '0001-01-01'"), "finished_at")
+    micros = F.least(F.floor(seconds * MICROS_PER_SECOND + 0.5), longest)
     flights = _once(
-        requests.where(is_finite(F.col("duration_seconds")) & (micros > 0)),
+        requests.where(is_finite(seconds) & (micros > 0)),
         to_micros("finished_at").alias("end"),
         micros.alias("length"),
     )

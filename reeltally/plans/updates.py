@@ -1,12 +1,14 @@
 """Later fetches of whole movie records, which may arrive late or twice."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.ordered import OrderedGroups
 from reeltally.operators.profiling import per_field
+from reeltally.operators.ranking import first_per_key
 from reeltally.plans.catalogue import ANALYSIS_RULES
 from reeltally.sources.tables import MOVIE_FIELDS
 
@@ -17,9 +19,9 @@ UPDATE_RULES = replace(ANALYSIS_RULES, required=("fetched_at", *ANALYSIS_RULES.r
 AGE = ("fetched_at", "update_id")
 
 
-def newest_first() -> list[Column]:
-    """The order in which updates win. Catalogue rows, which have no ``fetched_at``, come last."""
-    return [F.desc(name) for name in AGE]
+def newest_versions(versions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Each movie's newest row, or its newest for each value of the columns ``per``."""
+    return first_per_key(versions, ["movie_id", *per], [F.desc(name) for name in AGE])
 
 
 def score_history(updates: DataFrame) -> DataFrame:

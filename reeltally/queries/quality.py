@@ -38,8 +38,8 @@ def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List repeated movie ids and the fields in which their rows disagree."""
-    rows = read_table(spark, data_dir, "movie_rows").drop("row_no")
-    return profiling.conflicting_copies(rows, "movie_id")
+    rows = read_table(spark, data_dir, "movie_rows")
+    return profiling.conflicting_copies(rows, "movie_id", "row_no")
 
 
 def clean_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,10 @@ from reeltally.functions.columns import evaluated_once
 from reeltally.functions.numbers import bucket_start, to_plain_text
 from reeltally.sources import large_csv
 from reeltally.sources.files import read_whole_files
-from reeltally.sources.sizing import estimated_bytes
+from reeltally.sources.sizing import estimated_bytes, task_bytes
 from reeltally.sources.tables import is_table
 from reeltally.sources.versions import latest_version, publish
 
-# Up to this size a file is read whole by one task. Larger loose files are read block by block.
-WHOLE_FILE_BYTES = 32 * 2**20
 # Parsing this much never holds up a stage, however small the other files are.
 SMALL_FILE_BYTES = 4 * 2**20
 _RECORDS_DEALT_TOGETHER = 256
@@ -40,14 +38,17 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
     """``file_id``, ``record_no`` (0 for the header) and ``fields`` of CSV files.
 
     The location is a file, folder or glob, a published export or a table that archives files.
+    A loose file that is too large for one task is read block by block, which takes two shuffles.
     """
     if is_table(location):
         return split_records(read_whole_files(spark, location).drop("file_name"))
     if published := latest_version(spark, location):
         location = published.path
-    whole = read_whole_files(spark, location).where(F.col("file_bytes") <= WHOLE_FILE_BYTES)
-    records = split_records(whole.drop("file_name"))
-    lines = large_csv.read_lines(spark, location, above_bytes=WHOLE_FILE_BYTES)
+    files, limit = read_whole_files(spark, location).drop("file_name"), task_bytes(spark)
+    if estimated_bytes(files) <= limit:
+        return split_records(files)
+    records = split_records(files.where(F.col("file_bytes") <= limit))
+    lines = large_csv.read_lines(spark, location, above_bytes=limit)
     if lines.isEmpty():
         return records
     return records.unionByName(_with_fields(large_csv.assemble_records(lines)))
@@ -69,8 +70,9 @@ def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame
     total_bytes = estimated_bytes(files)
     if total_bytes <= SMALL_FILE_BYTES:
         return _with_fields(cut(files))
-    share = total_bytes // files.sparkSession.sparkContext.defaultParallelism
-    oversized = F.col("file_bytes") > min(max(share, SMALL_FILE_BYTES), WHOLE_FILE_BYTES)
+    spark = files.sparkSession
+    share = min(total_bytes // spark.sparkContext.defaultParallelism, task_bytes(spark))
+    oversized = F.col("file_bytes") > max(share, SMALL_FILE_BYTES)
     dealt_out = cut(files.where(oversized)).repartition(
         "file_id", bucket_start("record_no", _RECORDS_DEALT_TOGETHER)
     )

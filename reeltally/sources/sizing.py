@@ -1,6 +1,6 @@
 """Choices that depend on how large an input is, made without reading it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Adaptive execution would merge the partitions of a shuffle this small into one anyway.
 TINY_BYTES = 2**20
@@ -16,6 +16,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """The most input that the session gives one task: ``spark.sql.files.maxPartitionBytes``."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
 def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Deal out rows that are costly to parse, if their files cannot keep the cluster busy.
 

@@ -10,7 +10,7 @@ from reeltally.operators.profiling import per_field
 from reeltally.operators.ranking import first_per_key
 from reeltally.plans import exports, rankings
 from reeltally.plans.catalogue import ANALYSIS_RULES, MOVIE_SCHEMA, decade, is_popular
-from reeltally.plans.updates import AGE, UPDATE_RULES, newest_first
+from reeltally.plans.updates import AGE, UPDATE_RULES, newest_versions
 from reeltally.sources.batch_table import BatchTable
 from reeltally.sources.files import archived_files
 from reeltally.sources.quoted_csv import split_records
@@ -76,7 +76,7 @@ class DecadeLeaders(StreamJob):
             spark,
             f"{location}/movies",
             f"{self._SHOWN}, fetched_at timestamp_ntz, update_id bigint",
-            lambda rows: first_per_key(rows, ["movie_id"], newest_first()),
+            newest_versions,
         )
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ class DecadeLeaders(StreamJob):
         if not fallen.isEmpty():
             return self.movies.read()
         known = changed.unionByName(leaders.drop("decade", "rank_in_decade"), True)
-        return first_per_key(known, ["movie_id"], newest_first())
+        return newest_versions(known)
 
 
 class MissingMonitor(StreamJob):

@@ -89,13 +89,12 @@ def test_a_huge_field_does_not_overflow_the_stack(spark):
     assert split(spark, ['a,"' + 'x""\n' * 300_000 + '"']) == [[["a", 'x"\n' * 300_000]]]
 
 
-def test_large_files_are_split_among_tasks_with_the_same_result(spark, tmp_path, monkeypatch):
+def test_large_files_are_split_among_tasks_with_the_same_result(spark, tmp_path):
     contents = [text + "z" for text in random_texts(12, 1500)]
     contents += [BOM + '"h"\r\n' + '"' + "line\n" * 200 + '",b\n', "small\n"]
     for number, content in enumerate(contents):
         (tmp_path / f"{number:02}.csv").write_bytes(content.encode())
-    monkeypatch.setattr(quoted_csv, "WHOLE_FILE_BYTES", 100)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
         found = values_by_file(quoted_csv.read_records(spark, str(tmp_path)))
     assert [found[path] for path in sorted(found)] == list(map(parse_by_character, contents))
 

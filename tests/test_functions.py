@@ -1,6 +1,8 @@
 """Column expressions and cleaning steps on hand-checked values."""
 
 import random
+import unicodedata
+from collections import Counter
 from dataclasses import replace
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -10,9 +12,9 @@ from pyspark.sql import functions as F
 from reeltally.functions import numbers
 from reeltally.functions.text import TAGS, TagList, is_missing, terms
 from reeltally.operators.cleaning import fill
-from reeltally.plans.catalogue import ANALYSIS_RULES
+from reeltally.plans.catalogue import ANALYSIS_RULES, LIST_FIELDS
 from reeltally.queries.catalogue import tag_spelling_variants
-from tests.support import movie, rows_of, settings, write_catalogue
+from tests.support import cleaned_by_sql, movie, rows_of, settings, tags_of, write_catalogue
 
 
 def assert_maps(spark, function, cases):
@@ -80,6 +82,18 @@ def test_stray_spellings_point_to_the_most_used_one(spark, tmp_path):
     ]
 
 
+def test_stray_spellings_on_awkward_tables(spark, awkward_dir):
+    cleaned = cleaned_by_sql(awkward_dir)
+    uses = Counter((name, tag) for m in cleaned for name in LIST_FIELDS for tag in tags_of(m[name]))
+    usual, expected = {}, []
+    for (field, tag), count in sorted(uses.items(), key=lambda item: (-item[1], item[0])):
+        reading = field, unicodedata.normalize("NFC", tag.strip().lower())
+        if usual.setdefault(reading, (tag, count)) != (tag, count):
+            expected.append((field, tag, count, *usual[reading]))
+    assert expected
+    assert rows_of(tag_spelling_variants(spark, awkward_dir)) == sorted(expected)
+
+
 def test_contradictory_cleaning_rules_are_refused(spark):
     with pytest.raises(ValueError, match="numeric type"):
         replace(ANALYSIS_RULES, ranges={"title": (0, 1)})

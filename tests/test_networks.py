@@ -26,7 +26,7 @@ def solved_influence(movies):
     system = np.eye(len(names)) - 0.85 * shared / shared.sum(axis=0)
     influence = np.linalg.solve(system, np.full(len(names), 0.15))
     return [
-        (name, np.count_nonzero(links), pytest.approx(value, rel=3e-7))
+        (name, np.count_nonzero(links), pytest.approx(value, rel=3e-9))
         for name, links, value in zip(names, shared, influence, strict=True)
     ]
 
