@@ -33,8 +33,17 @@ def first_record(content: ColumnOrName) -> Column:
 
 def fields(record: ColumnOrName) -> Column:
     """The values of a record's fields; an empty one is null."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), as_column(record)), F.lit(_FIELD))
-    return F.transform(written, _value)
+    return decoded(encoded_fields(record))
+
+
+def encoded_fields(record: ColumnOrName) -> Column:
+    """A record's fields with their quoting, to count them or to have only a few ``decoded``."""
+    return F.regexp_extract_all(F.concat(F.lit(","), as_column(record)), F.lit(_FIELD))
+
+
+def decoded(encoded: Column) -> Column:
+    """The values of an array of ``encoded_fields``."""
+    return F.transform(encoded, _value)
 
 
 def ends_inside_quotes(line: ColumnOrName, starts_inside: bool) -> Column:

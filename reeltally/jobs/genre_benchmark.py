@@ -22,7 +22,8 @@ class Benchmark(NamedTuple):
 
 def query(spark: SparkSession, source: str, by_header: bool = False) -> DataFrame:
     """Movies and mean score per genre of the exports at ``source``, the largest genre first."""
-    movies = exports.clean(exports.read_exports(spark, source, by_header), BENCHMARK_RULES)
+    raw = exports.read_exports(spark, source, by_header, fields=BENCHMARK_RULES.required)
+    movies = exports.clean(raw, BENCHMARK_RULES)
     return genres.counts_and_means(movies).orderBy(F.desc("movie_count"), F.desc("avg_rating"))
 
 

@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import exact
 from reeltally.operators.tags import explode_mentions
 from reeltally.plans.updates import UPDATE_RULES, newest_versions
 from reeltally.sources.scratch import checkpointed
-from reeltally.sources.versions import current_path, latest_version, publish
+from reeltally.sources.versions import current_path, latest_version, publish, read_folders
 
 _SCHEMA = (
     "month_start date, genre string, movie_count bigint, avg_rating double, "
@@ -41,7 +41,8 @@ def run(
         changes = checkpointed(_monthly_changes(movies, valid))
         for month in due:
             publish(_as_of(changes, month), month_location(output, month))
-    return _read_months(spark, output, months)
+    folders = [current_path(spark, month_location(output, month)) for month in months]
+    return read_folders(spark, _SCHEMA, folders)
 
 
 def month_location(output: str, month: date) -> str:
@@ -93,8 +94,3 @@ def _as_of(changes: DataFrame, month: date) -> DataFrame:
         )
         .where(F.col("movie_count") > 0)
     )
-
-
-def _read_months(spark: SparkSession, output: str, months: list[date]) -> DataFrame:
-    folders = [current_path(spark, month_location(output, month)) for month in months]
-    return spark.read.schema(_SCHEMA).parquet(*folders)

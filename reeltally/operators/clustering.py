@@ -13,6 +13,7 @@ Point = Sequence[float]
 # The result is stable once no more than this share of the rows would change cluster.
 _STRAY_SHARE = 0.005
 _MAX_PASSES = 100
+# How many times more clusters than wanted the search starts with.
 _SURPLUS_FACTOR = 5
 
 

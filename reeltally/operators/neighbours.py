@@ -147,15 +147,26 @@ def _matches_within(lists: DataFrame) -> DataFrame:
     return (
         lists.select("*", F.inline("leaders"))
         .withColumn("other", F.explode("leaders"))
-        .select("item", F.col("other.item").alias("neighbour"), _similarity(shared, "other.size"))
+        .withColumn("similarity", _similarity(shared, F.col("other.size")))
+        .select("item", F.col("other.item").alias("neighbour"), "similarity")
     )
 
 
 def _matches_with_leaders(crowds: DataFrame) -> DataFrame:
-    """The similarities that a crowded combination guarantees between holders and leaders."""
-    leaders = crowds.select("*", F.explode("leaders").alias("neighbour", "neighbour_size"))
-    return leaders.select("item", "neighbour", _similarity(F.col("length"), "neighbour_size"))
+    """The similarities that a crowded combination guarantees between holders and leaders.
+
+    Any one list fills all of an item's places, so nothing below its best list's last one matters.
+    """
+    shared = F.col("length")
+    last_on_list = _similarity(shared, F.array_max(F.map_values("leaders")))
+    return (
+        crowds.withColumn("bar", F.max(last_on_list).over(Window.partitionBy("item")))
+        .select("*", F.explode("leaders").alias("neighbour", "neighbour_size"))
+        .withColumn("similarity", _similarity(shared, F.col("neighbour_size")))
+        .where(F.col("similarity") >= F.col("bar"))
+        .select("item", "neighbour", "similarity")
+    )
 
 
-def _similarity(shared: Column, other_size: str) -> Column:
-    return (shared / (F.col("size") + F.col(other_size) - shared)).alias("similarity")
+def _similarity(shared: Column, other_size: Column) -> Column:
+    return shared / (F.col("size") + other_size - shared)

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions import csv
+from reeltally.functions.columns import evaluated_once
 from reeltally.functions.numbers import to_identifier
 from reeltally.operators.cleaning import CleaningRules
 from reeltally.operators.profiling import type_evidence
@@ -18,27 +19,44 @@ from reeltally.sources.tables import MOVIE_FIELDS, RAW_MOVIE_SCHEMA
 FILE_ORDER = ("file_id", "record_no")
 
 
-def raw_movies(records: DataFrame, layout: Sequence[str] = MOVIE_FIELDS) -> DataFrame:
-    """CSV records as raw movie rows: ``file_id``, ``record_no``, the fields and ``ragged``.
+def raw_movies(
+    records: DataFrame, layout: Sequence[str] = MOVIE_FIELDS, fields: Sequence[str] = MOVIE_FIELDS
+) -> DataFrame:
+    """CSV records as raw movie rows: ``file_id``, ``record_no``, the ``fields`` and ``ragged``.
 
     Fields go by their position in ``layout``, whatever a file's header says. Absent ones are null,
     extra ones ignored, and either makes the record ``ragged``. Only ``movie_id`` is converted.
     """
-    return records.where(F.col("record_no") > 0).select(*FILE_ORDER, *_movie_columns(layout))
+    if lacking := [name for name in fields if name not in layout]:
+        raise ValueError(f"the exports lack the columns {lacking}")
+    encoded, values = F.col("encoded"), F.col("values")
+    picked = F.array(*(F.get(encoded, layout.index(name)) for name in fields))
+    return (
+        records.where(F.col("record_no") > 0)
+        .withColumn("encoded", csv.encoded_fields("text"))
+        .withColumns({"picked": picked, "ragged": F.size(encoded) != len(layout)})
+        .withColumn("values", evaluated_once(csv.decoded(F.col("picked"))))
+        .select(*FILE_ORDER, *(values[n].alias(name) for n, name in enumerate(fields)), "ragged")
+        .withColumn("movie_id", to_identifier("movie_id"))
+    )
 
 
-def read_exports(spark: SparkSession, location: str, by_header: bool = False) -> DataFrame:
+def read_exports(
+    spark: SparkSession, source: str, by_header: bool = False, fields: Sequence[str] = MOVIE_FIELDS
+) -> DataFrame:
     """The raw movies of a CSV file, folder or glob, a published export or an archive table.
 
     With ``by_header`` the first file's header gives the layout, in any order and with any extras.
+    Only the ``fields`` that are asked for are decoded.
     """
-    records = quoted_csv.read_records(spark, location)
-    return raw_movies(records, quoted_csv.first_header(records) if by_header else MOVIE_FIELDS)
+    records = quoted_csv.read_records(spark, source)
+    layout = quoted_csv.first_header(records) if by_header else MOVIE_FIELDS
+    return raw_movies(records, layout, fields)
 
 
 def clean(raw: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The eleven movie fields of each movie's first valid record in delivery order."""
-    return rules.clean(raw, FILE_ORDER).select(*MOVIE_FIELDS)
+    """The fields of each movie's first valid record in delivery order."""
+    return rules.clean(raw, FILE_ORDER).drop(*FILE_ORDER, "ragged")
 
 
 def load(files: DataFrame, location: str) -> DataFrame:
@@ -72,12 +90,13 @@ def audit(files: DataFrame) -> DataFrame:
     is_record = F.col("record_no") > 0
     shapes = {
         "records": is_record,
-        "short_records": is_record & (F.size("fields") < F.col("width")),
-        "long_records": is_record & (F.size("fields") > F.col("width")),
-        "multiline_records": is_record & F.array_join("fields", ",").contains("\n"),
+        "short_records": is_record & (F.col("surplus") < 0),
+        "long_records": is_record & (F.col("surplus") > 0),
+        "multiline_records": is_record & F.col("text").contains("\n"),
     }
     counts = materialised(
         quoted_csv.split_records(described, keep_empty_files=True)
+        .withColumn("surplus", F.size(csv.encoded_fields("text")) - F.col("width"))
         .groupBy("file_id", "digest", "header_ok")
         .agg(*(F.count_if(shape).alias(name) for name, shape in shapes.items()))
     )
@@ -96,6 +115,7 @@ def column_types(files: DataFrame) -> DataFrame:
     """The inferred type of each header column of every whole file, and the evidence for it."""
     return (
         quoted_csv.split_records(_with_header(files))
+        .withColumn("fields", csv.fields("text"))
         .select("*", F.posexplode_outer("header").alias("index", "column_name"))
         .withColumn("value", F.when(F.col("record_no") > 0, F.get("fields", F.col("index"))))
         .groupBy("file_id", (F.col("index") + 1).alias("column_no"), "column_name")
@@ -103,15 +123,5 @@ def column_types(files: DataFrame) -> DataFrame:
     )
 
 
-def _movie_columns(layout: Sequence[str]) -> list[Column]:
-    if lacking := [name for name in MOVIE_FIELDS if name not in layout]:
-        raise ValueError(f"the exports lack the columns {lacking}")
-    fields = F.col("fields")
-    values = {name: F.get(fields, layout.index(name)) for name in MOVIE_FIELDS}
-    values["movie_id"] = to_identifier(values["movie_id"])
-    values["ragged"] = F.size(fields) != len(layout)
-    return [value.alias(name) for name, value in values.items()]
-
-
 def _with_header(files: DataFrame) -> DataFrame:
     return files.withColumn("header", csv.fields(csv.first_record("content")))

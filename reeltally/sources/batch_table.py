@@ -6,7 +6,7 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.sources.versions import newest_first, next_number, write_version
+from reeltally.sources.versions import newest_first, next_number, read_folders, write_version
 
 
 @dataclass(frozen=True)
@@ -58,13 +58,13 @@ class BatchTable:
 
     def read_unmerged(self, before: int | None = None) -> DataFrame:
         """The rows as stored, for callers who first narrow them to a few keys and then merge."""
-        return self.spark.read.schema(self.schema).parquet(*self._folders(before))
+        return read_folders(self.spark, self.schema, self._folders(before))
 
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows that one batch added."""
         for batch in newest_first(self.spark, self._batches):
             if batch.number == batch_no:
-                return self.spark.read.schema(self.schema).parquet(batch.path)
+                return read_folders(self.spark, self.schema, [batch.path])
         raise FileNotFoundError(f"{self.location} has no batch {batch_no}")
 
     def _folders(self, before: int | None = None) -> list[str]:

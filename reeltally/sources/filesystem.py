@@ -19,6 +19,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_inside(spark: SparkSession, uri: str, folder: str) -> bool:
+    """Whether a full URI lies inside a folder, which may be named without its scheme."""
+    file_system, path = resolve(spark, folder)
+    return uri.startswith(file_system.makeQualified(path).toString().rstrip("/") + "/")
+
+
 def glob_escaped(location: str) -> str:
     """A glob that matches only the location itself."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from reeltally.functions import csv
-from reeltally.functions.columns import evaluated_once
 from reeltally.functions.numbers import bucket_start, to_plain_text
 from reeltally.sources import large_csv
 from reeltally.sources.files import read_whole_files
@@ -35,7 +34,7 @@ _WRITE_OPTIONS = {
 
 
 def read_records(spark: SparkSession, location: str) -> DataFrame:
-    """``file_id``, ``record_no`` (0 for the header) and ``fields`` of CSV files.
+    """``file_id``, ``record_no`` (0 for the header) and ``text`` of each record of CSV files.
 
     The location is a file, folder or glob, a published export or a table that archives files.
     A loose file that is too large for one task is read block by block, which takes two shuffles.
@@ -51,11 +50,11 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
     lines = large_csv.read_lines(spark, location, above_bytes=limit)
     if lines.isEmpty():
         return records
-    return records.unionByName(_with_fields(large_csv.assemble_records(lines)))
+    return records.unionByName(large_csv.assemble_records(lines))
 
 
 def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """Replace each whole file's ``content`` and ``file_bytes`` by ``record_no`` and ``fields``.
+    """Replace each whole file's ``content`` and ``file_bytes`` by ``record_no`` and ``text``.
 
     A file is parsed where it is read, without a shuffle, unless it is more than one core's share
     of the input; then its records are dealt out among the tasks first. With ``keep_empty_files``,
@@ -65,24 +64,25 @@ def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame
     texts = explode(csv.records("content")).alias("record_no", "text")
 
     def cut(some_files):
-        return some_files.select("*", texts).drop("content", "file_bytes")
+        records = some_files.select("*", texts).drop("content", "file_bytes")
+        return records.withColumn("record_no", F.col("record_no").cast("bigint"))
 
     total_bytes = estimated_bytes(files)
     if total_bytes <= SMALL_FILE_BYTES:
-        return _with_fields(cut(files))
+        return cut(files)
     spark = files.sparkSession
     share = min(total_bytes // spark.sparkContext.defaultParallelism, task_bytes(spark))
     oversized = F.col("file_bytes") > max(share, SMALL_FILE_BYTES)
     dealt_out = cut(files.where(oversized)).repartition(
         "file_id", bucket_start("record_no", _RECORDS_DEALT_TOGETHER)
     )
-    return _with_fields(cut(files.where(~oversized)).union(dealt_out))
+    return cut(files.where(~oversized)).union(dealt_out)
 
 
 def first_header(records: DataFrame) -> list[str]:
     """The column names of the first file; an empty or repeated one is named by its position."""
-    header = records.where(F.col("record_no") == 0).orderBy("file_id").select("fields").first()
-    names = header.fields if header else []
+    headers = records.where(F.col("record_no") == 0).orderBy("file_id")
+    (names,) = headers.select(csv.fields("text")).first() or [[]]
     folded = [name and name.lower() for name in names]
     return [
         name if name and folded.index(name.lower()) == index else f"_c{index}"
@@ -94,7 +94,8 @@ def read_columns(spark: SparkSession, location: str) -> DataFrame:
     """Any CSV files as one table of text columns, named by the header of the first file."""
     records = read_records(spark, location)
     columns = (F.get("fields", n).alias(name) for n, name in enumerate(first_header(records)))
-    return records.where(F.col("record_no") > 0).select(*columns)
+    data = records.where(F.col("record_no") > 0)
+    return data.withColumn("fields", csv.fields("text")).select(*columns)
 
 
 def publish_csv(rows: DataFrame, location: str) -> str:
@@ -105,12 +106,3 @@ def publish_csv(rows: DataFrame, location: str) -> str:
     doubles = [column.name for column in rows.schema if isinstance(column.dataType, DoubleType)]
     plain = rows.withColumns({name: to_plain_text(name) for name in doubles})
     return publish(plain, location, "csv", **_WRITE_OPTIONS)
-
-
-def _with_fields(records: DataFrame) -> DataFrame:
-    return records.withColumns(
-        {
-            "record_no": F.col("record_no").cast("bigint"),
-            "fields": evaluated_once(csv.fields("text")),
-        }
-    ).drop("text")

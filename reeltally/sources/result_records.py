@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.columns import evaluated_once
 from reeltally.functions.text import without_byte_order_mark
 from reeltally.sources.files import read_whole_files
+from reeltally.sources.sizing import on_all_cores
 from reeltally.sources.tables import SCHEMAS, is_table
 
 # What precedes a record in a log, and the members of a record.
@@ -47,7 +48,7 @@ def is_json_file() -> Column:
 def read_result_files(spark: SparkSession, location: str) -> DataFrame:
     """Whole result files with their ``trial_id``. Loose files of one folder form one trial."""
     if is_table(location):
-        return spark.read.schema(SCHEMAS["bench_files"]).parquet(location)
+        return on_all_cores(spark.read.schema(SCHEMAS["bench_files"]).parquet(location), "file_id")
     folder = F.regexp_replace("file_id", r"/[^/]*\z", "")
     return read_whole_files(spark, location).drop("file_bytes").withColumn("trial_id", folder)
 

@@ -21,13 +21,13 @@ def shared_folder(spark: SparkSession) -> str:
     its machines would not see one another's files.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not root:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
-            root = tempfile.mkdtemp(prefix="reeltally-")
-        context.setCheckpointDir(root)
+    named, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if named and not (current and filesystem.is_inside(spark, current, named)):
+        context.setCheckpointDir(named)
+    elif not current:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltally-"))
     return context.getCheckpointDir()
 
 

@@ -25,12 +25,12 @@ def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Deal out rows that are costly to parse, if their files cannot keep the cluster busy.
 
     A table of whole files has so few rows that it often is a single row group, and so one task. A
-    table with more than one split for each core is left as it is, and is never shuffled.
+    tiny table is left as it is, and so is one with more than one split for each core.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
+    if estimated_bytes(scan) <= TINY_BYTES or len(scan.inputFiles()) >= cores:
         return scan
-    return scan.repartition(cores, key)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
 
 
 def unsplit_if_tiny(scan: DataFrame) -> DataFrame:

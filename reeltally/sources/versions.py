@@ -8,10 +8,11 @@ which object stores lack. Superseded versions are left to the storage's retentio
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from reeltally.sources.filesystem import exists, names_descending
 
@@ -78,3 +79,10 @@ def publish_table(
 def read_published(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
     """The current content of a location."""
     return spark.read.format(file_format).load(current_path(spark, location))
+
+
+def read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
+    """Parquet folders as one table. Without any, the optimiser knows that the table is empty."""
+    if not folders:
+        return spark.createDataFrame([], schema).where(F.lit(False))
+    return spark.read.schema(schema).parquet(*folders)

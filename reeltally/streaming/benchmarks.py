@@ -56,15 +56,13 @@ class Speedups(StreamJob):
             F.col("file_id").alias("baseline_file_id"),
             F.col("average_seconds").alias("baseline_seconds"),
         )
-        if batch_no > 0:
-            stored = self.speedups.read_unmerged(before=batch_no).select(*_RUN)
-            trials = baselines.select("trial_id").distinct()
-            outdated = join_lookup(stored, trials, ["trial_id"], spread=["file_id"])
-            runs = runs.unionByName(outdated.distinct())
         with cached(batch):
             self.rejected.append(rejected_files(batch), batch_no)
             self.baselines.append(baselines, batch_no)
-            self.speedups.append(self._matched(runs), batch_no)
+            stored = self.speedups.read_unmerged(before=batch_no).select(*_RUN)
+            trials = self.baselines.read_batch(batch_no).select("trial_id").distinct()
+            outdated = join_lookup(stored, trials, ["trial_id"], spread=["file_id"]).distinct()
+            self.speedups.append(self._matched(runs.unionByName(outdated)), batch_no)
 
     def result(self) -> DataFrame:
         return self.speedups.read()

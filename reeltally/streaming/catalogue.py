@@ -16,7 +16,7 @@ from reeltally.sources.files import archived_files
 from reeltally.sources.quoted_csv import split_records
 from reeltally.sources.scratch import cached
 from reeltally.sources.tables import MOVIE_FIELDS, RAW_MOVIE_SCHEMA
-from reeltally.sources.versions import latest_version, write_version
+from reeltally.sources.versions import latest_version, read_folders, write_version
 from reeltally.streaming.deliveries import first_deliveries
 from reeltally.streaming.job import StreamJob, store_changes
 
@@ -98,8 +98,8 @@ class DecadeLeaders(StreamJob):
 
     def result(self) -> DataFrame:
         stored = latest_version(self.spark, self._ranking)
-        reader = self.spark.read.schema(f"decade int, rank_in_decade int, {self._SHOWN}")
-        return reader.parquet(*([stored.path] if stored else []))
+        schema = f"decade int, rank_in_decade int, {self._SHOWN}"
+        return read_folders(self.spark, schema, [stored.path] if stored else [])
 
     def _contenders(self, changed: DataFrame) -> DataFrame:
         leaders = self.result()

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from reeltally.functions import csv
 from reeltally.plans import exports
 from reeltally.sources import quoted_csv
 from reeltally.sources.files import archived_files
@@ -52,7 +53,8 @@ def random_texts(count, length):
 
 def values_by_file(records):
     files = {}
-    for file_id, record_no, values in rows_of(records.select("file_id", "record_no", "fields")):
+    parsed = records.select("file_id", "record_no", csv.fields("text").alias("values"))
+    for file_id, record_no, values in rows_of(parsed):
         assert record_no == len(files.setdefault(file_id, []))
         files[file_id].append(values)
     return files

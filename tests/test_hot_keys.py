@@ -75,8 +75,7 @@ def test_the_records_of_an_oversized_archived_file_are_parsed_by_many_tasks(spar
     location = str(tmp_path / "archive.parquet")
     spark.createDataFrame(contents, "file_id int, content string").write.parquet(location)
     records = split_records(archived_files(spark.read.parquet(location)))
-    counts = records.groupBy("fields").count()
-    assert rows_of(counts) == [(["a\nb", "c"], 50_000), (["d", "e"], 190)]
+    assert rows_of(records.groupBy("text").count()) == [('"a\nb",c', 50_000), ("d,e", 190)]
     assert largest_task_share(records) < 0.2
 
 

@@ -71,6 +71,14 @@ def test_scratch_goes_to_the_folder_that_the_cluster_names():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
+def test_the_named_folder_wins_over_an_earlier_temporary_one(spark, tmp_path):
+    scratch.shared_folder(spark)
+    session = Mock(sparkContext=spark.sparkContext, _jvm=spark._jvm, _jsc=spark._jsc)
+    session.conf = {"spark.checkpoint.dir": str(tmp_path)}
+    first, second = scratch.shared_folder(session), scratch.shared_folder(session)
+    assert first == second and Path(urlparse(first).path).parent == tmp_path
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster_session({}))
