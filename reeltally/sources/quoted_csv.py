@@ -82,7 +82,10 @@ def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame
 def first_header(records: DataFrame) -> list[str]:
     """The column names of the first file; an empty or repeated one is named by its position."""
     headers = records.where(F.col("record_no") == 0).orderBy("file_id")
-    (names,) = headers.select(csv.fields("text")).first() or [[]]
+    header = headers.select(csv.fields("text")).first()
+    if header is None:
+        raise ValueError("there is no CSV file with a header")
+    names = header[0]
     folded = [name and name.lower() for name in names]
     return [
         name if name and folded.index(name.lower()) == index else f"_c{index}"

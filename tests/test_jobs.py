@@ -132,6 +132,11 @@ def test_profile_job_infers_the_types_of_any_columns(spark, run, tmp_path):
     ]
 
 
+def test_profiling_files_without_a_header_is_refused(run, tmp_path):
+    with pytest.raises(ValueError, match="no CSV file with a header"):
+        run("profile", write_files(tmp_path / "in", {"blank.csv": "\n"}), tmp_path)
+
+
 def test_benchmark_job_agrees_with_pandas_and_emits_its_record(spark, run, tmp_path):
     source = write_files(tmp_path / "in", {"a.csv": EXPORT})
     frame = pd.read_csv(f"{source}/a.csv", keep_default_na=False, na_values=[""])

@@ -82,6 +82,7 @@ def test_a_late_failure_unites_two_bursts(spark, tmp_path):
         return [row[1:4] for row in rows_of(deliver(job, tmp_path, *rows))]
 
     assert outages_after(0, 1, 11, 12, 13, 30) == [(at(11), at(13), 3)]
+    assert outages_after() == outages_after(12, 12) == [(at(11), at(13), 3)]
     assert outages_after(6) == [(at(0), at(13), 6)]
 
 
