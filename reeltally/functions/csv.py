@@ -37,8 +37,13 @@ def fields(record: ColumnOrName) -> Column:
 
 
 def encoded_fields(record: ColumnOrName) -> Column:
-    """A record's fields with their quoting, to count them or to have only a few ``decoded``."""
-    return F.regexp_extract_all(F.concat(F.lit(","), as_column(record)), F.lit(_FIELD))
+    """A record's fields with their quoting, to count them or to have only a few ``decoded``.
+
+    A record without quotes is simply split at its commas, which needs no pattern matching.
+    """
+    record = as_column(record)
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
 def decoded(encoded: Column) -> Column:
@@ -58,6 +63,6 @@ def _value(field: Column) -> Column:
     return (
         F.when(field.isin("", '"'), None)
         .when(~field.startswith('"'), field)
-        .when(F.locate('"', field, 2) == 0, inside)
+        .when(~inside.contains('"'), inside)
         .otherwise(F.regexp_replace(inside, _UP_TO_NEXT_QUOTE, "$1$2$3"))
     )

@@ -8,6 +8,10 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Compile each generated class once. The cache holds only 100 by default, and isolated sessions,
+    # such as the one that every stream gets, do not share its entries.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # These apply only where neither the caller nor spark-submit has made a choice.
