@@ -10,10 +10,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions.numbers import whole_quotient
 from reeltally.operators.skew import every_salt, join_lookup, salt_count, salt_of
 from reeltally.sources.scratch import iterate, materialised
 
 _STEPS_PER_SAVE = 4
+_PEOPLE_PER_MASK = 64
 
 
 def collaboration_rank(
@@ -45,7 +47,8 @@ def collaboration_rank(
 def _network(works: DataFrame, members: Column) -> tuple[DataFrame, DataFrame]:
     """One row per ``person``, and one per seat that a person has in a ``crew``; both are numbers.
 
-    Works with the same members form one crew. The seats of a very busy person are salted.
+    Works with the same members form one crew. The seats of a very busy person are salted. People
+    with the same largest crew get consecutive numbers, so that they fit into few bit masks.
     """
     named_seats = materialised(
         works.groupBy(F.sort_array(members).alias("members"))
@@ -62,6 +65,7 @@ def _network(works: DataFrame, members: Column) -> tuple[DataFrame, DataFrame]:
             F.sum(F.col("works") * F.col("others")).alias("strength"),
             F.max(F.struct("others", "crew")).alias("largest"),
         )
+        .orderBy("largest.crew", "member")
         .withColumn("person", F.monotonically_increasing_id())
     )
     seats = join_lookup(named_seats, people, ["member"], spread=["crew"], sizes="seats").select(
@@ -100,16 +104,26 @@ def _step(state: DataFrame, seats: DataFrame, damping: float) -> DataFrame:
 def _further_partners(seats: DataFrame) -> DataFrame:
     """How many partners a person has beyond the others in their largest crew.
 
-    Only these have to be listed to be counted, so a huge crew adds no rows to the join.
+    A crew is a bit mask for each block of consecutive people that it draws on. A person's crews are
+    united mask by mask, so the members of large overlapping crews are not paired one by one.
     """
-    seated = seats.select("crew", F.col("person").alias("partner"))
-    return (
+    person = F.col("person")
+    place = (person % _PEOPLE_PER_MASK).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    masks = materialised(
+        seats.groupBy("crew", whole_quotient(person, _PEOPLE_PER_MASK).alias("block")).agg(
+            F.bit_or(bit).alias("mask")
+        )
+    )
+    met = (
         seats.where(F.col("crew") != F.col("largest_crew"))
-        .join(seated, "crew")
-        .where(F.col("person") != F.col("partner"))
-        .select("person", "partner", F.col("largest_crew").alias("crew"))
-        .distinct()
-        .join(seated, ["crew", "partner"], "left_anti")
+        .join(masks, "crew")
+        .groupBy("person", F.col("largest_crew").alias("crew"), "block")
+        .agg(F.bit_or("mask").alias("met"))
+    )
+    beyond = F.col("met").bitwiseAND(F.bitwise_not(F.coalesce("mask", F.lit(0))))
+    return (
+        met.join(masks, ["crew", "block"], "left")
         .groupBy("person")
-        .agg(F.count("*").alias("further"))
+        .agg(F.sum(F.bit_count(beyond)).alias("further"))
     )

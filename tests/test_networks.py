@@ -74,6 +74,13 @@ def test_influence_in_chains_stars_and_overlapping_crews(spark, tmp_path):
     assert rows_of(director_influence(spark, data_dir)) == expected
 
 
+def test_partners_in_huge_overlapping_crews(spark, tmp_path):
+    crews = ["/".join(map(str, range(first, first + 9000))) for first in (0, 1000)]
+    data_dir = write_catalogue(tmp_path, [movie(n, directors=crew) for n, crew in enumerate(crews)])
+    found = {int(name): count for name, count, _ in rows_of(director_influence(spark, data_dir))}
+    assert found == {n: 9999 if 1000 <= n < 9000 else 8999 for n in range(10_000)}
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_influence_on_awkward_tables(spark, awkward_dir):
     expected = solved_influence(cleaned_by_sql(awkward_dir))
