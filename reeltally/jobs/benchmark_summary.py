@@ -1,4 +1,4 @@
-"""The summary job: from result files and driver logs to each trial's speedups."""
+"""The summary job: from result files and Spark logs to each trial's speedups."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,4 @@
-"""What benchmark result files and driver logs say about their trials."""
+"""What benchmark result files and Spark logs say about their trials."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -39,6 +39,30 @@ def speedups(timings: DataFrame) -> DataFrame:
     )
 
 
+def break_even(timings: DataFrame) -> DataFrame:
+    """How each cluster size of a workload fares against the baselines of its own trials.
+
+    ``wins`` counts the trials in which it was faster. ``typical_speedup`` is the geometric mean, in
+    which twice and half as fast cancel out. ``break_even_executors`` is the workload's smallest
+    cluster that won most of its trials, null if there is none.
+    """
+    time, baseline = F.col("average_seconds"), F.col("baseline_seconds")
+    winning = F.when(F.col("wins") * 2 > F.col("trials"), F.col("executors"))
+    return (
+        _latest_setups(timings)
+        .withColumn("baseline_seconds", _time_in_trial(executors=0))
+        .transform(require, ["workload", "baseline_seconds"])
+        .where(F.col("executors") >= 1)
+        .groupBy("workload", "executors")
+        .agg(
+            F.count("*").alias("trials"),
+            F.count_if(time < baseline).alias("wins"),
+            F.exp(F.avg(F.log(baseline) - F.log(time))).alias("typical_speedup"),
+        )
+        .withColumn("break_even_executors", F.min(winning).over(Window.partitionBy("workload")))
+    )
+
+
 def scaling(timings: DataFrame) -> DataFrame:
     """Speedup over one executor, efficiency and Amdahl fit of every larger setup of a trial."""
     executors, speedup = F.col("executors"), F.col("speedup")

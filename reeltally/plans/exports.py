@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from reeltally.functions import csv
 from reeltally.functions.columns import evaluated_once
-from reeltally.functions.numbers import to_identifier
+from reeltally.functions.numbers import percentage, to_identifier
 from reeltally.operators.cleaning import CleaningRules
-from reeltally.operators.profiling import type_evidence
+from reeltally.operators.profiling import missing_values, type_evidence
 from reeltally.operators.skew import join_lookup
 from reeltally.sources import quoted_csv
 from reeltally.sources.batch_table import BatchTable
@@ -123,5 +123,30 @@ def column_types(files: DataFrame) -> DataFrame:
     )
 
 
+def gaps(raw: DataFrame) -> DataFrame:
+    """Each file's missing values per field, beside the ``usual_pct`` of all files together.
+
+    ``z_score`` is the number of standard errors by which the file exceeds that rate, so a broken
+    export stands out and a small unlucky one does not. It is null if all records agree.
+    """
+    counts = materialised(missing_values(raw.select("file_id", *MOVIE_FIELDS), by=["file_id"]))
+    records, missing, rate = F.col("total_rows"), F.col("missing"), F.col("rate")
+    # One row for each of the eleven fields.
+    usual = counts.groupBy("field").agg(
+        percentage(F.sum(missing), F.sum(records)).alias("usual_pct"),
+        (F.sum(missing) / F.sum(records)).alias("rate"),
+    )
+    standard_error = F.sqrt(rate * (1 - rate) / records)
+    return counts.join(F.broadcast(usual), "field").select(
+        "file_id",
+        "field",
+        records.alias("records"),
+        "missing",
+        "missing_pct",
+        "usual_pct",
+        F.try_divide(missing / records - rate, standard_error).alias("z_score"),
+    )
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     return files.withColumn("header", csv.fields(csv.first_record("content")))

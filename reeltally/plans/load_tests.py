@@ -200,14 +200,38 @@ def failure_causes(tests: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def latency_drift(tests: DataFrame, requests: DataFrame) -> DataFrame:
+    """The least-squares line through each test's successful latencies over the time they ended.
+
+    ``drift_per_minute`` is the latency in seconds that a minute of load adds, and ``total_drift``
+    what the line rises from the first success to the last. A queue that builds up shows here while
+    the mean still looks fine. Both are null unless the successes ended at different times.
+    """
+    latency, elapsed = F.col("duration_seconds"), F.col("elapsed")
+    span = F.max(elapsed) - F.min(elapsed)
+    slope = F.when(span > 0, F.regr_slope(latency, elapsed))
+    successes = requests.where(is_ok() & is_finite(latency))
+    return (
+        _with_test(successes, tests.select("test_id", "url", "started_at"), "finished_at")
+        .withColumn("elapsed", seconds_between("started_at", "finished_at"))
+        .groupBy("test_id", "url")
+        .agg(
+            F.count("*").alias("ok"),
+            F.avg(latency).alias("avg_latency_seconds"),
+            (slope * 60).alias("drift_per_minute"),
+            (slope * span).alias("total_drift"),
+        )
+    )
+
+
 def _once(requests: DataFrame, *columns: Column | str) -> DataFrame:
     """Each request once, with its ids and only the given columns."""
     return requests.select("request_id", "test_id", *columns).distinct()
 
 
-def _with_test(requests: DataFrame, tests: DataFrame) -> DataFrame:
-    """Each request of a listed test once, with its status, its duration and the test's columns."""
-    outcomes = _once(requests, "status", "duration_seconds")
+def _with_test(requests: DataFrame, tests: DataFrame, *more: str) -> DataFrame:
+    """Each request of a listed test once: its status, duration, ``more`` columns and the test's."""
+    outcomes = _once(requests, "status", "duration_seconds", *more)
     sizes = requests.groupBy("test_id").count()
     return join_lookup(outcomes, tests, ["test_id"], spread=["request_id"], sizes=sizes)
 

@@ -44,6 +44,11 @@ def bench_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_history.speedups(read_table(spark, data_dir, "bench_timings"))
 
 
+def bench_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest cluster on which each workload usually beats a single machine."""
+    return benchmark_history.break_even(read_table(spark, data_dir, "bench_timings"))
+
+
 def bench_amdahl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaling speedup, efficiency and parallel fraction for any number of executors."""
     return benchmark_history.scaling(read_table(spark, data_dir, "bench_timings"))

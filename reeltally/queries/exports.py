@@ -45,6 +45,11 @@ def movie_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.column_types(export_files(spark, data_dir))
 
 
+def movie_csv_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each export's missing values with the usual rate, to find broken deliveries."""
+    return exports.gaps(exports.read_exports(spark, table_path(data_dir, "movie_files")))
+
+
 def movie_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the cleaned catalogue as CSV and return what the other jobs read from it."""
     movies = cleaned_movies(spark, data_dir)

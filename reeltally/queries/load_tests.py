@@ -32,6 +32,11 @@ def load_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_tests.failure_causes(*tests_and_requests(spark, data_dir))
 
 
+def load_latency_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the successful requests of each test slowed down while it ran."""
+    return load_tests.latency_drift(*tests_and_requests(spark, data_dir))
+
+
 def request_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests each test really had in flight at once."""
     return load_tests.peak_concurrency(*tests_and_requests(spark, data_dir))

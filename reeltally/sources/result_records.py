@@ -1,4 +1,4 @@
-"""Benchmark result records, as JSON files or as marked lines in driver logs."""
+"""Benchmark result records, as JSON files or as marked lines in Spark logs."""
 
 import json
 
