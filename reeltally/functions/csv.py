@@ -51,10 +51,9 @@ def decoded(encoded: Column) -> Column:
     return F.transform(encoded, _value)
 
 
-def ends_inside_quotes(line: ColumnOrName, starts_inside: bool) -> Column:
-    """Whether a quoted field is still open at the end of a line."""
-    line = as_column(line)
-    return (F.concat(F.lit('"'), line) if starts_inside else line).rlike(_ENDS_INSIDE_QUOTES)
+def ends_inside_quotes(record: ColumnOrName) -> Column:
+    """Whether a quoted field is still open at the end of a record's text."""
+    return as_column(record).rlike(_ENDS_INSIDE_QUOTES)
 
 
 def _value(field: Column) -> Column:

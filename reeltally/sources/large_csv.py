@@ -1,31 +1,33 @@
 """Multi-line CSV files that are too large for one task.
 
-A task that starts in the middle of a file cannot know whether it is inside a quoted field. So each
-block of the file is traced under both assumptions. Chaining the outcomes, one row per block, tells
-which assumption holds and how many records came before; lines are then joined into records.
+Many tasks read the lines of such a file and glue them into chunks of several thousand. A task that
+starts in the middle cannot know whether it is inside a quoted field, so each chunk is traced under
+both assumptions. Chaining the outcomes, one narrow row per chunk, tells which assumption holds and
+how many records came before. Each chunk is then cut into records like a small file, and only those
+that cross from one chunk into the next have to be regrouped.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions import csv
+from reeltally.operators.ordered import OrderedGroups
+from reeltally.sources.scratch import checkpointed, materialised
 
-_BLOCK = ["file_id", "block"]
-# Arrays named "..._if" hold a value for each of these ways to start: outside quotes, inside them.
-_ASSUMPTIONS = (0, 1)
+# The states in which a chunk can start or end. Arrays named "..._if" have a value for each start.
+_OUTSIDE, _INSIDE = _STATES = (0, 1)
 
 
 def read_lines(spark: SparkSession, location: str, above_bytes: int) -> DataFrame:
-    """The ``text`` of each line of the larger files, in the order of ``block`` and ``line``."""
+    """The ``text`` of each line of the larger files. A task reads a ``block`` in file order."""
     return (
         spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
         .where(F.col("_metadata.file_size") > above_bytes)
         .select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
             F.col("value").alias("text"),
         )
     )
@@ -34,67 +36,92 @@ def read_lines(spark: SparkSession, location: str, above_bytes: int) -> DataFram
 def assemble_records(lines: DataFrame) -> DataFrame:
     """``file_id``, ``record_no`` and ``text`` of the records that ``read_lines`` has cut up.
 
+    The chunks are checkpointed, since Spark cuts a file elsewhere once the cluster's size changes.
     A line reader does not tell how a file ends, so a final line end is never part of a field.
     """
-    traced = _trace_lines(lines)
-    entry = F.col("entry")
-    numbered = (
-        traced.join(_chain_blocks(traced), _BLOCK)
-        .where((F.col("inside_if")[entry] == 1) | ~F.col("empty"))
-        .withColumn("record_no", F.col("earlier_records") + F.col("records_if")[entry] - 1)
+    chunks = checkpointed(_traced(_chunked(lines)))
+    placed = chunks.join(materialised(_chained(chunks)), "chunk")
+    whole = _pieces(placed).where(~F.col("partial")).select("file_id", "record_no", "text")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "chunk", "text")))
+    regrouped = (
+        _pieces(placed.where(F.greatest("entry", "exit") == _INSIDE))
+        .where("partial")
+        .groupBy("file_id", "record_no")
+        .agg(F.regexp_replace(F.array_join(in_order["text"], ""), r"\r?\n\z", "").alias("text"))
     )
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    text = F.col("text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return whole.unionByName(regrouped)
+
+
+def _chunked(lines: DataFrame) -> DataFrame:
+    """One ``chunk`` for the lines of a block in each Arrow batch; its numbers rise in a block."""
+
+    def glue(batches):
+        for batch in batches:
+            blocks = pa.table(batch).group_by(["file_id", "block"], use_threads=False)
+            listed = blocks.aggregate([("text", "list")])
+            text = pc.binary_join(listed["text_list"], pa.scalar("", batch["text"].type))
+            yield from listed.select(["file_id", "block"]).append_column("text", text).to_batches()
+
     return (
-        numbered.groupBy("file_id", "record_no")
-        .agg(F.array_join(pieces["text"], "\n").alias("text"))
-        .withColumn("text", without_return)
+        lines.withColumn("text", F.concat("text", F.lit("\n")))
+        .mapInArrow(glue, "file_id string, block bigint, text string")
+        .withColumn("chunk", F.monotonically_increasing_id())
     )
 
 
-def _trace_lines(lines: DataFrame) -> DataFrame:
-    """Add whether a line starts ``inside_if`` quotes, and its block's ``records_if`` so far."""
-    exits = (csv.ends_inside_quotes("text", bool(start)).cast("int") for start in _ASSUMPTIONS)
-    described = lines.withColumns(
-        {"exit_if": F.array(*exits), "empty": F.col("text").isin("", "\r")}
-    )
-    so_far = Window.partitionBy(*_BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    begun = (
-        F.count_if((F.col("inside_if")[start] == 0) & ~F.col("empty")).over(so_far)
-        for start in _ASSUMPTIONS
-    )
-    return _with_entries(described, _BLOCK, "line").withColumn("records_if", F.array(*begun))
+def _cut(entry: Column) -> Column:
+    """A chunk's records. A quote is put before one that an earlier chunk began, to reopen it."""
+    return csv.records(F.concat(F.when(entry == _INSIDE, '"').otherwise("\n"), "text"))
 
 
-def _chain_blocks(traced: DataFrame) -> DataFrame:
-    """Each block's true ``entry`` assumption, and the ``earlier_records`` of its file."""
-    exits = F.array(*(F.col("exit_if")[F.col("inside_if")[start]] for start in _ASSUMPTIONS))
-    blocks = traced.groupBy(*_BLOCK).agg(
-        F.max_by(exits, "line").alias("exit_if"), F.max_by("records_if", "line").alias("records_if")
-    )
-    entry = F.col("inside_if")[0]
-    earlier = _before(F.sum(F.col("records_if")[entry]), ["file_id"], "block")
-    return _with_entries(blocks, ["file_id"], "block").select(
-        *_BLOCK, entry.alias("entry"), F.coalesce(earlier, F.lit(0)).alias("earlier_records")
+def _traced(chunks: DataFrame) -> DataFrame:
+    """Add into how many ``pieces_if`` a chunk falls, and the state ``exit_if`` in which it ends."""
+    cuts = {f"cut_{state}": _cut(F.lit(state)) for state in _STATES}
+    unfinished = (csv.ends_inside_quotes(F.try_element_at(cut, F.lit(-1))) for cut in cuts)
+    exits = (F.when(is_open, _INSIDE).otherwise(_OUTSIDE) for is_open in unfinished)
+    return chunks.withColumns(cuts).select(
+        *chunks.columns,
+        F.array(*map(F.size, cuts)).alias("pieces_if"),
+        F.array(*exits).alias("exit_if"),
     )
 
 
-def _with_entries(pieces: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """From how consecutive pieces of text end (``exit_if``), derive how each starts.
+def _chained(chunks: DataFrame) -> DataFrame:
+    """Each chunk's true ``entry``, ``exit`` and ``pieces``, and its file's ``earlier_records``.
 
-    A piece keeps the state, flips it, or settles it whatever it was. So a piece starts in the last
-    settled state, or else the assumed one, flipped once for every flip since.
+    A chunk keeps the state, flips it, or settles it whatever it was. So a chunk starts in the last
+    settled state, or else outside quotes, flipped once for every flip since.
     """
-    if_outside, if_inside = (F.col("exit_if")[start] for start in _ASSUMPTIONS)
+    if_outside, if_inside = (F.col("exit_if")[state] for state in _STATES)
     flips = F.col("flips")
-    settled = _before(F.last(F.when(if_outside == if_inside, if_inside + flips), True), by, order)
-    entries = ((F.coalesce(settled, F.lit(start)) + flips) % 2 for start in _ASSUMPTIONS)
-    return pieces.withColumn(
-        "flips", _before(F.count_if(if_outside > if_inside), by, order)
-    ).withColumn("inside_if", F.array(*entries))
+    settlement = F.struct("block", "chunk", (if_inside + flips).alias("state"))
+    entry = ((F.coalesce("settled.state", F.lit(_OUTSIDE)) + flips) % 2).cast("int")
+    pieces = F.col("pieces_if")[entry]
+    return (
+        OrderedGroups.of(materialised(chunks.drop("text")), ["file_id"], ["block", "chunk"])
+        .accumulate(sums_before={"flips": (if_outside > if_inside).cast("int")})
+        .accumulate(maxima_before={"settled": F.when(if_outside == if_inside, settlement)})
+        .accumulate(sums_before={"earlier_records": pieces - entry})
+        .rows.select(
+            "chunk",
+            entry.alias("entry"),
+            F.col("exit_if")[entry].alias("exit"),
+            pieces.alias("pieces"),
+            "earlier_records",
+        )
+    )
 
 
-def _before(aggregate: Column, by: Sequence[str], order: str) -> Column:
-    window = Window.partitionBy(*by).orderBy(order)
-    return aggregate.over(window.rowsBetween(Window.unboundedPreceding, -1))
+def _pieces(placed: DataFrame) -> DataFrame:
+    """The ``text`` that each chunk has of a ``record_no``; ``partial`` if another has more."""
+    index, entry = F.col("index"), F.col("entry")
+    continued = (index == 0) & (entry == _INSIDE)
+    unfinished = (index == F.col("pieces") - 1) & (F.col("exit") == _INSIDE)
+    return placed.select("*", F.posexplode(_cut(entry)).alias("index", "piece")).select(
+        "file_id",
+        "block",
+        "chunk",
+        (F.col("earlier_records") + index - entry).alias("record_no"),
+        F.when(continued, F.substr("piece", F.lit(2))).otherwise(F.col("piece")).alias("text"),
+        (continued | unfinished).alias("partial"),
+    )

@@ -37,7 +37,7 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
     """``file_id``, ``record_no`` (0 for the header) and ``text`` of each record of CSV files.
 
     The location is a file, folder or glob, a published export or a table that archives files.
-    A loose file that is too large for one task is read block by block, which takes two shuffles.
+    A loose file that is too large for one task is read by many, by way of the shared folder.
     """
     if is_table(location):
         return split_records(read_whole_files(spark, location).drop("file_name"))

@@ -101,6 +101,21 @@ def test_large_files_are_split_among_tasks_with_the_same_result(spark, tmp_path)
     assert [found[path] for path in sorted(found)] == list(map(parse_by_character, contents))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_records_survive_tiny_chunks_and_a_later_change_of_the_split_size(spark, tmp_path):
+    contents = ["".join(random_texts(20, 900)) + "z", f"a\n{BOM}b\n\n\r\n" * 200]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    tiny = {
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+    }
+    with settings(spark, tiny):
+        records = quoted_csv.read_records(spark, str(tmp_path))
+    found = values_by_file(records)
+    assert [found[path] for path in sorted(found)] == list(map(parse_by_character, contents))
+
+
 def test_written_text_reads_back_unchanged(spark, tmp_path):
     texts = [*random_texts(400, 12), "  ", "#x", "\x00", "\\N", "null", BOM, None]
     rows = spark.createDataFrame([(text, text) for text in texts], "first string, last string")
