@@ -19,10 +19,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full URI of a location, which means the same on every machine."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def is_inside(spark: SparkSession, uri: str, folder: str) -> bool:
     """Whether a full URI lies inside a folder, which may be named without its scheme."""
-    file_system, path = resolve(spark, folder)
-    return uri.startswith(file_system.makeQualified(path).toString().rstrip("/") + "/")
+    return uri.startswith(qualified(spark, folder).rstrip("/") + "/")
 
 
 def glob_escaped(location: str) -> str:

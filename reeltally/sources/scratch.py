@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from reeltally.sources import filesystem
 from reeltally.sources.sizing import unsplit_if_tiny
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,6 +53,40 @@ def materialised(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_location(rows.sparkSession, "table"))
 
 
+class Workspace:
+    """Scratch tables that a job needs only for a while, in a new folder of their own.
+
+    Used in a ``with`` block, it removes that folder at the end, so the job's result must be
+    ``materialised`` or written elsewhere before then.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = scratch_location(spark, purpose)
+        self._locations: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._remove(self._folder)
+
+    def save(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Like ``materialised``, with options for the Parquet writer."""
+        location = f"{self._folder}/{uuid.uuid4().hex}"
+        table = _written(rows, location, **options)
+        self._locations[table] = location
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table that ``save`` returned and that nothing will read again."""
+        self._remove(self._locations.pop(table))
+
+    def _remove(self, own_location: str) -> None:
+        file_system, path = filesystem.resolve(self._spark, own_location)
+        file_system.delete(path, True)
+
+
 def iterate(
     state: DataFrame,
     step: Callable[[DataFrame], DataFrame],
@@ -61,13 +97,11 @@ def iterate(
 
     The loop removes each table it wrote once the next is complete, so it holds at most two.
     """
-    spark = state.sparkSession
-    folder = scratch_location(spark, "loop")
+    work = Workspace(state.sparkSession, "loop")
     for number in range(max_steps):
-        state = _written(step(state), f"{folder}/{number}")
+        earlier, state = state, work.save(step(state))
         if number > 0:
-            file_system, own_table = filesystem.resolve(spark, f"{folder}/{number - 1}")
-            file_system.delete(own_table, True)
+            work.release(earlier)
         if until(state):
             return state
     raise RuntimeError(f"the loop did not settle within {max_steps} steps")
@@ -92,6 +126,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _written(rows: DataFrame, location: str) -> DataFrame:
-    rows.write.parquet(location)
-    return unsplit_if_tiny(rows.sparkSession.read.schema(rows.schema).parquet(location))
+def _written(rows: DataFrame, location: str, **options: str) -> DataFrame:
+    spark = rows.sparkSession
+    # Once the table is complete, nothing needs the shuffle files behind it. Spark would keep them
+    # on the executors' disks until it happens to collect its garbage.
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.options(**options).parquet(location)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return unsplit_if_tiny(spark.read.schema(rows.schema).parquet(location))

@@ -21,6 +21,11 @@ def task_bytes(spark: SparkSession) -> int:
     return spark._jconf.filesMaxPartitionBytes()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle: ``spark.sql.shuffle.partitions``."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Deal out rows that are costly to parse, if their files cannot keep the cluster busy.
 
