@@ -8,17 +8,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reeltally.functions.columns import ColumnOrName
-from reeltally.sources.scratch import checkpointed
-
-SLICE = "_slice"
-
-
-def cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add ``SLICE``, which numbers about equally large, consecutive ranges of (group, order).
-
-    Spark samples the range bounds anew for each use, so a result that is read twice must be saved.
-    """
-    return rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
+from reeltally.operators.slices import SLICE, SPLIT, cut_into_slices
+from reeltally.sources.scratch import materialised
+from reeltally.sources.sizing import partitions_for
 
 
 def _last(values: Column, count: int) -> Column:
@@ -52,16 +44,17 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> Self:
-        """Slice the rows. This computes and checkpoints them, so pass only the columns needed."""
-        sliced = checkpointed(cut_into_slices(rows, by, order))
-        slices = sliced.rdd.getNumPartitions()
+        """Slice the rows. They are saved and then shuffled once, so pass only the columns needed."""
+        saved = materialised(rows)
+        slices = partitions_for(saved)
+        sliced = cut_into_slices(saved, by, order, slices)
         placed = sliced.repartitionById(slices, SLICE) if slices > 1 else sliced.coalesce(1)
         return cls(sliced, placed, by, order, several_slices=slices > 1)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.sliced.drop(SLICE)
+        return self.sliced.drop(SLICE, SPLIT)
 
     def accumulate(
         self,
@@ -140,7 +133,8 @@ class OrderedGroups:
         # Joining on a struct lets a group whose key is null find its rows.
         part = F.struct(*self.by, SLICE).alias("_part")
         carry = (
-            self.sliced.groupBy(*self.by, SLICE)
+            self.sliced.where(SPLIT)
+            .groupBy(*self.by, SLICE)
             .agg(*(value.alias(name) for name, value in per_part.items()))
             .select(
                 part,

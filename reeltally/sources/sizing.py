@@ -26,6 +26,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(table: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer if they would leave the table in tiny parts."""
+    worthwhile = 1 + estimated_bytes(table) // max(TINY_BYTES, 1)
+    return min(worthwhile, shuffle_partitions(table.sparkSession))
+
+
 def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Deal out rows that are costly to parse, if their files cannot keep the cluster busy.
 
