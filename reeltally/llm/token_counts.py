@@ -20,15 +20,14 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from reeltally.llm import arrays, storage
 from reeltally.llm.documents import text_bytes, valid_text
 from reeltally.tasks import Batches, map_batches
 
 # How byte-level tokenizers cut a text into the pieces that are merged separately.
-_PIECE = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Each worker remembers the counts of this many short pieces, which takes about 100 MB.
 _REMEMBERED_PIECES = 1_000_000
@@ -49,6 +48,7 @@ class MergeTable:
         self.ranks = ranks
         self.special_tokens = sorted(special_tokens, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, self.special_tokens)) or "(?!)")
+        self._piece = _piece_pattern()
         self._ends_piece = _certain_piece_ends(self.special_tokens)
         self._remembered: dict[str, int] = {}
 
@@ -106,7 +106,7 @@ class MergeTable:
         parts = self._special.split(text)
         total = len(parts) - 1
         for part in parts:
-            for piece in _PIECE.findall(part):
+            for piece in self._piece.findall(part):
                 total += self._remembered.get(piece) or self._count_and_remember(piece)
         return total
 
@@ -155,6 +155,18 @@ def _count_batches(batches: Batches, merges: Broadcast) -> Batches:
         yield batch.drop_columns("text").append_column("n_tokens", pa.array(counts))
 
 
+def _piece_pattern() -> regex.Pattern:
+    """``_PIECE`` without the letters and digits that are too new in Unicode for the tokenizers."""
+    characters = np.r_[:0xD800, 0xE000:0x40000].astype("<u4").tobytes().decode("utf-32-le")
+    known_here = regex.sub(r"[^\p{L}\p{N}]+", "", characters)
+    too_new = normalizers.Replace(Regex(r"[\p{L}\p{N}]+"), "").normalize_str(known_here)
+    if not too_new:
+        return regex.compile(_PIECE)
+    runs = arrays.run_offsets(np.array([ord(char) - n for n, char in enumerate(too_new)]))
+    ranges = "".join(f"{too_new[start]}-{too_new[stop - 1]}" for start, stop in pairwise(runs))
+    return regex.compile(regex.sub(r"\\p\{.\}", rf"[\g<0>--[{ranges}]]", _PIECE), regex.VERSION1)
+
+
 def _certain_piece_ends(special_tokens: Iterable[str]) -> np.ndarray:
     """For every two bytes, whether a piece ends between them whatever surrounds them."""
     spaces = regex.findall(r"\s", "".join(map(chr, range(0xD800))))
