@@ -69,10 +69,13 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
         classes = classes.toDF("doc_id", "class_id")
         unsettled = candidates.join(work.save(_unsettled(work, members, classes)), "doc_id")
         pairs = work.save(_pairs_by_rare_shingles(work, unsettled, likeness))
-        if not pairs.isEmpty():
-            links = _verified(pairs, candidates, likeness).union(classes)
-            classes = connected_components(links, "doc_id", "other").toDF("doc_id", "class_id")
-    return _classified(texts.select("doc_id").distinct(), classes)
+        classified = _classified(texts.select("doc_id").distinct(), classes)
+        if pairs.isEmpty():
+            return classified
+        bridges = _verified(pairs, candidates, likeness)
+        united = connected_components(bridges, "class_id", "other_class").toDF("class_id", "united")
+    classified = join_lookup(classified, united, ["class_id"], ["doc_id"], "left")
+    return classified.select("doc_id", F.coalesce("united", "class_id").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -82,11 +85,18 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """
     classes = duplicate_classes(docs, likeness)
     dropped = materialised(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).where(F.col("doc_id").isNotNull())
-    kept = rows.join(dropped, "doc_id", "left_anti")
-    first = F.min_by("row", F.struct("row.text")).alias("row")
-    kept = kept.groupBy("doc_id").agg(first).select("row.*")
-    return kept.union(docs.where(F.col("doc_id").isNull()))
+    kept = _matching(docs, dropped, "left_anti")
+    repeated = materialised(kept.groupBy("doc_id").count().where(F.col("count") > 1).dropna())
+    if repeated.isEmpty():
+        return kept
+    rows = _matching(kept, repeated, "left_semi").groupBy("doc_id")
+    firsts = rows.agg(F.min_by(F.struct("*"), F.struct("text")).alias("row")).select("row.*")
+    return _matching(kept, repeated, "left_anti").union(firsts)
+
+
+def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on ``doc_id`` that leaves the order of the columns alone."""
+    return docs.select("doc_id", F.struct("*").alias("row")).join(ids, "doc_id", how).select("row.*")
 
 
 def _classified(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -121,10 +131,10 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs of ``doc_id`` and ``other`` whose exact similarity reaches the threshold."""
-    sizes = pairs.groupBy("other").count()
+    schema, sizes = pairs.schema.toNullable().toDDL(), pairs.groupBy("other").count()
     pairs = join_lookup(pairs, texts, ["doc_id"], ["other"])
     pairs = join_lookup(pairs, texts.toDF("other", "other_text"), ["other"], ["doc_id"], sizes=sizes)
-    return map_batches(pairs, _verify, "doc_id long, other long", likeness)
+    return map_batches(pairs, _verify, schema, likeness)
 
 
 def _unsettled(work: Workspace, members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -173,12 +183,15 @@ def _pairs_by_rare_shingles(work: Workspace, docs: DataFrame, likeness: Likeness
         join_lookup(entries, work.save(seekers), ["shingle"], ["doc_id"], sizes=sizes)
         .where(F.col("class_id") != F.col("other_class"))
         .where(_may_reach(_common_share(bag, other_bag), _common_share(other_bag, bag), likeness))
-        .select(F.greatest("doc_id", "other"), F.least("doc_id", "other"))
-        .toDF("doc_id", "other")
+        .select(*_unordered("doc_id", "other"), *_unordered("class_id", "other_class"))
         .distinct()
     )
 
 
+def _unordered(first: str, second: str) -> tuple[Column, Column]:
+    return F.greatest(first, second).alias(first), F.least(first, second).alias(second)
+
+
 def _rare_shingles(work: Workspace, docs: DataFrame, likeness: Likeness) -> DataFrame:
     """The shingles that can be the rarest which their document shares with a near duplicate.
 
@@ -238,7 +251,7 @@ def _verify(batches: Batches, likeness: Likeness) -> Batches:
             for row, other in enumerate(others.indices.to_numpy())
         ]
         is_link = np.array(similarities) >= likeness.threshold - _TOLERANCE
-        yield batch.select(["doc_id", "other"]).filter(is_link)
+        yield batch.drop_columns(["text", "other_text"]).filter(is_link)
 
 
 def _list_shingles(batches: Batches, likeness: Likeness) -> Batches:
