@@ -1,27 +1,56 @@
 """The profile job: types, missing values and statistics of any CSV, whatever its columns."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reeltally.operators import profiling
-from reeltally.operators.cleaning import read_numbers
-from reeltally.sources.quoted_csv import read_columns
-from reeltally.sources.scratch import materialised
+from reeltally.functions.columns import evaluated_once
+from reeltally.functions.numbers import percentage, to_number
+from reeltally.functions.text import is_missing
+from reeltally.operators.profiling import type_evidence
+from reeltally.sources.quoted_csv import read_records
+from reeltally.sources.tables import is_table
 from reeltally.sources.versions import publish_table
 
+_SHOWN_COLUMNS = 1000
+
 
 def run(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Read the CSV files at ``source`` by their header and return one row per column.
+    """Publish and return the ``profile`` of the CSV files at ``source``, and print its gist."""
+    records = read_records(spark, source, with_header=True)
+    columns = publish_table(profile(records), f"{output}/profile")
+    if not is_table(source) and columns.isEmpty():
+        raise ValueError("there is no CSV file with a header")
+    gist = columns.select("column_name", "inferred_type", "missing", "missing_pct")
+    gist.orderBy("column_name").show(_SHOWN_COLUMNS, truncate=40)
+    return columns
+
+
+def profile(records: DataFrame) -> DataFrame:
+    """One row per ``column_name`` in any header, over all files that have it, from one pass.
 
-    Publishes that ``profile`` under ``output``, and the records as a ``table`` in which every
-    column has its inferred type. Types are inferred from all values, so converting loses none.
+    Each file's own header names its columns, and names compare exactly. Unnamed columns, later
+    repeats of a name and fields beyond the header are ignored. The statistics describe the values
+    that are numbers, even in a column that other values make a text column.
     """
-    texts = materialised(read_columns(spark, source))
-    evidence = materialised(profiling.inferred_types(texts))
-    numeric = evidence.where("inferred_type != 'string'").select("field", "inferred_type")
-    number_types = dict(numeric.collect())
-    table = publish_table(read_numbers(texts, number_types), f"{output}/table")
-
-    profile = evidence.join(profiling.missing_values(texts), "field")
-    if number_types:
-        profile = profile.join(profiling.describe(table, list(number_types)), "field", "left")
-    return publish_table(profile, f"{output}/profile")
+    name, index, value, number = map(F.col, ("column_name", "index", "value", "number"))
+    is_record = F.col("record_no") > 0
+    total, missing = F.count_if(is_record), F.count_if(is_record & is_missing(value))
+    return (
+        records.select("*", F.posexplode("header").alias("index", "column_name"))
+        .where(F.array_position("header", name) == index + 1)
+        .select(name, "record_no", F.when(is_record, F.get("fields", index)).alias("value"))
+        .withColumn("number", evaluated_once(to_number(value, "double")))
+        .groupBy(name)
+        .agg(
+            F.count_if(~is_record).alias("files"),
+            total.alias("records"),
+            missing.alias("missing"),
+            percentage(missing, total).alias("missing_pct"),
+            type_evidence(value)["inferred_type"].alias("inferred_type"),
+            F.count(number).alias("numbers"),
+            F.avg(number).alias("mean"),
+            F.stddev_samp(number).alias("stddev"),
+            F.min(number).alias("minimum"),
+            F.max(number).alias("maximum"),
+        )
+    )

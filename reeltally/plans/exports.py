@@ -2,11 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reeltally.functions import csv
-from reeltally.functions.columns import evaluated_once
 from reeltally.functions.numbers import percentage, to_identifier
 from reeltally.operators.cleaning import CleaningRules
 from reeltally.operators.profiling import missing_values, type_evidence
@@ -19,24 +17,23 @@ from reeltally.sources.tables import MOVIE_FIELDS, RAW_MOVIE_SCHEMA
 FILE_ORDER = ("file_id", "record_no")
 
 
-def raw_movies(
-    records: DataFrame, layout: Sequence[str] = MOVIE_FIELDS, fields: Sequence[str] = MOVIE_FIELDS
-) -> DataFrame:
+def raw_movies(records: DataFrame, fields: Sequence[str] = MOVIE_FIELDS) -> DataFrame:
     """CSV records as raw movie rows: ``file_id``, ``record_no``, the ``fields`` and ``ragged``.
 
-    Fields go by their position in ``layout``, whatever a file's header says. Absent ones are null,
-    extra ones ignored, and either makes the record ``ragged``. Only ``movie_id`` is converted.
+    Fields go by their usual position, or by name if the records come with their ``header``. Absent
+    ones are null, extra ones ignored, and either makes the record ``ragged``. Only ``movie_id`` is
+    converted.
     """
-    if lacking := [name for name in fields if name not in layout]:
-        raise ValueError(f"the exports lack the columns {lacking}")
-    encoded, values = F.col("encoded"), F.col("values")
-    picked = F.array(*(F.get(encoded, layout.index(name)) for name in fields))
+    if "header" in records.columns:
+        records = records.where(_header_names(fields))
+        values, width = map(quoted_csv.named_field, fields), F.size("header")
+    else:
+        values = (F.get("fields", MOVIE_FIELDS.index(name)) for name in fields)
+        width = len(MOVIE_FIELDS)
+    named = (value.alias(name) for value, name in zip(values, fields, strict=True))
     return (
         records.where(F.col("record_no") > 0)
-        .withColumn("encoded", csv.encoded_fields("text"))
-        .withColumns({"picked": picked, "ragged": F.size(encoded) != len(layout)})
-        .withColumn("values", evaluated_once(csv.decoded(F.col("picked"))))
-        .select(*FILE_ORDER, *(values[n].alias(name) for n, name in enumerate(fields)), "ragged")
+        .select(*FILE_ORDER, *named, (F.size("fields") != width).alias("ragged"))
         .withColumn("movie_id", to_identifier("movie_id"))
     )
 
@@ -46,12 +43,10 @@ def read_exports(
 ) -> DataFrame:
     """The raw movies of a CSV file, folder or glob, a published export or an archive table.
 
-    With ``by_header`` the first file's header gives the layout, in any order and with any extras.
-    Only the ``fields`` that are asked for are decoded.
+    With ``by_header`` each file's own header gives its layout, in any order and with any extras.
+    Reading a file whose header lacks one of the ``fields`` then fails, and names that file.
     """
-    records = quoted_csv.read_records(spark, source)
-    layout = quoted_csv.first_header(records) if by_header else MOVIE_FIELDS
-    return raw_movies(records, layout, fields)
+    return raw_movies(quoted_csv.read_records(spark, source, by_header), fields)
 
 
 def clean(raw: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -69,7 +64,7 @@ def load(files: DataFrame, location: str) -> DataFrame:
     table = BatchTable(files.sparkSession, location, schema)
     if table.next_batch_no() > 0:
         files = files.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
-    table.append(raw_movies(quoted_csv.split_records(files)))
+    table.append(raw_movies(quoted_csv.split_records(files.select("file_id", "content"))))
     return table.read()
 
 
@@ -79,26 +74,29 @@ def audit(files: DataFrame) -> DataFrame:
     Records are short or long compared with the file's own header. ``copy_of`` is the first file
     with the same content, which is recognised by its SHA-256 digest.
     """
-    described = _with_header(files).select(
-        "file_id",
-        "content",
-        "file_bytes",
-        F.sha2("content", 256).alias("digest"),
-        (F.col("header") == F.lit(list(MOVIE_FIELDS))).alias("header_ok"),
-        F.size("header").alias("width"),
+    described = files.select("file_id", "content", F.unhex(F.sha2("content", 256)).alias("digest"))
+    is_header, width = F.col("record_no") == 0, F.col("width")
+    by_width = (
+        quoted_csv.split_records(described, keep_empty_files=True)
+        .groupBy("file_id", "digest", F.array_size("fields").alias("width"))
+        .agg(
+            F.max(is_header).alias("is_header_width"),
+            F.max(is_header & F.col("fields").eqNullSafe(F.lit(list(MOVIE_FIELDS)))).alias("ok"),
+            F.count_if(~is_header).alias("records"),
+            F.count_if(~is_header & F.array_join("fields", "").contains("\n")).alias("multiline"),
+        )
     )
-    is_record = F.col("record_no") > 0
+    expected = F.max(F.when(F.col("is_header_width"), width)).over(Window.partitionBy("file_id"))
     shapes = {
-        "records": is_record,
-        "short_records": is_record & (F.col("surplus") < 0),
-        "long_records": is_record & (F.col("surplus") > 0),
-        "multiline_records": is_record & F.col("text").contains("\n"),
+        "records": F.col("records"),
+        "short_records": F.when(width < F.col("expected"), F.col("records")).otherwise(0),
+        "long_records": F.when(width > F.col("expected"), F.col("records")).otherwise(0),
+        "multiline_records": F.col("multiline"),
     }
     counts = materialised(
-        quoted_csv.split_records(described, keep_empty_files=True)
-        .withColumn("surplus", F.size(csv.encoded_fields("text")) - F.col("width"))
-        .groupBy("file_id", "digest", "header_ok")
-        .agg(*(F.count_if(shape).alias(name) for name, shape in shapes.items()))
+        by_width.withColumn("expected", expected)
+        .groupBy("file_id", "digest")
+        .agg(F.max("ok").alias("header_ok"), *(F.sum(shapes[name]).alias(name) for name in shapes))
     )
     originals = (
         counts.groupBy("digest")
@@ -113,13 +111,14 @@ def audit(files: DataFrame) -> DataFrame:
 
 def column_types(files: DataFrame) -> DataFrame:
     """The inferred type of each header column of every whole file, and the evidence for it."""
+    is_header, text = F.col("record_no") == 0, F.col("text")
+    evidence = type_evidence(F.when(~is_header, text))
     return (
-        quoted_csv.split_records(_with_header(files))
-        .withColumn("fields", csv.fields("text"))
-        .select("*", F.posexplode_outer("header").alias("index", "column_name"))
-        .withColumn("value", F.when(F.col("record_no") > 0, F.get("fields", F.col("index"))))
+        quoted_csv.split_records(files.select("file_id", "content"), with_header=True)
+        .select("*", F.posexplode("header").alias("index", "column_name"))
+        .withColumn("text", F.get("fields", F.col("index")))
         .groupBy("file_id", (F.col("index") + 1).alias("column_no"), "column_name")
-        .agg(*(measure.alias(name) for name, measure in type_evidence("value").items()))
+        .agg(*(measure.alias(name) for name, measure in evidence.items()))
     )
 
 
@@ -148,5 +147,8 @@ def gaps(raw: DataFrame) -> DataFrame:
     )
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    return files.withColumn("header", csv.fields(csv.first_record("content")))
+def _header_names(fields: Sequence[str]) -> Column:
+    """True, unless the ``header`` lacks some of the fields; then it raises an error."""
+    lacking = F.array_join(F.array_except(F.lit(list(fields)), "header"), ", ")
+    message = F.format_string("the export %s lacks the columns %s", "file_id", lacking)
+    return F.assert_true(lacking == "", message).isNull()

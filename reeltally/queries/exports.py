@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.jobs import analysis, cleaning, genre_benchmark
+from reeltally.jobs import analysis, cleaning, csv_profile, genre_benchmark
 from reeltally.operators.cleaning import read_numbers
 from reeltally.plans import exports
 from reeltally.plans.catalogue import NUMBER_TYPES
@@ -29,6 +29,12 @@ def genre_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_benchmark.run(spark, table_path(data_dir, "movie_files")).genres
 
 
+def csv_profile_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Profile whatever columns the exports have: types, missing values and numeric statistics."""
+    source = table_path(data_dir, "movie_files")
+    return csv_profile.run(spark, source, output or scratch_location(spark, "profile"))
+
+
 def movie_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the exports into a raw table that keeps every record and where it came from."""
     files = export_files(spark, data_dir)

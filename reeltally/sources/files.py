@@ -1,32 +1,40 @@
 """Whole files and text lines, from loose files or from a Parquet table that archives them."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.sources.sizing import on_all_cores
 from reeltally.sources.tables import ARCHIVE_SCHEMA, is_table
 
+_ANY_SIZE = 2**63 - 1
+
 
 def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
-    """One row per file: ``file_id``, ``file_name``, ``content`` and ``file_bytes``.
+    """One row per file, empty ones included: ``file_id``, ``file_name`` and ``content``.
 
     ``file_id`` identifies a file and gives the delivery order. An archive table brings its own.
-    For a file, folder or glob it is the file's path, so loose files count in path order. Spark
-    does not list empty ones, and does not open those that a filter on ``file_bytes`` rules out.
+    For a file, folder or glob it is the file's path, so loose files count in path order.
     """
     if is_table(location):
-        return archived_files(spark.read.schema(ARCHIVE_SCHEMA).parquet(location))
-    return spark.read.text(location, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("content"),
-        F.col("_metadata.file_size").alias("file_bytes"),
+        return spark.read.schema(ARCHIVE_SCHEMA).parquet(location)
+    files = read_small_files(spark, location, _ANY_SIZE)
+    # Spark lists a file without bytes, but gives no row for it. This source reads only the listing.
+    filled = spark.read.format("binaryFile").load(location, recursiveFileLookup=True)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(filled.inputFiles(), pa.string())}))
+    empty = listed.select(_file_id(F.col("path"))).join(
+        filled.select(_file_id(F.col("_metadata.file_path"))), "file_id", "left_anti"
     )
+    return files.union(empty.select("file_id", F.substring_index("file_id", "/", -1), F.lit("")))
 
 
-def archived_files(archive: DataFrame) -> DataFrame:
-    """Rows of an archive table in the form of ``read_whole_files``."""
-    return on_all_cores(archive, "file_id").withColumn("file_bytes", F.octet_length("content"))
+def read_small_files(spark: SparkSession, location: str, max_bytes: int) -> DataFrame:
+    """The loose files of 1 to ``max_bytes`` bytes, as in ``read_whole_files``. Others stay shut."""
+    files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
+    return files.where(F.col("_metadata.file_size") <= max_bytes).select(
+        _file_id(F.col("_metadata.file_path")),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("content"),
+    )
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -34,3 +42,8 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     if is_table(location):
         return spark.read.schema("line_text string").parquet(location)
     return spark.read.text(location, recursiveFileLookup=True).toDF("line_text")
+
+
+def _file_id(path: Column) -> Column:
+    """Spark writes a URI without a host in two ways."""
+    return F.regexp_replace(path, r"\A(\w+):///", "$1:/").alias("file_id")

@@ -1,23 +1,35 @@
-"""Multi-line CSV files that are too large for one task.
+"""Multi-line CSV files that are too large to be one value.
 
-Many tasks read the lines of such a file and glue them into chunks of several thousand. A task that
-starts in the middle cannot know whether it is inside a quoted field, so each chunk is traced under
-both assumptions. Chaining the outcomes, one narrow row per chunk, tells which assumption holds and
-how many records came before. Each chunk is then cut into records like a small file, and only those
-that cross from one chunk into the next have to be regrouped.
+Spark's text source reads the lines of such a file in many tasks, which glue them into chunks of a
+few MB. A task that starts in the middle cannot know whether it is inside a quoted field, so it notes
+for both cases where the chunk's first and last records end. Chaining those notes, one narrow row per
+chunk, tells which case holds. Only the records that cross chunks then have to be put together.
 """
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions import csv
 from reeltally.operators.ordered import OrderedGroups
+from reeltally.sources.csv_dialect import CsvText
 from reeltally.sources.scratch import checkpointed, materialised
+from reeltally.tasks import Batches, map_batches
 
-# The states in which a chunk can start or end. Arrays named "..._if" have a value for each start.
+CHUNK_BYTES = 2**21
+# A longer record, which usually is the rest of a file after an unclosed quote, is refused.
+MAX_RECORD_BYTES = 2**26
+
+# The states in which a chunk can start or end.
 _OUTSIDE, _INSIDE = _STATES = (0, 1)
+# What a chunk is like under one start: its final state and how many records end in it. Its bytes
+# before ``head`` finish an earlier record, and those from ``tail`` on begin a later one.
+_OUTLINE = pa.struct([(name, pa.int32()) for name in ("exit", "records", "head", "tail")])
+_CHUNK = (
+    "file_id string, file_bytes bigint, block bigint, text binary, size int, "
+    "outlines array<struct<exit: int, records: int, head: int, tail: int>>"
+)
 
 
 def read_lines(spark: SparkSession, location: str, above_bytes: int) -> DataFrame:
@@ -27,101 +39,114 @@ def read_lines(spark: SparkSession, location: str, above_bytes: int) -> DataFram
         .where(F.col("_metadata.file_size") > above_bytes)
         .select(
             F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_size").alias("file_bytes"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("text"),
+            F.concat("value", F.lit("\n")).cast("binary").alias("text"),
         )
     )
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """``file_id``, ``record_no`` and ``text`` of the records that ``read_lines`` has cut up.
+def whole_record_parts(lines: DataFrame) -> DataFrame:
+    """The files in parts of whole records: ``file_id``, ``content`` and its ``first_record_no``.
 
     The chunks are checkpointed, since Spark cuts a file elsewhere once the cluster's size changes.
-    A line reader does not tell how a file ends, so a final line end is never part of a field.
     """
-    chunks = checkpointed(_traced(_chunked(lines)))
-    placed = chunks.join(materialised(_chained(chunks)), "chunk")
-    whole = _pieces(placed).where(~F.col("partial")).select("file_id", "record_no", "text")
-    in_order = F.sort_array(F.collect_list(F.struct("block", "chunk", "text")))
-    regrouped = (
-        _pieces(placed.where(F.greatest("entry", "exit") == _INSIDE))
-        .where("partial")
-        .groupBy("file_id", "record_no")
-        .agg(F.regexp_replace(F.array_join(in_order["text"], ""), r"\r?\n\z", "").alias("text"))
-    )
-    return whole.unionByName(regrouped)
-
-
-def _chunked(lines: DataFrame) -> DataFrame:
-    """One ``chunk`` for the lines of a block in each Arrow batch; its numbers rise in a block."""
-
-    def glue(batches):
-        for batch in batches:
-            blocks = pa.table(batch).group_by(["file_id", "block"], use_threads=False)
-            listed = blocks.aggregate([("text", "list")])
-            text = pc.binary_join(listed["text_list"], pa.scalar("", batch["text"].type))
-            yield from listed.select(["file_id", "block"]).append_column("text", text).to_batches()
-
-    return (
-        lines.withColumn("text", F.concat("text", F.lit("\n")))
-        .mapInArrow(glue, "file_id string, block bigint, text string")
-        .withColumn("chunk", F.monotonically_increasing_id())
-    )
-
-
-def _cut(entry: Column) -> Column:
-    """A chunk's records. A quote is put before one that an earlier chunk began, to reopen it."""
-    return csv.records(F.concat(F.when(entry == _INSIDE, '"').otherwise("\n"), "text"))
-
-
-def _traced(chunks: DataFrame) -> DataFrame:
-    """Add into how many ``pieces_if`` a chunk falls, and the state ``exit_if`` in which it ends."""
-    cuts = {f"cut_{state}": _cut(F.lit(state)) for state in _STATES}
-    unfinished = (csv.ends_inside_quotes(F.try_element_at(cut, F.lit(-1))) for cut in cuts)
-    exits = (F.when(is_open, _INSIDE).otherwise(_OUTSIDE) for is_open in unfinished)
-    return chunks.withColumns(cuts).select(
-        *chunks.columns,
-        F.array(*map(F.size, cuts)).alias("pieces_if"),
-        F.array(*exits).alias("exit_if"),
-    )
+    chunks = map_batches(lines, _glue_chunks, _CHUNK, CHUNK_BYTES)
+    chunks = checkpointed(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    cuts = materialised(_cuts(_chained(chunks.drop("text"))))
+    _refuse_endless_records(cuts)
+
+    def cut_out(some_cuts):
+        content = F.substring("text", F.col("start") + 1, F.col("stop") - F.col("start"))
+        return chunks.select("chunk", "text").join(some_cuts, "chunk").withColumn("content", content)
+
+    place = ["file_id", "first_record_no"]
+    in_order = F.sort_array(F.collect_list(F.struct("block", "chunk", "content")))["content"]
+    joined = F.array_join(in_order.cast("array<string>"), "").alias("content")
+    crossing = cut_out(cuts.where("crosses")).groupBy(*place).agg(joined)
+    whole = cut_out(cuts.where(~F.col("crosses")))
+    return whole.select(*place, F.col("content").cast("string")).union(crossing)
+
+
+def _glue_chunks(batches: Batches, chunk_bytes: int) -> Batches:
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch["text"]))
+        lines = pa.table(batch).append_column("chunk", pa.array(sizes // chunk_bytes))
+        place = ["file_id", "file_bytes", "block"]
+        listed = lines.group_by([*place, "chunk"], use_threads=False).aggregate([("text", "list")])
+        listed = listed.sort_by("chunk")
+        texts = pc.binary_join(listed["text_list"], pa.scalar(b"", batch["text"].type))
+        outlines = [[_outline(text.as_buffer(), state) for state in _STATES] for text in texts]
+        columns = {name: listed[name] for name in place} | {
+            "text": texts,
+            "size": pc.binary_length(texts),
+            "outlines": pa.array(outlines, pa.list_(_OUTLINE)),
+        }
+        yield from pa.table(columns).to_batches()
+
+
+def _outline(content: pa.Buffer, entry: int) -> tuple[int, int, int, int]:
+    text = CsvText(content, inside=entry == _INSIDE)
+    ends = text.record_ends().tolist()
+    head = min(ends, default=len(content)) if entry == _INSIDE else 0
+    tail = max(ends, default=head) if text.ends_inside else len(content)
+    return _INSIDE if text.ends_inside else _OUTSIDE, len(ends), head, tail
 
 
 def _chained(chunks: DataFrame) -> DataFrame:
-    """Each chunk's true ``entry``, ``exit`` and ``pieces``, and its file's ``earlier_records``.
+    """Each chunk's true ``entry`` and outline, and its file's ``earlier_records``.
 
     A chunk keeps the state, flips it, or settles it whatever it was. So a chunk starts in the last
     settled state, or else outside quotes, flipped once for every flip since.
     """
-    if_outside, if_inside = (F.col("exit_if")[state] for state in _STATES)
-    flips = F.col("flips")
+    if_outside, if_inside = (F.col("outlines")[state]["exit"] for state in _STATES)
+    flips, size = F.col("flips"), F.col("size")
     settlement = F.struct("block", "chunk", (if_inside + flips).alias("state"))
     entry = ((F.coalesce("settled.state", F.lit(_OUTSIDE)) + flips) % 2).cast("int")
-    pieces = F.col("pieces_if")[entry]
+    outline = F.col("outlines")[entry]
     return (
-        OrderedGroups.of(materialised(chunks.drop("text")), ["file_id"], ["block", "chunk"])
-        .accumulate(sums_before={"flips": (if_outside > if_inside).cast("int")})
-        .accumulate(maxima_before={"settled": F.when(if_outside == if_inside, settlement)})
-        .accumulate(sums_before={"earlier_records": pieces - entry})
-        .rows.select(
-            "chunk",
-            entry.alias("entry"),
-            F.col("exit_if")[entry].alias("exit"),
-            pieces.alias("pieces"),
-            "earlier_records",
+        OrderedGroups.of(chunks, ["file_id"], ["block", "chunk"])
+        .accumulate(
+            sums_before={"flips": (if_outside > if_inside).cast("int"), "earlier_bytes": size},
+            group_sums={"line_bytes": size},
         )
+        .accumulate(maxima_before={"settled": F.when(if_outside == if_inside, settlement)})
+        .accumulate(sums_before={"earlier_records": outline["records"]})
+        .rows.withColumns({"entry": entry, "outline": outline})
     )
 
 
-def _pieces(placed: DataFrame) -> DataFrame:
-    """The ``text`` that each chunk has of a ``record_no``; ``partial`` if another has more."""
-    index, entry = F.col("index"), F.col("entry")
-    continued = (index == 0) & (entry == _INSIDE)
-    unfinished = (index == F.col("pieces") - 1) & (F.col("exit") == _INSIDE)
-    return placed.select("*", F.posexplode(_cut(entry)).alias("index", "piece")).select(
-        "file_id",
-        "block",
-        "chunk",
-        (F.col("earlier_records") + index - entry).alias("record_no"),
-        F.when(continued, F.substr("piece", F.lit(2))).otherwise(F.col("piece")).alias("text"),
-        (continued | unfinished).alias("partial"),
+def _cuts(chunks: DataFrame) -> DataFrame:
+    """The bytes ``[start, stop)`` of each chunk's head, middle and tail, unless they are empty.
+
+    The text source hides a byte order mark, three bytes, and whether the last line had an end. The
+    file's size tells if one line end too many was put back.
+    """
+    size, earlier, outline = F.col("size"), F.col("earlier_records"), F.col("outline")
+    is_last = F.col("earlier_bytes") + size == F.col("line_bytes")
+    has_extra_end = is_last & (F.col("line_bytes") - F.col("file_bytes")).isin(1, 1 - 3)
+
+    def cut(start, stop, record_no, crosses):
+        return F.struct(
+            start.alias("start"),
+            F.least(stop, size - has_extra_end.cast("int")).alias("stop"),
+            record_no.alias("first_record_no"),
+            F.lit(crosses).alias("crosses"),
+        )
+
+    parts = F.array(
+        cut(F.lit(0), outline["head"], earlier, True),
+        cut(outline["head"], outline["tail"], earlier + F.col("entry"), False),
+        cut(outline["tail"], size, earlier + outline["records"], True),
     )
+    return chunks.select("file_id", "block", "chunk", F.inline(parts)).where("start < stop")
+
+
+def _refuse_endless_records(cuts: DataFrame) -> None:
+    sizes = cuts.where("crosses").groupBy("file_id", "first_record_no")
+    sizes = sizes.agg(F.sum(F.col("stop") - F.col("start")).alias("size"))
+    if endless := sizes.where(F.col("size") > MAX_RECORD_BYTES).first():
+        raise ValueError(
+            f"record {endless.first_record_no} of {endless.file_id} has {endless.size} bytes; "
+            "is a quote not closed?"
+        )

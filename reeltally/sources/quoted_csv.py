@@ -1,23 +1,34 @@
-"""Reading and writing quoted multi-line CSV, in the dialect of ``functions.csv``.
+"""Reading and writing quoted multi-line CSV, in the dialect of ``csv_dialect``.
 
 Spark's own multi-line reader cannot read contents that are held in a table, tell a record's number
-or its count of fields, or split a file among tasks. These readers can.
+or its count of fields, or split a file among tasks. These readers can. Files of any size and origin
+go through the same parser, which takes a few MB at a time.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from reeltally.functions import csv
 from reeltally.functions.numbers import bucket_start, to_plain_text
+from reeltally.functions.text import without_byte_order_mark
+from reeltally.operators.skew import join_lookup
 from reeltally.sources import large_csv
-from reeltally.sources.files import read_whole_files
+from reeltally.sources.csv_dialect import CsvText
+from reeltally.sources.files import read_small_files, read_whole_files
+from reeltally.sources.scratch import materialised
 from reeltally.sources.sizing import estimated_bytes, task_bytes
 from reeltally.sources.tables import is_table
 from reeltally.sources.versions import latest_version, publish
+from reeltally.tasks import Batches, map_batches
 
 # Parsing this much never holds up a stage, however small the other files are.
 SMALL_FILE_BYTES = 4 * 2**20
+# A larger loose file is never held as one value.
+WHOLE_FILE_BYTES = 16 * 2**20
 _RECORDS_DEALT_TOGETHER = 256
 
 # Spark's writer would otherwise trim values and escape quotes with a backslash.
@@ -33,72 +44,53 @@ _WRITE_OPTIONS = {
 }
 
 
-def read_records(spark: SparkSession, location: str) -> DataFrame:
-    """``file_id``, ``record_no`` (0 for the header) and ``text`` of each record of CSV files.
+def read_records(spark: SparkSession, location: str, with_header: bool = False) -> DataFrame:
+    """``file_id``, ``record_no`` (0 for the header) and ``fields`` of each record of CSV files.
 
     The location is a file, folder or glob, a published export or a table that archives files.
-    A loose file that is too large for one task is read by many, by way of the shared folder.
+    A large loose file is read by many tasks, by way of the shared folder. ``with_header`` adds the
+    ``header`` of each record's own file.
     """
     if is_table(location):
-        return split_records(read_whole_files(spark, location).drop("file_name"))
+        return split_records(read_whole_files(spark, location).drop("file_name"), with_header)
     if published := latest_version(spark, location):
         location = published.path
-    files, limit = read_whole_files(spark, location).drop("file_name"), task_bytes(spark)
-    if estimated_bytes(files) <= limit:
-        return split_records(files)
-    records = split_records(files.where(F.col("file_bytes") <= limit))
+    limit = min(task_bytes(spark), WHOLE_FILE_BYTES)
+    files = read_small_files(spark, location, limit).drop("file_name")
+    records = _parsed(_as_parts(files), with_header)
+    if estimated_bytes(spark.read.text(location, recursiveFileLookup=True)) <= limit:
+        return records
     lines = large_csv.read_lines(spark, location, above_bytes=limit)
     if lines.isEmpty():
         return records
-    return records.unionByName(large_csv.assemble_records(lines))
+    parts = large_csv.whole_record_parts(lines)
+    if with_header:
+        firsts = _parsed(parts.where(F.col("first_record_no") == 0)).where(F.col("record_no") == 0)
+        headers = materialised(firsts.select("file_id", F.col("fields").alias("header")))
+        parts = join_lookup(parts, headers, ["file_id"], spread=["first_record_no"])
+    return records.unionByName(_parsed(parts))
+
+
+def split_records(
+    files: DataFrame, with_header: bool = False, keep_empty_files: bool = False
+) -> DataFrame:
+    """Replace each archived file's ``content`` by the ``record_no`` and ``fields`` of its records.
+
+    The archive is scanned once. If it is less than one full task for each core, a single file may
+    be most of it, so the records are dealt out for the work that follows. With ``keep_empty_files``,
+    a file without records gives one row whose ``fields`` are null.
+    """
+    records = _parsed(_as_parts(files), with_header, keep_empty_files)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if SMALL_FILE_BYTES < estimated_bytes(files) < cores * task_bytes(files.sparkSession):
+        run = bucket_start("record_no", _RECORDS_DEALT_TOGETHER)
+        return records.repartition(cores, "file_id", run)
+    return records
 
 
-def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """Replace each whole file's ``content`` and ``file_bytes`` by ``record_no`` and ``text``.
-
-    A file is parsed where it is read, without a shuffle, unless it is more than one core's share
-    of the input; then its records are dealt out among the tasks first. With ``keep_empty_files``,
-    a file without records gives one row in which both new columns are null.
-    """
-    explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    texts = explode(csv.records("content")).alias("record_no", "text")
-
-    def cut(some_files):
-        records = some_files.select("*", texts).drop("content", "file_bytes")
-        return records.withColumn("record_no", F.col("record_no").cast("bigint"))
-
-    total_bytes = estimated_bytes(files)
-    if total_bytes <= SMALL_FILE_BYTES:
-        return cut(files)
-    spark = files.sparkSession
-    share = min(total_bytes // spark.sparkContext.defaultParallelism, task_bytes(spark))
-    oversized = F.col("file_bytes") > max(share, SMALL_FILE_BYTES)
-    dealt_out = cut(files.where(oversized)).repartition(
-        "file_id", bucket_start("record_no", _RECORDS_DEALT_TOGETHER)
-    )
-    return cut(files.where(~oversized)).union(dealt_out)
-
-
-def first_header(records: DataFrame) -> list[str]:
-    """The column names of the first file; an empty or repeated one is named by its position."""
-    headers = records.where(F.col("record_no") == 0).orderBy("file_id")
-    header = headers.select(csv.fields("text")).first()
-    if header is None:
-        raise ValueError("there is no CSV file with a header")
-    names = header[0]
-    folded = [name and name.lower() for name in names]
-    return [
-        name if name and folded.index(name.lower()) == index else f"_c{index}"
-        for index, name in enumerate(names)
-    ]
-
-
-def read_columns(spark: SparkSession, location: str) -> DataFrame:
-    """Any CSV files as one table of text columns, named by the header of the first file."""
-    records = read_records(spark, location)
-    columns = (F.get("fields", n).alias(name) for n, name in enumerate(first_header(records)))
-    data = records.where(F.col("record_no") > 0)
-    return data.withColumn("fields", csv.fields("text")).select(*columns)
+def named_field(name: str) -> Column:
+    """A record's first field that its ``header`` gives the name; null if there is none."""
+    return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
 
 
 def publish_csv(rows: DataFrame, location: str) -> str:
@@ -109,3 +101,53 @@ def publish_csv(rows: DataFrame, location: str) -> str:
     doubles = [column.name for column in rows.schema if isinstance(column.dataType, DoubleType)]
     plain = rows.withColumns({name: to_plain_text(name) for name in doubles})
     return publish(plain, location, "csv", **_WRITE_OPTIONS)
+
+
+def _as_parts(files: DataFrame) -> DataFrame:
+    first = {"content": without_byte_order_mark("content"), "first_record_no": F.lit(0)}
+    return files.withColumns(first)
+
+
+def _parsed(parts: DataFrame, with_header: bool = False, keep_empty: bool = False) -> DataFrame:
+    """The records of each ``content``, numbered from its ``first_record_no``."""
+    carried = parts.drop("content", "first_record_no").schema.toNullable().toDDL()
+    schema = f"{carried}, record_no bigint, fields array<string>"
+    schema += ", header array<string>" if with_header else ""
+    parts = parts.withColumn("content", F.make_valid_utf8("content"))
+    return map_batches(parts, _parse, schema, with_header, keep_empty, large_csv.CHUNK_BYTES)
+
+
+def _parse(batches: Batches, with_header: bool, keep_empty: bool, chunk_bytes: int) -> Batches:
+    ready, ready_bytes = [], 0
+    for batch in batches:
+        carried = batch.drop_columns(["content", "first_record_no"])
+        for row, record_no in enumerate(batch["first_record_no"].to_pylist()):
+            header = None
+            for records in _records_of(batch["content"][row].as_buffer(), keep_empty, chunk_bytes):
+                same = np.zeros(len(records), np.int32)
+                rows = carried.take(same + row)
+                rows = rows.append_column("record_no", pa.array(record_no + np.arange(len(same))))
+                rows = rows.append_column("fields", records)
+                if with_header:
+                    header = header or records[:1]
+                    rows = rows.append_column("header", header.take(same))
+                record_no, ready_bytes = record_no + len(rows), ready_bytes + rows.nbytes
+                ready.append(rows)
+                if ready_bytes >= chunk_bytes:
+                    yield pa.concat_batches(ready)
+                    ready, ready_bytes = [], 0
+    if ready:
+        yield pa.concat_batches(ready)
+
+
+def _records_of(content: pa.Buffer | None, keep_empty: bool, chunk_bytes: int) -> Iterator[pa.Array]:
+    """The records, a chunk at a time. A chunk grows only where one record is longer."""
+    rest, size, is_empty = content or b"", chunk_bytes, True
+    while len(rest):
+        records, used = CsvText(rest[:size]).records(is_last=len(rest) <= size)
+        rest, size = rest[used:], chunk_bytes if used else 2 * size
+        if len(records):
+            is_empty = False
+            yield records
+    if is_empty and keep_empty:
+        yield pa.nulls(1, pa.list_(pa.string()))

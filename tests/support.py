@@ -3,6 +3,7 @@
 import io
 import math
 import re
+import uuid
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -82,12 +83,32 @@ def assert_matches_sql(frame, data_dir, name) -> None:
     assert actual.num_rows == expected.num_rows
 
 
+def initial_plan(frame) -> str:
+    """Describe a DataFrame's operators before adaptive execution has removed or replaced any."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def finished_stages(spark):
+    """A list that, after the block, holds the figures of every stage that ran in it."""
+    context, stages = spark.sparkContext, []
+    context.setJobGroup(group := uuid.uuid4().hex, "measured by a test")
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages += map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+
+
 def executed_plan(frame) -> str:
     """Run a DataFrame and describe the operators that adaptive execution ended up with."""
     frame.collect()
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    text = printed.getvalue()
+    text = initial_plan(frame)
     final_trees = re.findall(r"(?s)== Final Plan ==(.*?)== Initial Plan ==", text)
     final = set(re.findall(r"\(\d+\)", "".join(final_trees)))
     return "\n".join(part for part in text.split("\n\n") if part.strip().split(" ")[0] in final)

@@ -4,10 +4,8 @@ import random
 
 import pytest
 
-from reeltally.functions import csv
 from reeltally.plans import exports
-from reeltally.sources import quoted_csv
-from reeltally.sources.files import archived_files
+from reeltally.sources import large_csv, quoted_csv
 from tests.awkward import BOM, HEADER
 from tests.support import rows_of, settings
 
@@ -53,8 +51,7 @@ def random_texts(count, length):
 
 def values_by_file(records):
     files = {}
-    parsed = records.select("file_id", "record_no", csv.fields("text").alias("values"))
-    for file_id, record_no, values in rows_of(parsed):
+    for file_id, record_no, values in rows_of(records.select("file_id", "record_no", "fields")):
         assert record_no == len(files.setdefault(file_id, []))
         files[file_id].append(values)
     return files
@@ -62,7 +59,7 @@ def values_by_file(records):
 
 def split(spark, contents):
     files = spark.createDataFrame(list(enumerate(contents)), "file_id int, content string")
-    found = values_by_file(quoted_csv.split_records(archived_files(files)))
+    found = values_by_file(quoted_csv.split_records(files))
     return [found.get(file_id, []) for file_id in range(len(contents))]
 
 
@@ -91,19 +88,28 @@ def test_a_huge_field_does_not_overflow_the_stack(spark):
     assert split(spark, ['a,"' + 'x""\n' * 300_000 + '"']) == [[["a", 'x"\n' * 300_000]]]
 
 
-def test_large_files_are_split_among_tasks_with_the_same_result(spark, tmp_path):
-    contents = [text + "z" for text in random_texts(12, 1500)]
+def test_the_size_of_the_parsed_chunks_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(large_csv, "CHUNK_BYTES", 7)
+    contents = random_texts(200, 60)
+    assert split(spark, contents) == [parse_by_character(content) for content in contents]
+
+
+@pytest.mark.parametrize("split_bytes", [300, 100_000])
+def test_large_files_are_split_among_tasks_with_the_same_result(spark, tmp_path, split_bytes):
+    contents = ["x" + text for text in random_texts(12, 1500)]
+    endings = ['"Cut\n', '"Cut', '"Cut\r\n', '"Cut\n\n', "\r", "a\r\n"]
+    contents += [mark + "a,b\n" * 80 + ending for mark in ("", BOM) for ending in endings]
     contents += [BOM + '"h"\r\n' + '"' + "line\n" * 200 + '",b\n', "small\n"]
     for number, content in enumerate(contents):
         (tmp_path / f"{number:02}.csv").write_bytes(content.encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
         found = values_by_file(quoted_csv.read_records(spark, str(tmp_path)))
     assert [found[path] for path in sorted(found)] == list(map(parse_by_character, contents))
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_records_survive_tiny_chunks_and_a_later_change_of_the_split_size(spark, tmp_path):
-    contents = ["".join(random_texts(20, 900)) + "z", f"a\n{BOM}b\n\n\r\n" * 200]
+    contents = ["".join(random_texts(20, 900)), f"a\n{BOM}b\n\n\r\n" * 200]
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.csv").write_bytes(content.encode())
     tiny = {
@@ -116,6 +122,23 @@ def test_records_survive_tiny_chunks_and_a_later_change_of_the_split_size(spark,
     assert [found[path] for path in sorted(found)] == list(map(parse_by_character, contents))
 
 
+def test_each_file_of_any_size_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("movie_id,title\n1,One\n")
+    (tmp_path / "b.csv").write_text('"long\nname",title,movie_id\n' + "x,Two,2\n" * 40)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        raw = exports.read_exports(spark, str(tmp_path), True, fields=["movie_id", "title"])
+        found = rows_of(raw.groupBy("movie_id", "title", "ragged").count())
+    assert found == [(1, "One", False, 1), (2, "Two", False, 40)]
+
+
+def test_an_unclosed_quote_that_swallows_too_much_is_refused_by_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quoted_csv, "WHOLE_FILE_BYTES", 100)
+    monkeypatch.setattr(large_csv, "MAX_RECORD_BYTES", 500)
+    (tmp_path / "cut.csv").write_text('a\n"open\n' + "b\n" * 300)
+    with pytest.raises(ValueError, match=r"record 1 of \S+/cut.csv has 606 bytes"):
+        quoted_csv.read_records(spark, str(tmp_path))
+
+
 def test_written_text_reads_back_unchanged(spark, tmp_path):
     texts = [*random_texts(400, 12), "  ", "#x", "\x00", "\\N", "null", BOM, None]
     rows = spark.createDataFrame([(text, text) for text in texts], "first string, last string")
@@ -144,7 +167,7 @@ def test_loading_a_file_again_adds_no_rows(spark, tmp_path):
     def load(*file_ids):
         files = [(file_id, f"{HEADER}\n7,Same\n7,Same\n") for file_id in file_ids]
         archive = spark.createDataFrame(files, "file_id bigint, content string")
-        table = exports.load(archived_files(archive), str(tmp_path))
+        table = exports.load(archive, str(tmp_path))
         return rows_of(table.select("file_id", "record_no"))
 
     assert load(1) == [(1, 1), (1, 2)]

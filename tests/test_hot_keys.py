@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from reeltally.operators import distribution, skew
 from reeltally.operators.ordered import OrderedGroups
-from reeltally.sources.files import archived_files
 from reeltally.sources.quoted_csv import split_records
 from tests.support import rows_of
 
@@ -70,12 +69,12 @@ def test_keys_beyond_the_list_of_hot_ones_are_still_joined(rows, monkeypatch):
     assert rows_of(salted) == rows_of(rows.join(lookup, "key"))
 
 
-def test_the_records_of_an_oversized_archived_file_are_parsed_by_many_tasks(spark, tmp_path):
+def test_the_records_of_an_oversized_archived_file_are_dealt_to_many_tasks(spark, tmp_path):
     contents = [(0, '"a\nb",c\n' * 50_000), *((n, "d,e\n" * 10) for n in range(1, 20))]
     location = str(tmp_path / "archive.parquet")
     spark.createDataFrame(contents, "file_id int, content string").write.parquet(location)
-    records = split_records(archived_files(spark.read.parquet(location)))
-    assert rows_of(records.groupBy("text").count()) == [('"a\nb",c', 50_000), ("d,e", 190)]
+    records = split_records(spark.read.parquet(location))
+    assert rows_of(records.groupBy("fields").count()) == [(["a\nb", "c"], 50_000), (["d", "e"], 190)]
     assert largest_task_share(records) < 0.2
 
 

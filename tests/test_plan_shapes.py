@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from reeltally.plans.exports import read_exports
 from reeltally.queries import load_tests, quality, reports
-from tests.support import executed_plan
+from reeltally.sources.tables import read_table, table_path
+from tests.support import executed_plan, finished_stages, initial_plan
 
 
 def test_required_fields_and_pruning_reach_the_scan(spark, awkward_dir):
@@ -49,3 +51,18 @@ def test_the_catalogue_is_scanned_once_and_without_python(spark, awkward_dir, qu
     plan = executed_plan(query(spark, awkward_dir))
     assert plan.count(") Scan parquet") == 1
     assert not re.search("Python|Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("by_header", [False, True])
+def test_the_archive_of_exports_is_scanned_once(spark, awkward_dir, by_header):
+    raw = read_exports(spark, table_path(awkward_dir, "movie_files"), by_header)
+    assert initial_plan(raw).count(") Scan parquet") == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_progress_shuffles_the_requests_only_twice(spark, awkward_dir):
+    requests = read_table(spark, awkward_dir, "load_requests").count()
+    with finished_stages(spark) as stages:
+        load_tests.load_test_progress(spark, awkward_dir).collect()
+    assert sum(stage.shuffleWriteRecords() > requests / 2 for stage in stages) == 2
