@@ -2,12 +2,39 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from itertools import takewhile
+from operator import or_
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
+from reeltally.sources.filesystem import names_descending
 from reeltally.sources.versions import newest_first, next_number, read_folders, write_version
 
+# Partition numbers wrap around after this many, which bounds the folders of a batch.
+_PARTITIONS = 1024
+# A batch's keys are covered by at most about 2 ** this many ranges.
+_RANGE_BITS = 5
+
+
+class Layout(NamedTuple):
+    """Files sorted by a whole-number ``key``, in a folder for each value of ``partition``."""
+
+    key: str
+    partition: Column
+
+    @classmethod
+    def by_ranges_of(cls, key: str) -> Self:
+        """A partition for every 1,024 consecutive keys."""
+        return cls(key, F.shiftright(key, 10))
+
+    @property
+    def part(self) -> Column:
+        """The number of a row's folder."""
+        return F.pmod(self.partition, F.lit(_PARTITIONS))
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -20,6 +47,7 @@ class BatchTable:
 
     To keep reads short, the merged rows are saved after ``snapshot_every`` batches, and later each
     time the history has grown by a quarter, so that saving never dominates the cost of appending.
+    With a ``layout``, ``read_near`` finds the stored rows that concern a batch without the others.
     """
 
     spark: SparkSession
@@ -27,6 +55,7 @@ class BatchTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     snapshot_every: int = 32
+    layout: Layout | None = None
 
     @property
     def _batches(self) -> str:
@@ -46,9 +75,9 @@ class BatchTable:
         batch_no = expected if batch_no is None else batch_no
         if batch_no < expected:
             return False
-        write_version(rows.write.format("parquet"), self._batches, batch_no)
+        write_version(self._writer(rows), self._batches, batch_no)
         if self.merge and len(self._folders()) > max(self.snapshot_every, batch_no // 5):
-            write_version(self.read().write.format("parquet"), self._snapshots, batch_no)
+            write_version(self._writer(self.read()), self._snapshots, batch_no)
         return True
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -60,6 +89,29 @@ class BatchTable:
         """The rows as stored, for callers who first narrow them to a few keys and then merge."""
         return read_folders(self.spark, self.schema, self._folders(before))
 
+    def read_near(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The unmerged rows that share partition and key with a ``wanted`` row, and some near those.
+
+        Only the wanted partitions are opened. Within them, a few ranges that cover the wanted keys
+        let Parquet skip the other pages, so one far-off key does not bring in all that lies between.
+        """
+        folders, key = self._folders(before), F.col(self.layout.key)
+        if not folders:
+            return read_folders(self.spark, self.schema, [])
+        parts, low, high = wanted.agg(F.collect_set(self.layout.part), F.min(key), F.max(key)).first()
+        if not parts:
+            return read_folders(self.spark, self.schema, [])
+        stretch = F.shiftright(key, max((high - low).bit_length() - _RANGE_BITS, 0))
+        ranges = wanted.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+        pattern = "part={" + ",".join(map(str, parts)) + "}"
+        touched = [
+            f"{folder}/{name}"
+            for folder in folders
+            for name in names_descending(self.spark, folder, pattern)
+        ]
+        is_near = reduce(or_, (key.between(first, last) for _, first, last in ranges))
+        return read_folders(self.spark, self.schema, touched).where(is_near)
+
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows that one batch added."""
         for batch in newest_first(self.spark, self._batches):
@@ -67,6 +119,14 @@ class BatchTable:
                 return read_folders(self.spark, self.schema, [batch.path])
         raise FileNotFoundError(f"{self.location} has no batch {batch_no}")
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.layout is None:
+            return rows.write.format("parquet")
+        # Unlike a repartition, a rebalance divides a partition that is too large for one task.
+        rows = rows.withColumn("part", self.layout.part).hint("rebalance", "part")
+        writer = rows.sortWithinPartitions("part", self.layout.key).write
+        return writer.partitionBy("part").format("parquet")
+
     def _folders(self, before: int | None = None) -> list[str]:
         def versions(location):
             found = newest_first(self.spark, location)

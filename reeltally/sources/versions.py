@@ -55,6 +55,13 @@ def current_path(spark: SparkSession, location: str) -> str:
     return latest.path
 
 
+def current_paths(spark: SparkSession, output: str) -> list[str]:
+    """The current folders of what is published at ``output`` itself or directly under it."""
+    names = sorted(names_descending(spark, output, "*"))
+    locations = [output, *(f"{output}/{name}" for name in names if not _VERSION_NAME.match(name))]
+    return [latest.path for location in locations if (latest := latest_version(spark, location))]
+
+
 def write_version(writer: DataFrameWriter, location: str, number: int) -> str:
     """Save to a new folder with the given version number and return that folder."""
     path = f"{location}/v{number:010d}-{uuid.uuid4().hex[:12]}"
@@ -85,4 +92,4 @@ def read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> Da
     """Parquet folders as one table. Without any, the optimiser knows that the table is empty."""
     if not folders:
         return spark.createDataFrame([], schema).where(F.lit(False))
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)

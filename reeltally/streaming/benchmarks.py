@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.ranking import first_per_key
 from reeltally.operators.skew import join_lookup
 from reeltally.plans.benchmark_files import is_comparable
-from reeltally.sources.batch_table import BatchTable
+from reeltally.sources.batch_table import BatchTable, Layout
 from reeltally.sources.result_records import extract_results, rejected_files
 from reeltally.sources.scratch import cached
 from reeltally.streaming.job import StreamJob
@@ -18,8 +18,9 @@ class Speedups(StreamJob):
     """Matches each cluster run with its trial's latest baseline, whichever arrives first.
 
     A run is stored at once, with a speedup if its baseline is known. When a baseline arrives, the
-    stored runs of its trial are stored again, and the row with the latest baseline counts. Files
-    without a readable record go to ``rejected``.
+    stored runs of its trial are stored again, and the row with the latest baseline counts. A
+    batch reads only the stored rows near its own trials. Files without a readable record go to
+    ``rejected``.
     """
 
     table = "bench_files"
@@ -31,6 +32,7 @@ class Speedups(StreamJob):
             f"{location}/baselines",
             "trial_id bigint, baseline_file_id bigint, baseline_seconds double",
             lambda rows: _latest_baseline(rows, "trial_id"),
+            layout=Layout.by_ranges_of("trial_id"),
         )
         self.speedups = BatchTable(
             spark,
@@ -38,6 +40,7 @@ class Speedups(StreamJob):
             "file_id bigint, trial_id bigint, executors int, average_seconds double, "
             "baseline_file_id bigint, speedup double",
             lambda rows: _latest_baseline(rows, "file_id"),
+            layout=Layout.by_ranges_of("trial_id"),
         )
         self.rejected = BatchTable(
             spark,
@@ -59,18 +62,20 @@ class Speedups(StreamJob):
         with cached(batch):
             self.rejected.append(rejected_files(batch), batch_no)
             self.baselines.append(baselines, batch_no)
-            stored = self.speedups.read_unmerged(before=batch_no).select(*_RUN)
             trials = self.baselines.read_batch(batch_no).select("trial_id").distinct()
+            stored = self.speedups.read_near(trials, before=batch_no).select(*_RUN)
             outdated = join_lookup(stored, trials, ["trial_id"], spread=["file_id"]).distinct()
-            self.speedups.append(self._matched(runs.unionByName(outdated)), batch_no)
+            known = _latest_baseline(self.baselines.read_near(usable), "trial_id")
+            self.speedups.append(_matched(runs.unionByName(outdated), known), batch_no)
 
     def result(self) -> DataFrame:
         return self.speedups.read()
 
-    def _matched(self, runs: DataFrame) -> DataFrame:
-        matched = join_lookup(runs, self.baselines.read(), ["trial_id"], ["file_id"], how="left")
-        speedup = F.col("baseline_seconds") / F.col("average_seconds")
-        return matched.select(*_RUN, "baseline_file_id", speedup.alias("speedup"))
+
+def _matched(runs: DataFrame, baselines: DataFrame) -> DataFrame:
+    matched = join_lookup(runs, baselines, ["trial_id"], ["file_id"], how="left")
+    speedup = F.col("baseline_seconds") / F.col("average_seconds")
+    return matched.select(*_RUN, "baseline_file_id", speedup.alias("speedup"))
 
 
 def _latest_baseline(rows: DataFrame, key: str) -> DataFrame:

@@ -1,18 +1,17 @@
 """Streams of catalogue exports and movie updates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import percentage
 from reeltally.functions.text import is_missing
 from reeltally.operators.cleaning import require
 from reeltally.operators.profiling import per_field
-from reeltally.operators.ranking import first_per_key
-from reeltally.plans import exports, rankings
-from reeltally.plans.catalogue import ANALYSIS_RULES, MOVIE_SCHEMA, decade, is_popular
+from reeltally.operators.ranking import first_per_key, top_n_per_group
+from reeltally.plans import exports
+from reeltally.plans.catalogue import ANALYSIS_RULES, MOVIE_SCHEMA, best_first, decade, is_popular
 from reeltally.plans.updates import AGE, UPDATE_RULES, newest_versions
 from reeltally.sources.batch_table import BatchTable
-from reeltally.sources.files import archived_files
 from reeltally.sources.quoted_csv import split_records
 from reeltally.sources.scratch import cached
 from reeltally.sources.tables import MOVIE_FIELDS, RAW_MOVIE_SCHEMA
@@ -47,7 +46,7 @@ class MovieIngest(StreamJob):
         return arriving.select("file_id", "content")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        records = split_records(archived_files(batch))
+        records = split_records(batch)
         with cached(exports.raw_movies(records).drop("ragged")) as raw:
             self.invalid.append(ANALYSIS_RULES.invalid_rows(raw), batch_no)
             self.movies.append(ANALYSIS_RULES.clean(raw, exports.FILE_ORDER), batch_no)
@@ -60,12 +59,16 @@ class DecadeLeaders(StreamJob):
     """Keeps the three best popular movies of each decade as updates arrive.
 
     Spark's state holds every movie's newest version, so a batch consists of true current versions.
-    They are usually ranked against the stored leaders alone. Only when a leader falls or leaves
-    can a movie outside the batch move up, and only then is the stored movie table ranked anew.
+    They are ranked against a stored list of each decade's ``reserve`` best, so a batch costs the same
+    however many movies there are (Yi et al., "Efficient Maintenance of Materialized Top-k Views",
+    2003). The last entry of a full list is its *floor*: no unlisted movie ranks above it. Only when
+    so many have fallen that a floor reaches the top three is the stored movie table ranked anew.
     """
 
     table = "movie_updates"
     stateful = True
+    leaders = 3
+    reserve = 1000
 
     _SHOWN = "movie_id bigint, title string, year int, rating_score double, rating_count bigint"
 
@@ -92,27 +95,38 @@ class DecadeLeaders(StreamJob):
         changed = store_changes(self.movies, batch, batch_no)
         stored = latest_version(self.spark, self._ranking)
         if stored is None or stored.number < batch_no:
-            contenders = self._contenders(changed) if stored else changed
-            ranking = rankings.best_per_decade(contenders)
-            write_version(ranking.write.format("parquet"), self._ranking, batch_no)
+            outdated = changed.select("movie_id", F.lit(False).alias("is_floor"))
+            kept = self._listed().drop("place").join(outdated, outdated.columns, "left_anti")
+            with cached(self._ranked(self._entries(changed).unionByName(kept))) as lists:
+                if not lists.where(F.col("is_floor") & (F.col("place") <= self.leaders)).isEmpty():
+                    lists = self._ranked(self._entries(self.movies.read()))
+                write_version(lists.write.format("parquet"), self._ranking, batch_no)
 
     def result(self) -> DataFrame:
+        leaders = self._listed().where(F.col("place") <= self.leaders)
+        return leaders.drop("is_floor").withColumnRenamed("place", "rank_in_decade")
+
+    def _listed(self) -> DataFrame:
         stored = latest_version(self.spark, self._ranking)
-        schema = f"decade int, rank_in_decade int, {self._SHOWN}"
+        schema = f"decade int, place int, {self._SHOWN}, is_floor boolean"
         return read_folders(self.spark, schema, [stored.path] if stored else [])
 
-    def _contenders(self, changed: DataFrame) -> DataFrame:
-        leaders = self.result()
-        merit = F.struct("rating_score", "rating_count")
-        before = leaders.select("movie_id", F.col("decade").alias("led"), merit.alias("led_with"))
-        # There are at most three leaders in each of 16 decades.
-        fallen = changed.join(F.broadcast(before), "movie_id").where(
-            (decade() != F.col("led")) | (merit < F.col("led_with")) | ~is_popular()
+    @staticmethod
+    def _entries(movies: DataFrame) -> DataFrame:
+        popular = movies.where(is_popular()).drop("fetched_at", "update_id")
+        return popular.select("*", decade(), F.lit(False).alias("is_floor"))
+
+    def _ranked(self, entries: DataFrame) -> DataFrame:
+        """Each decade's entries down to its floor, or to a new one where the list is full."""
+        order, place = [*best_first(), "is_floor"], F.col("place")
+        floor = F.min(F.when(F.col("is_floor"), place)).over(Window.partitionBy("decade"))
+        return (
+            top_n_per_group(entries, ["decade"], order, self.reserve, "place")
+            .withColumn("floor", F.coalesce(floor, F.lit(self.reserve)))
+            .where(place <= F.col("floor"))
+            .withColumn("is_floor", place == F.col("floor"))
+            .drop("floor")
         )
-        if not fallen.isEmpty():
-            return self.movies.read()
-        known = changed.unionByName(leaders.drop("decade", "rank_in_decade"), True)
-        return newest_versions(known)
 
 
 class MissingMonitor(StreamJob):
@@ -139,14 +153,15 @@ class MissingMonitor(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        fresh = first_deliveries(batch, batch_no, "update_id", f"{self.location}/seen")
-        counts = per_field(
-            fresh,
-            MOVIE_FIELDS,
-            lambda missing: {"updates": F.count("*"), "missing": F.count_if(missing)},
-            by=["fetch_date"],
-        )
-        self.profile.append(counts, batch_no)
+        date, seen = F.col("fetch_date"), f"{self.location}/seen"
+        with first_deliveries(batch, batch_no, "update_id", date, seen) as fresh:
+            counts = per_field(
+                fresh,
+                MOVIE_FIELDS,
+                lambda missing: {"updates": F.count("*"), "missing": F.count_if(missing)},
+                by=["fetch_date"],
+            )
+            self.profile.append(counts, batch_no)
 
     def result(self) -> DataFrame:
         share = percentage(F.col("missing"), F.col("updates"))

@@ -1,31 +1,38 @@
 """Telling first deliveries from copies, however long after the original a copy arrives."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.sources.batch_table import BatchTable
+from reeltally.sources.batch_table import BatchTable, Layout
+from reeltally.sources.scratch import cached
+
+
+def seen_keys(spark: SparkSession, key: str, location: str) -> BatchTable:
+    """The table of the keys delivered so far, each with the ``day`` of its event."""
+    layout = Layout(key, F.col("day"))
+    return BatchTable(spark, location, f"{key} bigint, day int", lambda rows: rows, 128, layout)
 
 
-def first_deliveries(batch: DataFrame, batch_no: int, key: str, location: str) -> DataFrame:
+@contextmanager
+def first_deliveries(
+    batch: DataFrame, batch_no: int, key: str, date: Column, location: str
+) -> Iterator[DataFrame]:
     """The rows of a batch whose ``key`` no earlier batch had, once each. Equal keys are copies.
 
-    The rows seen so far are kept as a table at ``location``. Streaming ``dropDuplicates`` would
-    hold every key in executor state for good, and send all copies of a row to one task. Of that
-    table, only the keys in the batch's range are read, and the batch's own keys narrow them down,
-    so a batch that is small enough to broadcast never makes the history shuffle.
+    The keys seen so far are kept as a table at ``location``. Streaming ``dropDuplicates`` would
+    hold every key in executor state for good, and send all copies of a row to one task. A copy has
+    the event ``date`` of its original, so only the batch's own days and ranges of keys are read. Its
+    keys narrow those down, so a batch that is small enough to broadcast makes no history shuffle.
     """
-    seen = BatchTable(
-        batch.sparkSession,
-        location,
-        batch.schema.toNullable().toDDL(),
-        merge=lambda rows: rows.orderBy(key),
-        snapshot_every=128,
-    )
-    fresh = batch.distinct()
+    seen = seen_keys(batch.sparkSession, key, location)
+    entry, fresh = [key, F.unix_date(date).alias("day")], batch.distinct()
     if batch_no > 0:
-        lowest, highest = batch.select(F.min(key), F.max(key)).first()
-        earlier = seen.read_unmerged(before=batch_no).where(F.col(key).between(lowest, highest))
+        earlier = seen.read_near(batch.select(*entry), before=batch_no)
         repeated = earlier.select(key).join(batch.select(key).distinct(), key, "left_semi")
         fresh = fresh.join(repeated, key, "left_anti")
-    seen.append(fresh, batch_no)
-    return seen.read_batch(batch_no)
+    with cached(fresh):
+        seen.append(fresh.select(*entry), batch_no)
+        yield fresh

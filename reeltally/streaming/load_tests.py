@@ -8,7 +8,7 @@ from reeltally.functions.times import MICROS_PER_SECOND, from_micros, period_sta
 from reeltally.operators.intervals import merge_nearby
 from reeltally.operators.skew import join_lookup
 from reeltally.plans.load_tests import is_ok
-from reeltally.sources.batch_table import BatchTable
+from reeltally.sources.batch_table import BatchTable, Layout
 from reeltally.streaming.deliveries import first_deliveries
 from reeltally.streaming.job import StreamJob
 
@@ -42,8 +42,9 @@ class RequestWindows(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        fresh = first_deliveries(batch, batch_no, "request_id", f"{self.location}/seen")
-        self.periods.append(self._add_up(fresh.withColumn("completed", F.lit(1))), batch_no)
+        date, seen = F.col("window_start").cast("date"), f"{self.location}/seen"
+        with first_deliveries(batch, batch_no, "request_id", date, seen) as fresh:
+            self.periods.append(self._add_up(fresh.withColumn("completed", F.lit(1))), batch_no)
 
     def result(self) -> DataFrame:
         completed = F.col("completed")
@@ -85,6 +86,7 @@ class OutageSessions(StreamJob):
             "test_id bigint, first bigint, last bigint, "
             "failures bigint, unanswered bigint, sign bigint",
             self._net,
+            layout=Layout.by_ranges_of("test_id"),
         )
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
@@ -93,7 +95,12 @@ class OutageSessions(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        fresh = first_deliveries(batch, batch_no, "request_id", f"{self.location}/seen")
+        date, seen = from_micros("at").cast("date"), f"{self.location}/seen"
+        with first_deliveries(batch, batch_no, "request_id", date, seen) as fresh:
+            stored = self.bursts.read_near(fresh, before=batch_no)
+            self.bursts.append(self._changes(stored, fresh), batch_no)
+
+    def _changes(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         # Failures within one gap-long period are always in the same burst.
         pieces = (
             fresh.groupBy("test_id", bucket_start("at", self.gap_micros).alias("period"))
@@ -105,7 +112,7 @@ class OutageSessions(StreamJob):
             )
             .drop("period")
         )
-        affected = self._net(self._within_reach(self.bursts.read_unmerged(before=batch_no), fresh))
+        affected = self._net(self._within_reach(stored, fresh))
         united = merge_nearby(
             pieces.unionByName(affected.drop("sign")),
             ["test_id"],
@@ -117,7 +124,7 @@ class OutageSessions(StreamJob):
         changes = united.withColumn("sign", F.lit(1)).unionByName(
             affected.withColumn("sign", F.lit(-1))
         )
-        self.bursts.append(self._net(changes), batch_no)
+        return self._net(changes)
 
     def result(self) -> DataFrame:
         return (

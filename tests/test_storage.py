@@ -58,6 +58,16 @@ def test_a_loop_keeps_only_its_last_table(spark):
         scratch.iterate(result, doubled, until=lambda rows: False, max_steps=2)
 
 
+def test_a_workspace_removes_its_own_tables_even_after_a_failure(spark):
+    with pytest.raises(OSError, match="gone"), scratch.Workspace(spark, "test") as work:
+        table = work.save(spark.range(3))
+        result, file = scratch.materialised(table), Path(urlparse(table.inputFiles()[0]).path)
+        with pytest.raises(KeyError):
+            work.release(result)
+        raise OSError("the machine is gone")
+    assert not file.exists() and result.count() == 3
+
+
 def cluster_session(settings):
     session = Mock(conf=settings)
     session.sparkContext.master = "yarn"

@@ -4,15 +4,24 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from reeltally.queries import streams
-from reeltally.sources.batch_table import BatchTable
+from reeltally.sources.batch_table import BatchTable, Layout
 from reeltally.streaming.benchmarks import Speedups
 from reeltally.streaming.catalogue import DecadeLeaders, MovieIngest
+from reeltally.streaming.deliveries import first_deliveries
 from reeltally.streaming.load_tests import OutageSessions
 from tests import awkward
 from tests.awkward import HEADER, START
-from tests.support import assert_matches_sql, movie, rows_of, settings, write_tables
+from tests.support import (
+    assert_matches_sql,
+    finished_stages,
+    movie,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 TABLES = {
     streams.stream_movie_ingest: "movie_files",
@@ -57,8 +66,12 @@ def test_shuffled_batches_with_a_crash_give_the_batch_answer(spark, tmp_path, mo
     assert_matches_sql(query(spark, data_dir, output), data_dir, query.__name__)
 
 
-def test_a_leader_that_falls_or_leaves_makes_room(spark, tmp_path):
+@pytest.mark.parametrize("reserve", [4, 1000])
+def test_a_leader_that_falls_or_leaves_makes_room(spark, tmp_path, monkeypatch, reserve):
     job = DecadeLeaders(spark, str(tmp_path / "job"))
+    job.reserve = reserve
+    if reserve > 5:
+        monkeypatch.setattr(BatchTable, "read", lambda table: pytest.fail("read all movies"))
 
     def leaders_after(*updates):
         rows = [{"update_id": number, "fetched_at": START, **m} for number, m in updates]
@@ -71,6 +84,29 @@ def test_a_leader_that_falls_or_leaves_makes_room(spark, tmp_path):
     assert leaders_after((12, movie(3, rating_score="10", year="2010"))) == [2, 1, 4, 3]
 
 
+def test_a_batch_with_a_very_old_copy_reads_only_the_days_that_it_touches(spark, tmp_path):
+    def fresh_ids(batch, batch_no):
+        date = F.date_from_unix_date((F.col("id") / 1000).cast("int"))
+        with first_deliveries(batch, batch_no, "id", date, str(tmp_path)) as fresh:
+            return [row.id for row in fresh.collect()]
+
+    for batch_no in range(4):
+        assert len(fresh_ids(spark.range(5000 * batch_no, 5000 * (batch_no + 1)), batch_no)) == 5000
+    with finished_stages(spark) as stages:
+        assert fresh_ids(spark.sql("SELECT explode(array(7L, 19999L, 20000L)) AS id"), 4) == [20_000]
+    assert sum(stage.inputRecords() for stage in stages) < 2100
+
+
+def test_only_the_files_near_the_wanted_keys_are_opened(spark, tmp_path):
+    layout = Layout.by_ranges_of("id")
+    table = BatchTable(spark, str(tmp_path), "id bigint", lambda rows: rows, 2, layout)
+    for batch_no in range(4):
+        table.append(spark.range(4096 * batch_no, 4096 * (batch_no + 1)))
+    near = table.read_near(spark.range(5, 16_006, 16_000))
+    assert rows_of(near) == [(5,), (16_005,)]
+    assert (len(near.inputFiles()), len(table.read().inputFiles())) == (2, 16)
+
+
 def test_a_late_failure_unites_two_bursts(spark, tmp_path):
     job = OutageSessions(spark, str(tmp_path / "job"))
 
