@@ -1,14 +1,15 @@
 """Genre statistics as of the end of each month, kept up by applying changes."""
 
+import hashlib
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import exact
 from reeltally.operators.tags import explode_mentions
 from reeltally.plans.updates import UPDATE_RULES, newest_versions
-from reeltally.sources.scratch import checkpointed
+from reeltally.sources.scratch import Workspace
 from reeltally.sources.versions import current_path, latest_version, publish, read_folders
 
 _SCHEMA = (
@@ -18,29 +19,24 @@ _SCHEMA = (
 _COUNTED = ("movie_id", "genres", "rating_score", "rating_count")
 
 
-def run(
-    movies: DataFrame, updates: DataFrame, output: str, again_from: date | None = None
-) -> DataFrame:
+def run(movies: DataFrame, updates: DataFrame, output: str) -> DataFrame:
     """Publish the statistics of each month that has a valid update, and return all months.
 
-    Months are published one by one in order, and those already finished are skipped, so a stopped
-    run resumes where it left off. When late updates have arrived, name their month in
-    ``again_from`` to replace it and all later ones. The catalogue and the raw ``updates`` are
-    aggregated once, however many months are due.
+    A month is stored with a fingerprint of all that the catalogue and the updates contribute up to
+    its end. Months are published one by one in order, and those whose fingerprint still holds are
+    skipped. So a stopped run resumes where it left off, and a new or late update replaces its month
+    and the later ones. The inputs are aggregated once, however many months are due.
     """
     spark = movies.sparkSession
     valid = UPDATE_RULES.valid_rows(updates).withColumn("month", F.trunc("fetched_at", "month"))
     months = sorted(row.month for row in valid.select("month").distinct().collect())
-    due = [
-        month
-        for month in months
-        if (again_from and month >= again_from.replace(day=1))
-        or latest_version(spark, month_location(output, month)) is None
-    ]
-    if due:
-        changes = checkpointed(_monthly_changes(movies, valid))
-        for month in due:
-            publish(_as_of(changes, month), month_location(output, month))
+    stored = _stored_fingerprints(spark, output, months)
+    with Workspace(spark, "refresh") as work:
+        changes = work.save(_monthly_changes(movies, valid))
+        for month, fingerprint in _fingerprints(changes, months).items():
+            if stored.get(month) != fingerprint:
+                rows = _as_of(changes, month).withColumn("fingerprint", F.lit(fingerprint))
+                publish(rows, month_location(output, month))
     folders = [current_path(spark, month_location(output, month)) for month in months]
     return read_folders(spark, _SCHEMA, folders)
 
@@ -50,6 +46,23 @@ def month_location(output: str, month: date) -> str:
     return f"{output}/{month.year:04}-{month.month:02}"
 
 
+def _fingerprints(changes: DataFrame, months: list[date]) -> dict[date, str]:
+    """For each month in order, a digest of its own changes and all earlier ones."""
+    hashes = dict(changes.groupBy("effective").agg(F.bit_xor(F.xxhash64("*"))).collect())
+    digest, fingerprints = hashlib.sha256(repr(hashes.get(None)).encode()), {}
+    for month in months:
+        digest.update(f"{month} {hashes.get(month)}".encode())
+        fingerprints[month] = digest.hexdigest()
+    return fingerprints
+
+
+def _stored_fingerprints(spark: SparkSession, output: str, months: list[date]) -> dict[date, str]:
+    versions = (latest_version(spark, month_location(output, month)) for month in months)
+    folders = [version.path for version in versions if version]
+    stored = read_folders(spark, "month_start date, fingerprint string", folders)
+    return dict(stored.distinct().collect())
+
+
 def _monthly_changes(movies: DataFrame, updates: DataFrame) -> DataFrame:
     """By how much each genre's totals change in each month; the catalogue is in month null.
 
