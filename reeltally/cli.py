@@ -10,6 +10,7 @@ from reeltally.jobs import (
     analysis,
     benchmark_summary,
     cleaning,
+    csv_conversion,
     csv_profile,
     genre_benchmark,
     word_count,
@@ -17,7 +18,7 @@ from reeltally.jobs import (
 from reeltally.plans import catalogue, exports
 from reeltally.queries.registry import QUERIES
 from reeltally.session import build_session
-from reeltally.sources.versions import publish_table
+from reeltally.sources.versions import current_paths, publish_table
 from reeltally.streaming.benchmarks import Speedups
 from reeltally.streaming.catalogue import DecadeLeaders, MissingMonitor, MovieIngest
 from reeltally.streaming.load_tests import OutageSessions, RequestWindows
@@ -52,7 +53,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:30}{_summary(query)}")
         return
     run, rows, width = (options.pop(name) for name in ("run", "rows", "width"))
-    run(build_session(f"reeltally {command}"), **options).show(rows, truncate=width)
+    spark = build_session(f"reeltally {command}")
+    result = run(spark, **options)
+    if run is analysis.run:
+        analysis.show_reports(spark, options["output"], rows, width)
+    else:
+        result.show(rows, truncate=width)
+    if options["output"]:
+        for path in current_paths(spark, options["output"]):
+            print(f"Published {path}")
 
 
 def _benchmark(spark: SparkSession, **options) -> DataFrame:
@@ -96,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add_command(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("--rows", type=int, default=20, help="how many result rows to show")
+        command.add_argument("--rows", type=int, default=50, help="how many result rows to show")
         command.add_argument("--width", type=int, default=40, help="characters shown of each cell")
         command.set_defaults(run=run)
         return command
@@ -107,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, job, flags in [
         ("profile", csv_profile, []),
+        ("convert", csv_conversion, []),
         ("clean", cleaning, ["--by-header"]),
         ("analyse", analysis, ["--by-header"]),
         ("summarise", benchmark_summary, []),
@@ -114,6 +124,12 @@ def _parser() -> argparse.ArgumentParser:
     ]:
         add_arguments(add_command(name, job.run, _summary(job)), "source", "output", *flags)
 
+    command = add_command("compare", benchmark_summary.compare, _summary(benchmark_summary.compare))
+    command.add_argument("baseline", help="the result file or log of the single machine")
+    command.add_argument("one", help="that of the run on one executor")
+    command.add_argument("two", help="that of the run on two executors")
+    add_arguments(command, "output")
+
     command = add_command("benchmark", _benchmark, _summary(genre_benchmark))
     add_arguments(command, "source", "--output", "--by-header")
     command.add_argument("--runs", type=int, default=3, help="how often to run the query")

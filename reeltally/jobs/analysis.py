@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reeltally.plans import exports, genres, rankings, trends
 from reeltally.plans.catalogue import ANALYSIS_RULES, VIEW
-from reeltally.sources.versions import publish_table
+from reeltally.sources.versions import current_path, publish_table, read_published
 
 
 class Report(NamedTuple):
@@ -75,11 +75,23 @@ def run(spark: SparkSession, source: str, output: str, by_header: bool = False)
     return reduce(DataFrame.unionByName, (digest.result() for digest in running), size)
 
 
+def show_reports(spark: SparkSession, output: str, rows: int = 100, width: int = 40) -> None:
+    """Print each report that ``run`` has published under ``output``, in order, with its folder."""
+    for name in REPORTS:
+        print(f"{name}: {current_path(spark, f'{output}/{name}')}")
+        report = _numbered(name, read_published(spark, f"{output}/{name}"))
+        report.orderBy("position").drop("position").show(rows, truncate=width)
+
+
+def _numbered(name: str, rows: DataFrame) -> DataFrame:
+    if "position" in rows.columns:
+        return rows
+    order = Window.orderBy(*map(F.desc, REPORTS[name].descending), *REPORTS[name].ascending)
+    return rows.withColumn("position", F.row_number().over(order))
+
+
 def _digest(name: str, rows: DataFrame) -> DataFrame:
-    report = REPORTS[name]
-    if "position" not in rows.columns:
-        order = Window.orderBy(*map(F.desc, report.descending), *report.ascending)
-        rows = rows.withColumn("position", F.row_number().over(order))
+    report, rows = REPORTS[name], _numbered(name, rows)
     return rows.select(
         F.lit(name).alias("report"),
         "position",

@@ -1,6 +1,9 @@
 """The summary job: from result files and Spark logs to each trial's speedups."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltally.plans import benchmark_files
 from reeltally.sources.result_records import extract_results, read_result_files, rejected_files
@@ -23,7 +26,29 @@ def run(spark: SparkSession, source: str, output: str) -> DataFrame:
     Besides what ``extract`` publishes, writes JSON ``summaries`` and ``incomplete_trials``.
     Returns the figures of the summaries as a flat table.
     """
-    setups = benchmark_files.trial_setups(extract(spark, source, output))
+    return _summarised(extract(spark, source, output), output)
+
+
+def compare(spark: SparkSession, baseline: str, one: str, two: str, output: str) -> DataFrame:
+    """Summarise three named files as the baseline and the runs on one and two executors.
+
+    The files may lie anywhere, and their place in the call says which setup each one is. A file
+    without a positive average time is refused by name.
+    """
+    named = (
+        extract_results(read_result_files(spark, path)).withColumns(
+            {"trial_id": F.lit(baseline), "executors": F.lit(executors)}
+        )
+        for executors, path in zip(benchmark_files.SETUPS, (baseline, one, two), strict=True)
+    )
+    results = publish_table(reduce(DataFrame.union, named), f"{output}/results")
+    if unusable := results.where(~benchmark_files.is_comparable().eqNullSafe(True)).first():
+        raise ValueError(f"{unusable.file_id} has no usable result record ({unusable.status})")
+    return _summarised(results, output)
+
+
+def _summarised(results: DataFrame, output: str) -> DataFrame:
+    setups = benchmark_files.trial_setups(results)
     publish(benchmark_files.incomplete_trials(setups), f"{output}/incomplete_trials", "json")
     summaries = benchmark_files.trial_summaries(setups)
     return benchmark_files.summary_table(publish_table(summaries, f"{output}/summaries", "json"))

@@ -14,14 +14,14 @@ def run(spark: SparkSession, source: str, output: str, by_header: bool = False)
     """Clean the exports at ``source`` and return the report.
 
     Publishes ``raw``, ``movies`` and ``report`` under ``output``, and prints the fields with their
-    types and a few records from before and after. The CSV is parsed only once.
+    inferred types and a few records from before and after. The CSV is parsed only once.
     """
     raw = publish_table(exports.read_exports(spark, source, by_header), f"{output}/raw")
     movies = publish_table(exports.clean(raw, LIGHT_RULES), f"{output}/movies")
     raw = raw.select(*MOVIE_FIELDS)
 
     print("Raw records")
-    raw.printSchema()
+    profiling.inferred_types(raw).show(len(MOVIE_FIELDS))
     raw.show(5, truncate=40)
     print("Cleaned movies")
     movies.printSchema()

@@ -1,12 +1,14 @@
 """Whole jobs on loose files, through the command line. All file contents are made up."""
 
 import json
+import re
 from collections import Counter
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from reeltally import cli
 from reeltally.jobs import analysis, genre_benchmark, genre_refresh
@@ -66,7 +68,9 @@ def published_json(spark, location):
 
 def test_cleaning_job(spark, run, tmp_path):
     printed = run("clean", write_files(tmp_path / "in", {"a.csv": EXPORT}), tmp_path)
-    assert "year: string" in printed and "year: integer" in printed
+    inferred = dict(re.findall(r"\| *(\w+)\| *\d+\| *\d+\| *(\w+)\|\n", printed))
+    assert {"year": "int", "rating_count": "double", "title": "string"}.items() <= inferred.items()
+    assert "year: integer" in printed
     report = {row[:2]: row[2] for row in published(spark, tmp_path / "report")}
     assert len(report) == 45
     assert [report["rows", measure] for measure in ("before", "after", "removed")] == [10, 7, 3]
@@ -79,7 +83,11 @@ def test_cleaning_job(spark, run, tmp_path):
 
 
 def test_analysis_job(spark, run, tmp_path):
-    run("analyse", write_files(tmp_path / "in", {"a.csv": EXPORT, "resent.csv": EXPORT}), tmp_path)
+    source = write_files(tmp_path / "in", {"a.csv": EXPORT, "resent.csv": EXPORT})
+    printed = run("analyse", source, tmp_path)
+    for name in analysis.REPORTS:
+        assert f"{name}: {current_path(spark, str(tmp_path / name))}\n+-" in printed
+    assert f"Published {current_path(spark, str(tmp_path / 'movies'))}" in printed
     assert rows_of(spark.sql("SELECT movie_id FROM movies")) == [(1,), (2,), (3,), (8,), (9,)]
     assert published(spark, tmp_path / "genre_stats") == [
         ("NA", 1, 6.05, 1500, 4),
@@ -112,29 +120,42 @@ def test_fields_can_be_found_by_header(run, tmp_path):
     source = write_files(tmp_path, files)
     question = "SELECT title, year FROM movies"
     assert "|Found|1994|" in run("sql", f"{source}/reversed.csv", question, "--by-header")
-    with pytest.raises(ValueError, match="lack the columns.*movie_id"):
+    with pytest.raises(SparkRuntimeException, match="few.csv lacks the columns movie_id"):
         run("sql", f"{source}/few.csv", question, "--by-header")
 
 
-def test_profile_job_infers_the_types_of_any_columns(spark, run, tmp_path):
-    content = 'id,a.b,,ID,note\n1,2.5,3000000000,,7\n2,-3,4,," "\n'
-    run("profile", write_files(tmp_path / "in", {"any.csv": content}), tmp_path)
+ANY_COLUMNS = {
+    "any.csv": 'id,a.b,,ID,note\n1,2.5,3000000000,,7\n2,-3,4,," "\n',
+    "turned.csv": "note,id\nx,6\n",
+}
+
+
+def test_conversion_infers_the_types_of_any_columns(spark, run, tmp_path):
+    run("convert", write_files(tmp_path / "in", ANY_COLUMNS), tmp_path / "table")
     table = read_published(spark, str(tmp_path / "table"))
     assert table.columns == ["id", "a.b", "_c2", "_c3", "note"]
     assert [kind for _, kind in table.dtypes] == ["int", "double", "bigint", "string", "string"]
-    assert rows_of(table) == [(1, 2.5, 3000000000, None, "7"), (2, -3.0, 4, None, " ")]
-    profile = read_published(spark, str(tmp_path / "profile")).select("field", "missing", "mean")
-    assert rows_of(profile)[1:] == [
-        ("_c3", 2, None),
-        ("a.b", 0, -0.25),
-        ("id", 0, 1.5),
-        ("note", 1, None),
+    assert rows_of(table) == [
+        (1, 2.5, 3000000000, None, "7"),
+        (2, -3.0, 4, None, " "),
+        (6, None, None, None, "x"),
+    ]
+
+
+def test_the_profile_goes_by_each_files_own_header(spark, run, tmp_path):
+    run("profile", write_files(tmp_path / "in", ANY_COLUMNS), tmp_path)
+    assert published(spark, tmp_path / "profile") == [
+        ("ID", 1, 2, 2, 100.0, "string", 0, None, None, None, None),
+        ("a.b", 1, 2, 0, 0.0, "double", 2, -0.25, pytest.approx(5.5 / 2**0.5), -3.0, 2.5),
+        ("id", 2, 3, 0, 0.0, "int", 3, 3.0, pytest.approx(7**0.5), 1.0, 6.0),
+        ("note", 2, 3, 1, 33.33, "string", 1, 7.0, None, 7.0, 7.0),
     ]
 
 
-def test_profiling_files_without_a_header_is_refused(run, tmp_path):
+@pytest.mark.parametrize("command", ["profile", "convert"])
+def test_files_without_a_header_are_refused(run, tmp_path, command):
     with pytest.raises(ValueError, match="no CSV file with a header"):
-        run("profile", write_files(tmp_path / "in", {"blank.csv": "\n"}), tmp_path)
+        run(command, write_files(tmp_path / "in", {"blank.csv": "\n"}), tmp_path)
 
 
 def test_benchmark_job_agrees_with_pandas_and_emits_its_record(spark, run, tmp_path):
@@ -176,6 +197,31 @@ def test_summary_job(spark, run, tmp_path):
     assert (rejected["file_name"], rejected["reason"]) == ("crashed.log", "no_result")
 
 
+def test_files_without_a_single_byte_are_rejected_too(spark, run, tmp_path):
+    files = {"a trial/crashed 1.log": "", "a trial/empty.json": "", "a trial/ok é.json": "{}"}
+    run("summarise", write_files(tmp_path / "in", files), tmp_path)
+    rejected = published_json(spark, tmp_path / "rejected_files")
+    reasons = sorted((row["file_name"], row["reason"]) for row in rejected)
+    assert reasons == [("crashed%201.log", "no_result"), ("empty.json", "bad_json")]
+    assert len(published_json(spark, tmp_path / "incomplete_trials")) == 1
+
+
+def test_three_named_files_are_compared_wherever_they_lie(spark, run, tmp_path):
+    files = {
+        "solo/result.json": json.dumps({"average_seconds": 5.0}),
+        "logs/one.log": marker_line({"executors": 1, "average_seconds": 10.0}),
+        "elsewhere/two.log": marker_line({"executors": 1, "average_seconds": 6.25}),
+    }
+    write_files(tmp_path, {**files, "crashed.log": ""})
+    paths = [tmp_path / name for name in files]
+    run("compare", *paths, tmp_path / "out")
+    (summary,) = published_json(spark, tmp_path / "out" / "summaries")
+    assert [result["speedup"] for result in summary["results"]] == [1.0, 0.5, 0.8]
+    assert (summary["speedup_1_to_2"], summary["parallel_fraction"]) == (1.6, 0.75)
+    with pytest.raises(ValueError, match="crashed.log has no usable result record"):
+        run("compare", *paths[:2], tmp_path / "crashed.log", tmp_path / "out")
+
+
 def test_word_count_job(spark, run, tmp_path):
     files = {"a.txt": "red fish\n\nblue  fish\n", "deeper/b.txt": "Fish,\tred fish"}
     run("count-words", write_files(tmp_path / "in", files), tmp_path / "out")
@@ -208,7 +254,7 @@ def test_merging_in_any_batches_or_twice_gives_the_same_catalogue(spark, awkward
     assert rows_of(undated) == rows_of(updates.where("fetched_at IS NULL").distinct())
 
 
-def test_the_refresh_resumes_at_the_first_unfinished_month(spark, tmp_path, monkeypatch):
+def test_the_refresh_redoes_only_unfinished_and_changed_months(spark, tmp_path, monkeypatch):
     def update(update_id, month, genres):
         fetched_at = datetime(2025, month, 15)
         return {"update_id": update_id, "fetched_at": fetched_at, **movie(1, genres=genres)}
@@ -230,7 +276,14 @@ def test_the_refresh_resumes_at_the_first_unfinished_month(spark, tmp_path, monk
     assert_matches_sql(resumed, data_dir, "genre_stats_refresh")
 
     write_tables(data_dir, movie_updates=[update(4, 2, "Late")])
-    movies, updates = cleaned_movies(spark, data_dir), read_table(spark, data_dir, "movie_updates")
-    corrected = genre_refresh.run(movies, updates, output, again_from=date(2025, 2, 15))
+    corrected = genre_stats_refresh(spark, data_dir, output)
     assert months[4:] == ["02", "04"]
     assert_matches_sql(corrected, data_dir, "genre_stats_refresh")
+
+    write_tables(data_dir, movie_updates=[update(1, 1, "B")])
+    genre_stats_refresh(spark, data_dir, output)
+    assert months[6:] == []
+
+    write_tables(data_dir, movie_rows=[{"row_no": 9, **movie(3, genres="New")}])
+    assert_matches_sql(genre_stats_refresh(spark, data_dir, output), data_dir, "genre_stats_refresh")
+    assert months[6:] == ["01", "02", "04"]
