@@ -61,6 +61,11 @@ def terms(text: ColumnOrName) -> Column:
     return F.concat(words, pairs)
 
 
+def is_han(term: Column) -> Column:
+    """Whether one of the ``terms`` is in Han script."""
+    return term.rlike(f"[{_HAN}]")
+
+
 @dataclass(frozen=True)
 class TagList:
     """How to read a multi-valued text such as ``"Drama / Crime/"``.

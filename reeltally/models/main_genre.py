@@ -1,59 +1,52 @@
 """A proposed main genre, from the summary, for movies that list none."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.text import TAGS, terms
 from reeltally.models.holdout import TEST, TRAIN, has_role, role
-from reeltally.sources.scratch import materialised
+from reeltally.operators.ranking import first_per_key
+from reeltally.operators.skew import join_lookup
+from reeltally.sources.scratch import Workspace, materialised
+from reeltally.sources.sizing import shuffle_partitions
 
-# The model is a matrix of this many genres by this many terms, 16 MB at most.
-_MAX_GENRES = 64
-_MAX_TERMS = 2**15
-_MIN_MOVIES_PER_TERM = 4
-_MIN_SHARE_PER_TERM = 1e-5
-# Every summary has this term, so that the vocabulary is never empty.
-_ANY_SUMMARY = ""
+# Each genre's terms are blended with this many occurrences at the rates of all summaries.
+_BLENDED_OCCURRENCES = 5000
+# Evidence is added up in whole multiples of 1 / this, so equal summaries get exactly equal sums.
+_PRECISION = 2**20
 
 
 def impute(movies: DataFrame) -> DataFrame:
     """Every movie with its ``role``, its first ``genre`` and a ``predicted_genre``.
 
-    The model is complement naive Bayes (Rennie et al., 2003) over the terms of whole summaries,
-    which copes with one genre being far commoner than the rest. It learns from train movies alone,
-    and proposes one of their commonest genres.
+    The model is naive Bayes over the distinct terms of whole summaries, with Dirichlet smoothing
+    (Zhai and Lafferty, 2001), and learns from train movies alone. It is a table with a row for each
+    genre and term that occur together, and is applied by joins, so it has room for all of both. A
+    summary without any known term gets the commonest genre.
     """
-    genre = TAGS.first("genres")
-    examples = materialised(
-        movies.select(
-            "movie_id",
-            role(genre.isNotNull(), "unlabelled"),
-            genre.alias("genre"),
-            F.array_union(terms("summary"), F.array(F.lit(_ANY_SUMMARY))).alias("terms"),
+    spark, genre = movies.sparkSession, TAGS.first("genres")
+    with Workspace(spark, "genre-model") as work:
+        examples = work.save(
+            movies.select(
+                "movie_id",
+                role(genre.isNotNull(), "unlabelled"),
+                genre.alias("genre"),
+                F.array_distinct(terms("summary")).alias("terms"),
+            )
         )
-    )
-    shown = ["movie_id", "role", "genre"]
-    common = _commonest_genres(examples, _MAX_GENRES).collect()
-    if not common:
-        return examples.select(*shown, F.lit(None).cast("string").alias("predicted_genre"))
-
-    labels = F.lit([row["genre"] for row in common])
-    train = (
-        examples.where(has_role(TRAIN))
-        .withColumn("label", F.array_position(labels, F.col("genre")) - 1)
-        .where(F.col("label") >= 0)
-    )
-    model = _fitted(train, train_movies=sum(row["count"] for row in common))
-    predicted = labels[F.col("prediction").cast("int")].alias("predicted_genre")
-    return model.transform(examples).select(*shown, predicted)
+        train = examples.where(has_role(TRAIN))
+        sizes = [F.count("*").alias("movies"), F.sum(F.size("terms")).alias("occurrences")]
+        genres = work.save(train.groupBy("genre").agg(*sizes))
+        lifts = work.save(_lifts(work, train, genres))
+        predicted = examples.join(_likeliest(work, examples, lifts, genres), "movie_id", "left")
+        commonest = _commonest_genre(examples)
+        guess = F.coalesce("predicted_genre", commonest).alias("predicted_genre")
+        return materialised(predicted.select("movie_id", "role", "genre", guess))
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     """One row: the accuracy on test movies of the model and of the commonest train genre."""
-    commonest = _commonest_genres(predictions, 1).select("genre").scalar()
+    commonest = _commonest_genre(predictions)
     hits = predictions.where(has_role(TEST)).select(
         (F.col("genre") == F.col("predicted_genre")).alias("model_accuracy"),
         (F.col("genre") == commonest).alias("commonest_genre_accuracy"),
@@ -64,30 +57,41 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _commonest_genres(examples: DataFrame, n: int) -> DataFrame:
+def _commonest_genre(examples: DataFrame) -> Column:
     counts = examples.where(has_role(TRAIN)).groupBy("genre").count()
-    return counts.orderBy(F.desc("count"), "genre").limit(n)
+    return counts.orderBy(F.desc("count"), "genre").limit(1).select("genre").scalar()
 
 
-def _fitted(train: DataFrame, train_movies: int) -> PipelineModel:
-    """Fit the model to movies with a ``label`` and ``terms``.
+def _lifts(work: Workspace, train: DataFrame, genres: DataFrame) -> DataFrame:
+    """By how much a ``term`` is likelier under a ``genre`` than if the genre had never used it."""
+    mentions = train.select("genre", F.explode("terms").alias("term"))
+    counts = work.save(mentions.groupBy("genre", "term").count())
+    totals = counts.groupBy("term").agg(F.sum("count").alias("total"), F.count("*").alias("genres"))
+    usual = _BLENDED_OCCURRENCES * F.col("total") / genres.select(F.sum("occurrences")).scalar()
+    lift = (F.log1p(F.col("count") / usual) * _PRECISION).cast("bigint").alias("lift")
+    joined = join_lookup(counts, totals, ["term"], spread=["genre"], sizes="genres")
+    return joined.select("term", F.xxhash64("genre").alias("label"), lift)
 
-    All it learns is how often a term occurs under a label, so it is given these counts as weights.
-    Given the movies, every task that reads them would send on a dense vector for each label.
-    """
-    occurrences = train.select("label", F.explode("terms").alias("term"))
-    counts = materialised(occurrences.groupBy("label", "term").count())
-    enough = max(train_movies * _MIN_SHARE_PER_TERM, min(train_movies, _MIN_MOVIES_PER_TERM))
-    vocabulary = (
-        counts.groupBy("term")
-        .agg(F.sum("count").alias("movies"))
-        .where(F.col("movies") >= enough)
-        .orderBy(F.desc("movies"), "term")
-        .limit(_MAX_TERMS)
-    )
-    weighted = counts.join(F.broadcast(vocabulary), "term").withColumn("terms", F.array("term"))
-    vectoriser = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS)
-    bayes = NaiveBayes(
-        modelType="complement", weightCol="count", probabilityCol="", rawPredictionCol=""
+
+def _likeliest(
+    work: Workspace, examples: DataFrame, lifts: DataFrame, genres: DataFrame
+) -> DataFrame:
+    """The ``predicted_genre`` of each movie, among the genres that have used any of its terms."""
+    spread_out = examples.repartition(shuffle_partitions(examples.sparkSession), "movie_id")
+    mentions = spread_out.select("movie_id", F.explode("terms").alias("term"))
+    # One genre's row of each term is marked, so that the marks count a movie's known terms.
+    firsts = lifts.groupBy("term").agg(F.min("label").alias("first"), F.count("*").alias("genres"))
+    marked = join_lookup(lifts, firsts, ["term"], spread=["label"], sizes="genres")
+    marked = marked.select("term", "label", "lift", (F.col("label") == F.col("first")).alias("mark"))
+    sums = work.save(
+        join_lookup(mentions, work.save(marked), ["term"], spread=["movie_id"])
+        .groupBy("movie_id", "label")
+        .agg(F.sum("lift").alias("lift"), F.count_if("mark").alias("marks"))
     )
-    return Pipeline(stages=[vectoriser, bayes]).fit(materialised(weighted))
+    known = F.sum("marks").over(Window.partitionBy("movie_id"))
+    dilution = F.log1p(F.col("occurrences") / _BLENDED_OCCURRENCES)
+    score = F.log("movies") + F.col("lift") / _PRECISION - known * dilution
+    labelled = genres.withColumn("label", F.xxhash64("genre"))
+    scored = join_lookup(sums, labelled, ["label"], spread=["movie_id"]).withColumn("score", score)
+    best = first_per_key(scored, ["movie_id"], [F.desc("score"), "genre"])
+    return best.select("movie_id", F.col("genre").alias("predicted_genre"))

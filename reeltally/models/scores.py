@@ -1,7 +1,7 @@
 """Estimated scores for unrated movies, whose zeros distort every mean."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,52 +10,48 @@ from reeltally.functions.numbers import clamp
 from reeltally.functions.text import TAGS
 from reeltally.models.holdout import TEST, TRAIN, has_role, role
 from reeltally.operators.skew import join_lookup
-from reeltally.plans.catalogue import SCORES, is_rated, log_count, traits
-from reeltally.sources.scratch import materialised
+from reeltally.plans.catalogue import LIST_FIELDS, SCORES, is_rated, log_count
+from reeltally.sources.scratch import Workspace, materialised
 
-_MAX_TRAITS = 512
-_MIN_MOVIES_PER_TRAIT = 8
-# A director's effect is their mean residual after adding this many residuals of zero.
-_DIRECTOR_SHRINKAGE = 4
+# A tag's effect is the mean residual of its movies after adding this many residuals of zero.
+_SHRINKAGE = 4
+# Genres come twice, since a movie's several genres each take only a part of its residual at a time.
+_FITTING_ORDER = ("genres", "countries", "genres", "directors")
 
 
 def impute(movies: DataFrame) -> DataFrame:
     """Every movie with its ``role`` and a ``predicted_score`` learned from train movies alone.
 
-    A ridge regression on year, popularity and the common genres and countries is solved in one
-    pass. Directors are too many for a coefficient vector, so their effects are a joined table.
+    The model is additive and is fitted in stages. A ridge regression on year and popularity comes
+    first. Then every genre, country and director gets an effect from what is still unexplained in
+    its movies. The effects are joined tables, so there may be any number of them.
     """
     numbers = {
         "year": F.col("year"),
         "ratings": log_count("rating_count"),
         "saves": log_count("collect_count"),
     }
-    examples = materialised(
-        movies.select(
-            "movie_id",
-            role(is_rated(), "unrated"),
-            "rating_score",
-            *(value.alias(name) for name, value in numbers.items()),
-            traits("genres", "countries").alias("traits"),
-            TAGS.first("directors").alias("director"),
-        )
-    )
     shown = ["movie_id", "role", "rating_score"]
-    train = examples.where(has_role(TRAIN))
-    if train.isEmpty():
-        return examples.select(*shown, F.lit(sum(SCORES) / 2).alias("predicted_score"))
-
-    model = _regression(list(numbers)).fit(train)
-    fitted = materialised(model.transform(examples).select(*shown, "director", "prediction"))
-    residual = F.when(has_role(TRAIN), F.col("rating_score") - F.col("prediction"))
-    effects = fitted.groupBy("director").agg(
-        (F.sum(residual) / (F.count(residual) + _DIRECTOR_SHRINKAGE)).alias("effect"),
-        F.count("*").alias("movies"),
-    )
-    predicted = F.col("prediction") + F.coalesce("effect", F.lit(0.0))
-    return join_lookup(fitted, effects, ["director"], ["movie_id"], "left", sizes="movies").select(
-        *shown, clamp(predicted, *SCORES).alias("predicted_score")
-    )
+    with Workspace(movies.sparkSession, "score-model") as work:
+        examples = work.save(
+            movies.select(
+                "movie_id",
+                role(is_rated(), "unrated"),
+                "rating_score",
+                *(value.alias(name) for name, value in numbers.items()),
+                *(TAGS.distinct(field).alias(field) for field in LIST_FIELDS),
+            )
+        )
+        train = examples.where(has_role(TRAIN))
+        if train.isEmpty():
+            fitted = examples.withColumn("prediction", F.lit(sum(SCORES) / 2))
+        else:
+            model = _regression(list(numbers)).fit(train)
+            fitted = model.transform(examples).select(*shown, *LIST_FIELDS, "prediction")
+            for field in _FITTING_ORDER:
+                fitted = _with_effects(work, work.save(fitted), field)
+        predicted = clamp(F.col("prediction"), *SCORES).alias("predicted_score")
+        return materialised(fitted.select(*shown, predicted))
 
 
 def held_out_error(predictions: DataFrame) -> DataFrame:
@@ -75,13 +71,22 @@ def held_out_error(predictions: DataFrame) -> DataFrame:
 def _regression(numbers: list[str]) -> Pipeline:
     return Pipeline(
         stages=[
-            CountVectorizer(
-                inputCol="traits",
-                outputCol="flags",
-                vocabSize=_MAX_TRAITS,
-                minDF=_MIN_MOVIES_PER_TRAIT,
-            ),
-            VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features"),
+            VectorAssembler(inputCols=numbers, outputCol="features"),
             LinearRegression(labelCol="rating_score", solver="normal", regParam=0.05),
         ]
     )
+
+
+def _with_effects(work: Workspace, fitted: DataFrame, field: str) -> DataFrame:
+    """Add to each ``prediction`` the mean effect of the movie's tags in one list field."""
+    share, residual = F.col("share"), F.col("rating_score") - F.col("prediction")
+    tagged = fitted.withColumn("tag", F.explode(field)).withColumn("share", 1 / F.size(field))
+    effect = F.sum(share * residual) / (F.sum(share) + _SHRINKAGE)
+    effects = work.save(tagged.where(has_role(TRAIN)).groupBy("tag").agg(effect.alias("effect")))
+    added = (
+        join_lookup(tagged.select("movie_id", "tag", share), effects, ["tag"], spread=["movie_id"])
+        .groupBy("movie_id")
+        .agg(F.sum(share * F.col("effect")).alias("added"))
+    )
+    improved = F.col("prediction") + F.zeroifnull("added")
+    return fitted.join(added, "movie_id", "left").withColumn("prediction", improved).drop("added")

@@ -1,88 +1,89 @@
 """Themes in movie summaries, found without looking at the genre tags."""
 
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.functions.text import TAGS, terms
-from reeltally.operators.mixture import fit_mixture
-from reeltally.operators.ranking import first_per_key
+from reeltally.functions.columns import evaluated_once
+from reeltally.functions.text import TAGS, is_han, terms
+from reeltally.operators.mixture import features_of, fit_mixture
+from reeltally.operators.ranking import first_per_key, top_n_per_group
 from reeltally.plans.catalogue import decade
-from reeltally.sources.scratch import checkpointed, materialised
+from reeltally.sources.scratch import Workspace, materialised
 
-_MAX_TERMS = 2**12
-_MIN_MOVIES_PER_TERM = 5
-# Rarer terms are no candidates, which keeps their number fixed as the catalogue grows.
-_MIN_SHARE_PER_TERM = 1e-4
-# Terms in a larger share of the summaries are function words, whatever the language.
-_MAX_SHARE_PER_TERM = 0.3
 _TERMS_SHOWN = 8
 
 
 def by_decade(movies: DataFrame, count: int = 10, seed: int = 0) -> DataFrame:
-    """One row per ``topic`` and decade, for up to ``count`` topics.
+    """One row per ``topic`` and decade, for up to ``count`` topics in Han script and in the others.
 
-    Each movie belongs to the topic that best explains its whole summary, and ``decade_share`` is
-    the topic's part of its decade. Movies without a summary, or with none of the common terms in
-    it, form the topic null. ``top_terms`` describe a topic. ``main_genre`` is the commonest first
-    genre of its movies; a low ``main_genre_share`` marks a theme that the tags do not capture.
+    Scripts share no terms, so a common model would only tell them apart. Each movie belongs to the
+    topic that best explains its whole summary, and ``decade_share`` is the topic's part of its
+    decade. Movies without any term form the topic null. ``top_terms`` describe a topic.
+    ``main_genre`` is the commonest first genre of its movies; a low ``main_genre_share`` marks a
+    theme that the tags do not capture.
     """
-    documents, vocabulary = _documents(movies)
-    known = F.size("terms") > 0
-    assigned = documents.where(~known).withColumn("topic", F.lit(None).cast("int"))
-    top_terms = []
-    if vocabulary:
-        readable = documents.where(known)
-        mixture = fit_mixture(readable.select("terms"), len(vocabulary), count, seed)
-        assigned = assigned.union(readable.withColumn("topic", mixture.cluster_of("terms")))
-        top_terms = [
-            " ".join(vocabulary[term] for term in telling)
-            for telling in mixture.telling_terms(_TERMS_SHOWN)
-        ]
+    spark, script, has_terms = movies.sparkSession, F.col("script"), F.size("terms") > 0
+    with Workspace(spark, "topics") as work:
+        documents = work.save(_documents(movies))
+        mixture = fit_mixture(documents.where(has_terms).select("features"), 2, count, seed)
+        topic = F.when(has_terms, script * count + mixture.cluster_of(spark, "features"))
+        assigned = work.save(documents.select(topic.alias("topic"), "decade", "genre", "terms"))
 
-    cells = checkpointed(assigned.groupBy("topic", "decade", "genre").count())
-    in_decade, in_topic = (
-        F.sum("movie_count").over(Window.partitionBy(name)) for name in ("decade", "topic")
-    )
-    return (
-        cells.groupBy("topic", "decade")
-        .agg(F.sum("count").alias("movie_count"))
-        .join(F.broadcast(_main_genres(cells)), "topic", "left")
-        .select(
-            "topic",
-            "decade",
-            "movie_count",
-            (F.col("movie_count") / in_decade).alias("decade_share"),
-            F.lit(top_terms).cast("array<string>")[F.col("topic")].alias("top_terms"),
-            "main_genre",
-            (F.col("genre_movies") / in_topic).alias("main_genre_share"),
+        in_decade, in_topic = (
+            F.sum("movie_count").over(Window.partitionBy(name)) for name in ("decade", "topic")
         )
+        return materialised(
+            assigned.groupBy("topic", "decade")
+            .agg(F.count("*").alias("movie_count"))
+            .join(F.broadcast(_top_terms(assigned)), "topic", "left")
+            .join(F.broadcast(_main_genres(assigned)), "topic", "left")
+            .select(
+                "topic",
+                "decade",
+                "movie_count",
+                (F.col("movie_count") / in_decade).alias("decade_share"),
+                "top_terms",
+                "main_genre",
+                (F.col("genre_movies") / in_topic).alias("main_genre_share"),
+            )
+        )
+
+
+def _documents(movies: DataFrame) -> DataFrame:
+    """Each movie's distinct ``terms``, their ``features``, and ``script``: 1 if most are Han."""
+    distinct = evaluated_once(F.array_distinct(terms("summary"))).alias("terms")
+    is_mostly_han = 2 * F.size(F.filter("terms", is_han)) > F.size("terms")
+    return (
+        movies.select(decade(), TAGS.first("genres").alias("genre"), distinct)
+        .withColumn("script", evaluated_once(is_mostly_han.cast("int")))
+        .withColumn("features", features_of(F.col("terms"), F.col("script")))
     )
 
 
-def _documents(movies: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Each movie's ``decade``, first ``genre`` and ``terms``, which index the returned list."""
-    genre = TAGS.first("genres").alias("genre")
-    summaries = materialised(movies.select(decade(), genre, "summary"))
-    worded = summaries.withColumn("words", terms("summary"))
-    total = summaries.count()
-    vectoriser = CountVectorizer(
-        inputCol="words",
-        outputCol="vector",
-        vocabSize=_MAX_TERMS,
-        minDF=max(total * _MIN_SHARE_PER_TERM, _MIN_MOVIES_PER_TERM),
-        maxDF=max(total * _MAX_SHARE_PER_TERM, _MIN_MOVIES_PER_TERM),
-    ).fit(worded)
-    numbers = F.unwrap_udt("vector")["indices"].alias("terms")
-    documents = materialised(vectoriser.transform(worded).select("decade", "genre", numbers))
-    return documents, vectoriser.vocabulary
+def _top_terms(assigned: DataFrame) -> DataFrame:
+    """One row per topic: the terms that add most to its divergence from all summaries."""
+    sizes = assigned.groupBy("topic").agg(F.sum(F.size("terms")).alias("size"))
+    within = F.col("count") / F.col("size")
+    everywhere = F.sum("count").over(Window.partitionBy("term"))
+    overall = F.col("everywhere") / sizes.select(F.sum("size")).scalar()
+    rated = (
+        assigned.select("topic", F.explode("terms").alias("term"))
+        .groupBy("topic", "term")
+        .count()
+        .withColumn("everywhere", everywhere)
+        .join(F.broadcast(sizes), "topic")
+        .withColumn("divergence", within * F.log(within / overall))
+    )
+    best = top_n_per_group(rated, ["topic"], [F.desc("divergence"), "term"], _TERMS_SHOWN, "place")
+    listed = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return best.groupBy("topic").agg(F.array_join(listed, " ").alias("top_terms"))
 
 
-def _main_genres(cells: DataFrame) -> DataFrame:
+def _main_genres(assigned: DataFrame) -> DataFrame:
     """One row per topic: its commonest genre and how many of its movies have it."""
     genres = (
-        cells.where(F.col("genre").isNotNull())
+        assigned.where(F.col("genre").isNotNull())
         .groupBy("topic", F.col("genre").alias("main_genre"))
-        .agg(F.sum("count").alias("genre_movies"))
+        .agg(F.count("*").alias("genre_movies"))
     )
     return first_per_key(genres, ["topic"], [F.desc("genre_movies"), "main_genre"])

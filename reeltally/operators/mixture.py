@@ -1,108 +1,119 @@
 """Clusters of documents, as a mixture of multinomials fitted by expectation maximisation.
 
 See Nigam et al., "Text Classification from Labeled and Unlabeled Documents using EM" (2000). One
-cluster per document suits short texts better than the blend that LDA assumes. A document is a
-non-empty array of term numbers. Every pass reads all documents; tasks send on only their totals.
+cluster per document suits short texts better than the blend that LDA assumes. Every pass reads all
+documents, and tasks send on only their totals. All terms count: they are hashed into a fixed number
+of features, so the model has the same size for any vocabulary.
+
+A document belongs to a *group*, such as its script, and each group has clusters of its own.
 """
 
-from collections.abc import Callable, Iterator
+import warnings
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.tasks import Batches, map_batches, ship_library
+
+# The features of one group. Its first one is no term, but is part of each of its documents.
+FEATURES = 2**17
+
 _SMOOTHING = 0.1
+# A term's evidence counts half if this many other documents have it. One that no other has would
+# only tie its document to whatever cluster that happens to be in.
+_HALF_TRUST = 4
 # Memberships are rounded to this grid. Their sums are then exact, whatever the partitioning.
 _GRID = 2.0**-16
-_TOTALS_SCHEMA = "cluster bigint, term bigint, weight double"
+
+
+def features_of(terms: Column, group: Column) -> Column:
+    """A document, from an array of terms and the number of its group."""
+    hashed = F.transform(terms, lambda term: 1 + F.pmod(F.xxhash64(term), F.lit(FEATURES - 1)))
+    within = F.array_prepend(F.array_distinct(hashed), F.lit(0).cast("bigint"))
+    return F.transform(within, lambda feature: (group * FEATURES + feature).cast("int"))
 
 
 class Mixture(NamedTuple):
-    """For each cluster, its expected number of ``documents`` and of those with each term."""
+    """The expected documents by cluster, group and feature, and whether the fit had ``settled``."""
 
-    documents: np.ndarray
-    terms: np.ndarray
+    counts: np.ndarray
+    settled: bool = False
 
-    def cluster_of(self, document: str) -> Column:
-        """The number of a document's likeliest cluster."""
-        memberships = self.memberships()
+    def cluster_of(self, spark: SparkSession, document: str) -> Column:
+        """The number of a document's likeliest cluster within its group."""
+        ship_library(spark)
+        evidence = spark.sparkContext.broadcast(self.evidence())
 
         def likeliest(documents: pa.Array) -> pa.Array:
-            return pa.array(memberships(documents).argmax(axis=0), pa.int32())
+            return pa.array(_memberships(documents, evidence.value).argmax(axis=0), pa.int32())
 
         return F.arrow_udf(likeliest, "int")(document)
 
-    def telling_terms(self, count: int) -> np.ndarray:
-        """For each cluster, the terms that add most to its divergence from all documents."""
-        counts = self.terms + _SMOOTHING
-        within, overall = _shares(counts), _shares(counts.sum(axis=0))
-        return np.argsort(-within * np.log(within / overall), kind="stable")[:, :count]
-
-    def memberships(self) -> Callable[[pa.ListArray], np.ndarray]:
-        """A function from documents to the matrix of their chances to be in each cluster.
-
-        It is a closure, so that it travels to executors that do not have this package.
-        """
-        log_priors = np.log(self.documents + 1)[:, np.newaxis]
-        log_chances = np.log(_shares(self.terms + _SMOOTHING))
-
-        def of_documents(documents):
-            rows, terms = map(np.asarray, (documents.value_parent_indices(), documents.flatten()))
-            scores = log_priors + [np.bincount(rows, chances[terms]) for chances in log_chances]
-            odds = np.exp(scores - scores.max(axis=0))
-            return np.round(odds / odds.sum(axis=0) / _GRID) * _GRID
-
-        return of_documents
+    def evidence(self) -> np.ndarray:
+        """For each cluster, what each feature adds to a document's log likelihood."""
+        terms = self.counts[..., 1:]
+        documents = terms.sum(axis=0)
+        smoothed = terms + _SMOOTHING
+        totals = np.sum(smoothed, axis=-1, where=documents > 0, keepdims=True) + _SMOOTHING
+        others = np.maximum(documents - 1, 0)
+        weighted = np.log(smoothed / totals) * (others / (others + _HALF_TRUST))
+        evidence = np.concatenate([np.log1p(self.counts[..., :1]), weighted], axis=-1)
+        return evidence.reshape(len(evidence), -1).astype(np.float32)
 
 
 def fit_mixture(
     documents: DataFrame,
-    term_count: int,
+    groups: int,
     clusters: int,
     seed: int = 0,
     tolerance: float = 0.02,
-    max_passes: int = 30,
+    max_passes: int = 100,
 ) -> Mixture:
-    """Fit a mixture to a one-column table of documents whose terms are below ``term_count``.
+    """Fit ``clusters`` for each group to a one-column table of ``features_of``.
 
-    Ends when a pass moves less than ``tolerance`` of all term occurrences to other clusters.
+    The fit has settled when a pass moves less than ``tolerance`` of each group's term occurrences to
+    other clusters. If ``max_passes`` end it before that, it warns, and the result says so.
     """
-    random_terms = np.random.default_rng(seed).gamma(10.0, size=(clusters, term_count))
-    mixture = Mixture(np.ones(clusters), random_terms)
+    mixture = Mixture(np.random.default_rng(seed).gamma(10.0, size=(clusters, groups, FEATURES)))
     for _ in range(max_passes):
         earlier, mixture = mixture, _refitted(mixture, documents)
-        if np.abs(mixture.terms - earlier.terms).sum() / 2 < tolerance * mixture.terms.sum():
-            break
+        moved = np.abs(mixture.counts - earlier.counts).sum(axis=(0, 2)) / 2
+        if np.all(moved <= tolerance * mixture.counts.sum(axis=(0, 2))):
+            return mixture._replace(settled=True)
+    warnings.warn(f"the mixture has not settled in {max_passes} passes", RuntimeWarning, 2)
     return mixture
 
 
 def _refitted(mixture: Mixture, documents: DataFrame) -> Mixture:
-    """One pass. The documents themselves are counted as one more term, after the real ones."""
-    memberships = mixture.memberships()
-    clusters, term_count = mixture.terms.shape
-
-    def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((clusters, term_count + 1))
-        for batch in batches:
-            rows, terms = map(np.asarray, (batch[0].value_parent_indices(), batch[0].flatten()))
-            for cluster, weights in enumerate(memberships(batch[0])):
-                totals[cluster, :-1] += np.bincount(terms, weights[rows], term_count)
-                totals[cluster, -1] += weights.sum()
-        cells = totals.nonzero()
-        yield pa.record_batch([*cells, totals[cells]], ["cluster", "term", "weight"])
-
-    cells = (
-        documents.mapInArrow(task_totals, _TOTALS_SCHEMA)
-        .groupBy("cluster", "term")
-        .agg(F.sum("weight").alias("weight"))
-        .toArrow()
-    )
-    totals = np.zeros((clusters, term_count + 1))
-    totals[cells["cluster"], cells["term"]] = cells["weight"]
-    return Mixture(totals[:, -1], totals[:, :-1])
-
-
-def _shares(counts: np.ndarray) -> np.ndarray:
-    return counts / counts.sum(axis=-1, keepdims=True)
+    clusters = len(mixture.counts)
+    evidence = documents.sparkSession.sparkContext.broadcast(mixture.evidence())
+    schema = ", ".join(["feature bigint", *(f"cluster_{n} double" for n in range(clusters))])
+    totals = map_batches(documents, _task_totals, schema, evidence)
+    features, *sums = totals.groupBy("feature").sum(*totals.columns[1:]).toArrow()
+    evidence.destroy()
+    counts = np.zeros((clusters, mixture.counts[0].size))
+    counts[:, features.to_numpy()] = [column.to_numpy() for column in sums]
+    return Mixture(counts.reshape(mixture.counts.shape))
+
+
+def _task_totals(batches: Batches, evidence: Broadcast) -> Batches:
+    totals = np.zeros(evidence.value.shape)
+    for batch in batches:
+        rows, features = map(np.asarray, (batch[0].value_parent_indices(), batch[0].flatten()))
+        for total, weights in zip(totals, _memberships(batch[0], evidence.value), strict=True):
+            total += np.bincount(features, weights[rows], len(total))
+    features = np.flatnonzero(totals.any(axis=0))
+    columns = {f"cluster_{n}": total[features] for n, total in enumerate(totals)}
+    yield pa.record_batch({"feature": features, **columns})
+
+
+def _memberships(documents: pa.ListArray, evidence: np.ndarray) -> np.ndarray:
+    """For each cluster, the documents' chances to be in it."""
+    rows, features = map(np.asarray, (documents.value_parent_indices(), documents.flatten()))
+    scores = np.array([np.bincount(rows, cluster[features]) for cluster in evidence])
+    odds = np.exp(scores - scores.max(axis=0))
+    return np.round(odds / odds.sum(axis=0) / _GRID) * _GRID

@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reeltally.models import main_genre, scores
+from reeltally.operators.mixture import features_of, fit_mixture
 from reeltally.queries import estimates
 from tests import awkward
 from tests.support import cleaned_by_sql, movie, rows_of, tags_of, write_catalogue
@@ -54,6 +56,11 @@ def tampered_dir(tmp_path_factory):
     return write_catalogue(tmp_path_factory.mktemp("tampered"), movies)
 
 
+def word(number):
+    """A made-up word for each number."""
+    return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
 def expected_role(movie_id, labelled, otherwise):
     return otherwise if not labelled else "train" if movie_id % 5 else "test"
 
@@ -101,6 +108,27 @@ def test_genres_beat_the_commonest_and_ignore_test_movies(spark, data_dir, tampe
     assert [row[3] for row in again] == [row[3] for row in rows]
 
 
+def test_each_of_a_hundred_genres_can_be_predicted(spark, tmp_path):
+    genres = [n // 10 for n in range(1000)]
+    movies = [
+        movie(n, genres=f"Genre {genre}", summary=f"the {word(genre)} of {word(1000 + n)}")
+        for n, genre in enumerate(genres)
+    ]
+    rows = rows_of(estimates.genre_imputation(spark, write_catalogue(tmp_path, movies)))
+    assert [row[3] for row in rows] == [row[2] for row in rows]
+
+
+def test_every_tag_and_every_director_has_an_effect_on_the_score(spark, tmp_path):
+    chance, movies = random.Random(1), []
+    for n in range(14_000):
+        country, director = chance.randrange(700), chance.randrange(50)
+        score = str(3 + 2 * (country % 2) + 2 * (director % 2))
+        movies.append(movie(n, rating_score=score, countries=str(country), directors=f"A/{director}"))
+    predictions = estimates.score_imputation(spark, write_catalogue(tmp_path, movies))
+    errors = scores.held_out_error(predictions).first()
+    assert errors.model_rmse < 0.45 * errors.train_mean_rmse
+
+
 def test_a_single_train_movie_is_enough(spark, tmp_path):
     data_dir = write_catalogue(tmp_path, [movie(1, genres="Sea"), movie(2, rating_score="0")])
     assert [row[3] for row in rows_of(estimates.score_imputation(spark, data_dir))] == [7.0, 7.0]
@@ -179,6 +207,25 @@ def test_topics_recover_the_planted_themes(spark, data_dir):
         assert row.top_terms.split()[0] in GENRES[row.main_genre][1]
 
 
+def test_a_theme_of_terms_rarer_than_thousands_of_others_is_found(spark, tmp_path):
+    chance = random.Random(2)
+    common = [[word(2500 * theme + n) for n in range(2500)] for theme in range(2)]
+    rare = [f"z{word(n)}" for n in range(100)]
+    summaries = [("Common", chance.sample(common[n % 2], 100)) for n in range(2000)]
+    summaries += [("Rare", chance.sample(rare, 15)) for _ in range(100)]
+    movies = [movie(n, genres=g, summary=" ".join(words)) for n, (g, words) in enumerate(summaries)]
+    topics = estimates.summary_topics(spark, write_catalogue(tmp_path, movies)).collect()
+    assert all(row.topic is not None for row in topics)
+    assert any(set(row.top_terms.split()) <= set(rare) for row in topics)
+
+
+def test_a_fit_that_has_not_settled_says_so(spark):
+    documents = spark.range(20).select(features_of(F.array(F.col("id") % 2), F.lit(0)))
+    with pytest.warns(RuntimeWarning, match="not settled in 1 passes"):
+        assert not fit_mixture(documents, groups=1, clusters=2, max_passes=1).settled
+    assert fit_mixture(documents, groups=1, clusters=2).settled
+
+
 def test_movies_without_summaries_have_no_topic(spark, tmp_path):
     data_dir = write_catalogue(tmp_path, [movie(1), movie(2, summary="12 34")])
     expected = [(None, 2000, 2, 1.0, None, None, None)]
