@@ -1,172 +1,76 @@
-"""Exact nearest neighbours by Jaccard similarity, without comparing all pairs.
+"""Nearest neighbours by Jaccard similarity, without comparing all pairs.
 
-Among the items that hold a given combination of traits, those with the fewest traits are the best
-match on that combination for every other holder. So each combination needs only a short list of
-leaders, and an item meets only the leaders of its own combinations, however many items hold them.
-Combinations grow by one trait at a time, rarest trait first, for as long as they are crowded, that
-is, have more holders than fit on the list. Whoever is left off a list is therefore matched or
-beaten by the leaders of the very combination that they share with the item.
+This is an LSH forest (Bawa et al., 2005). All items put their traits in the same few orders, most of
+them random. The first trait in such an order is the item's MinHash, and every prefix is a band: the
+longer it is, the more alike are the items that hold it. So each item has bands as selective as its
+neighbourhood needs, and their number is only its traits times the orders.
 
-Two items that meet at only a part of what they share get too low a similarity there. It never
-makes the cut: the whole of what they share yields the true one, or enough closer leaders.
+Among the holders of a band, those with the fewest traits are the best match on it for all the
+others. An item is therefore compared only with these few *leaders*, however crowded the band is,
+and then exactly. The candidates are approximate; their similarities are not.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.ranking import top_n_per_group
 from reeltally.operators.skew import join_lookup
-from reeltally.sources.scratch import materialised
-
-# A combination is a shorter one, known by its number, plus one more trait.
-_COMBINATION = ["parent", "trait"]
+from reeltally.sources.scratch import Workspace, materialised
+from reeltally.sources.sizing import shuffle_partitions
 
 
-def nearest_neighbours(items: DataFrame, key: str, traits: Column, count: int) -> DataFrame:
-    """For each item, the up to ``count`` most similar others that share a trait.
+def nearest_neighbours(
+    items: DataFrame, key: str, traits: Column, count: int, random_orders: int = 12
+) -> DataFrame:
+    """For each item, the up to ``count`` most similar others found that share a trait.
 
     ``traits`` is an array without repeats. Returns ``key``, ``position`` from 1, ``neighbour`` and
     ``similarity``. The choice among equally similar neighbours is repeatable but arbitrary.
     """
-    is_crowded = F.col("holders") > count + 1
-    crowds, levels = _encoded(items, key, traits), []
-    while not levels or not crowds.isEmpty():
-        holdings = _extended(crowds)
-        lists = materialised(_leader_lists(holdings, count + 1))
-        crowds = materialised(_holders_of(lists.where(is_crowded), holdings))
-        levels.append((lists, crowds))
-    lists, crowds = (reduce(DataFrame.union, tables) for tables in zip(*levels, strict=True))
-    candidates = (
-        _matches_within(lists.where(~is_crowded))
-        .union(_matches_with_leaders(crowds))
-        .where(F.col("item") != F.col("neighbour"))
-        .groupBy("item", "neighbour")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    order = [F.desc("similarity"), "neighbour"]
-    return top_n_per_group(candidates, ["item"], order, count, "position").select(
-        F.col("item").alias(key), "position", "neighbour", "similarity"
-    )
-
-
-def _encoded(items: DataFrame, key: str, traits: Column) -> DataFrame:
-    """Every item at the empty combination, its shared ``traits`` as codes from rare to common.
-
-    A trait that nobody else has counts only toward the item's ``size``.
-    """
-    held = materialised(
-        items.select(F.col(key).alias("item"), traits.alias("traits")).select(
-            "item", F.size("traits").alias("size"), F.explode_outer("traits").alias("trait")
-        )
-    )
-    codes = materialised(
-        held.groupBy("trait")
-        .count()
-        .where(F.col("count") > 1)
-        .orderBy("count", "trait")
-        .withColumn("code", F.monotonically_increasing_id())
-    )
-    coded = (
-        join_lookup(held, codes, ["trait"], spread=["item"], sizes="count")
-        .groupBy("item", "size")
-        .agg(F.sort_array(F.collect_list("code")).alias("traits"))
-    )
-    return materialised(coded).withColumns(
-        {"number": F.lit(0), "length": F.lit(0), "holders": F.lit(None).cast("bigint")}
-    )
-
-
-def _extended(crowds: DataFrame) -> DataFrame:
-    """Extend each item's combination by each of the ``traits`` that it has left."""
-    return crowds.select(
-        "item",
-        "size",
-        "traits",
-        F.col("number").alias("parent"),
-        F.col("length").alias("parent_length"),
-        F.col("holders").alias("parent_holders"),
-        F.posexplode("traits").alias("index", "trait"),
-    )
-
-
-def _leader_lists(holdings: DataFrame, list_length: int) -> DataFrame:
-    """The ``number``, ``holders`` and ``leaders`` of each combination with several holders.
-
-    Traits that are ``common`` to all holders of the parent belong to all its extensions, and only
-    one of them makes an extension of its own. Otherwise a few items with the same forty traits
-    would be followed into each of 2^40 combinations.
-    """
-    counts = (
-        holdings.groupBy(*_COMBINATION)
-        .agg(
-            F.count("*").alias("holders"),
-            *(F.max(name).alias(name) for name in ("parent_holders", "parent_length")),
+    hashed = F.transform(traits, lambda trait: F.xxhash64(trait)).alias("traits")
+    with Workspace(items.sparkSession, "neighbours") as work:
+        sets = work.save(items.select(F.col(key).alias("item"), hashed))
+        bands = work.save(_bands(sets, random_orders))
+        leaders = work.save(_leaders(bands, count + 1))
+        candidates = work.save(
+            join_lookup(bands, leaders, ["band"], spread=["item"])
+            .groupBy("item")
+            .agg(F.array_distinct(F.flatten(F.collect_list("leaders"))).alias("candidates"))
+            .join(sets, "item")
         )
-        .where(F.col("holders") > 1)
-    )
-    leaders = (
-        top_n_per_group(holdings, _COMBINATION, ["size", "item"], list_length, "place")
-        .groupBy(*_COMBINATION)
-        .agg(F.collect_list(F.struct("item", "size", "traits")).alias("leaders"))
-    )
-    trait, parent_holders = F.col("trait"), F.col("parent_holders")
-    # Single traits have no parent to compare with, and are too many for one partition.
-    siblings = Window.partitionBy("parent", F.when(parent_holders.isNull(), trait))
-    common = F.collect_list(F.when(F.col("holders") == parent_holders, trait)).over(siblings)
-    return (
-        counts.join(leaders, _COMBINATION)
-        .withColumn("common", common)
-        .where(~F.array_contains("common", trait) | (trait == F.array_min("common")))
-        .withColumn("number", F.monotonically_increasing_id())
-    )
-
-
-def _holders_of(lists: DataFrame, holdings: DataFrame) -> DataFrame:
-    """The items at each listed combination, with its ``length`` and its leaders' sizes."""
-    adds_trait = ~F.array_contains("common", F.col("trait"))
-    brief = lists.select(
-        *_COMBINATION,
-        "number",
-        "holders",
-        "common",
-        (F.col("parent_length") + F.size("common") + adds_trait.cast("int")).alias("length"),
-        F.map_from_arrays("leaders.item", "leaders.size").alias("leaders"),
-    )
-    later = F.slice("traits", F.col("index") + 2, F.size("traits"))
-    left = F.when(adds_trait, F.array_except(later, "common")).alias("traits")
-    return join_lookup(holdings, brief, _COMBINATION, spread=["item"], sizes="holders").select(
-        "item", "size", left, "number", "length", "holders", "leaders"
-    )
-
-
-def _matches_within(lists: DataFrame) -> DataFrame:
-    """The similarities among the few holders of each combination that is not crowded."""
-    shared = F.col("parent_length") + F.size(F.array_intersect("traits", "other.traits"))
-    return (
-        lists.select("*", F.inline("leaders"))
-        .withColumn("other", F.explode("leaders"))
-        .withColumn("similarity", _similarity(shared, F.col("other.size")))
-        .select("item", F.col("other.item").alias("neighbour"), "similarity")
-    )
+        pairs = candidates.select("item", "traits", F.explode("candidates").alias("neighbour"))
+        pairs = pairs.where(F.col("item") != F.col("neighbour"))
+        pairs = join_lookup(pairs, sets.toDF("neighbour", "others"), ["neighbour"], spread=["item"])
+        shared = F.size(F.array_intersect("traits", "others"))
+        similarity = shared / (F.size("traits") + F.size("others") - shared)
+        scored = pairs.select(F.col("item").alias(key), "neighbour", similarity.alias("similarity"))
+        best = top_n_per_group(scored, [key], [F.desc("similarity"), "neighbour"], count, "position")
+        return materialised(best.select(key, "position", "neighbour", "similarity"))
 
 
-def _matches_with_leaders(crowds: DataFrame) -> DataFrame:
-    """The similarities that a crowded combination guarantees between holders and leaders.
+def _bands(sets: DataFrame, random_orders: int) -> DataFrame:
+    """Each item's ``size`` and the hash of every ``band``: its single traits and its prefixes.
 
-    Any one list fills all of an item's places, so nothing below its best list's last one matters.
+    A band's hash does not depend on the order, so its holders meet whichever order led them to it.
+    A trait that nobody else has counts only toward the size.
     """
-    shared = F.col("length")
-    last_on_list = _similarity(shared, F.array_max(F.map_values("leaders")))
+    held = sets.select("item", F.size("traits").alias("size"), F.explode("traits").alias("trait"))
+    shared = held.groupBy("trait").count().where(F.col("count") > 1)
+    ranks = [F.col("count"), -F.col("count")]
+    ranks += [F.xxhash64("trait", F.lit(number)) for number in range(random_orders)]
+    prefix = F.bit_xor("trait").over(Window.partitionBy("item", "order").orderBy("rank", "trait"))
     return (
-        crowds.withColumn("bar", F.max(last_on_list).over(Window.partitionBy("item")))
-        .select("*", F.explode("leaders").alias("neighbour", "neighbour_size"))
-        .withColumn("similarity", _similarity(shared, F.col("neighbour_size")))
-        .where(F.col("similarity") >= F.col("bar"))
-        .select("item", "neighbour", "similarity")
+        join_lookup(held, shared, ["trait"], spread=["item"], sizes="count")
+        .repartition(shuffle_partitions(sets.sparkSession), "item")
+        .select("item", "size", "trait", F.posexplode(F.array(*ranks)).alias("order", "rank"))
+        .withColumn("prefix", prefix)
+        .select("item", "size", F.explode(F.array("prefix", "trait")).alias("band"))
+        .distinct()
     )
 
 
-def _similarity(shared: Column, other_size: Column) -> Column:
-    return shared / (F.col("size") + other_size - shared)
+def _leaders(bands: DataFrame, count: int) -> DataFrame:
+    """The smallest holders of each band that has several. Ties fall differently in every band."""
+    first = top_n_per_group(bands, ["band"], ["size", F.xxhash64("band", "item")], count, "place")
+    lists = first.groupBy("band").agg(F.collect_list("item").alias("leaders"))
+    return lists.where(F.size("leaders") > 1)

@@ -12,7 +12,7 @@ from reeltally.operators.components import connected_components
 from reeltally.operators.neighbours import nearest_neighbours
 from reeltally.plans.catalogue import LIST_FIELDS
 from reeltally.queries.reports import director_influence, similar_movies
-from tests.support import cleaned_by_sql, movie, rows_of, tags_of, write_catalogue
+from tests.support import cleaned_by_sql, finished_stages, movie, rows_of, tags_of, write_catalogue
 
 
 def solved_influence(movies):
@@ -31,13 +31,14 @@ def solved_influence(movies):
     ]
 
 
-def assert_best_neighbours(found, traits, count):
-    """Each item has true similarities, and they are the highest among all pairs."""
+def assert_best_neighbours(found, traits, count, share=0.99):
+    """Each item has all its places filled with true similarities, which sum to nearly the highest."""
     lists = defaultdict(dict)
     for item, position, neighbour, similarity in found:
         lists[item][neighbour] = similarity
         assert position == len(lists[item])
     assert set(lists) <= set(traits)
+    highest = 0
     for item, own in traits.items():
         everyone = {
             other: len(own & theirs) / len(own | theirs)
@@ -45,7 +46,10 @@ def assert_best_neighbours(found, traits, count):
             if other != item and own & theirs
         }
         assert lists[item].items() <= everyone.items()
-        assert list(lists[item].values()) == sorted(everyone.values(), reverse=True)[:count]
+        assert list(lists[item].values()) == sorted(lists[item].values(), reverse=True)
+        assert len(lists[item]) == min(count, len(everyone))
+        highest += sum(sorted(everyone.values(), reverse=True)[:count])
+    assert sum(row[3] for row in found) >= share * highest
 
 
 def neighbours_of(spark, traits, count):
@@ -98,7 +102,7 @@ def test_similar_movies_on_awkward_tables(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("count", [1, 5])
-def test_neighbours_are_exact_when_some_traits_are_very_common(spark, count):
+def test_neighbours_when_some_traits_are_very_common(spark, count):
     chance = random.Random(count)
     traits = {
         item: {int(chance.paretovariate(0.6)) % 500 for _ in range(chance.randrange(9))}
@@ -113,6 +117,17 @@ def test_neighbours_among_near_copies_with_many_traits(spark):
     assert_best_neighbours(neighbours_of(spark, traits, 3), traits, 3)
 
 
+def test_the_work_grows_only_in_proportion_to_the_traits(spark):
+    chance, written = random.Random(0), {}
+    for tags in (4, 12):
+        traits = {item: set(chance.sample(range(24), tags)) for item in range(1000)}
+        with finished_stages(spark) as stages:
+            found = neighbours_of(spark, traits, 5)
+        assert_best_neighbours(found, traits, 5, share=0.98)
+        written[tags] = sum(stage.outputRecords() for stage in stages)
+    assert all(rows < 16 * tags * 1000 for tags, rows in written.items())
+
+
 @pytest.mark.parametrize("query", [director_influence, similar_movies])
 def test_an_empty_catalogue_gives_no_rows(spark, empty_dir, query):
     assert rows_of(query(spark, empty_dir)) == []
