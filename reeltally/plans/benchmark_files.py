@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from reeltally.functions.columns import all_of
 from reeltally.functions.text import without_byte_order_mark
 from reeltally.functions.times import seconds_between
-from reeltally.functions.timings import amdahl_speedup, parallel_fraction
-from reeltally.sources.result_records import RESULT_MEMBERS, is_json_file
+from reeltally.functions.timings import amdahl_speedup, array_mean, parallel_fraction
+from reeltally.sources.result_records import RESULT_MEMBERS, extract_results, is_json_file
 
 # The setups that a complete trial has, by their number of executors.
 SETUPS = {0: "baseline", 1: "one", 2: "two"}
@@ -16,6 +16,11 @@ SETUPS = {0: "baseline", 1: "one", 2: "two"}
 _LOG_ENTRY = r"[\r\n](\d\d/\d\d/\d\d \d\d:[0-5]\d:[0-5]\d [A-Z]++ [^\r\n]*+)"
 _STAMP_LENGTH = len("yy/MM/dd HH:mm:ss")
 
+# The "N: T" of a line that ends with "run N: T s" or "pass N: T s".
+_TIMING = r"(?:run|pass) ([0-9]++: [0-9]++(?:\.[0-9]++)?) s(?![^\r\n])"
+# Progress lines give times to four decimals.
+_LOGGED_PRECISION = 1e-4
+
 
 def is_comparable() -> Column:
     """Whether an extracted result names its trial and setup and has a positive time."""
@@ -116,6 +121,39 @@ def alert_patterns(files: DataFrame) -> DataFrame:
     )
 
 
+def recovered_runs(files: DataFrame) -> DataFrame:
+    """The run times in each log's progress lines, and a ``verdict`` on its result record.
+
+    Only the last attempt counts, which begins at the last run numbered 1. Its times are
+    ``recovered`` if the log has no record with run times, and otherwise the record is ``confirmed``
+    or in ``conflict`` with them. A log without progress lines has ``no_runs``.
+    """
+    timings = F.regexp_extract_all("content", F.lit(_TIMING))
+    logs = extract_results(files.where(~is_json_file()).withColumn("timings", timings))
+    restarts = F.transform("timings", lambda timing, index: F.when(timing.rlike("^0*1:"), index))
+    attempt = F.slice("timings", F.zeroifnull(F.array_max(restarts)) + 1, F.size("timings"))
+    times = F.transform(attempt, lambda timing: F.substring_index(timing, " ", -1).cast("double"))
+
+    def agree(logged, recorded):
+        # Rounding keeps a difference of exactly the precision from counting as more.
+        return F.round(F.abs(logged - recorded), 10) <= _LOGGED_PRECISION
+
+    agreements = F.zip_with("logged_seconds", "runs_seconds", agree)
+    verdict = (
+        F.when(F.size("logged_seconds") == 0, "no_runs")
+        .when(F.col("runs_seconds").isNull(), "recovered")
+        .when(F.forall(agreements, lambda agrees: agrees), "confirmed")
+        .otherwise("conflict")
+    )
+    return logs.withColumn("logged_seconds", times).select(
+        "file_id",
+        "trial_id",
+        "logged_seconds",
+        array_mean("logged_seconds").alias("logged_average"),
+        verdict.alias("verdict"),
+    )
+
+
 def _log_entries(files: DataFrame) -> DataFrame:
     """``at``, ``level`` and ``message`` of each stamped line, and a row for a log without any.
 

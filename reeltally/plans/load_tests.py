@@ -112,9 +112,7 @@ def latency_estimates(
 def peak_concurrency(tests: DataFrame, requests: DataFrame) -> DataFrame:
     """The most requests each test had in flight at once, and when, beside what was configured."""
     seconds = F.col("duration_seconds")
-    # An absurd duration starts at the earliest timestamp rather than overflowing.
-    longest = micros_between(F.expr("TIMESTAMP_NTZ '0001-01-01'"), "finished_at")
-    micros = F.least(F.floor(seconds * MICROS_PER_SECOND + 0.5), longest)
+    micros = _duration_micros()
     flights = _once(
         requests.where(is_finite(seconds) & (micros > 0)),
         to_micros("finished_at").alias("end"),
@@ -224,6 +222,48 @@ def latency_drift(tests: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def latency_changes(tests: DataFrame, requests: DataFrame, min_phase: int = 20) -> DataFrame:
+    """When each listed test's latency changed level, and how much faster the target was afterwards.
+
+    The successful requests, in order of sending, are cut into two phases of at least ``min_phase``
+    so that the squared distances of their durations from the phases' means are least; of equally
+    good cuts the earliest counts. That is the cut with the most variance *between* the phases, which
+    running sums give for all cuts at once. A test with too few requests has only their number.
+    """
+    seconds = F.col("duration_seconds")
+    used = requests.where(is_ok() & is_finite(seconds) & (seconds > 0))
+    sent = (to_micros("finished_at") - _duration_micros()).alias("sent")
+    running = OrderedGroups.of(_once(used, sent, seconds), ["test_id"], ["sent", "request_id"])
+    running = running.accumulate(
+        sums_before={"before": F.lit(1), "time_before": seconds},
+        group_sums={"requests": F.lit(1), "time": seconds},
+    )
+    before, after = F.col("before"), F.col("requests") - F.col("before")
+    earlier = F.try_divide("time_before", before)
+    later = F.try_divide(F.col("time") - F.col("time_before"), after)
+    # Relative to the test's time and rounded, so that the noise of adding doubles breaks no tie.
+    contrast = F.round(F.abs(earlier - later) * F.sqrt(before) * F.sqrt(after) / F.col("time"), 12)
+    merit = F.when(F.least(before, after) >= min_phase, F.struct(contrast, -before))
+    cut = F.struct("before", "sent", earlier.alias("earlier"), later.alias("later"))
+    best = running.rows.groupBy("test_id", "requests").agg(F.max_by(cut, merit).alias("cut"))
+    return tests.join(best, "test_id", "left").select(
+        "test_id",
+        "url",
+        F.zeroifnull("requests").alias("requests"),
+        F.col("cut.before").alias("before_requests"),
+        ((F.col("cut.sent") - to_micros("started_at")) / MICROS_PER_SECOND).alias("change_seconds"),
+        F.col("cut.earlier").alias("before_latency_seconds"),
+        F.col("cut.later").alias("after_latency_seconds"),
+        F.try_divide("cut.earlier", "cut.later").alias("speedup"),
+    )
+
+
+def _duration_micros() -> Column:
+    """An absurd duration starts at the earliest timestamp rather than overflowing."""
+    longest = micros_between(F.expr("TIMESTAMP_NTZ '0001-01-01'"), "finished_at")
+    return F.least(F.floor(F.col("duration_seconds") * MICROS_PER_SECOND + 0.5), longest)
+
+
 def _once(requests: DataFrame, *columns: Column | str) -> DataFrame:
     """Each request once, with its ids and only the given columns."""
     return requests.select("request_id", "test_id", *columns).distinct()

@@ -27,6 +27,11 @@ def driver_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_files.log_summaries(read_table(spark, data_dir, "bench_files"))
 
 
+def bench_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover run times from the progress lines of logs, and check result records against them."""
+    return benchmark_files.recovered_runs(read_table(spark, data_dir, "bench_files"))
+
+
 def log_alert_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which warnings and errors recur across benchmark runs, with their numbers masked."""
     return benchmark_files.alert_patterns(read_table(spark, data_dir, "bench_files"))

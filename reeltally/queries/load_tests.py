@@ -37,6 +37,11 @@ def load_latency_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_tests.latency_drift(*tests_and_requests(spark, data_dir))
 
 
+def load_scale_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each test's latency changed level, and how much faster the target answered afterwards."""
+    return load_tests.latency_changes(*tests_and_requests(spark, data_dir))
+
+
 def request_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests each test really had in flight at once."""
     return load_tests.peak_concurrency(*tests_and_requests(spark, data_dir))
