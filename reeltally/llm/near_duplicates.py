@@ -5,7 +5,7 @@
 2. Documents that share a band form a bucket. Each is verified against the bucket's most central
    document only, so a bucket of any size costs one comparison per member.
 3. A bucket whose members are all connected by then is settled. The documents of the other buckets
-   are searched exactly, by their rarest shingles, for links between different classes.
+   are searched exactly for links between different classes (see ``rare_shingles``).
 
 No bucket is capped or dropped, and no step lists the pairs within a class.
 """
@@ -15,13 +15,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.llm import arrays
 from reeltally.llm.documents import as_bytes
 from reeltally.llm.hashing import sequence_hashes
 from reeltally.llm.probminhash import probability_jaccard, shingle_bags, signatures
+from reeltally.llm.rare_shingles import possible_links
 from reeltally.operators.components import connected_components
 from reeltally.operators.skew import join_lookup
 from reeltally.sources.scratch import Workspace, materialised
@@ -68,7 +69,8 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
         classes = connected_components(links.union(copies), "doc_id", "other")
         classes = classes.toDF("doc_id", "class_id")
         unsettled = candidates.join(work.save(_unsettled(work, members, classes)), "doc_id")
-        pairs = work.save(_pairs_by_rare_shingles(work, unsettled, likeness))
+        lenient = likeness.threshold - 2 * _TOLERANCE
+        pairs = work.save(possible_links(work, unsettled, likeness.shingle_words, lenient))
         classified = _classified(texts.select("doc_id").distinct(), classes)
         if pairs.isEmpty():
             return classified
@@ -96,7 +98,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on ``doc_id`` that leaves the order of the columns alone."""
-    return docs.select("doc_id", F.struct("*").alias("row")).join(ids, "doc_id", how).select("row.*")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return rows.join(ids, "doc_id", how).select("row.*")
 
 
 def _classified(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -125,7 +128,7 @@ def _bucket_members(work: Workspace, sketches: DataFrame) -> DataFrame:
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
     centre = F.min_by("doc_id", F.struct(-F.col("centrality"), "doc_id"))
     centres = members.groupBy("band").agg(centre.alias("other"), F.count("*").alias("size"))
-    pairs = join_lookup(members.select("band", "doc_id"), centres, ["band"], ["doc_id"], sizes="size")
+    pairs = join_lookup(members.drop("size"), centres, ["band"], ["doc_id"], sizes="size")
     return pairs.where(F.col("doc_id") != F.col("other")).select("doc_id", "other").distinct()
 
 
@@ -133,7 +136,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
     """The pairs of ``doc_id`` and ``other`` whose exact similarity reaches the threshold."""
     schema, sizes = pairs.schema.toNullable().toDDL(), pairs.groupBy("other").count()
     pairs = join_lookup(pairs, texts, ["doc_id"], ["other"])
-    pairs = join_lookup(pairs, texts.toDF("other", "other_text"), ["other"], ["doc_id"], sizes=sizes)
+    others = texts.toDF("other", "other_text")
+    pairs = join_lookup(pairs, others, ["other"], ["doc_id"], sizes=sizes)
     return map_batches(pairs, _verify, schema, likeness)
 
 
@@ -146,87 +150,6 @@ def _unsettled(work: Workspace, members: DataFrame, classes: DataFrame) -> DataF
     return mixed.select("doc_id", "class_id").distinct()
 
 
-def _pairs_by_rare_shingles(work: Workspace, docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs from different classes, among them every pair that reaches the threshold.
-
-    Such a pair meets at the rarest shingle that both have. Most documents of a shingle usually are
-    of one class, so only the others look for partners, and only if they could have one at all.
-    """
-    entries = work.save(_rare_shingles(work, docs, likeness))
-    classes = entries.groupBy("shingle", "class_id").agg(
-        F.count("*").alias("count"),
-        F.min(F.col("bag.size") / F.col("bag.weight")).alias("variety"),
-        F.min("bag.weight").alias("weight"),
-        F.max(F.col("bag.weight_left") / F.col("bag.weight")).alias("share"),
-    )
-    shingles = classes.groupBy("shingle").agg(
-        F.count("*").alias("classes"),
-        F.sum("count").alias("count"),
-        F.max_by("class_id", F.struct("count", "class_id")).alias("main_class"),
-        *(F.min(name).alias(name) for name in ("variety", "weight")),
-        F.max("share").alias("share"),
-    )
-    shingles = work.save(shingles.where(F.col("classes") > 1))
-
-    bag, other_bag = F.col("bag"), F.col("other_bag")
-    # No document of the shingle has a higher ``_common_share`` with this bag.
-    best = F.least("share", 1 - F.col("variety") + bag["size_left"] / F.col("weight"))
-    seekers = (
-        join_lookup(entries, shingles, ["shingle"], ["doc_id"], sizes="count")
-        .where(F.col("class_id") != F.col("main_class"))
-        .where(_may_reach(bag["weight_left"] / bag["weight"], best, likeness))
-        .select("shingle", "doc_id", "class_id", "bag")
-        .toDF("shingle", "other", "other_class", "other_bag")
-    )
-    sizes = shingles.select("shingle", "count")
-    return (
-        join_lookup(entries, work.save(seekers), ["shingle"], ["doc_id"], sizes=sizes)
-        .where(F.col("class_id") != F.col("other_class"))
-        .where(_may_reach(_common_share(bag, other_bag), _common_share(other_bag, bag), likeness))
-        .select(*_unordered("doc_id", "other"), *_unordered("class_id", "other_class"))
-        .distinct()
-    )
-
-
-def _unordered(first: str, second: str) -> tuple[Column, Column]:
-    return F.greatest(first, second).alias(first), F.least(first, second).alias(second)
-
-
-def _rare_shingles(work: Workspace, docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """The shingles that can be the rarest which their document shares with a near duplicate.
-
-    ``bag`` holds the document's distinct shingles (``size``) and their ``weight``, and what is left
-    of both without the rarer shingles.
-    """
-    schema = "doc_id long, class_id long, size int, weight int, shingle long, occurrences int"
-    shingles = work.save(map_batches(docs, _list_shingles, schema, likeness))
-    shared = work.save(shingles.groupBy("shingle").count().where(F.col("count") > 1))
-    commoner = (
-        Window.partitionBy("doc_id", "size", "weight")
-        .orderBy(F.desc("count"), "shingle")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    size_left = F.count("*").over(commoner).alias("size_left")
-    weight_left = F.sum("occurrences").over(commoner).alias("weight_left")
-    bag = F.struct("size", "weight", size_left, weight_left).alias("bag")
-    return (
-        join_lookup(shingles, shared, ["shingle"], ["doc_id"], sizes="count")
-        .select("shingle", "doc_id", "class_id", bag)
-        .where(_may_reach(F.col("bag.weight_left") / F.col("bag.weight"), F.lit(1.0), likeness))
-    )
-
-
-def _common_share(bag: Column, other: Column) -> Column:
-    """The most of a bag's weight that can lie on shingles which the other bag has too."""
-    unmatched = bag["size"] - other["size_left"]
-    return F.least(bag["weight_left"], bag["weight"] - unmatched) / bag["weight"]
-
-
-def _may_reach(p: Column, q: Column, likeness: Likeness) -> Column:
-    """Bags with the common shares p and q have a similarity of 1 / (1/p + 1/q - 1) at most."""
-    return p * q >= (likeness.threshold - 2 * _TOLERANCE) * (p + q - p * q)
-
-
 def _sketch(batches: Batches, likeness: Likeness) -> Batches:
     numbers = np.arange(likeness.bands, dtype=np.uint64)
     for batch in arrays.small_batches(batches, 2**18, max_rows=512):
@@ -252,20 +175,3 @@ def _verify(batches: Batches, likeness: Likeness) -> Batches:
         ]
         is_link = np.array(similarities) >= likeness.threshold - _TOLERANCE
         yield batch.drop_columns(["text", "other_text"]).filter(is_link)
-
-
-def _list_shingles(batches: Batches, likeness: Likeness) -> Batches:
-    for batch in arrays.small_batches(batches):
-        bags = shingle_bags(batch["text"], likeness.shingle_words)
-        rows = arrays.owners(bags.offsets)
-        weights = np.diff(arrays.offsets_of(bags.weights)[bags.offsets])
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(rows),
-                "class_id": batch["class_id"].take(rows),
-                "size": np.diff(bags.offsets).astype(np.int32)[rows],
-                "weight": weights.astype(np.int32)[rows],
-                "shingle": bags.shingles.view(np.int64),
-                "occurrences": bags.weights.astype(np.int32),
-            }
-        )

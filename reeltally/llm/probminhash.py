@@ -31,7 +31,7 @@ class Bags(NamedTuple):
 
 
 def shingle_bags(texts: pa.Array, shingle_words: int) -> Bags:
-    """The bags of texts. Fewer words than a shingle has make one shingle, and no words make none."""
+    """The bags of texts. One shorter than a shingle is a single shingle, unless it has no word."""
     words, offsets = word_hashes(texts)
     lengths = np.diff(offsets)
     padding = np.where(lengths > 0, np.maximum(shingle_words - lengths, 0), 0)
@@ -73,6 +73,18 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
     return winners.reshape(texts, size)
 
 
+def parities(bags: Bags, words: int) -> np.ndarray:
+    """A row of 64-bit ``words`` per text, in which each distinct shingle has flipped one bit.
+
+    Two rows differ in no more bits than their texts differ in shingles (Sandes et al., "Bitmap
+    Filter", 2020).
+    """
+    texts, bits = len(bags.offsets) - 1, 64 * words
+    places = arrays.owners(bags.offsets) * bits + scaled(bags.shingles, bits)
+    flipped = np.bincount(places, minlength=texts * bits) & 1
+    return np.packbits(flipped).view(np.int64).reshape(texts, words)
+
+
 def probability_jaccard(
     first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray]
 ) -> float:

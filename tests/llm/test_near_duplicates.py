@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reeltally.llm import queries
+from reeltally.llm import queries, rare_shingles
 from reeltally.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from reeltally.llm.probminhash import probability_jaccard, shingle_bags, signatures
+from reeltally.sources.scratch import Workspace
 from tests.llm.corpus import documents, plain_words, prose, stored, words
-from tests.support import rows_of
+from tests.support import finished_stages, rows_of
 
 
 def bag_of(text):
@@ -61,7 +62,8 @@ def test_signatures_estimate_the_similarity_of_weighted_shingles():
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_no_link_is_lost_in_crowded_buckets_or_chains(spark):
+def test_no_link_is_lost_in_crowded_buckets_or_chains(spark, monkeypatch):
+    monkeypatch.setattr(rare_shingles, "BLOCK_DOCUMENTS", 8)
     chance = random.Random(1)
     base, template, chain = words(chance, 150), words(chance, 200), [words(chance, 120)]
     for _ in range(12):
@@ -75,10 +77,37 @@ def test_no_link_is_lost_in_crowded_buckets_or_chains(spark):
     assert rows_of(duplicate_classes(documents(spark, texts.items()))) == by_all_pairs(texts)
 
 
+def test_the_exact_search_offers_every_link_and_little_else(spark, monkeypatch):
+    monkeypatch.setattr(rare_shingles, "BLOCK_DOCUMENTS", 16)
+    chance = random.Random(4)
+    line, body = words(chance, 6), words(chance, 120)
+    texts = [
+        " ".join(line * chance.randrange(6) + edited(chance, body, 2)[chance.randrange(12) :])
+        for _ in range(150)
+    ]
+    bags = list(map(bag_of, texts))
+    links = {(a, b) for a, b in combinations(range(150), 2) if similarity(bags[a], bags[b]) > 0.72}
+    docs = documents(spark, enumerate(texts)).selectExpr("doc_id", "doc_id AS class_id", "text")
+    with Workspace(spark, "test") as work:
+        offered = {row[:2] for row in rows_of(rare_shingles.possible_links(work, docs, 5, 0.72))}
+    assert links and links <= offered and len(offered) < 5 * len(links)
+
+
+def test_a_crowd_just_below_the_threshold_is_not_listed_in_pairs(spark):
+    chance = random.Random(3)
+    template = words(chance, 400)
+    variants = [edited(chance, template, 7) for _ in range(1000)]
+    docs = documents(spark, enumerate(map(" ".join, variants)))
+    with finished_stages(spark) as stages:
+        classes = {class_id for _, class_id in rows_of(duplicate_classes(docs))}
+    assert len(classes) > 900
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 100 * 2**20
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     chance = random.Random(2)
     long, tie = prose(chance, 200_000), words(chance, 14)
-    rows = [(1, None), (2, None), (3, ""), (4, " "), (5, "Two words"), (6, "two\nwords"), (7, "two")]
+    rows = list(enumerate([None, None, "", " ", "Two words", "two\nwords", "two"], 1))
     rows += [(8, long), (9, long + " more"), (10, " ".join(tie)), (11, " ".join(tie[:12]))]
     rows += [(12, "again"), (12, "again"), (12, "other"), (None, "two"), (None, "two")]
     docs = documents(spark, rows)
