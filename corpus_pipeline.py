@@ -1,10 +1,13 @@
 """From raw documents to the shards of a training corpus.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``sf_dir``
-is the data folder, which holds the tables ``documents`` and ``benchmark``. All stages but the last
-return the columns that they were given, whatever those are, and no rows give no rows.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept.
+``sf_dir`` is the data folder, which holds the tables ``documents`` and ``benchmark``. All stages
+but the last return the columns that they were given, whatever those are, and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.llm import language_id
@@ -12,7 +15,8 @@ from reeltally.llm.decontamination import drop_contaminated
 from reeltally.llm.mixing import mix
 from reeltally.llm.near_duplicates import drop_near_duplicates
 from reeltally.llm.queries import SHARD_WEIGHTS, read_texts, source_weights
-from reeltally.llm.sharding import assign_shards
+from reeltally.llm.sharding import assign_shards, write_shards
+from reeltally.session import build_session
 from reeltally.sources.scratch import Workspace
 from reeltally.sources.tables import read_table_as_stored
 
@@ -72,3 +76,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if number > 0:
             work.release(earlier)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and publish its shards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where to publish the shards")
+    options = parser.parse_args(arguments)
+    sharded = run(build_session("corpus pipeline"), options.data_dir)
+    print(f"Published {write_shards(sharded, options.output)}")
+
+
+if __name__ == "__main__":
+    main()

@@ -57,11 +57,11 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
     return numbered.select("row.*", "shard", (F.col("first") + F.col("number") - 1).alias("slot"))
 
 
-def write_shards(rows: DataFrame, weights: Sequence[float], output: str, key: str = "doc_id") -> str:
-    """Publish ``assign_shards`` with a folder per shard, and return the new version's folder.
+def write_shards(assigned: DataFrame, output: str) -> str:
+    """Publish the rows of ``assign_shards`` with a folder per shard, and return where they are.
 
     Each file holds consecutive slots in order, and the files' names follow that order too.
     """
-    assigned = assign_shards(rows, weights, key).repartitionByRange("shard", "slot")
-    writer = assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
-    return write_version(writer.format("parquet"), output, next_number(rows.sparkSession, output))
+    ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    writer = ordered.write.partitionBy("shard").format("parquet")
+    return write_version(writer, output, next_number(assigned.sparkSession, output))

@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from reeltally.sources.tables import table_path
+from reeltally.sources.versions import latest_version
 from tests.llm.corpus import documents, prose, table
 
 
@@ -53,6 +54,8 @@ def test_every_stage_takes_effect(spark, tmp_path, received):
     assert len({(row.shard, row.slot) for row in final}) == len(final)
 
 
-def test_no_documents_pass_through_all_stages(spark, tmp_path, received):
+def test_no_documents_pass_through_all_stages(spark, tmp_path, monkeypatch, received):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
     data_dir = write_corpus(spark, tmp_path, documents(spark, []), [(1, "one two three four")])
-    assert corpus_pipeline.run(spark, data_dir).isEmpty() and len(received) == 5
+    corpus_pipeline.main([data_dir, str(tmp_path / "shards")])
+    assert len(received) == 5 and latest_version(spark, str(tmp_path / "shards")).number == 0

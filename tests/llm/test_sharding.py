@@ -39,7 +39,7 @@ def test_senseless_weights_are_refused(weights):
 
 
 def test_slots_are_gapless_and_the_same_for_any_partitioning(spark):
-    rows = [*((n, "text") for n in range(500)), (1, "text"), (1, None), (None, ""), (2, "x" * 10**6)]
+    rows = [*enumerate(["text"] * 500), (1, "text"), (1, None), (None, ""), (2, "x" * 10**6)]
     docs = documents(spark, rows).withColumn("slot", F.lit("old"))
     assigned = assign_shards(docs, [1, 3])
     assert assigned.columns == [*docs.columns[:-1], "shard", "slot"]
@@ -51,7 +51,8 @@ def test_slots_are_gapless_and_the_same_for_any_partitioning(spark):
 
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        folder = Path(urlparse(write_shards(spark.range(900), [1, 1], str(tmp_path), "id")).path)
+        assigned = assign_shards(spark.range(900), [1, 1], key="id")
+        folder = Path(urlparse(write_shards(assigned, str(tmp_path))).path)
     shards = [pq.read_table(sorted(folder.glob(f"shard={n}/*.parquet"))) for n in (0, 1)]
     assert all(shard["slot"].to_pylist() == list(range(len(shard))) for shard in shards)
     assert sum(map(len, shards)) == 900
