@@ -3,14 +3,14 @@
 A capture is a line that starts with its URL's key, in which the host is reversed so that the pages
 of a site, and the sites of a domain, lie together. Spark sorts all lines and each task writes its
 range as one *part*: a file of separately compressed blocks, and a sparse directory with the first
-line and the byte range of every block. A search bisects the parts, then a directory, reads one block
-by its range, and bisects the lines in it.
+line and the byte range of every block. A search bisects the parts, then a directory, reads one
+block by its range, and bisects the lines in it.
 """
 
 import gzip
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched, chain
@@ -29,7 +29,8 @@ BLOCK_LINES = 3000
 _PARTS = "first binary, name string"
 # The groups are host, port, path and query. Every text matches.
 _URL = (
-    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#]*?)(:\d+)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?"
+    r"([^/?#]*?)(:\d+)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
 )
 
 

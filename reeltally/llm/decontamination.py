@@ -76,8 +76,8 @@ def flag_leaks(
 ) -> DataFrame:
     """Every row's ``doc_id``, whether it is ``contaminated``, and its ``find_leaks`` in brief.
 
-    ``n_items`` counts the items found; ``item_id`` and ``similarity`` are those of the most similar,
-    the least id among equals. They are 0, null and 0 for a clean document.
+    ``n_items`` counts the items found; ``item_id`` and ``similarity`` are those of the most
+    similar, the least id among equals. They are 0, null and 0 for a clean document.
     """
     document = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("document")
     found = find_leaks(docs, benchmark, sensitivity).groupBy(document)
@@ -138,7 +138,8 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivi
         passages = work.save(_passages(join_lookup(hits, seeds, ["gram"], ["key", "place"])))
 
         wanted = bloom.broadcast_filter(passages, "key")
-        words = map_batches(texts, _wanted_words, "doc_id long, key long, words array<long>", wanted)
+        schema = "doc_id long, key long, words array<long>"
+        words = map_batches(texts, _wanted_words, schema, wanted)
         cut = F.slice("words", F.col("first") + 1, F.col("last") - F.col("first"))
         passages = passages.join(words, "key").withColumn("passage", cut).drop("words", "last")
         pairs = join_lookup(work.save(passages), items, ["item"], ["key", "first"])

@@ -34,8 +34,10 @@ class Ftrl:
     l1: float = 0.01
     l2: float = 0.01
 
-    def fit(self, examples: Iterable[tuple[Vector, int]], features: int, classes: int) -> np.ndarray:
-        """The weights, a row per feature, after learning from vectors and their classes in order."""
+    def fit(
+        self, examples: Iterable[tuple[Vector, int]], features: int, classes: int
+    ) -> np.ndarray:
+        """The weights, a row per feature, learned from vectors and their classes in order."""
         pull, squares = np.zeros((2, features, classes), np.float32)
         for (active, values), label in examples:
             active_pull, active_squares = pull.take(active, axis=0), squares.take(active, axis=0)

@@ -56,10 +56,10 @@ def train(
 ) -> LanguageClassifier:
     """Learn from the ``text`` of rows that have a ``lang`` and at least one letter.
 
-    ``max_training_rows`` bounds the whole texts to which the weights and the temperature are fitted.
-    Languages share it in proportion to the root of their rows, so that rare ones are learned too;
-    ``doc_id`` only decides which rows are drawn. Repeated rows count repeatedly. With nothing to
-    learn from, the model knows no language.
+    ``max_training_rows`` bounds the whole texts to which the weights and the temperature are
+    fitted. Languages share it in proportion to the root of their rows, so that rare ones are
+    learned too; ``doc_id`` only decides which rows are drawn. Repeated rows count repeatedly. With
+    nothing to learn from, the model knows no language.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(
         uniform("doc_id").alias("draw"), F.col("lang").cast("string"), valid_text().alias("text")

@@ -28,9 +28,9 @@ def plan_mix(
 ) -> DataFrame:
     """How many ``copies`` the mix takes of each row.
 
-    The sources divide ``share`` times the corpus's words by their ``weights``, given as a mapping or
-    a table of ``source`` and ``weight``. No source gets more than ``max_epochs`` times its own words;
-    what it cannot take is shared among the others by weight.
+    The sources divide ``share`` times the corpus's words by their ``weights``, given as a mapping
+    or a table of ``source`` and ``weight``. No source gets more than ``max_epochs`` times its own
+    words; what it cannot take is shared among the others by weight.
 
     Returns ``doc_id``, ``source``, ``size`` (words between ASCII white space), ``source_size``, the
     source's ``target`` and ``copies``. Null is a source like any other, and a source without a
@@ -64,20 +64,22 @@ def _group() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("group")
 
 
-def _plan(docs: DataFrame, weights: Weights, share: float, max_epochs: float, seed: int):
+def _plan(
+    docs: DataFrame, weights: Weights, share: float, max_epochs: float, seed: int
+) -> DataFrame:
     spark = docs.sparkSession
     if isinstance(weights, Mapping):
         pairs = [(source, float(weight)) for source, weight in weights.items()]
         weights = spark.createDataFrame(pairs, "source string, weight double")
-    size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long")
-    draw = uniform(F.lit(seed), "doc_id")
+    size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long").alias("size")
+    draw = uniform(F.lit(seed), "doc_id").alias("draw")
     with Workspace(spark, "mixing") as work:
-        sizes = work.save(docs.select(_identity(), _group(), size.alias("size"), draw.alias("draw")))
+        sizes = work.save(docs.select(_identity(), _group(), size, draw))
         targets = work.save(_targets(work, sizes, weights, share, max_epochs))
         rows = join_lookup(sizes, targets, ["group"], ["identity"], sizes="count")
         lined_up = OrderedGroups.of(rows.drop("count"), ["group"], ["size", "draw", "identity"])
 
-    # The whole part of a document's due always crosses as many integers, so only the rest is summed.
+    # The whole part of a due always crosses as many integers, so only the rest is summed.
     whole = F.floor("due")
     rest = (F.col("due") - whole).cast(_EXACT)
     start = F.col("before") + uniform(F.lit(seed), "group").cast(_EXACT)
@@ -104,13 +106,13 @@ def _targets(
     sources = work.save(sources.join(weights, "group", "left"))
 
     # Sources without a weight come first, and only add their words to the budget.
-    filling = OrderedGroups.of(sources.withColumn("full_at", limit / weight), [], ["full_at", "group"])
-    filling = filling.accumulate(
+    levelled = sources.withColumn("full_at", limit / weight)
+    filling = OrderedGroups.of(levelled, [], ["full_at", "group"]).accumulate(
         sums_before={"filled": F.when(weight > 0, F.col("source_size")), "spent": weight},
         group_sums={"words": F.col("source_size"), "weights": weight},
     )
     left = share * F.col("words") - float(max_epochs) * F.col("filled")
-    level = filling.rows.agg(F.max(F.try_divide(left, F.col("weights") - F.col("spent")))).first()[0]
+    (level,) = filling.rows.agg(F.max(F.try_divide(left, F.expr("weights - spent")))).first()
     target = F.least(limit, F.zeroifnull(weight) * (level or 0.0))
     due = F.least(F.zeroifnull(F.try_divide(target, "source_size")), F.lit(float(max_epochs)))
     return sources.select("group", "count", "source_size", target.alias("target"), due.alias("due"))

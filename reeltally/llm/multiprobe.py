@@ -51,7 +51,8 @@ class HashFamily:
     def probed_keys(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector and table, the buckets to visit, the likeliest to hold a neighbour first.
 
-        A neighbour most likely lies beyond those edges of the vector's slots that are nearest to it.
+        A neighbour most likely lies beyond those edges of the vector's slots that are nearest to
+        it.
         """
         positions = self._positions(vectors)
         inside = positions - np.floor(positions)
@@ -72,8 +73,8 @@ class HashFamily:
 def perturbations(projections: int) -> Iterator[tuple[int, ...]]:
     """Sets of edges to cross, by rising expected sum of squared distances; at first the empty set.
 
-    Edges are numbered from the nearest, so i and 2 * projections - 1 - i bound the same slot and are
-    never crossed together.
+    Edges are numbered from the nearest, so i and 2 * projections - 1 - i bound the same slot and
+    are never crossed together.
     """
     ranks = np.arange(1, projections + 1)
     near = ranks * (ranks + 1) / (4 * (projections + 1) * (projections + 2))
@@ -98,7 +99,7 @@ def tuned_family(
     max_probes: int,
     seed: int,
 ) -> HashFamily:
-    """The most selective family that finds the share ``recall`` of known (query, neighbour) pairs."""
+    """The most selective family in which the share ``recall`` of queries meet their neighbours."""
     dimensions = queries.shape[1]
     if not len(queries):
         return HashFamily.draw(dimensions, tables, 1, _WIDTH, 1, seed)

@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by cosine, from a multiprobe hash index.
 
 The index is divided by id into *segments* of bounded size, each with all the hash tables of its own
-vectors. A vector is therefore stored once rather than once per table, and a crowded bucket is spread
-over all segments. Queries stream past each segment in blocks: they visit their buckets, merge what
-the tables offer, and rerank those candidates exactly. Spark then keeps the best of all segments.
+vectors. A vector is therefore stored once rather than once per table, and a crowded bucket is
+spread over all segments. Queries stream past each segment in blocks: they visit their buckets,
+merge what the tables offer, and rerank those candidates exactly. Spark then keeps the best of all
+segments.
 """
 
 import math
@@ -191,7 +192,9 @@ class _Segment:
             yield offered
 
 
-def _search_segments(batches: Batches, dimensions: int, family: HashFamily | None, k: int) -> Batches:
+def _search_segments(
+    batches: Batches, dimensions: int, family: HashFamily | None, k: int
+) -> Batches:
     loaded = None
     for (number, is_query), rows in arrays.groups(batches, "segment", "is_query"):
         if not is_query:

@@ -1,8 +1,8 @@
 """Counts of word sequences, packed into blocks for a shuffle.
 
 A corpus has nearly as many distinct n-grams as words. As rows of their own they would cost Spark
-several times the bytes of the text. Instead, a task adds up what it has, and sends one row per shard
-that holds each column as a run of variable-length integers.
+several times the bytes of the text. Instead, a task adds up what it has, and sends one row per
+shard that holds each column as a run of variable-length integers.
 """
 
 from typing import NamedTuple, Self
@@ -27,7 +27,7 @@ class Counts(NamedTuple):
     numbers: np.ndarray
 
     def summed(self, order: np.ndarray | None = None) -> Self:
-        """Add up equal sequences that are adjacent in ``order``, by default that of their hashes."""
+        """Add up equal sequences that are adjacent in ``order``, by default in order of hash."""
         if order is None:
             order = np.argsort(sequence_hashes(self.words))
         words = self.words.take(order, axis=1)

@@ -42,7 +42,7 @@ def source_weights(docs: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix as large as the corpus takes of each document, in three epochs at most."""
+    """The words that a mix as large as the corpus takes of each document, in up to three epochs."""
     weights = source_weights(read_table_as_stored(spark, data_dir, "documents"))
     plan = plan_mix(read_texts(spark, data_dir), weights)
     taken = (F.col("size") * F.col("copies")).alias("taken")

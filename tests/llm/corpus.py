@@ -34,7 +34,7 @@ def plain_words(text: str | None) -> list[str]:
 
 
 def table(spark, rows, schema):
-    """Rows, whose missing last values are null, stored in three files with all ``CLASHING`` columns."""
+    """Rows, filled up with nulls, stored in three files with all the ``CLASHING`` columns."""
     width = schema.count(", ") + 1
     padded = [(*row, *[None] * (width - len(row))) for row in rows]
     frame = spark.createDataFrame(spark.sparkContext.parallelize(padded, 3), schema)

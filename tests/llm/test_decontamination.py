@@ -50,7 +50,7 @@ def test_edited_copies_are_found_even_through_a_full_filter(spark, monkeypatch):
         chance.sample(item, 40),
         [instruction],
     ]
-    rows = [(n, " ".join(words(chance, 100) + p + words(chance, 50))) for n, p in enumerate(planted)]
+    rows = enumerate(" ".join(words(chance, 100) + copy + words(chance, 50)) for copy in planted)
     assert rows_of(find_leaks(documents(spark, rows), benchmark(spark, enumerate(items)))) == [
         (0, 0, 80, 1.0, 100, 140),
         (1, 0, 80, 1.0, 100, 140),

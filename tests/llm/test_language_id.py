@@ -31,7 +31,8 @@ def model(spark):
 def test_the_l1_penalty_zeroes_features_that_tell_nothing():
     chance = np.random.default_rng(0)
     labels = chance.integers(3, size=1500)
-    examples = [((np.array([label, chance.integers(3, 500)]), np.ones(2)), label) for label in labels]
+    features = np.column_stack([labels, chance.integers(3, 500, size=len(labels))])
+    examples = [((active, np.ones(2)), active[0]) for active in features]
     weights = Ftrl(l1=1.0).fit(examples, features=500, classes=3)
     assert weights[:3].argmax(axis=1).tolist() == [0, 1, 2] and not weights[3:].any()
     assert np.abs(Ftrl(l1=1.0, l2=100.0).fit(examples, 500, 3)).max() < np.abs(weights).max()
@@ -82,5 +83,6 @@ def test_the_query_is_accurate_and_calibrated_on_held_out_documents(spark, sampl
     rows = rows_of(queries.document_languages(spark, sample_dir))
     folds = [(key, zlib.crc32(str(key).encode()) % 4 == 2) for key in sorted(truth)]
     assert [row[:2] for row in rows] == folds
-    hits, scores = np.array([(truth[key] == lang, score) for key, out, lang, score in rows if out]).T
+    held_out = [(truth[key] == lang, score) for key, is_out, lang, score in rows if is_out]
+    hits, scores = np.array(held_out).T
     assert hits.mean() > 0.97 and abs(hits.mean() - scores.mean()) < 0.05

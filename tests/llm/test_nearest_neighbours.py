@@ -45,7 +45,8 @@ def test_probes_cover_every_neighbouring_bucket_once_and_the_likeliest_first():
 def test_clustered_vectors_are_found_among_few_candidates(spark, monkeypatch):
     monkeypatch.setattr(nearest_neighbours, "SEGMENT_NUMBERS", 15_000)
     chance = np.random.default_rng(0)
-    matrix = chance.standard_normal((100, 32)).repeat(30, 0) + 0.2 * chance.standard_normal((3000, 32))
+    centres = chance.standard_normal((100, 32))
+    matrix = centres.repeat(30, axis=0) + 0.2 * chance.standard_normal((3000, 32))
     matrix[2000:] = matrix[2000]
     vectors = vectors_of(spark, enumerate(matrix.tolist()))
     index = build_index(vectors)
@@ -53,7 +54,8 @@ def test_clustered_vectors_are_found_among_few_candidates(spark, monkeypatch):
     assert index.segments > 8 and recall_of(found, matrix, range(0, 3000, 10)) >= 0.95
     assert [row[2] for row in found[-5:]] == list(range(2000, 2005))
 
-    keys, probed = index.family.keys(unit(matrix[:2000])), index.family.probed_keys(unit(matrix[:9]))
+    clustered = unit(matrix[:2000])
+    keys, probed = index.family.keys(clustered), index.family.probed_keys(clustered[:9])
     assert np.mean([np.isin(keys, buckets).any(axis=1) for buckets in probed]) < 0.1
 
 

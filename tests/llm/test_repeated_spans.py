@@ -64,10 +64,11 @@ def test_crowded_buckets_are_divided_without_loss(spark, monkeypatch):
     chance = random.Random(1)
     line = prose(chance, 28)
 
-    def context():
-        return "".join(chance.choices("ab", k=6))
+    def in_context():
+        before, after = ("".join(chance.choices("ab", k=6)) for _ in range(2))
+        return prose(chance, 20) + before + line + after + prose(chance, 20)
 
-    texts = [prose(chance, 20) + context() + line + context() + prose(chance, 20) for _ in range(90)]
+    texts = [in_context() for _ in range(90)]
     assert_exact(spark, list(enumerate(texts + texts[:1] * 50)), 200)
 
 
