@@ -27,7 +27,7 @@ def by_decade(movies: DataFrame, count: int = 10, seed: int = 0) -> DataFrame:
         documents = work.save(_documents(movies))
         mixture = fit_mixture(documents.where(has_terms).select("features"), 2, count, seed)
         topic = F.when(has_terms, script * count + mixture.cluster_of(spark, "features"))
-        assigned = work.save(documents.select(topic.alias("topic"), "decade", "genre", "terms"))
+        assigned = work.save(documents.withColumn("topic", topic).drop("features"))
 
         in_decade, in_topic = (
             F.sum("movie_count").over(Window.partitionBy(name)) for name in ("decade", "topic")
@@ -61,17 +61,16 @@ def _documents(movies: DataFrame) -> DataFrame:
 
 
 def _top_terms(assigned: DataFrame) -> DataFrame:
-    """One row per topic: the terms that add most to its divergence from all summaries."""
-    sizes = assigned.groupBy("topic").agg(F.sum(F.size("terms")).alias("size"))
-    within = F.col("count") / F.col("size")
-    everywhere = F.sum("count").over(Window.partitionBy("term"))
-    overall = F.col("everywhere") / sizes.select(F.sum("size")).scalar()
+    """One row per topic: the terms that add most to its divergence from its whole script."""
+    sizes = assigned.groupBy("script", "topic").agg(F.sum(F.size("terms")).alias("size"))
+    sizes = sizes.withColumn("script_size", F.sum("size").over(Window.partitionBy("script")))
+    within, overall = F.col("count") / F.col("size"), F.col("in_script") / F.col("script_size")
     rated = (
-        assigned.select("topic", F.explode("terms").alias("term"))
-        .groupBy("topic", "term")
+        assigned.select("script", "topic", F.explode("terms").alias("term"))
+        .groupBy("script", "topic", "term")
         .count()
-        .withColumn("everywhere", everywhere)
-        .join(F.broadcast(sizes), "topic")
+        .withColumn("in_script", F.sum("count").over(Window.partitionBy("script", "term")))
+        .join(F.broadcast(sizes), ["script", "topic"])
         .withColumn("divergence", within * F.log(within / overall))
     )
     best = top_n_per_group(rated, ["topic"], [F.desc("divergence"), "term"], _TERMS_SHOWN, "place")
