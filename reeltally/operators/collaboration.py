@@ -115,15 +115,15 @@ def _further_partners(seats: DataFrame) -> DataFrame:
             F.bit_or(bit).alias("mask")
         )
     )
+    elsewhere = seats.where(F.col("crew") != F.col("largest_crew"))
     met = (
-        seats.where(F.col("crew") != F.col("largest_crew"))
-        .join(masks, "crew")
+        join_lookup(elsewhere, masks, ["crew"], spread=["person"])
         .groupBy("person", F.col("largest_crew").alias("crew"), "block")
         .agg(F.bit_or("mask").alias("met"))
     )
     beyond = F.col("met").bitwiseAND(F.bitwise_not(F.coalesce("mask", F.lit(0))))
     return (
-        met.join(masks, ["crew", "block"], "left")
+        join_lookup(met, masks, ["crew", "block"], spread=["person"], how="left")
         .groupBy("person")
         .agg(F.sum(F.bit_count(beyond)).alias("further"))
     )

@@ -150,11 +150,11 @@ def pairs(movies: DataFrame) -> DataFrame:
     alone = sets.select(F.explode("genres").alias("genre"), "movies").groupBy("genre").sum("movies")
     tagged = sets.where(F.size("genres") > 0).select(F.sum("movies")).scalar()
     lift = (F.col("movie_count") / F.col("movies_a")) * (tagged / F.col("movies_b"))
-    return (
-        together.join(alone.toDF("genre_a", "movies_a"), "genre_a")
-        .join(alone.toDF("genre_b", "movies_b"), "genre_b")
-        .select(*together.columns, lift.alias("lift"))
-    )
+    pairs = together
+    for genre, total in (("genre_a", "movies_a"), ("genre_b", "movies_b")):
+        totals, sizes = alone.toDF(genre, total), together.groupBy(genre).count()
+        pairs = join_lookup(pairs, totals, [genre], ["genre_a", "genre_b"], sizes=sizes)
+    return pairs.select(*together.columns, lift.alias("lift"))
 
 
 def top_words(movies: DataFrame, n: int = 10) -> DataFrame:
