@@ -128,12 +128,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _written(rows: DataFrame, location: str, **options: str) -> DataFrame:
     spark = rows.sparkSession
-    # Once the table is complete, nothing needs the shuffle files behind it. Spark would keep them
-    # on the executors' disks until it happens to collect its garbage.
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _shuffles_removed_after(spark):
         rows.write.options(**options).parquet(location)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
     return unsplit_if_tiny(spark.read.schema(rows.schema).parquet(location))
+
+
+@contextmanager
+def _shuffles_removed_after(spark: SparkSession) -> Iterator[None]:
+    """Once a table is complete, nothing needs the shuffle files behind it.
+
+    Spark would keep them on the executors' disks until it happens to collect its garbage.
+    """
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
