@@ -16,8 +16,8 @@ MAX_COLUMNS = 10_000
 def run(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Publish and return the records at ``source`` with a column for every name in any header.
 
-    Each file's own header names its fields. As in Spark, case does not tell names apart; an empty or
-    repeated name is replaced by its position. Types are inferred from all values, so converting
+    Each file's own header names its fields. As in Spark, case does not tell names apart; an empty
+    or repeated name is replaced by its position. Types are inferred from all values, so converting
     loses none.
     """
     with Workspace(spark, "conversion") as work:

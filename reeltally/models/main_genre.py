@@ -82,7 +82,7 @@ def _likeliest(
     # One genre's row of each term is marked, so that the marks count a movie's known terms.
     firsts = lifts.groupBy("term").agg(F.min("label").alias("first"), F.count("*").alias("genres"))
     marked = join_lookup(lifts, firsts, ["term"], spread=["label"], sizes="genres")
-    marked = marked.select("term", "label", "lift", (F.col("label") == F.col("first")).alias("mark"))
+    marked = marked.select(*lifts.columns, (F.col("label") == F.col("first")).alias("mark"))
     sums = work.save(
         join_lookup(mentions, work.save(marked), ["term"], spread=["movie_id"])
         .groupBy("movie_id", "label")

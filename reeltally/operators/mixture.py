@@ -75,8 +75,8 @@ def fit_mixture(
 ) -> Mixture:
     """Fit ``clusters`` for each group to a one-column table of ``features_of``.
 
-    The fit has settled when a pass moves less than ``tolerance`` of each group's term occurrences to
-    other clusters. If ``max_passes`` end it before that, it warns, and the result says so.
+    The fit has settled when a pass moves less than ``tolerance`` of each group's term occurrences
+    to other clusters. If ``max_passes`` end it before that, it warns, and the result says so.
     """
     mixture = Mixture(np.random.default_rng(seed).gamma(10.0, size=(clusters, groups, FEATURES)))
     for _ in range(max_passes):

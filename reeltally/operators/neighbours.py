@@ -1,9 +1,9 @@
 """Nearest neighbours by Jaccard similarity, without comparing all pairs.
 
-This is an LSH forest (Bawa et al., 2005). All items put their traits in the same few orders, most of
-them random. The first trait in such an order is the item's MinHash, and every prefix is a band: the
-longer it is, the more alike are the items that hold it. So each item has bands as selective as its
-neighbourhood needs, and their number is only its traits times the orders.
+This is an LSH forest (Bawa et al., 2005). All items put their traits in the same few orders, most
+of them random. The first trait in such an order is the item's MinHash, and every prefix is a band:
+the longer it is, the more alike are the items that hold it. So each item has bands as selective as
+its neighbourhood needs, and their number is only its traits times the orders.
 
 Among the holders of a band, those with the fewest traits are the best match on it for all the
 others. An item is therefore compared only with these few *leaders*, however crowded the band is,
@@ -44,7 +44,8 @@ def nearest_neighbours(
         shared = F.size(F.array_intersect("traits", "others"))
         similarity = shared / (F.size("traits") + F.size("others") - shared)
         scored = pairs.select(F.col("item").alias(key), "neighbour", similarity.alias("similarity"))
-        best = top_n_per_group(scored, [key], [F.desc("similarity"), "neighbour"], count, "position")
+        order = [F.desc("similarity"), "neighbour"]
+        best = top_n_per_group(scored, [key], order, count, "position")
         return materialised(best.select(key, "position", "neighbour", "similarity"))
 
 

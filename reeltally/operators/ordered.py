@@ -44,7 +44,7 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> Self:
-        """Slice the rows. They are saved and then shuffled once, so pass only the columns needed."""
+        """Slice the rows. They are saved, then shuffled once, so pass only the columns needed."""
         saved = materialised(rows)
         slices = partitions_for(saved)
         sliced = cut_into_slices(saved, by, order, slices)

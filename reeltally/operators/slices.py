@@ -77,4 +77,5 @@ def _value_and_direction(term: ColumnOrName) -> tuple[Column, bool]:
     descending = "Descending" in node.sortDirection().toString()
     if descending != ("Last" in node.nullOrdering().toString()):
         raise ValueError("to put nulls elsewhere, order by isNull() first")
-    return Column(getattr(SparkContext._jvm, "org.apache.spark.sql.Column")(node.child())), descending
+    java_column = getattr(SparkContext._jvm, "org.apache.spark.sql.Column")
+    return Column(java_column(node.child())), descending

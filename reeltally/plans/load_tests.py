@@ -227,8 +227,9 @@ def latency_changes(tests: DataFrame, requests: DataFrame, min_phase: int = 20)
 
     The successful requests, in order of sending, are cut into two phases of at least ``min_phase``
     so that the squared distances of their durations from the phases' means are least; of equally
-    good cuts the earliest counts. That is the cut with the most variance *between* the phases, which
-    running sums give for all cuts at once. A test with too few requests has only their number.
+    good cuts the earliest counts. That is the cut with the most variance *between* the phases,
+    which running sums give for all cuts at once. A test with too few requests has only their
+    number.
     """
     seconds = F.col("duration_seconds")
     used = requests.where(is_ok() & is_finite(seconds) & (seconds > 0))

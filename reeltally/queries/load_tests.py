@@ -38,7 +38,7 @@ def load_latency_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_scale_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each test's latency changed level, and how much faster the target answered afterwards."""
+    """When each test's latency changed level, and how much faster the target then answered."""
     return load_tests.latency_changes(*tests_and_requests(spark, data_dir))
 
 

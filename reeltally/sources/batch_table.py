@@ -90,15 +90,17 @@ class BatchTable:
         return read_folders(self.spark, self.schema, self._folders(before))
 
     def read_near(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The unmerged rows that share partition and key with a ``wanted`` row, and some near those.
+        """The unmerged rows with the partition and key of a ``wanted`` row, and some near them.
 
         Only the wanted partitions are opened. Within them, a few ranges that cover the wanted keys
-        let Parquet skip the other pages, so one far-off key does not bring in all that lies between.
+        let Parquet skip the other pages, so one far-off key does not bring in all that lies
+        between.
         """
         folders, key = self._folders(before), F.col(self.layout.key)
         if not folders:
             return read_folders(self.spark, self.schema, [])
-        parts, low, high = wanted.agg(F.collect_set(self.layout.part), F.min(key), F.max(key)).first()
+        extent = wanted.agg(F.collect_set(self.layout.part), F.min(key), F.max(key))
+        parts, low, high = extent.first()
         if not parts:
             return read_folders(self.spark, self.schema, [])
         stretch = F.shiftright(key, max((high - low).bit_length() - _RANGE_BITS, 0))

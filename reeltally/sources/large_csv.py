@@ -1,9 +1,10 @@
 """Multi-line CSV files that are too large to be one value.
 
 Spark's text source reads the lines of such a file in many tasks, which glue them into chunks of a
-few MB. A task that starts in the middle cannot know whether it is inside a quoted field, so it notes
-for both cases where the chunk's first and last records end. Chaining those notes, one narrow row per
-chunk, tells which case holds. Only the records that cross chunks then have to be put together.
+few MB. A task that starts in the middle cannot know whether it is inside a quoted field, so it
+notes for both cases where the chunk's first and last records end. Chaining those notes, one narrow
+row per chunk, tells which case holds. Only the records that cross chunks then have to be put
+together.
 """
 
 import numpy as np
@@ -58,7 +59,8 @@ def whole_record_parts(lines: DataFrame) -> DataFrame:
 
     def cut_out(some_cuts):
         content = F.substring("text", F.col("start") + 1, F.col("stop") - F.col("start"))
-        return chunks.select("chunk", "text").join(some_cuts, "chunk").withColumn("content", content)
+        texts = chunks.select("chunk", "text")
+        return texts.join(some_cuts, "chunk").withColumn("content", content)
 
     place = ["file_id", "first_record_no"]
     in_order = F.sort_array(F.collect_list(F.struct("block", "chunk", "content")))["content"]

@@ -77,8 +77,8 @@ def split_records(
     """Replace each archived file's ``content`` by the ``record_no`` and ``fields`` of its records.
 
     The archive is scanned once. If it is less than one full task for each core, a single file may
-    be most of it, so the records are dealt out for the work that follows. With ``keep_empty_files``,
-    a file without records gives one row whose ``fields`` are null.
+    be most of it, so the records are dealt out for the work that follows. With
+    ``keep_empty_files``, a file without records gives one row whose ``fields`` are null.
     """
     records = _parsed(_as_parts(files), with_header, keep_empty_files)
     cores = files.sparkSession.sparkContext.defaultParallelism
@@ -140,7 +140,9 @@ def _parse(batches: Batches, with_header: bool, keep_empty: bool, chunk_bytes: i
         yield pa.concat_batches(ready)
 
 
-def _records_of(content: pa.Buffer | None, keep_empty: bool, chunk_bytes: int) -> Iterator[pa.Array]:
+def _records_of(
+    content: pa.Buffer | None, keep_empty: bool, chunk_bytes: int
+) -> Iterator[pa.Array]:
     """The records, a chunk at a time. A chunk grows only where one record is longer."""
     rest, size, is_empty = content or b"", chunk_bytes, True
     while len(rest):

@@ -27,8 +27,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def partitions_for(table: DataFrame) -> int:
-    """The session's shuffle partitions, or fewer if they would leave the table in tiny parts."""
-    worthwhile = 1 + estimated_bytes(table) // max(TINY_BYTES, 1)
+    """The session's shuffle partitions, or fewer so that each gets a few MB of the table."""
+    worthwhile = 1 + estimated_bytes(table) // max(4 * TINY_BYTES, 1)
     return min(worthwhile, shuffle_partitions(table.sparkSession))
 
 

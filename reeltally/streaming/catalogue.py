@@ -59,10 +59,11 @@ class DecadeLeaders(StreamJob):
     """Keeps the three best popular movies of each decade as updates arrive.
 
     Spark's state holds every movie's newest version, so a batch consists of true current versions.
-    They are ranked against a stored list of each decade's ``reserve`` best, so a batch costs the same
-    however many movies there are (Yi et al., "Efficient Maintenance of Materialized Top-k Views",
-    2003). The last entry of a full list is its *floor*: no unlisted movie ranks above it. Only when
-    so many have fallen that a floor reaches the top three is the stored movie table ranked anew.
+    They are ranked against a stored list of each decade's ``reserve`` best, so a batch costs the
+    same however many movies there are (Yi et al., "Efficient Maintenance of Materialized Top-k
+    Views", 2003). The last entry of a full list is its *floor*: no unlisted movie ranks above it.
+    Only when so many have fallen that a floor reaches the top three is the stored movie table
+    ranked anew.
     """
 
     table = "movie_updates"

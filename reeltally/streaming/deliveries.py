@@ -24,8 +24,9 @@ def first_deliveries(
 
     The keys seen so far are kept as a table at ``location``. Streaming ``dropDuplicates`` would
     hold every key in executor state for good, and send all copies of a row to one task. A copy has
-    the event ``date`` of its original, so only the batch's own days and ranges of keys are read. Its
-    keys narrow those down, so a batch that is small enough to broadcast makes no history shuffle.
+    the event ``date`` of its original, so only the batch's own days and ranges of keys are read.
+    Its keys narrow those down, so a batch that is small enough to broadcast makes no history
+    shuffle.
     """
     seen = seen_keys(batch.sparkSession, key, location)
     entry, fresh = [key, F.unix_date(date).alias("day")], batch.distinct()

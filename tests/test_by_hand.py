@@ -25,7 +25,7 @@ def request(request_id, ended, status=200, seconds=0.25, test_id=1):
 
 
 def logs(*contents):
-    return [{"file_id": n, "file_name": "a.log", "content": text} for n, text in enumerate(contents)]
+    return [{"file_id": n, "file_name": "a.log", "content": log} for n, log in enumerate(contents)]
 
 
 def test_summary_and_progress_of_a_load_test(spark, tmp_path):
@@ -76,8 +76,8 @@ def test_the_moment_at_which_latency_changed(spark, tmp_path):
 def test_speedups_and_amdahl_fractions(spark, tmp_path):
     runs = [(0, [3.0, 1.0]), (1, [99.0]), (1, [12.0, 4.0]), (2, [5.0]), (4, [10.0]), (8, [0.5])]
     timings = [
-        {"record_id": n, "trial_id": 1, "engine": "e", "executors": executors, "runs_seconds": times}
-        for n, (executors, times) in enumerate(runs)
+        {"record_id": n, "trial_id": 1, "engine": "e", "executors": setup, "runs_seconds": times}
+        for n, (setup, times) in enumerate(runs)
     ]
     data_dir = write_tables(tmp_path, bench_timings=timings)
     speedups = benchmarks.bench_speedup(spark, data_dir).select("executors", "speedup")

@@ -74,7 +74,8 @@ def test_the_records_of_an_oversized_archived_file_are_dealt_to_many_tasks(spark
     location = str(tmp_path / "archive.parquet")
     spark.createDataFrame(contents, "file_id int, content string").write.parquet(location)
     records = split_records(spark.read.parquet(location))
-    assert rows_of(records.groupBy("fields").count()) == [(["a\nb", "c"], 50_000), (["d", "e"], 190)]
+    counts = rows_of(records.groupBy("fields").count())
+    assert counts == [(["a\nb", "c"], 50_000), (["d", "e"], 190)]
     assert largest_task_share(records) < 0.2
 
 

@@ -285,5 +285,6 @@ def test_the_refresh_redoes_only_unfinished_and_changed_months(spark, tmp_path,
     assert months[6:] == []
 
     write_tables(data_dir, movie_rows=[{"row_no": 9, **movie(3, genres="New")}])
-    assert_matches_sql(genre_stats_refresh(spark, data_dir, output), data_dir, "genre_stats_refresh")
+    extended = genre_stats_refresh(spark, data_dir, output)
+    assert_matches_sql(extended, data_dir, "genre_stats_refresh")
     assert months[6:] == ["01", "02", "04"]

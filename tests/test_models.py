@@ -123,7 +123,8 @@ def test_every_tag_and_every_director_has_an_effect_on_the_score(spark, tmp_path
     for n in range(14_000):
         country, director = chance.randrange(700), chance.randrange(50)
         score = str(3 + 2 * (country % 2) + 2 * (director % 2))
-        movies.append(movie(n, rating_score=score, countries=str(country), directors=f"A/{director}"))
+        tags = {"countries": str(country), "directors": f"Studio/{director}"}
+        movies.append(movie(n, rating_score=score, **tags))
     predictions = estimates.score_imputation(spark, write_catalogue(tmp_path, movies))
     errors = scores.held_out_error(predictions).first()
     assert errors.model_rmse < 0.45 * errors.train_mean_rmse

@@ -32,7 +32,7 @@ def solved_influence(movies):
 
 
 def assert_best_neighbours(found, traits, count, share=0.99):
-    """Each item has all its places filled with true similarities, which sum to nearly the highest."""
+    """All places are filled with true similarities, whose sum is nearly the highest possible."""
     lists = defaultdict(dict)
     for item, position, neighbour, similarity in found:
         lists[item][neighbour] = similarity

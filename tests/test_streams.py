@@ -93,7 +93,7 @@ def test_a_batch_with_a_very_old_copy_reads_only_the_days_that_it_touches(spark,
     for batch_no in range(4):
         assert len(fresh_ids(spark.range(5000 * batch_no, 5000 * (batch_no + 1)), batch_no)) == 5000
     with finished_stages(spark) as stages:
-        assert fresh_ids(spark.sql("SELECT explode(array(7L, 19999L, 20000L)) AS id"), 4) == [20_000]
+        assert fresh_ids(spark.sql("VALUES 7L, 19999L, 20000L AS batch(id)"), 4) == [20_000]
     assert sum(stage.inputRecords() for stage in stages) < 2100
 
 
