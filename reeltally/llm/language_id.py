@@ -1,8 +1,8 @@
 """Identifying languages by logistic regression on TF-IDF weighted character n-grams.
 
 Spark counts the document frequencies over all labelled texts and draws a bounded sample of them.
-The classifier learns from that sample online (see ``ftrl``), and is broadcast for a scan that needs
-no shuffle. Its size is fixed by the number of hashed features and of languages.
+One task learns from that sample online (see ``ftrl``), and the model is broadcast for a scan that
+needs no shuffle. Its size is fixed by the number of hashed features and of languages.
 """
 
 import math
@@ -68,20 +68,15 @@ def train(
     idf = _inverse_frequencies(usable)
     sample = _sample(usable, dict(labelled.groupBy("lang").count().collect()), max_training_rows)
     schema = "draw double, lang string, features array<int>, values array<float>"
-    vectors = map_batches(sample, _vectorise, schema, idf).toArrow()
-    vectors = vectors.sort_by([("draw", "ascending"), ("lang", "ascending")])
-
-    names = vectors["lang"].to_numpy()
-    languages, labels = np.unique(names, return_inverse=True)
-    training, held_out, seen = [], [], np.zeros(len(languages), int)
-    for features, values, label in zip(vectors["features"], vectors["values"], labels, strict=True):
-        seen[label] += 1
-        example = (features.values.to_numpy(), values.values.to_numpy()), label
-        (training if seen[label] % _CALIBRATE_EVERY else held_out).append(example)
-    weights = optimiser.fit(training * _EPOCHS, _CONSTANT + 1, len(languages))
-    logits = _logits([vector for vector, _ in held_out], weights)
-    temperature = fit_temperature(logits, np.array([label for _, label in held_out]))
-    return LanguageClassifier(languages.tolist(), idf, weights, temperature)
+    vectors = map_batches(sample, _vectorise, schema, idf)
+    in_order = vectors.repartition(1).sortWithinPartitions("draw", "lang")
+    schema = "language string, temperature double, weights binary"
+    learned = map_batches(in_order, _fit, schema, optimiser).collect()
+    if not learned:
+        return LanguageClassifier([], idf, np.zeros((len(idf), 0)), 1.0)
+    weights = np.column_stack([np.frombuffer(row.weights, np.float32) for row in learned])
+    languages = [row.language for row in learned]
+    return LanguageClassifier(languages, idf, weights, learned[0].temperature)
 
 
 def identify(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
@@ -197,6 +192,26 @@ def _vectorise(batches: Batches, idf: np.ndarray) -> Batches:
         )
 
 
+def _fit(batches: Batches, optimiser: Ftrl) -> Batches:
+    """Each language's weights, learned by one task from the whole sample."""
+    names, vectors = [], []
+    for batch in batches:
+        names += batch["lang"].to_pylist()
+        pairs = zip(batch["features"], batch["values"], strict=True)
+        vectors += [tuple(part.values.to_numpy() for part in pair) for pair in pairs]
+    languages, labels = np.unique(np.array(names, object), return_inverse=True)
+    training, held_out, seen = [], [], np.zeros(len(languages), int)
+    for vector, label in zip(vectors, labels, strict=True):
+        seen[label] += 1
+        (training if seen[label] % _CALIBRATE_EVERY else held_out).append((vector, label))
+    weights = optimiser.fit(training * _EPOCHS, _CONSTANT + 1, len(languages))
+    logits = _logits([vector for vector, _ in held_out], weights)
+    temperature = fit_temperature(logits, np.array([label for _, label in held_out]))
+    for language, column in zip(languages, weights.T, strict=True):
+        row = {"language": language, "temperature": temperature, "weights": column.tobytes()}
+        yield pa.RecordBatch.from_pylist([row])
+
+
 def _prediction(spark: SparkSession, model: LanguageClassifier) -> Column:
     """A struct of ``lang_pred`` and ``score`` for the column ``text``."""
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
