@@ -1,4 +1,4 @@
-"""A read-only map from 64-bit hashes to a few counts, as sorted arrays that can be memory-mapped."""
+"""A read-only map from 64-bit hashes to a few counts, as sorted arrays for memory-mapping."""
 
 from typing import NamedTuple, Self
 
@@ -65,14 +65,13 @@ class HashArray(NamedTuple):
         if not len(self.tails) or not len(hashes):
             return np.zeros((len(self.counts), len(hashes)), np.int64)
         slots, tails = _split(hashes, len(self.slots).bit_length() - 1, self.tails.dtype)
-        first, last = self.slots[slots].astype(np.int64), self.slots[slots + 1] - 1
-        place = first.copy()
+        first, last = self.slots.take(slots), self.slots[1:].take(slots) - 1
+        place = np.minimum(first, last)
         for power in reversed(range(int((last - first).max()).bit_length())):
             further = np.minimum(place + 2**power, last)
-            place += (further - place) * (self.tails[further] <= tails)
-        place = np.minimum(place, last)
-        found = (first <= last) & (self.tails[place] == tails)
-        return self.counts.take(self.codes[place] * found, axis=1)
+            place += (further - place) * (self.tails.take(further) <= tails)
+        found = (first <= last) & (self.tails.take(place) == tails)
+        return self.counts.take(self.codes.take(place) * found, axis=1)
 
 
 def _split(hashes: np.ndarray, bits: int, tail_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:

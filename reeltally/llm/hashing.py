@@ -48,12 +48,17 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A hash of each non-empty span of the bytes."""
-    parts = (lengths + 7) >> 3
-    offsets, places = offsets_of(parts), ranges(0, parts)
-    values = eight_bytes(data)[np.repeat(starts, parts) + 8 * places]
-    values[offsets[1:] - 1] &= LOW_BYTES[lengths - 8 * (parts - 1)]
-    sums = offsets_of(mix(mix(values) + places.view(np.uint64) * STEP).view(np.int64))
-    return mix((np.diff(sums[offsets]) + lengths).view(np.uint64))
+    values = eight_bytes(data)
+    hashes = mix(values[starts] & LOW_BYTES.take(lengths, mode="clip"))
+    # Most words end within their first eight bytes. The further parts of the others are added on.
+    long = np.flatnonzero(lengths > 8)
+    parts = (lengths[long] - 1) >> 3
+    offsets, places = offsets_of(parts), ranges(1, parts)
+    further = values[np.repeat(starts[long], parts) + 8 * places]
+    further[offsets[1:] - 1] &= LOW_BYTES[lengths[long] - 8 * parts]
+    sums = offsets_of(mix(mix(further) + places.view(np.uint64) * STEP).view(np.int64))
+    hashes[long] += np.diff(sums[offsets]).view(np.uint64)
+    return mix(hashes + lengths.view(np.uint64))
 
 
 def word_hashes(

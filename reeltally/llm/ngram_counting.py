@@ -1,9 +1,9 @@
 """Counting an interpolated modified Kneser-Ney model (Chen and Goodman, 1998) in Spark.
 
-The corpus is read twice: for its words, and for its longest n-grams. Those are shuffled once, to the
-shards described in ``ngram_model``. A cold shard derives all its shorter tables on the spot. A hot
-one sends partial counts on, and each shorter length takes one more, much smaller shuffle. Nothing is
-pruned, and every task writes its shards straight to the model's folder.
+The corpus is read twice: for its words, and for its longest n-grams. Those are shuffled once, to
+the shards described in ``ngram_model``. A cold shard derives all its shorter tables on the spot. A
+hot one sends partial counts on, and each shorter length takes one more, much smaller shuffle.
+Nothing is pruned, and every task writes its shards straight to the model's folder.
 """
 
 import math
@@ -19,15 +19,7 @@ from reeltally.llm import arrays
 from reeltally.llm.documents import text_bytes
 from reeltally.llm.hash_arrays import HashArray
 from reeltally.llm.hashing import mix, sequence_hashes
-from reeltally.llm.ngram_model import (
-    CONTEXTS,
-    GRAMS,
-    WORDS,
-    NgramModel,
-    Table,
-    ngrams_of,
-    tokens_of,
-)
+from reeltally.llm.ngram_model import CONTEXTS, GRAMS, WORDS, NgramModel, Ngrams, Table, tokens_of
 from reeltally.llm.packed_counts import Counts
 from reeltally.sources import filesystem
 from reeltally.sources.scratch import Workspace, scratch_location
@@ -163,9 +155,9 @@ def _send_words(batches: Batches, model: NgramModel) -> Batches:
 def _send_ngrams(batches: Batches, model: NgramModel) -> Batches:
     codes = HashArray.read(model.codes_file)
     for batch in arrays.small_batches(batches, 2**21):
-        grams = ngrams_of(*tokens_of(batch["text"]), codes, model.order)
-        for start in range(0, grams.shape[1], SHARD_TOKENS):
-            part = _once_each(grams[:, start : start + SHARD_TOKENS])
+        grams = Ngrams.of(*tokens_of(batch["text"]), codes, model.order)
+        for start in range(0, grams.places.shape[1], SHARD_TOKENS):
+            part = _once_each(grams.codes.take(grams.places[:, start : start + SHARD_TOKENS]))
             yield _send(model, Table(GRAMS, model.order), part)
 
 

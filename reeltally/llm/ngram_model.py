@@ -13,7 +13,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 
-from reeltally.llm import arrays, storage
+from reeltally.llm import storage
 from reeltally.llm.hash_arrays import HashArray
 from reeltally.llm.hashing import mix, scaled, sequence_hashes, word_hashes
 
@@ -106,15 +106,28 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, offsets[1:], _END_HASH), offsets + np.arange(len(offsets))
 
 
-def ngrams_of(tokens: np.ndarray, offsets: np.ndarray, codes: HashArray, order: int) -> np.ndarray:
-    """For each token, a column with the n-gram that ends in it, filled up with begin markers.
+class Ngrams(NamedTuple):
+    """For each token of some texts, the n-gram that ends in it, filled up with begin markers.
 
-    A common word is written as its small code, which packs into few bytes, any other as its hash.
+    Attributes:
+        words: The hashes of the distinct tokens.
+        codes: How the tables write those, and lastly the begin marker. A common word has a small
+            code, which packs into few bytes; any other goes by its hash.
+        places: A column for each n-gram, with the places of its words in ``codes``.
     """
-    encoded = pa.array(tokens).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy()
-    short = codes.look_up(sequence_hashes([distinct]))[0].view(np.uint64)
-    coded = np.where(short > 0, short, distinct >> 1 | 2**62)[encoded.indices.to_numpy()]
-    places = arrays.ranges(0, np.diff(offsets))
-    earlier = (np.where(places >= back, np.roll(coded, back), _BEGIN_CODE) for back in range(order))
-    return np.stack(list(earlier)[::-1])
+
+    words: np.ndarray
+    codes: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: np.ndarray, offsets: np.ndarray, common: HashArray, order: int) -> Self:
+        """From ``tokens_of`` and the model's short codes."""
+        encoded = pa.array(tokens).dictionary_encode()
+        words, rows = encoded.dictionary.to_numpy(), [encoded.indices.to_numpy().astype(np.int64)]
+        short = common.look_up(sequence_hashes([words]))[0].view(np.uint64)
+        codes = np.append(np.where(short > 0, short, words >> 1 | 2**62), np.uint64(_BEGIN_CODE))
+        while len(rows) < order:
+            rows.insert(0, np.roll(rows[0], 1))
+            rows[0][offsets[:-1]] = len(words)
+        return cls(words, codes, np.stack(rows))

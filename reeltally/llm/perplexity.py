@@ -1,14 +1,15 @@
 """Scoring texts with an interpolated modified Kneser-Ney model from ``ngram_counting``.
 
 Each token needs a few counts from the model's hash arrays. Usually workers memory-map those files,
-so the processes of a machine share one copy and scoring is a scan without a shuffle. If the model is
-too large for that, or its folder is not mounted, the lookups are shuffled to the shards instead, and
-a task holds one shard at a time. That costs far more and gives the same scores.
+so the processes of a machine share one copy and scoring is a scan without a shuffle. If the model
+is too large for that, or its folder is not mounted, the lookups are shuffled to the shards instead,
+and a task holds one shard at a time. That costs far more and gives the same scores.
 """
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import pairwise
+from itertools import pairwise, starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +20,7 @@ from reeltally.llm import arrays, storage
 from reeltally.llm.documents import as_bytes
 from reeltally.llm.hash_arrays import HashArray
 from reeltally.llm.hashing import sequence_hashes
-from reeltally.llm.ngram_model import (
-    CONTEXTS,
-    GRAMS,
-    WORDS,
-    NgramModel,
-    Table,
-    ngrams_of,
-    tokens_of,
-)
+from reeltally.llm.ngram_model import CONTEXTS, GRAMS, WORDS, NgramModel, Ngrams, Table, tokens_of
 from reeltally.operators.skew import join_lookup
 from reeltally.tasks import Batches, map_batches
 
@@ -73,16 +66,24 @@ def _tables(model: NgramModel) -> list[Table]:
     return [Table(WORDS, 1), Table(GRAMS, 1), *(table for pair in longer for table in pair)]
 
 
-def _lookups(
-    model: NgramModel, codes: HashArray, tokens: np.ndarray, offsets: np.ndarray
-) -> Iterator[tuple[Table, np.ndarray, np.ndarray]]:
-    """For each table, the shard and the hash that each token asks for."""
-    grams = ngrams_of(tokens, offsets, codes, model.order)
-    sequences = {WORDS: tokens[None], GRAMS: grams, CONTEXTS: grams[:-1]}
+class _Lookups(NamedTuple):
+    """The ``shards`` and ``hashes`` to look up in one table, and which one each token ``uses``."""
+
+    table: Table
+    shards: np.ndarray
+    hashes: np.ndarray
+    uses: np.ndarray | slice
+
+
+def _lookups(model: NgramModel, grams: Ngrams) -> Iterator[_Lookups]:
+    """Single words repeat so often that each is looked up only once."""
     for table in _tables(model):
-        words = sequences[table.kind][-table.length :]
+        places = grams.places[: -1 if table.kind == CONTEXTS else None][-table.length :]
+        spelled = grams.words if table.kind == WORDS else grams.codes
+        is_word = table.length == 1
+        words, uses = (spelled[None], places[0]) if is_word else (spelled.take(places), slice(None))
         hashes = sequence_hashes(words)
-        yield table, model.shards(table, words, hashes), hashes
+        yield _Lookups(table, model.shards(table, words, hashes), hashes, uses)
 
 
 def _interpolate(model: NgramModel, answers: Iterator[np.ndarray], offsets: np.ndarray) -> dict:
@@ -106,25 +107,28 @@ def _interpolate(model: NgramModel, answers: Iterator[np.ndarray], offsets: np.n
 
 
 def _score_mapped(batches: Batches, model: NgramModel) -> Batches:
-    mapped = cache(HashArray.read)
+    @cache
+    def mapped(table, shard):
+        return HashArray.read(model.file(table, shard))
 
-    def answer(table, shards, hashes):
+    def answer(table, shards, hashes, uses):
         # The sort is a radix sort for small integer types.
-        order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-        shards, hashes = shards[order], hashes[order]
+        shards = shards.astype(np.min_scalar_type(shards.max()))
+        order = np.argsort(shards, kind="stable")
+        shards, hashes = shards.take(order), hashes.take(order)
         found = [
-            mapped(model.file(table, shards[start])).look_up(hashes[start:stop])
-            for start, stop in pairwise(arrays.run_offsets(shards))
+            mapped(table, int(shards[start])).look_up(hashes[start:stop])
+            for start, stop in pairwise(arrays.run_offsets(shards).tolist())
         ]
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
-        return np.concatenate(found, axis=1).take(places, axis=1)
+        return np.concatenate(found, axis=1).take(places[uses], axis=1)
 
-    for batch in arrays.small_batches(batches, 2**21):
+    codes = HashArray.read(model.codes_file)
+    for batch in arrays.small_batches(batches, 2**22):
         tokens, offsets = tokens_of(batch["text"])
-        lookups = _lookups(model, mapped(model.codes_file), tokens, offsets)
-        scores = _interpolate(model, (answer(*lookup) for lookup in lookups), offsets)
-        yield pa.record_batch({"doc_id": batch["doc_id"], **scores})
+        answers = starmap(answer, _lookups(model, Ngrams.of(tokens, offsets, codes, model.order)))
+        yield pa.record_batch({"doc_id": batch["doc_id"], **_interpolate(model, answers, offsets)})
 
 
 def _score_at_shards(texts: DataFrame, model: NgramModel) -> DataFrame:
@@ -146,9 +150,11 @@ def _ask(batches: Batches, model: NgramModel) -> Batches:
     for batch in arrays.small_batches(batches):
         tokens, offsets = tokens_of(batch["text"])
         keys, places = batch["key"].take(arrays.owners(offsets)), arrays.ranges(0, np.diff(offsets))
-        for number, (_, shards, hashes) in enumerate(_lookups(model, codes, tokens, offsets)):
+        lookups = _lookups(model, Ngrams.of(tokens, offsets, codes, model.order))
+        for number, (_, shards, hashes, uses) in enumerate(lookups):
             origin = {"key": keys, "table": np.full(len(keys), number), "place": places}
-            yield pa.record_batch({**origin, "shard": shards, "hash": hashes.view(np.int64)})
+            wanted = {"shard": shards[uses], "hash": hashes[uses].view(np.int64)}
+            yield pa.record_batch(origin | wanted)
 
 
 def _answer(batches: Batches, model: NgramModel) -> Batches:
