@@ -100,6 +100,18 @@ class OutageSessions(StreamJob):
             stored = self.bursts.read_near(fresh, before=batch_no)
             self.bursts.append(self._changes(stored, fresh), batch_no)
 
+    def result(self) -> DataFrame:
+        return (
+            self.bursts.read()
+            .where(F.col("failures") >= self.min_failures)
+            .select(
+                "test_id",
+                from_micros("first").alias("first_failure_at"),
+                from_micros("last").alias("last_failure_at"),
+                *self._COUNTS,
+            )
+        )
+
     def _changes(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         # Failures within one gap-long period are always in the same burst.
         pieces = (
@@ -126,26 +138,16 @@ class OutageSessions(StreamJob):
         )
         return self._net(changes)
 
-    def result(self) -> DataFrame:
-        return (
-            self.bursts.read()
-            .where(F.col("failures") >= self.min_failures)
-            .select(
-                "test_id",
-                from_micros("first").alias("first_failure_at"),
-                from_micros("last").alias("last_failure_at"),
-                *self._COUNTS,
-            )
-        )
-
     def _within_reach(self, bursts: DataFrame, failures: DataFrame) -> DataFrame:
         """The bursts that lie in or next to the time that their test's new failures span."""
         spans = failures.groupBy("test_id").agg(
             (F.min("at") - self.gap_micros).alias("earliest"),
             (F.max("at") + self.gap_micros).alias("latest"),
         )
+        # This filter reaches the scan, which then skips the earlier bursts of a long test.
+        recent = bursts.where(F.col("last") >= spans.agg(F.min("earliest")).first()[0])
         return (
-            join_lookup(bursts, spans, ["test_id"], spread=["first"])
+            join_lookup(recent, spans, ["test_id"], spread=["first"])
             .where((F.col("last") >= F.col("earliest")) & (F.col("first") <= F.col("latest")))
             .select(*bursts.columns)
         )

@@ -1,5 +1,6 @@
 """Running the library's own Python code in tasks, on Arrow batches."""
 
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -12,20 +13,23 @@ Batches = Iterator[pa.RecordBatch]
 
 _PACKAGE = Path(__file__).parent
 _ARCHIVE = "reeltally-modules.zip"
+_SHIPPING = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Have Spark hand the library to every executor, so that it need not be installed there."""
     context = spark.sparkContext
-    # A package that is no folder came in an archive, which Spark distributes already.
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    served = Path(SparkFiles.getRootDirectory(), "served", _ARCHIVE)
-    served.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(served, "w", strict_timestamps=False) as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.write(module, module.relative_to(_PACKAGE.parent))
-    context.addPyFile(str(served))
+    with _SHIPPING:
+        # A package that is no folder came in an archive, which Spark distributes already.
+        if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        # Spark serves the archive to the executors; they never open this path.
+        served = Path(SparkFiles.getRootDirectory(), "served", _ARCHIVE)
+        served.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(served, "w", strict_timestamps=False) as archive:
+            for module in sorted(_PACKAGE.rglob("*.py")):
+                archive.write(module, module.relative_to(_PACKAGE.parent))
+        context.addPyFile(str(served))
 
 
 def map_batches(

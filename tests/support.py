@@ -102,7 +102,9 @@ def finished_stages(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages += map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    # In a long session, Spark soon forgets the stages that it skipped.
+    remembered = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages += map(store.lastStageAttempt, remembered)
 
 
 def executed_plan(frame) -> str:

@@ -96,7 +96,7 @@ def test_the_size_of_the_parsed_chunks_changes_nothing(spark, monkeypatch):
 
 @pytest.mark.parametrize("split_bytes", [300, 100_000])
 def test_large_files_are_split_among_tasks_with_the_same_result(spark, tmp_path, split_bytes):
-    contents = ["x" + text for text in random_texts(12, 1500)]
+    contents = random_texts(12, 1500)
     endings = ['"Cut\n', '"Cut', '"Cut\r\n', '"Cut\n\n', "\r", "a\r\n"]
     contents += [mark + "a,b\n" * 80 + ending for mark in ("", BOM) for ending in endings]
     contents += [BOM + '"h"\r\n' + '"' + "line\n" * 200 + '",b\n', "small\n"]
