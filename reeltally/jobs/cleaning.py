@@ -1,5 +1,8 @@
 """The cleaning job: profile CSV exports, clean them lightly and report what that did."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +20,20 @@ def run(spark: SparkSession, source: str, output: str, by_header: bool = False)
     inferred types and a few records from before and after. The CSV is parsed only once.
     """
     raw = publish_table(exports.read_exports(spark, source, by_header), f"{output}/raw")
-    movies = publish_table(exports.clean(raw, LIGHT_RULES), f"{output}/movies")
-    raw = raw.select(*MOVIE_FIELDS)
+    fields = raw.select(*MOVIE_FIELDS)
+    with ThreadPoolExecutor(1) as pool:
+        types = pool.submit(inheritable_thread_target(spark)(_inferred_types), fields)
+        movies = publish_table(exports.clean(raw, LIGHT_RULES), f"{output}/movies")
+        measures = publish_table(report(fields, movies), f"{output}/report")
 
-    print("Raw records")
-    profiling.inferred_types(raw).show(len(MOVIE_FIELDS))
-    raw.show(5, truncate=40)
+    print("Raw records, with the types that their values would fit")
+    for name in MOVIE_FIELDS:
+        print(f" |-- {name}: {types.result().get(name, 'string')}")
+    fields.show(5, truncate=40)
     print("Cleaned movies")
     movies.printSchema()
     movies.select("movie_id", "title", "year", "rating_score", *LIST_FIELDS).show(10, truncate=30)
-
-    return publish_table(report(raw, movies), f"{output}/report")
+    return measures
 
 
 def report(raw: DataFrame, movies: DataFrame) -> DataFrame:
@@ -50,6 +56,12 @@ def report(raw: DataFrame, movies: DataFrame) -> DataFrame:
     return _long_form(rows).union(_long_form(missing)).union(_long_form(statistics))
 
 
+def _inferred_types(rows: DataFrame) -> dict[str, str]:
+    texts = rows.unpivot([], [F.col(name).cast("string") for name in rows.columns], "field", "text")
+    inferred = profiling.type_evidence("text")["inferred_type"]
+    return dict(texts.groupBy("field").agg(inferred).collect())
+
+
 def _long_form(table: DataFrame) -> DataFrame:
     measures = [F.col(name).cast("double") for name in table.columns if name != "field"]
     return table.unpivot(F.col("field").alias("subject"), measures, "measure", "value")

@@ -11,6 +11,11 @@ import pyarrow as pa
 
 _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 
+# Put after each file, this closes a quote that is still open and ends the last record. Many small
+# files can then be cut as one text.
+FILE_END = '-"\n'
+_NO_FILE_ENDS = np.zeros(0, np.int64)
+
 
 class CsvText:
     """Bytes that begin at the start of a line, which may lie ``inside`` a quoted field.
@@ -20,9 +25,8 @@ class CsvText:
     """
 
     def __init__(self, content: bytes | pa.Buffer, inside: bool = False) -> None:
-        # With two line ends put first, every byte has predecessors to look at.
-        padded = np.concatenate([np.full(2, _LF, np.uint8), np.frombuffer(content, np.uint8)])
-        self._data, self._previous, self._second_previous = padded[2:], padded[1:], padded
+        padded = np.concatenate([np.uint8([_LF]), np.frombuffer(content, np.uint8)])
+        self._data, self._previous = padded[1:], padded
         quotes = np.flatnonzero(self._data == _QUOTE)
         firsts = np.flatnonzero(self._previous[quotes] != _QUOTE)
         self._runs, lengths = quotes[firsts], np.diff(firsts, append=len(quotes))
@@ -42,40 +46,32 @@ class CsvText:
         """Whether a quoted field is still open after the last byte."""
         return bool(self._inside[-1])
 
-    def record_ends(self) -> np.ndarray:
-        """The position just after each line end that completes a record."""
-        line_ends = self._outside(self._data == _LF)
-        return line_ends[~self._ends_empty_line(line_ends)] + 1
-
-    def records(self, is_last: bool) -> tuple[pa.ListArray, int]:
-        """The fields of every complete record, and how many bytes those records take.
-
-        The text must begin outside quotes. If it ``is_last`` in its file, its end ends a record.
-        """
-        data, size = self._data, len(self._data)
-        ends = self._outside((data == _COMMA) | (data == _LF))
-        ends_line = data[ends] == _LF
-        line_ends = ends[ends_line]
-        used = int(line_ends[-1]) + 1 if len(line_ends) else 0
-        returns = line_ends[self._previous[line_ends] == _CR] - 1
-        dropped = np.sort(np.concatenate([ends, returns, self._markup]), kind="stable")
-
-        is_field = ~(ends_line & self._ends_empty_line(ends))
-        ends, ends_line = ends[is_field], ends_line[is_field]
-        if is_last and used < size:
-            ends, ends_line, used = np.append(ends, size), np.append(ends_line, True), size
-
+    def record_ends(self, file_ends: np.ndarray = _NO_FILE_ENDS) -> np.ndarray:
+        """The position just after each complete record, given those after each ``FILE_END``."""
+        ends = self._outside(self._data == _LF) + 1
+        ending_bytes = 1 + (self._previous[ends - 1] == _CR)
+        ending_bytes[np.searchsorted(ends, file_ends)] = len(FILE_END)
+        return ends[np.diff(ends, prepend=0) > ending_bytes]
+
+    def records(self, file_ends: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
+        """The fields of every complete record, and the ``record_ends``. Not for ``inside``."""
+        data, record_ends = self._data, self.record_ends(file_ends)
+        separators = self._outside((data == _COMMA) | (data == _LF))
+        ends_field = data[separators] == _COMMA
+        returns = separators[~ends_field & (self._previous[separators] == _CR)] - 1
+        dropped = np.concatenate([separators, returns, self._markup, file_ends - 3, file_ends - 2])
+        dropped.sort(kind="stable")
+        dropped = dropped[np.diff(dropped, prepend=-1) > 0]
+
+        ends_field[np.searchsorted(separators, record_ends - 1)] = True
+        ends = separators[ends_field]
         offsets = np.concatenate([[0], ends - np.searchsorted(dropped, ends)]).astype(np.int32)
         filled = np.packbits(np.diff(offsets) > 0, bitorder="little")
         buffers = [pa.py_buffer(part) for part in (filled, offsets, np.delete(data, dropped))]
         fields = pa.Array.from_buffers(pa.string(), len(ends), buffers)
-        record_offsets = np.concatenate([[0], np.flatnonzero(ends_line) + 1]).astype(np.int32)
-        return pa.ListArray.from_arrays(record_offsets, fields), used
+        record_offsets = np.concatenate([[0], np.searchsorted(ends, record_ends)]).astype(np.int32)
+        return pa.ListArray.from_arrays(record_offsets, fields), record_ends
 
     def _outside(self, is_wanted: np.ndarray) -> np.ndarray:
         places = np.flatnonzero(is_wanted)
         return places[~self._inside[np.searchsorted(self._runs, places)]]
-
-    def _ends_empty_line(self, places: np.ndarray) -> np.ndarray:
-        previous = self._previous[places]
-        return (previous == _LF) | ((previous == _CR) & (self._second_previous[places] == _LF))

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -17,19 +18,20 @@ from reeltally.functions.numbers import bucket_start, to_plain_text
 from reeltally.functions.text import without_byte_order_mark
 from reeltally.operators.skew import join_lookup
 from reeltally.sources import large_csv
-from reeltally.sources.csv_dialect import CsvText
+from reeltally.sources.csv_dialect import FILE_END, CsvText
 from reeltally.sources.files import read_small_files, read_whole_files
 from reeltally.sources.scratch import materialised
-from reeltally.sources.sizing import estimated_bytes, task_bytes
+from reeltally.sources.sizing import listed_bytes, task_bytes
 from reeltally.sources.tables import is_table
 from reeltally.sources.versions import latest_version, publish
 from reeltally.tasks import Batches, map_batches
 
-# Parsing this much never holds up a stage, however small the other files are.
-SMALL_FILE_BYTES = 4 * 2**20
+# The records of an archive this small are not worth dealing out.
+SMALL_FILE_BYTES = 2**20
 # A larger loose file is never held as one value.
 WHOLE_FILE_BYTES = 16 * 2**20
 _RECORDS_DEALT_TOGETHER = 256
+_FIELDS = pa.list_(pa.string())
 
 # Spark's writer would otherwise trim values and escape quotes with a backslash.
 _WRITE_OPTIONS = {
@@ -58,7 +60,7 @@ def read_records(spark: SparkSession, location: str, with_header: bool = False)
     limit = min(task_bytes(spark), WHOLE_FILE_BYTES)
     files = read_small_files(spark, location, limit).drop("file_name")
     records = _parsed(_as_parts(files), with_header)
-    if estimated_bytes(spark.read.text(location, recursiveFileLookup=True)) <= limit:
+    if listed_bytes(files) <= limit:
         return records
     lines = large_csv.read_lines(spark, location, above_bytes=limit)
     if lines.isEmpty():
@@ -82,7 +84,7 @@ def split_records(
     """
     records = _parsed(_as_parts(files), with_header, keep_empty_files)
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if SMALL_FILE_BYTES < estimated_bytes(files) < cores * task_bytes(files.sparkSession):
+    if SMALL_FILE_BYTES < listed_bytes(files) < cores * task_bytes(files.sparkSession):
         run = bucket_start("record_no", _RECORDS_DEALT_TOGETHER)
         return records.repartition(cores, "file_id", run)
     return records
@@ -118,38 +120,47 @@ def _parsed(parts: DataFrame, with_header: bool = False, keep_empty: bool = Fals
 
 
 def _parse(batches: Batches, with_header: bool, keep_empty: bool, chunk_bytes: int) -> Batches:
-    ready, ready_bytes = [], 0
     for batch in batches:
-        carried = batch.drop_columns(["content", "first_record_no"])
-        for row, record_no in enumerate(batch["first_record_no"].to_pylist()):
-            header = None
-            for records in _records_of(batch["content"][row].as_buffer(), keep_empty, chunk_bytes):
-                same = np.zeros(len(records), np.int32)
-                rows = carried.take(same + row)
-                rows = rows.append_column("record_no", pa.array(record_no + np.arange(len(same))))
-                rows = rows.append_column("fields", records)
-                if with_header:
-                    header = header or records[:1]
-                    rows = rows.append_column("header", header.take(same))
-                record_no, ready_bytes = record_no + len(rows), ready_bytes + rows.nbytes
-                ready.append(rows)
-                if ready_bytes >= chunk_bytes:
-                    yield pa.concat_batches(ready)
-                    ready, ready_bytes = [], 0
-    if ready:
-        yield pa.concat_batches(ready)
-
-
-def _records_of(
-    content: pa.Buffer | None, keep_empty: bool, chunk_bytes: int
-) -> Iterator[pa.Array]:
-    """The records, a chunk at a time. A chunk grows only where one record is longer."""
-    rest, size, is_empty = content or b"", chunk_bytes, True
-    while len(rest):
-        records, used = CsvText(rest[:size]).records(is_last=len(rest) <= size)
-        rest, size = rest[used:], chunk_bytes if used else 2 * size
+        counts, header = np.zeros(len(batch), np.int64), pa.nulls(1, _FIELDS)
+        for records, rows in _records_of(batch["content"], chunk_bytes):
+            firsts = np.searchsorted(rows, rows)
+            parsed = _rows(batch, rows, counts[rows] + np.arange(len(rows)) - firsts, records)
+            if with_header:
+                # Only a chunk's first file can have begun earlier, under the last header seen.
+                places = np.where(counts[rows] > 0, 0, 1 + firsts)
+                headers = pa.concat_arrays([header, records]).take(places)
+                parsed, header = parsed.append_column("header", headers), headers[-1:]
+            counts += np.bincount(rows, minlength=len(counts))
+            yield parsed
+        if keep_empty:
+            rows = np.flatnonzero(counts == 0)
+            empty = _rows(batch, rows, counts[rows], pa.nulls(len(rows), _FIELDS))
+            yield empty.append_column("header", empty["fields"]) if with_header else empty
+
+
+def _rows(
+    batch: pa.RecordBatch, rows: np.ndarray, places: np.ndarray, records: pa.Array
+) -> pa.RecordBatch:
+    parsed = batch.drop_columns(["content", "first_record_no"]).take(rows)
+    numbers = batch["first_record_no"].to_numpy()[rows] + places
+    return parsed.append_column("record_no", pa.array(numbers)).append_column("fields", records)
+
+
+def _records_of(contents: pa.Array, chunk_bytes: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The records and the rows that they come from, a chunk at a time.
+
+    A chunk grows only where one record is longer.
+    """
+    filled = contents.cast(pa.string()).fill_null("")
+    sealed = pc.binary_join_element_wise(filled, FILE_END, "")
+    file_ends = np.cumsum(pc.binary_length(sealed))
+    start, size = 0, chunk_bytes
+    while True:
+        stop = min(start + size, file_ends[-1])
+        within = file_ends[(start < file_ends) & (file_ends <= stop)]
+        records, ends = CsvText(sealed.buffers()[2][start:stop]).records(within - start)
         if len(records):
-            is_empty = False
-            yield records
-    if is_empty and keep_empty:
-        yield pa.nulls(1, pa.list_(pa.string()))
+            yield records, np.searchsorted(file_ends, start + ends)
+        if stop == file_ends[-1]:
+            return
+        start, size = (start + ends[-1], chunk_bytes) if len(records) else (start, 2 * size)

@@ -11,6 +11,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def listed_bytes(scan: DataFrame) -> int:
+    """The size of all files behind the rows of a single scan, whatever is selected of them."""
+    return scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's threshold for broadcast joins."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -122,7 +122,8 @@ def test_records_survive_tiny_chunks_and_a_later_change_of_the_split_size(spark,
     assert [found[path] for path in sorted(found)] == list(map(parse_by_character, contents))
 
 
-def test_each_file_of_any_size_is_read_by_its_own_header(spark, tmp_path):
+def test_each_file_of_any_size_is_read_by_its_own_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_csv, "CHUNK_BYTES", 16)
     (tmp_path / "a.csv").write_text("movie_id,title\n1,One\n")
     (tmp_path / "b.csv").write_text('"long\nname",title,movie_id\n' + "x,Two,2\n" * 40)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):

@@ -68,7 +68,7 @@ def published_json(spark, location):
 
 def test_cleaning_job(spark, run, tmp_path):
     printed = run("clean", write_files(tmp_path / "in", {"a.csv": EXPORT}), tmp_path)
-    inferred = dict(re.findall(r"\| *(\w+)\| *\d+\| *\d+\| *(\w+)\|\n", printed))
+    inferred = dict(re.findall(r"-- (\w+): (\w+)\n", printed))
     assert {"year": "int", "rating_count": "double", "title": "string"}.items() <= inferred.items()
     assert "year: integer" in printed
     report = {row[:2]: row[2] for row in published(spark, tmp_path / "report")}
