@@ -22,6 +22,7 @@ from reeltally.llm.warc_records import PAGE_ID, REFERS_TO_PAGE_ID, Capture
 from reeltally.operators.skew import join_lookup
 from reeltally.sources import filesystem
 from reeltally.sources.scratch import Workspace
+from reeltally.sources.sizing import shuffle_partitions
 from reeltally.tasks import Batches, map_batches
 
 # A task begins a new file after this many bytes.
@@ -50,8 +51,8 @@ _RECORD_DDL = (
 class WebArchive:
     """WARC files under ``location/warc`` with their index under ``location/index``.
 
-    An index line is the URL's key, the page id, the record's address, and for a revisit also that of
-    its response. An address is ``file:offset:length``.
+    An index line is the URL's key, the page id, the record's address, and for a revisit also that
+    of its response. An address is ``file:offset:length``.
 
     The reading methods return ``page_id``, ``url``, ``record_type``, ``payload_digest``,
     ``refers_to`` (the response's id, for a revisit) and the whole ``payload``, even for a revisit.
@@ -123,7 +124,9 @@ class WebArchive:
         found = found.select(fields[2].alias("address"), F.get(fields, 3).alias("response"))
         address = F.split("address", ":")
         file, offset = address[0], address[1].cast("long")
-        found = found.repartition(file, F.floor(offset / _STRETCH_BYTES))
+        # Left to itself, Spark would size the tasks by the addresses rather than by their records.
+        tasks = shuffle_partitions(prefixes.sparkSession)
+        found = found.repartition(tasks, file, F.floor(offset / _STRETCH_BYTES))
         found = found.sortWithinPartitions(file, offset)
         return map_batches(found, _read_records, _RECORD_DDL, self.location)
 
