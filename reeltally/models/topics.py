@@ -61,9 +61,15 @@ def _documents(movies: DataFrame) -> DataFrame:
 
 
 def _top_terms(assigned: DataFrame) -> DataFrame:
-    """One row per topic: the terms that add most to its divergence from its whole script."""
-    sizes = assigned.groupBy("script", "topic").agg(F.sum(F.size("terms")).alias("size"))
-    sizes = sizes.withColumn("script_size", F.sum("size").over(Window.partitionBy("script")))
+    """One row per topic: the terms that add most to its divergence from its whole script.
+
+    Inverse document frequency keeps out the function words, which weigh much by their mere number.
+    """
+    measures = {"size": F.sum(F.size("terms")), "movies": F.count("*")}
+    sizes = assigned.groupBy("script", "topic").agg(*(measures[n].alias(n) for n in measures))
+    of_script = Window.partitionBy("script")
+    sizes = sizes.withColumns({f"script_{name}": F.sum(name).over(of_script) for name in measures})
+    rarity = F.log(F.col("script_movies") / F.col("in_script"))
     within, overall = F.col("count") / F.col("size"), F.col("in_script") / F.col("script_size")
     rated = (
         assigned.select("script", "topic", F.explode("terms").alias("term"))
@@ -71,9 +77,12 @@ def _top_terms(assigned: DataFrame) -> DataFrame:
         .count()
         .withColumn("in_script", F.sum("count").over(Window.partitionBy("script", "term")))
         .join(F.broadcast(sizes), ["script", "topic"])
-        .withColumn("divergence", within * F.log(within / overall))
+        .withColumn("weight", rarity * within)
+        .withColumn("divergence", F.col("weight") * F.log(within / overall))
     )
-    best = top_n_per_group(rated, ["topic"], [F.desc("divergence"), "term"], _TERMS_SHOWN, "place")
+    # A script's only topic does not diverge from it at all, and goes by the weights.
+    order = [F.desc("divergence"), F.desc("weight"), "term"]
+    best = top_n_per_group(rated, ["topic"], order, _TERMS_SHOWN, "place")
     listed = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     return best.groupBy("topic").agg(F.array_join(listed, " ").alias("top_terms"))
 
