@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.columns import ColumnOrName, as_column
 from reeltally.llm.documents import uniform
+from reeltally.operators import skew
+from reeltally.operators.ordered import OrderedGroups
+from reeltally.sources.scratch import materialised
 from reeltally.sources.sizing import shuffle_partitions
 from reeltally.sources.versions import next_number, write_version
 
+# A shard's rows are dealt into this many piles like cards, which parts the copies of a record.
+PILES = 8
+
+_STRETCH = ["shard", "stretch"]
+
 
 def shard_of(key: ColumnOrName, weights: Sequence[float]) -> Column:
     """The shard of a key, from 0. Shards get keys in proportion to their ``weights``.
@@ -34,27 +42,33 @@ def shard_of(key: ColumnOrName, weights: Sequence[float]) -> Column:
 def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id") -> DataFrame:
     """Every row with its ``shard`` and its ``slot`` there, gapless from 0, in a shuffled order.
 
-    ``key`` names the column that identifies a record. Rows with the same key, or without one, get
-    adjacent slots of one shard, in an order that their content decides. Columns that are already
-    called ``shard`` or ``slot`` are replaced.
+    ``key`` names the column that identifies a record. Rows with the same key, or without one, share
+    a shard, in an order that their content decides. Up to ``PILES`` of them lie about that fraction
+    of the shard apart, so a reader does not meet a record twice in a row. Columns that are already
+    called ``shard`` or ``slot`` are replaced. Texts may be null or of any length, and no rows give
+    no rows.
 
     A shard's order is that of a hash, so it divides evenly into stretches that tasks number side by
-    side. The rows are shuffled once; counting the stretches reads only the key.
+    side. The rows are shuffled once; counting the stretches reads only the key. A stretch that a
+    hot key has crowded is divided further.
     """
+    stretches = shuffle_partitions(rows.sparkSession)
     kept = F.struct(*map(as_column, rows.drop("shard", "slot").columns))
     draw = uniform(as_column(key), F.lit("slot"))
     placed = rows.select(
         kept.alias("row"),
         shard_of(key, weights).alias("shard"),
-        F.floor(draw * shuffle_partitions(rows.sparkSession)).alias("stretch"),
+        F.floor(draw * stretches).alias("stretch"),
         draw.alias("draw"),
-    )
-    stretch = ["shard", "stretch"]
-    through = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch"))
-    firsts = placed.groupBy(*stretch).count().withColumn("first", through - F.col("count"))
-    within = Window.partitionBy(*stretch).orderBy("draw", F.xxhash64(F.col("row").cast("string")))
-    numbered = placed.withColumn("number", F.row_number().over(within)).join(firsts, stretch)
-    return numbered.select("row.*", "shard", (F.col("first") + F.col("number") - 1).alias("slot"))
+    ).withColumn("content", F.xxhash64(F.col("row").cast("string")))
+    sizes = materialised(_stretch_sizes(placed))
+    crowded = sizes.where(F.col("count") > skew.ROWS_PER_SALT + 2 * F.col("size") / stretches)
+    if crowded.isEmpty():
+        return _with_slots(_numbered(placed, sizes))
+    marked = skew.join_lookup(placed, materialised(crowded), _STRETCH, ["content"], "left", "count")
+    usual = _numbered(marked.where(F.col("count").isNull()).select(placed.columns), sizes)
+    crowds = _numbered_in_slices(marked.where(F.col("count").isNotNull()))
+    return _with_slots(usual).union(_with_slots(crowds))
 
 
 def write_shards(assigned: DataFrame, output: str) -> str:
@@ -65,3 +79,34 @@ def write_shards(assigned: DataFrame, output: str) -> str:
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     writer = ordered.write.partitionBy("shard").format("parquet")
     return write_version(writer, output, next_number(assigned.sparkSession, output))
+
+
+def _stretch_sizes(placed: DataFrame) -> DataFrame:
+    """Each stretch's ``count`` of rows, the rows ``before`` it, and the ``size`` of its shard."""
+    shard = Window.partitionBy("shard")
+    before = F.sum("count").over(shard.orderBy("stretch")) - F.col("count")
+    counts = placed.groupBy(*_STRETCH).count()
+    return counts.withColumns({"before": before, "size": F.sum("count").over(shard)})
+
+
+def _numbered(placed: DataFrame, sizes: DataFrame) -> DataFrame:
+    within = Window.partitionBy(*_STRETCH).orderBy("draw", "content")
+    return placed.withColumn("number", F.row_number().over(within)).join(sizes, _STRETCH)
+
+
+def _numbered_in_slices(crowds: DataFrame) -> DataFrame:
+    """Equal rows may go in any order. ``OrderedGroups`` saves the one drawn here before use."""
+    rows = crowds.withColumn("copy", F.monotonically_increasing_id())
+    return OrderedGroups.of(rows, _STRETCH, ["draw", "content", "copy"]).numbered("number").rows
+
+
+def _with_slots(numbered: DataFrame) -> DataFrame:
+    """Deal each shard's rows into the piles in turn, and stack the piles."""
+
+    def divided(count):
+        return F.call_function("div", count, F.lit(PILES)), count % PILES
+
+    depth, pile = divided(F.col("before") + F.col("number") - 1)
+    height, taller_piles = divided(F.col("size"))
+    slot = pile * height + F.least(pile, taller_piles) + depth
+    return numbered.select("row.*", "shard", slot.alias("slot"))

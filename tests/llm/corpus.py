@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from collections import Counter
 
 import duckdb
 import pyarrow.parquet as pq
@@ -46,6 +47,12 @@ def documents(spark, rows):
     return table(spark, rows, DOCUMENTS)
 
 
+def busiest_task_share(frame) -> float:
+    """The share of the rows that one task of the last stage produces at most."""
+    tasks = Counter(frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
 def stored(data_dir, name) -> list[dict]:
     """The rows of a sample table."""
     return pq.read_table(table_path(data_dir, name)).to_pylist()

@@ -1,6 +1,7 @@
 """Shards follow their weights, and few records move when the shards change."""
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 from zlib import crc32
@@ -10,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.llm import queries
-from reeltally.llm.sharding import assign_shards, shard_of, write_shards
-from tests.llm.corpus import documents, stored
+from reeltally.llm.sharding import PILES, assign_shards, shard_of, write_shards
+from reeltally.operators import skew
+from tests.llm.corpus import busiest_task_share, documents, stored
 from tests.support import rows_of, settings
 
 
@@ -49,6 +51,28 @@ def test_slots_are_gapless_and_the_same_for_any_partitioning(spark):
         assert rows_of(assign_shards(docs.repartition(7), [1, 3])) == rows_of(assigned)
 
 
+def test_copies_of_a_record_lie_far_apart(spark):
+    rows = assign_shards(spark.range(999).select((F.col("id") % 333).alias("doc_id")), [1]).collect()
+    assert_gapless(rows)
+    gaps = [b.slot - a.slot for a, b in pairwise(sorted(rows)) if a.doc_id == b.doc_id]
+    assert len(gaps) == 666 and min(gaps) >= 999 // PILES - 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_keys_are_numbered_by_many_tasks_with_the_same_result(spark, monkeypatch):
+    rows = [*enumerate(["text"] * 600), *[(None, "same")] * 900, *((7, str(n)) for n in range(900))]
+    docs = documents(spark, rows)
+    divided = assign_shards(docs, [1, 1])
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", len(rows))
+    undivided = assign_shards(docs, [1, 1])
+    assert rows_of(divided) == rows_of(undivided)
+    assert busiest_task_share(divided) < 0.2 < 0.35 < busiest_task_share(undivided)
+
+
+def test_no_rows_give_no_rows(spark):
+    assert rows_of(assign_shards(documents(spark, []), [1, 1])) == []
+
+
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assigned = assign_shards(spark.range(900), [1, 1], key="id")
