@@ -15,9 +15,13 @@ from reeltally.llm.documents import uniform
 from reeltally.operators.ordered import OrderedGroups
 from reeltally.operators.skew import join_lookup
 from reeltally.sources.scratch import Workspace, materialised
+from reeltally.sources.sizing import shuffle_partitions
 
 Weights = Mapping[str | None, float] | DataFrame
 
+# The copies of a row that is very often repeated are emitted in lots of this many.
+LOT_COPIES = 1000
+
 _WORD = r"[^\x20\x09-\x0D]+"
 # Sums of this type are exact, so they do not depend on how the rows are divided among tasks.
 _EXACT = "decimal(13, 12)"
@@ -46,13 +50,25 @@ def mix(
 ) -> DataFrame:
     """The whole rows, each as often as ``plan_mix`` says.
 
-    Rows that agree in id, source and text stand in for one another.
+    Rows that agree in id, source and text stand in for one another. No rows give no rows.
     """
-    plan = _plan(docs, weights, share, max_epochs, seed).where(F.col("copies") > 0)
-    copies = materialised(plan.groupBy("identity").agg(F.sum("copies").alias("copies")))
-    rows = docs.select(_identity(), F.struct("*").alias("row")).join(copies, "identity")
-    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
-    return rows.dropDuplicates(["identity"]).select("row", each_copy).select("row.*")
+    plan = _plan(docs, weights, share, max_epochs, seed).groupBy("identity")
+    plan = plan.agg(F.sum("copies").alias("copies"), (F.count("*") > 1).alias("is_repeated"))
+    taken = materialised(plan.where(F.col("copies") > 0))
+    rows = docs.select(_identity(), F.struct("*").alias("row"))
+    lots = rows.join(taken.where(~F.col("is_repeated")), "identity").select("row", "copies")
+    repeated = taken.where("is_repeated")
+    if not repeated.isEmpty():
+        lots = lots.union(_in_lots(rows.dropDuplicates(["identity"]).join(repeated, "identity")))
+    return lots.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def _in_lots(rows: DataFrame) -> DataFrame:
+    """Divide each row's ``copies`` among tasks, since they may be a large part of the mix."""
+    firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(LOT_COPIES))
+    lots = rows.withColumn("first", F.explode(firsts))
+    lots = lots.repartition(shuffle_partitions(rows.sparkSession), "identity", "first")
+    return lots.select("row", F.least(F.col("copies") - F.col("first"), F.lit(LOT_COPIES)))
 
 
 def _identity() -> Column:
@@ -73,11 +89,14 @@ def _plan(
         weights = spark.createDataFrame(pairs, "source string, weight double")
     size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long").alias("size")
     draw = uniform(F.lit(seed), "doc_id").alias("draw")
+    # Orders equal rows, so that they can be divided among tasks. It is saved before any use.
+    serial = F.monotonically_increasing_id().alias("serial")
     with Workspace(spark, "mixing") as work:
-        sizes = work.save(docs.select(_identity(), _group(), size, draw))
+        sizes = work.save(docs.select(_identity(), _group(), size, draw, serial))
         targets = work.save(_targets(work, sizes, weights, share, max_epochs))
         rows = join_lookup(sizes, targets, ["group"], ["identity"], sizes="count")
-        lined_up = OrderedGroups.of(rows.drop("count"), ["group"], ["size", "draw", "identity"])
+        order = ["size", "draw", "identity", "serial"]
+        lined_up = OrderedGroups.of(rows.drop("count"), ["group"], order)
 
     # The whole part of a due always crosses as many integers, so only the rest is summed.
     whole = F.floor("due")

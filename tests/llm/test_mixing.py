@@ -6,9 +6,9 @@ from itertools import cycle
 
 import pytest
 
-from reeltally.llm import queries
+from reeltally.llm import mixing, queries
 from reeltally.llm.mixing import mix, plan_mix
-from tests.llm.corpus import documents, plain_words, stored
+from tests.llm.corpus import busiest_task_share, documents, plain_words, stored
 from tests.support import rows_of
 
 
@@ -64,6 +64,20 @@ def test_targets_are_met_whatever_the_partitioning(spark):
     assert Counter(row[0] for row in rows_of(mixed)) == planned
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_row_that_is_half_the_corpus_is_planned_and_emitted_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LOT_COPIES", 7)
+    docs = documents(spark, [(min(n, 500), "a b", None, "only") for n in range(1000)])
+    plan, mixed = (job(docs, {"only": 1}, share=2) for job in (plan_mix, mix))
+    assert Counter(row[0] for row in rows_of(mixed)) == dict.fromkeys(range(500), 2) | {500: 1000}
+    assert busiest_task_share(plan) < 0.25 and busiest_task_share(mixed) < 0.25
+
+
+def test_no_rows_give_no_rows(spark):
+    docs = documents(spark, [])
+    assert rows_of(plan_mix(docs, WEIGHTS)) == rows_of(mix(docs, WEIGHTS)) == []
+
+
 def test_another_seed_takes_other_documents(spark):
     docs = documents(spark, [(n, "a b", None, "only") for n in range(100)])
     plans = [rows_of(plan_mix(docs, {"only": 1}, share=0.25, seed=seed)) for seed in (0, 1)]
