@@ -13,10 +13,11 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched, chain, starmap
 from operator import itemgetter
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,11 +81,16 @@ class CaptureIndex:
     def search(self, prefixes: DataFrame) -> DataFrame:
         """Every ``line`` that starts with a ``prefix``, once for each distinct prefix.
 
-        The prefixes are sorted too, so that a task reads each block that it needs only once.
+        The prefixes are sorted too, so that a task reads each block that it needs only once. It
+        reads no further than the part in which a prefix begins. The following parts go to tasks of
+        their own, since one site may fill a large share of them.
         """
-        ordered = prefixes.select(F.col("prefix").cast("binary")).dropna()
-        ordered = ordered.distinct().repartitionByRange("prefix").sortWithinPartitions("prefix")
-        return map_batches(ordered, _search, "line string", self)
+        distinct = prefixes.select(F.col("prefix").cast("binary")).dropna().distinct()
+        beginnings = distinct.repartitionByRange("prefix")
+        following = map_batches(distinct, _following_parts, "prefix binary, part int", self.parts)
+        following = following.repartitionById(max(len(self.parts), 1), "part")
+        visits = beginnings.unionByName(following, allowMissingColumns=True)
+        return map_batches(visits.sortWithinPartitions("prefix"), _search, "line string", self)
 
 
 def _write_part(batches: Batches, location: str, block_lines: int) -> Batches:
@@ -103,15 +109,17 @@ def _write_part(batches: Batches, location: str, block_lines: int) -> Batches:
     yield pa.record_batch({"first": [first], "name": [name]})
 
 
-def _covering(entries: Sequence[Sequence], prefix: bytes) -> Sequence[Sequence]:
-    """Of parts or blocks, led by their first lines, those that may hold lines with the prefix."""
-    start = bisect_left(entries, prefix, key=itemgetter(0))
-    return entries[max(start - 1, 0) : bisect_left(entries, _after(prefix), key=itemgetter(0))]
+def _matching(entries: Sequence, prefix: bytes, line_of=itemgetter(0)) -> range:
+    """The places of the sorted parts, blocks or lines that start with the prefix."""
+    # UTF-8 has no byte 0xFF, so that sorts after every continuation.
+    return range(*(bisect_left(entries, end, key=line_of) for end in (prefix, prefix + b"\xff")))
 
 
-def _after(prefix: bytes) -> bytes:
-    """Sorts after every line with the prefix, since UTF-8 has no such byte."""
-    return prefix + b"\xff"
+def _following_parts(batches: Batches, parts: Sequence[tuple[bytes, str]]) -> Batches:
+    for batch in batches:
+        places = [_matching(parts, prefix) for prefix in batch["prefix"].to_pylist()]
+        visits = batch.take(np.repeat(np.arange(len(batch)), list(map(len, places))))
+        yield visits.append_column("part", pa.array(chain.from_iterable(places), pa.int32()))
 
 
 def _search(batches: Batches, index: CaptureIndex) -> Batches:
@@ -125,12 +133,16 @@ def _search(batches: Batches, index: CaptureIndex) -> Batches:
         with storage.open_file(f"{index.location}/{name}.cdx.gz") as file:
             return gzip.decompress(file.read_at(int(length), int(offset))).split(b"\n")[:-1]
 
-    def matches(prefix):
-        for _, name in _covering(index.parts, prefix):
-            for _, offset, length in _covering(directory(name), prefix):
-                lines = block(name, offset, length)
-                yield from lines[bisect_left(lines, prefix) : bisect_left(lines, _after(prefix))]
-
-    prefixes = chain.from_iterable(batch["prefix"].to_pylist() for batch in batches)
-    for lines in batched(chain.from_iterable(map(matches, prefixes)), 10_000):
+    def matches(prefix, part):
+        part = _matching(index.parts, prefix).start - 1 if part is None else part
+        if part < 0:
+            return
+        _, name = index.parts[part]
+        blocks = _matching(directory(name), prefix)
+        for _, offset, length in directory(name)[max(blocks.start - 1, 0) : blocks.stop]:
+            lines = block(name, offset, length)
+            yield from (lines[place] for place in _matching(lines, prefix, line_of=None))
+
+    visits = chain.from_iterable(zip(*batch.to_pydict().values(), strict=True) for batch in batches)
+    for lines in batched(chain.from_iterable(starmap(matches, visits)), 10_000):
         yield pa.record_batch({"line": pa.array(lines, pa.binary()).cast(pa.string())})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reeltally.llm import capture_index, queries, statements, warc_records, web_archive
 from reeltally.llm.web_archive import WebArchive
-from tests.llm.corpus import answer, table
+from tests.llm.corpus import answer, busiest_task_share, table
 from tests.support import rows_of, settings
 
 HOSTS = ["a.test", "www.a.test", "blog.a.test", "ab.test", "b.example:8080"]
@@ -60,6 +60,17 @@ def test_lookups_by_url_and_by_domain(spark, archive):
     assert found == [n for n in range(900) if n % 5 != 3]
 
 
+def test_a_prefix_that_fills_many_parts_is_read_by_many_tasks(spark, archive):
+    def search(*prefixes):
+        return archive.index.search(spark.createDataFrame(zip(prefixes), "prefix string"))
+
+    lines = [line for (line,) in rows_of(search(""))]
+    assert len(lines) == len(set(lines)) == 900 and busiest_task_share(search("test,")) < 0.3
+    prefixes = ["test,a", "test,a)/1", "a", "z", *(line.decode() for line, _ in archive.index.parts)]
+    expected = sorted((line,) for prefix in prefixes for line in lines if line.startswith(prefix))
+    assert rows_of(search(*prefixes)) == expected
+
+
 def test_the_files_are_plain_warc_and_the_directory_is_sparse(archive):
     folder = Path(urlparse(archive.location).path)
     files = list(folder.glob("warc/*.warc.gz"))
