@@ -25,6 +25,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def unused(spark: SparkSession, location: str) -> str:
+    """The full URI of a location that is to be written. One that exists already is refused."""
+    if exists(spark, location):
+        raise FileExistsError(f"{location} exists already")
+    return qualified(spark, location)
+
+
 def is_inside(spark: SparkSession, uri: str, folder: str) -> bool:
     """Whether a full URI lies inside a folder, which may be named without its scheme."""
     return uri.startswith(qualified(spark, folder).rstrip("/") + "/")
