@@ -47,9 +47,7 @@ def train(docs: DataFrame, order: int = 3, location: str | None = None) -> Ngram
     if order < 1:
         raise ValueError("the order must be at least 1")
     spark = docs.sparkSession
-    location = filesystem.qualified(spark, location or scratch_location(spark, "ngram-model"))
-    if filesystem.exists(spark, location):
-        raise FileExistsError(f"{location} exists already")
+    location = filesystem.unused(spark, location or scratch_location(spark, "ngram-model"))
     texts = docs.select(text_bytes().alias("text"))
     model = _count_words(texts, NgramModel(location, order, shuffle_partitions(spark)))
     with Workspace(spark, "ngrams") as work:

@@ -89,6 +89,12 @@ class NgramModel:
         """The hash array of one shard."""
         return f"{self.location}/{table.kind}-{table.length}/{shard}.arrow"
 
+    def shard_count(self, table: Table) -> int:
+        """In how many files a table lies."""
+        if table.kind == WORDS:
+            return self.word_shards
+        return self.hot_shards + (0 if table == (GRAMS, 1) else self.cold_shards)
+
     def shards(self, table: Table, words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """The shard of each sequence, given its words and their ``sequence_hashes``."""
         if table.kind == WORDS:

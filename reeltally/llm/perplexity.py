@@ -2,17 +2,20 @@
 
 Each token needs a few counts from the model's hash arrays. Usually workers memory-map those files,
 so the processes of a machine share one copy and scoring is a scan without a shuffle. If the model
-is too large for that, or its folder is not mounted, the lookups are shuffled to the shards instead,
-and a task holds one shard at a time. That costs far more and gives the same scores.
+is too large for that, or its folder is not mounted, the lookups travel instead: each *bundle* of
+texts sends its distinct hashes to the tasks that hold a *lot* of shards, and gets the counts back.
+That takes three shuffles and gives the same scores.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import pairwise, starmap
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +24,20 @@ from reeltally.llm.documents import as_bytes
 from reeltally.llm.hash_arrays import HashArray
 from reeltally.llm.hashing import sequence_hashes
 from reeltally.llm.ngram_model import CONTEXTS, GRAMS, WORDS, NgramModel, Ngrams, Table, tokens_of
-from reeltally.operators.skew import join_lookup
-from reeltally.tasks import Batches, map_batches
+from reeltally.operators.skew import salt_of
+from reeltally.sources.scratch import materialised
+from reeltally.sources.sizing import shuffle_partitions
+from reeltally.tasks import Batches, map_batches, ship_library
 
 # The customary discounts of the counts 1, 2, and 3 or more, where the corpus yields none.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# Linux lets a process hold 65,530 mappings by default, those of its libraries included.
+MAX_MAPPED_FILES = 50_000
+# About how much text makes a bundle, and how many shards make a lot.
+BUNDLE_BYTES = 2**22
+LOT_SHARDS = 32
+
 _SCORES = "n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -42,7 +53,9 @@ def score(docs: DataFrame, model: NgramModel, max_mapped_bytes: int = 32 * 2**30
     ``max_mapped_bytes`` is the most of a model that every machine can keep in its page cache.
     """
     texts = as_bytes(docs)
-    if storage.is_mounted(model.location) and model.estimated_bytes <= max_mapped_bytes:
+    files = sum(map(model.shard_count, _tables(model)))
+    fits = model.estimated_bytes <= max_mapped_bytes and files <= MAX_MAPPED_FILES
+    if fits and storage.is_mounted(model.location):
         scores = map_batches(texts, _score_mapped, f"doc_id long, {_SCORES}", model)
     else:
         scores = _score_at_shards(texts, model)
@@ -106,72 +119,123 @@ def _interpolate(model: NgramModel, answers: Iterator[np.ndarray], offsets: np.n
     }
 
 
-def _score_mapped(batches: Batches, model: NgramModel) -> Batches:
+def _reader(model: NgramModel, table: Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from shards and hashes to their counts. It keeps the shards that it opens."""
+
     @cache
-    def mapped(table, shard):
+    def opened(shard):
         return HashArray.read(model.file(table, shard))
 
-    def answer(table, shards, hashes, uses):
-        # The sort is a radix sort for small integer types.
-        shards = shards.astype(np.min_scalar_type(shards.max()))
-        order = np.argsort(shards, kind="stable")
+    def look_up(shards, hashes):
+        order, places = _shard_order(shards)
         shards, hashes = shards.take(order), hashes.take(order)
         found = [
-            mapped(table, int(shards[start])).look_up(hashes[start:stop])
+            opened(int(shards[start])).look_up(hashes[start:stop])
             for start, stop in pairwise(arrays.run_offsets(shards).tolist())
         ]
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        return np.concatenate(found, axis=1).take(places[uses], axis=1)
+        return np.concatenate(found, axis=1).take(places, axis=1)
+
+    return look_up
+
+
+def _shard_order(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of lookups by shard, and each lookup's place in it."""
+    # The sort is a radix sort for small integer types.
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return order, places
+
 
+def _score_mapped(batches: Batches, model: NgramModel) -> Batches:
+    readers = {table: _reader(model, table) for table in _tables(model)}
     codes = HashArray.read(model.codes_file)
     for batch in arrays.small_batches(batches, 2**22):
         tokens, offsets = tokens_of(batch["text"])
-        answers = starmap(answer, _lookups(model, Ngrams.of(tokens, offsets, codes, model.order)))
+        lookups = _lookups(model, Ngrams.of(tokens, offsets, codes, model.order))
+        answers = (readers[part.table](part.shards, part.hashes)[:, part.uses] for part in lookups)
         yield pa.record_batch({"doc_id": batch["doc_id"], **_interpolate(model, answers, offsets)})
 
 
 def _score_at_shards(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """Score each distinct text by sending its lookups to the shards and the counts back."""
-    keyed = texts.withColumn("key", F.unhex(F.md5("text")))
-    distinct = keyed.select("key", "text").dropDuplicates(["key"])
-    origin = "key binary, table long, place long"
-    asked = map_batches(distinct, _ask, f"{origin}, shard long, hash long", model)
-    # Ranges, unlike hashing, divide the shard of a very common word among many tasks.
-    asked = asked.repartitionByRange("table", "shard", "key").sortWithinPartitions("table", "shard")
-    answers = map_batches(asked, _answer, f"{origin}, counts array<long>", model)
-    answers = answers.repartition("key").sortWithinPartitions("key", "table", "place")
-    scores = map_batches(answers, _combine, f"key binary, {_SCORES}", model)
-    return join_lookup(keyed.select("doc_id", "key"), scores, ["key"], ["doc_id"]).drop("key")
-
-
-def _ask(batches: Batches, model: NgramModel) -> Batches:
-    codes = HashArray.read(model.codes_file)
-    for batch in arrays.small_batches(batches):
-        tokens, offsets = tokens_of(batch["text"])
-        keys, places = batch["key"].take(arrays.owners(offsets)), arrays.ranges(0, np.diff(offsets))
-        lookups = _lookups(model, Ngrams.of(tokens, offsets, codes, model.order))
-        for number, (_, shards, hashes, uses) in enumerate(lookups):
-            origin = {"key": keys, "table": np.full(len(keys), number), "place": places}
-            wanted = {"shard": shards[uses], "hash": hashes[uses].view(np.int64)}
-            yield pa.record_batch(origin | wanted)
+    """A bundle asks for each hash once, so even the commonest word crowds no task.
+
+    The counts come back in the order of the questions. The bundle works that order out again from
+    its texts, which spares sending along which token wants which count.
+    """
+    spark, size = texts.sparkSession, F.length("text") + 1
+    ship_library(spark)
+    # Once saved, the serial numbers put a row into the same bundle on every reading.
+    serial = F.monotonically_increasing_id()
+    texts = materialised(texts.withColumns({"serial": serial, "size": size}))
+    count = 1 + (texts.agg(F.sum("size")).first()[0] or 0) // BUNDLE_BYTES
+    bundle = salt_of(["serial"], F.lit(max(count, spark.sparkContext.defaultParallelism)))
+    bundles = texts.select(bundle.alias("bundle"), "doc_id", "text").groupBy("bundle")
+    tasks, lot_shards = shuffle_partitions(spark), LOT_SHARDS
+
+    origin = "bundle int, table int, lot int"
+    schema = f"{origin}, task int, shards array<int>, hashes array<long>"
+    asked = bundles.applyInArrow(lambda rows: _ask(rows, model, lot_shards, tasks), schema)
+    asked = asked.repartitionById(tasks, "task").sortWithinPartitions("table", "lot")
+    answers = map_batches(asked, _answer, f"{origin}, width int, counts binary", model)
+    answered = bundles.cogroup(answers.groupBy("bundle"))
+    schema = f"doc_id long, {_SCORES}"
+    return answered.applyInArrow(lambda rows, counts: _combine(rows, counts, model), schema)
+
+
+def _questions(bundle: pa.Table, model: NgramModel) -> tuple[Iterator[_Lookups], np.ndarray]:
+    """Each table's distinct lookups in order of shard and hash, and the offsets of the texts."""
+
+    def distinct(table, shards, hashes, uses):
+        hashes, firsts, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+        order, places = _shard_order(shards[firsts])
+        return _Lookups(table, shards[firsts[order]], hashes[order], places[numbers[uses]])
+
+    tokens, offsets = tokens_of(bundle["text"].combine_chunks())
+    grams = Ngrams.of(tokens, offsets, HashArray.read(model.codes_file), model.order)
+    return (distinct(*lookups) for lookups in _lookups(model, grams)), offsets
+
+
+def _ask(bundle: pa.Table, model: NgramModel, lot_shards: int, tasks: int) -> pa.Table:
+    """A row for each lot that the bundle needs. The few lots of a small table get several tasks."""
+    number, parts = bundle["bundle"][0].as_py(), []
+    for place, (table, shards, hashes, _) in enumerate(_questions(bundle, model)[0]):
+        offsets = arrays.run_offsets(shards // lot_shards)
+        lots = shards[offsets[:-1]] // lot_shards
+        sharing = math.ceil(tasks / math.ceil(model.shard_count(table) / lot_shards))
+        asked = {
+            "bundle": np.full(len(lots), number, np.int32),
+            "table": np.full(len(lots), place, np.int32),
+            "lot": lots.astype(np.int32),
+            "task": ((lots * sharing + number % sharing) % tasks).astype(np.int32),
+            "shards": arrays.list_array(shards.astype(np.int32), offsets),
+            "hashes": arrays.list_array(hashes.view(np.int64), offsets),
+        }
+        parts.append(pa.record_batch(asked))
+    return pa.Table.from_batches(parts)
 
 
 def _answer(batches: Batches, model: NgramModel) -> Batches:
-    for (number, shard), asked in arrays.groups(batches, "table", "shard"):
-        array = HashArray.read(model.file(_tables(model)[number], shard))
+    """The counts for each row, as unsigned integers of the least ``width`` in bytes that fits."""
+    for (place, _), asked in arrays.groups(batches, "table", "lot"):
+        look_up = _reader(model, _tables(model)[place])
         for batch in asked:
-            counts = arrays.matrix_rows(array.look_up(batch["hash"].to_numpy().view(np.uint64)).T)
-            yield batch.select(["key", "table", "place"]).append_column("counts", counts)
-
-
-def _combine(batches: Batches, model: NgramModel) -> Batches:
-    tables = _tables(model)
-    for (key,), parts in arrays.groups(batches, "key"):
-        rows = pa.concat_arrays([part["counts"] for part in parts])
-        size = len(rows) // len(tables)
-        answers = (
-            rows.slice(number * size, size).flatten().to_numpy().reshape(size, -1).T
-            for number in range(len(tables))
-        )
-        yield pa.record_batch({"key": [key], **_interpolate(model, answers, np.array([0, size]))})
+            shards, hashes = (batch[name].flatten().to_numpy() for name in ("shards", "hashes"))
+            ends = np.cumsum(batch["hashes"].value_lengths())
+            rows = np.split(look_up(shards, hashes.view(np.uint64)).T, ends[:-1])
+            rows = [counts.astype(np.min_scalar_type(counts.max())) for counts in rows]
+            widths = pa.array([counts.itemsize for counts in rows], pa.int32())
+            answers = batch.select(["bundle", "table", "lot"]).append_column("width", widths)
+            yield answers.append_column("counts", pa.array([counts.tobytes() for counts in rows]))
+
+
+def _combine(bundle: pa.Table, answers: pa.Table, model: NgramModel) -> pa.Table:
+    def counts_of(place, lookups):
+        rows = answers.filter(pc.field("table") == place).sort_by("lot")
+        packed = zip(rows["counts"].to_pylist(), rows["width"].to_pylist(), strict=True)
+        counts = np.concatenate([np.frombuffer(part, f"u{width}") for part, width in packed])
+        return counts.astype(np.int64).reshape(len(lookups.hashes), -1)[lookups.uses].T
+
+    questions, offsets = _questions(bundle, model)
+    counts = (counts_of(*question) for question in enumerate(questions))
+    return pa.table({"doc_id": bundle["doc_id"], **_interpolate(model, counts, offsets)})

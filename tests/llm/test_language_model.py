@@ -96,9 +96,21 @@ def test_scores_equal_the_textbook_with_hot_cold_and_uncoded_words(spark, monkey
     mapped = rows_of(perplexity.score(docs, model))
     expected = [textbook.score(text) for text in ["w1", "w3", "w3", *texts]]
     assert [row[4] for row in mapped] == pytest.approx(expected, rel=1e-9)
+    monkeypatch.setattr(perplexity, "BUNDLE_BYTES", 1000)
+    monkeypatch.setattr(perplexity, "LOT_SHARDS", 2)
     assert rows_of(perplexity.score(docs, model, max_mapped_bytes=0)) == mapped
 
 
+def test_a_model_of_more_files_than_a_process_may_map_is_not_mapped(spark, monkeypatch):
+    docs = documents(spark, [*enumerate(skewed_texts(0, 30)), (30, "w1 " * 70_000)])
+    model = ngram_counting.train(docs)
+    mapped = rows_of(perplexity.score(docs, model))
+    monkeypatch.setattr(perplexity, "MAX_MAPPED_FILES", 5)
+    monkeypatch.delattr(perplexity, "_score_mapped")
+    assert rows_of(perplexity.score(docs, model)) == mapped
+    assert rows_of(perplexity.score(documents(spark, []), model)) == []
+
+
 def test_a_text_longer_than_a_batch_and_a_shard(spark):
     docs = documents(spark, [(1, "a b c " * 400_000)])
     ((_, tokens, known, _, score, _),) = rows_of(perplexity.score(docs, ngram_counting.train(docs)))
