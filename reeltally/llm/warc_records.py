@@ -3,8 +3,11 @@
 import base64
 import gzip
 import hashlib
+import re
 import uuid
-from typing import NamedTuple
+import zlib
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 
 # The standard's name for a revisit that found the same payload again.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -13,6 +16,12 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 PAGE_ID, REFERS_TO_PAGE_ID = "Page-ID", "Refers-To-Page-ID"
 
 _BLANK_LINE = b"\r\n\r\n"
+# Servers may end the lines of an HTTP header with a bare line feed.
+_HTTP_HEADER = re.compile(rb".*?(?:\r?\n\r?\n|\Z)", re.DOTALL)
+_CUSTOMARY_DIGEST = re.compile("sha1:[A-Z2-7]{32}")
+# How much of a file a scan inflates at a time, and how much of a record it keeps for the header.
+_STEP_BYTES = 2**14
+_HEADER_BYTES = 2**20
 
 
 class Capture(NamedTuple):
@@ -23,7 +32,7 @@ class Capture(NamedTuple):
 
 
 class Record(NamedTuple):
-    """A record's header fields and the payload that it holds itself; a revisit holds none."""
+    """A record's header fields, by lower-case name, and the payload that it holds itself."""
 
     fields: dict[str, str]
     payload: bytes
@@ -64,20 +73,56 @@ def encode(capture: Capture, payload: bytes, date: str, original: Capture | None
 
 
 def decode(member: bytes) -> Record:
-    """Parse a record that holds an HTTP response, and check its length and its payload's digest."""
-    header, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
-    version, *lines = header.decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines)
-    length = int(fields.get("Content-Length", -1))
-    if not version.startswith("WARC/") or rest[length:] != _BLANK_LINE:
-        raise ValueError("the bytes are not one whole WARC record")
-    payload = rest[:length].partition(_BLANK_LINE)[2]
-    is_response = fields["WARC-Type"] == "response"
-    if is_response and fields["WARC-Payload-Digest"] != f"sha1:{digest_of(payload)}":
-        raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
+    """Parse a record, and check its length and, where it has the customary one, its digest.
+
+    The payload of an HTTP message is its body as sent. That of any other record is its whole block.
+    """
+    record = gzip.decompress(member)
+    fields, start = _fields(record, len(record))
+    block = record[start : -len(_BLANK_LINE)]
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http = _HTTP_HEADER.match(block)[0] if is_http else b""
+    payload, digest = block[len(http) :], fields.get("warc-payload-digest", "")
+    # Writers disagree on whether the digest of a chunked body covers the chunks' framing.
+    is_covered = fields["warc-type"] != "revisit" and b"transfer-encoding" not in http.lower()
+    if is_covered and _CUSTOMARY_DIGEST.fullmatch(digest) and digest[5:] != digest_of(payload):
+        raise ValueError(f"the payload of {fields.get('warc-record-id')} does not match its digest")
     return Record(fields, payload)
 
 
+def scan(file: BinaryIO) -> Iterator[tuple[int, int, dict[str, str]]]:
+    """The offset, length and fields of each record of a file. No payload is ever held whole."""
+    offset, waiting = 0, b""
+    while waiting := waiting or file.read(_STEP_BYTES):
+        member, beginning, size = zlib.decompressobj(16 + zlib.MAX_WBITS), b"", 0
+        try:
+            while not member.eof and (waiting := waiting or file.read(_STEP_BYTES)):
+                inflated, waiting = member.decompress(waiting), member.unused_data
+                beginning += inflated[: _HEADER_BYTES - len(beginning)]
+                size += len(inflated)
+            if not member.eof:
+                raise ValueError("the file ends inside it")
+            fields, _ = _fields(beginning, size)
+        except (zlib.error, ValueError) as error:
+            raise ValueError(f"the record at byte {offset} is damaged: {error}") from error
+        end = file.tell() - len(waiting)
+        yield offset, end - offset, fields
+        offset = end
+
+
+def _fields(beginning: bytes, size: int) -> tuple[dict[str, str], int]:
+    """The header fields of a record of ``size`` bytes, and where its block starts."""
+    start = beginning.find(_BLANK_LINE) + len(_BLANK_LINE)
+    unfolded = re.sub(r"\r\n[ \t]+", " ", beginning[:start].decode(errors="replace"))
+    version, *lines = unfolded.split("\r\n")
+    named = (line.partition(":") for line in lines if line)
+    fields = {name.lower(): value.strip(" \t") for name, _, value in named}
+    stated_size = start + int(fields.get("content-length", -1)) + len(_BLANK_LINE)
+    if not version.startswith("WARC/") or "warc-type" not in fields or stated_size != size:
+        raise ValueError("the bytes are not one whole WARC record")
+    return fields, start
+
+
 def _header(first_line: str, fields: dict) -> bytes:
     lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
     return "\r\n".join([first_line, *lines]).encode() + _BLANK_LINE

@@ -2,15 +2,17 @@
 
 Every task writes its own files under new names and reports where each record lies. Only what
 finished tasks report gets into the index, and readers go by the index alone, so lost or repeated
-tasks do no harm.
+tasks do no harm. Files that a crawler wrote can be indexed where they lie, and read the same way.
 """
 
+import io
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 from typing import Self
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +33,10 @@ FILE_BYTES = 2**30
 _STRETCH_BYTES = 2**20
 _BATCH_BYTES = 2**23
 
+# The types of record that capture a page, unlike requests and notes on the crawl.
+_CAPTURE_TYPES = {"response", "revisit", "resource", "conversion"}
+# Where a record lies. A revisit and its response have the same value in ``shared``.
+_PLACED_DDL = "page_id long, uri string, shared binary, is_revisit boolean, address string"
 _RECORD = pa.schema(
     {
         "page_id": pa.int64(),
@@ -49,7 +55,7 @@ _RECORD_DDL = (
 
 @dataclass(frozen=True)
 class WebArchive:
-    """WARC files under ``location/warc`` with their index under ``location/index``.
+    """The WARC files in a ``folder``, usually ``location/warc``, with an index at ``location``.
 
     An index line is the URL's key, the page id, the record's address, and for a revisit also that
     of its response. An address is ``file:offset:length``.
@@ -59,6 +65,7 @@ class WebArchive:
     """
 
     location: str
+    folder: str
     index: CaptureIndex
 
     @classmethod
@@ -78,9 +85,7 @@ class WebArchive:
         ``urn:page:<id>``. Other columns are ignored.
         """
         spark = pages.sparkSession
-        location = filesystem.qualified(spark, location)
-        if filesystem.exists(spark, location):
-            raise FileExistsError(f"{location} exists already")
+        location = filesystem.unused(spark, location)
         date = (captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
         # Pages that collide under the format's SHA-1 can be made on purpose, so it is not trusted.
@@ -93,16 +98,34 @@ class WebArchive:
             rows = join_lookup(rows, originals, ["content"], ["page_id", "uri"], "left", "count")
             is_revisit = ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
             rows = rows.withColumn("original", F.when(is_revisit, F.col("original")))
-            schema = "page_id long, uri string, shared binary, is_revisit boolean, address string"
-            written = map_batches(rows, _write_records, schema, location, date, FILE_BYTES)
-            lines = _index_lines(work, work.save(written))
-            return cls(location, CaptureIndex.write(work.save(lines), f"{location}/index"))
+            folder = f"{location}/warc"
+            written = map_batches(rows, _write_records, _PLACED_DDL, folder, date, FILE_BYTES)
+            return cls(location, folder, _indexed(work, written, location))
+
+    @classmethod
+    def index_files(cls, spark: SparkSession, folder: str, location: str) -> Self:
+        """Index the ``.warc.gz`` files in and below a folder; the index goes to a new location.
+
+        Each record must be a gzip member of its own. A revisit is matched to a response by its
+        payload digest, and has a null payload if the files hold none. Requests and metadata are
+        left out, and a damaged file is refused by name. One task streams through each file.
+        """
+        folder, location = filesystem.qualified(spark, folder), filesystem.unused(spark, location)
+        listing = spark.read.format("binaryFile").options(
+            recursiveFileLookup=True, pathGlobFilter="*.warc.gz"
+        )
+        files = listing.load(filesystem.glob_escaped(folder)).select("path")
+        found = map_batches(files, _scan_files, _PLACED_DDL, folder)
+        found = found.withColumn("uri", _escaped(F.col("uri")))
+        with Workspace(spark, "archive") as work:
+            return cls(location, folder, _indexed(work, found, location))
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str) -> Self:
-        """The archive that was written to, or copied to, a location."""
+    def open(cls, spark: SparkSession, location: str, folder: str | None = None) -> Self:
+        """The archive at, or copied to, a location. After ``index_files``, name its ``folder``."""
         location = filesystem.qualified(spark, location)
-        return cls(location, CaptureIndex.open(spark, f"{location}/index"))
+        folder = filesystem.qualified(spark, folder or f"{location}/warc")
+        return cls(location, folder, CaptureIndex.open(spark, f"{location}/index"))
 
     def read_pages(self, pages: DataFrame) -> DataFrame:
         """The records of each distinct ``page_id`` and ``url``."""
@@ -128,7 +151,7 @@ class WebArchive:
         tasks = shuffle_partitions(prefixes.sparkSession)
         found = found.repartition(tasks, file, F.floor(offset / _STRETCH_BYTES))
         found = found.sortWithinPartitions(file, offset)
-        return map_batches(found, _read_records, _RECORD_DDL, self.location)
+        return map_batches(found, _read_records, _RECORD_DDL, self.folder)
 
 
 def _escaped(url: Column) -> Column:
@@ -153,21 +176,44 @@ def _originals(rows: DataFrame) -> DataFrame:
     return payloads.where((F.col("count") > 1) & F.col("original.page_id").isNotNull())
 
 
-def _index_lines(work: Workspace, written: DataFrame) -> DataFrame:
+def _indexed(work: Workspace, placed: DataFrame, location: str) -> CaptureIndex:
     """Give each revisit its response's address, so that reading it needs no second search."""
-    responses = written.where(~F.col("is_revisit"))
+    placed = work.save(placed)
+    responses = placed.where(~F.col("is_revisit"))
     revisited = responses.where(F.col("shared").isNotNull()).groupBy("shared")
     revisited = work.save(revisited.agg(F.min("address").alias("response")))
-    revisits = join_lookup(written.where("is_revisit"), revisited, ["shared"], ["address"])
+    revisits = join_lookup(placed.where("is_revisit"), revisited, ["shared"], ["address"], "left")
     line = F.concat_ws(" ", _capture_key(F.col("uri")), "address", "response")
-    return responses.unionByName(revisits, allowMissingColumns=True).select(line.alias("line"))
-
-
-def _write_records(batches: Batches, location: str, date: str, file_bytes: int) -> Batches:
+    lines = responses.unionByName(revisits, allowMissingColumns=True).select(line.alias("line"))
+    return CaptureIndex.write(work.save(lines), f"{location}/index")
+
+
+def _scan_files(batches: Batches, folder: str) -> Batches:
+    def placed(path):
+        name = quote(path.removeprefix(folder).lstrip("/"))
+        with io.BufferedReader(storage.open_file(path), _BATCH_BYTES) as file:
+            try:
+                for offset, length, fields in warc_records.scan(file):
+                    row = _described(fields)
+                    if row["record_type"] in _CAPTURE_TYPES:
+                        is_revisit = row["record_type"] == "revisit"
+                        address = f"{name}:{offset}:{length}"
+                        yield row["page_id"], row["url"], row["payload_digest"], is_revisit, address
+            except ValueError as error:
+                raise ValueError(f"{path}: {error}") from error
+
+    types = (pa.int64(), pa.string(), pa.binary(), pa.bool_(), pa.string())
+    paths = chain.from_iterable(batch["path"].to_pylist() for batch in batches)
+    for rows in batched(chain.from_iterable(map(placed, paths)), 10_000):
+        columns = list(map(pa.array, zip(*rows, strict=True), types))
+        yield pa.record_batch(columns, ["page_id", "uri", "shared", "is_revisit", "address"])
+
+
+def _write_records(batches: Batches, folder: str, date: str, file_bytes: int) -> Batches:
     parts = (batch[start : start + 256] for batch in batches for start in range(0, len(batch), 256))
     for first in parts:
         name = f"{uuid.uuid4().hex}.warc.gz"
-        with storage.create(f"{location}/warc/{name}") as file:
+        with storage.create(f"{folder}/{name}") as file:
             for part in chain([first], parts):
                 yield _append(file, name, part, date)
                 if file.tell() >= file_bytes:
@@ -194,31 +240,37 @@ def _append(file: pa.NativeFile, name: str, pages: pa.RecordBatch, date: str) ->
     )
 
 
-def _read_records(batches: Batches, location: str) -> Batches:
+def _described(fields: dict[str, str]) -> dict:
+    """The columns of ``_RECORD`` that a record's header gives."""
+    page_id, refers_to = fields.get(PAGE_ID.lower()), fields.get(REFERS_TO_PAGE_ID.lower())
+    uri, digest = fields.get("warc-target-uri", ""), fields.get("warc-payload-digest")
+    # Version 1.0 of the format allowed angle brackets. Around a written page's URL they are text.
+    is_bracketed = page_id is None and uri.startswith("<") and uri.endswith(">")
+    return {
+        "page_id": page_id and int(page_id),
+        "url": uri[1:-1] if is_bracketed else uri,
+        "record_type": fields["warc-type"],
+        "payload_digest": digest and digest.removeprefix("sha1:"),
+        "refers_to": refers_to and int(refers_to),
+    }
+
+
+def _read_records(batches: Batches, folder: str) -> Batches:
     opened = lru_cache(8)(storage.open_file)
 
     @lru_cache(2)
     def record_at(address):
         name, offset, length = address.split(":")
-        member = opened(f"{location}/warc/{name}").read_at(int(length), int(offset))
+        member = opened(f"{folder}/{unquote(name)}").read_at(int(length), int(offset))
         return warc_records.decode(member)
 
     for batch in batches:
         rows, size = [], 0
         for address, response in zip(*batch.to_pydict().values(), strict=True):
-            fields, payload = record_at(address).fields, record_at(response or address).payload
-            page_id, refers_to = fields.get(PAGE_ID), fields.get(REFERS_TO_PAGE_ID)
-            rows.append(
-                {
-                    "page_id": page_id and int(page_id),
-                    "url": fields["WARC-Target-URI"],
-                    "record_type": fields["WARC-Type"],
-                    "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-                    "refers_to": refers_to and int(refers_to),
-                    "payload": payload,
-                }
-            )
-            size += len(payload)
+            row, holder = _described(record_at(address).fields), record_at(response or address)
+            row["payload"] = None if holder.fields["warc-type"] == "revisit" else holder.payload
+            rows.append(row)
+            size += len(holder.payload)
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, _RECORD)
                 rows, size = [], 0

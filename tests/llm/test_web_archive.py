@@ -1,11 +1,13 @@
 """Web archives, by exact round trips. All addresses and pages are made up."""
 
 import gzip
+import random
 import re
 from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,7 +68,8 @@ def test_a_prefix_that_fills_many_parts_is_read_by_many_tasks(spark, archive):
 
     lines = [line for (line,) in rows_of(search(""))]
     assert len(lines) == len(set(lines)) == 900 and busiest_task_share(search("test,")) < 0.3
-    prefixes = ["test,a", "test,a)/1", "a", "z", *(line.decode() for line, _ in archive.index.parts)]
+    prefixes = ["test,a", "test,a)/1", "a", "z"]
+    prefixes += [first.decode() for first, _ in archive.index.parts]
     expected = sorted((line,) for prefix in prefixes for line in lines if line.startswith(prefix))
     assert rows_of(search(*prefixes)) == expected
 
@@ -114,6 +117,51 @@ def test_a_damaged_record_is_refused():
             warc_records.decode(gzip.compress(damaged))
 
 
+def crawled(kind, uri, block, *more):
+    """A record as a crawler might write it, in version 1.0 and with its own spelling."""
+    lines = ["WARC/1.0", f"warc-type:{kind}", f"WARC-Target-URI: <{uri}>", "Note: is\r\n folded"]
+    header = "\r\n".join([*lines, *more, f"Content-length: {len(block)}"])
+    return gzip.compress(header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_files_of_a_crawler_are_indexed_where_they_lie(spark, tmp_path):
+    body, folder = random.Random(0).randbytes(3_000_000), tmp_path / "crawl [1]"
+    digest = warc_records.digest_of(body)
+    http = ["Content-Type: application/http", f"WARC-Payload-Digest: sha1:{digest}"]
+    (folder / "day 2%").mkdir(parents=True)
+    (folder / "first.warc.gz").write_bytes(
+        crawled("request", "http://a.test/", b"GET / HTTP/1.1\r\n\r\n")
+        + crawled("response", "http://a.test/", b"HTTP/1.0 200 OK\n\n" + body, *http)
+        + crawled("conversion", "http://a.test/b c", b"one\r\n\r\ntwo")
+    )
+    (folder / "day 2%" / "second.warc.gz").write_bytes(
+        crawled("revisit", "http://blog.a.test/", b"", *http)
+        + crawled("revisit", "http://a.test/old", b"", "WARC-Payload-Digest: sha256:00")
+        + crawled("resource", "http://other.test/", b"other")
+    )
+    WebArchive.index_files(spark, str(folder), str(tmp_path / "index"))
+    archive = WebArchive.open(spark, str(tmp_path / "index"), str(folder))
+    found = archive.read_domains(spark.createDataFrame([("a.test",)], ["domain"]))
+    assert rows_of(found.drop("page_id", "refers_to")) == [
+        ("http://a.test/", "response", digest, body),
+        ("http://a.test/b c", "conversion", None, b"one\r\n\r\ntwo"),
+        ("http://a.test/old", "revisit", "sha256:00", None),
+        ("http://blog.a.test/", "revisit", digest, body),
+    ]
+
+
+def test_a_damaged_file_is_refused_by_name(spark, tmp_path):
+    record = crawled("resource", "http://a.test/", b"text")
+    # Spoilt on purpose: cut off, not compressed, and two records in one member.
+    for tail in (record[:-3], b"plain text", gzip.compress(2 * gzip.decompress(record))):
+        with pytest.raises(ValueError, match=f"record at byte {len(record)} is damaged"):
+            list(warc_records.scan(pa.BufferReader(record + tail)))
+    (tmp_path / "cut.warc.gz").write_bytes(record[:-3])
+    with pytest.raises(Exception, match="cut.warc.gz: the record at byte 0"):
+        WebArchive.index_files(spark, str(tmp_path), str(tmp_path / "index"))
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     expected = answer(sample_dir, "pages", statements.ARCHIVE_ROUND_TRIP)
     assert rows_of(queries.archive_round_trip(spark, sample_dir)) == expected
