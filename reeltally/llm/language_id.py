@@ -7,6 +7,7 @@ needs no shuffle. Its size is fixed by the number of hashed features and of lang
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm import arrays
+from reeltally.llm import arrays, storage
 from reeltally.llm.documents import uniform, valid_text
 from reeltally.llm.ftrl import Ftrl, Vector, fit_temperature, softmax
+from reeltally.sources import filesystem
 from reeltally.tasks import Batches, map_batches, ship_library
 
 UNDETERMINED = "und"
@@ -50,6 +52,16 @@ class LanguageClassifier:
     weights: np.ndarray
     temperature: float
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the model to a new file, for later jobs on corpora without labels."""
+        storage.write_arrays(filesystem.unused(spark, location), vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Self:
+        """A saved model."""
+        stored = storage.read_arrays(filesystem.qualified(spark, location))
+        return cls(**stored | {"languages": stored["languages"].tolist()})
+
 
 def train(
     docs: DataFrame, max_training_rows: int = 8_000, optimiser: Ftrl = Ftrl()

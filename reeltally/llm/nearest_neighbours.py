@@ -9,17 +9,19 @@ segments.
 
 import math
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm import arrays
+from reeltally.llm import arrays, storage
 from reeltally.llm.documents import uniform
 from reeltally.llm.multiprobe import HashFamily, tuned_family
 from reeltally.operators.ranking import first_per_key, top_n_per_group
 from reeltally.operators.skew import every_salt, salt_of
+from reeltally.sources import filesystem
 from reeltally.sources.scratch import Workspace, materialised
 from reeltally.sources.sizing import shuffle_partitions
 from reeltally.tasks import Batches, map_batches
@@ -43,6 +45,21 @@ class VectorIndex:
     segments: int
     family: HashFamily | None = None
 
+    def save(self, location: str) -> None:
+        """Write a built index to a new folder. The hash functions go last and mark it complete."""
+        location = filesystem.unused(self.rows.sparkSession, location)
+        self.rows.write.parquet(f"{location}/rows")
+        description = vars(self.family) | {"segments": self.segments}
+        storage.write_arrays(f"{location}/family.npz", description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Self:
+        """A saved index."""
+        location = filesystem.qualified(spark, location)
+        description = storage.read_arrays(f"{location}/family.npz")
+        segments, rows = description.pop("segments"), spark.read.parquet(f"{location}/rows")
+        return cls(rows, len(description["lines"]), segments, HashFamily(**description))
+
 
 def build_index(
     vectors: DataFrame,

@@ -1,10 +1,12 @@
 """Files that tasks write and read themselves, on a shared mount or any store that Arrow knows."""
 
+import io
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
@@ -39,6 +41,20 @@ def contents(location: str) -> pa.Buffer:
         return file.read_buffer()
 
 
+def write_arrays(location: str, named: dict) -> None:
+    """Save named arrays and numbers, which must fit in memory, as one compressed file."""
+    packed = io.BytesIO()
+    np.savez_compressed(packed, **named)
+    with create(location) as file:
+        file.write(packed.getvalue())
+
+
+def read_arrays(location: str) -> dict:
+    """What ``write_arrays`` saved."""
+    with np.load(io.BytesIO(contents(location))) as named:
+        return {name: value if value.ndim else value.item() for name, value in named.items()}
+
+
 def _resolved(location: str) -> tuple[fs.FileSystem, str]:
     if is_mounted(location):
         return fs.LocalFileSystem(), re.sub(r"^file:/*", "/", location)

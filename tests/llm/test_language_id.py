@@ -67,6 +67,16 @@ def test_rare_languages_long_texts_and_odd_rows(spark, model):
     assert kept.columns == docs.columns and [row[0] for row in rows_of(kept)] == [0, 0, 2]
 
 
+def test_a_saved_model_predicts_alike_and_is_never_overwritten(spark, model, tmp_path):
+    location, chance = str(tmp_path / "languages.npz"), random.Random(2)
+    model.save(spark, location)
+    loaded = language_id.LanguageClassifier.load(spark, location)
+    docs = documents(spark, enumerate(text_in(language, chance, 2) for language in SYLLABLES))
+    assert rows_of(language_id.identify(docs, loaded)) == rows_of(language_id.identify(docs, model))
+    with pytest.raises(FileExistsError):
+        model.save(spark, location)
+
+
 def test_a_text_in_no_learned_language_is_rejected(spark, model):
     assert language_id.keep_identified(documents(spark, [(1, "雾山水")]), model).isEmpty()
 

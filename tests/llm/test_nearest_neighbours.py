@@ -8,7 +8,7 @@ import pytest
 
 from reeltally.llm import nearest_neighbours, queries
 from reeltally.llm.multiprobe import HashFamily, perturbations
-from reeltally.llm.nearest_neighbours import build_index, search
+from reeltally.llm.nearest_neighbours import VectorIndex, build_index, search
 from tests.llm.corpus import stored, table
 from tests.support import rows_of
 
@@ -70,6 +70,17 @@ def test_odd_vectors_and_a_query_far_from_all(spark):
     assert [row[2:] for row in far] == [(3, pytest.approx(-0.6, abs=1e-5)), (1, -0.6)]
 
 
+def test_a_saved_index_answers_alike_and_is_never_overwritten(spark, tmp_path):
+    matrix = np.random.default_rng(0).standard_normal((200, 8))
+    vectors, location = vectors_of(spark, enumerate(matrix.tolist())), str(tmp_path / "index")
+    index = build_index(vectors)
+    index.save(location)
+    loaded = VectorIndex.load(spark, location)
+    assert rows_of(search(loaded, vectors)) == rows_of(search(index, vectors))
+    with pytest.raises(FileExistsError):
+        index.save(location)
+
+
 def test_no_vectors(spark):
     vectors = vectors_of(spark, [])
     assert rows_of(search(build_index(vectors), vectors_of(spark, [(1, [1.0])]))) == []

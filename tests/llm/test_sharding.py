@@ -52,7 +52,8 @@ def test_slots_are_gapless_and_the_same_for_any_partitioning(spark):
 
 
 def test_copies_of_a_record_lie_far_apart(spark):
-    rows = assign_shards(spark.range(999).select((F.col("id") % 333).alias("doc_id")), [1]).collect()
+    thrice = spark.range(999).select((F.col("id") % 333).alias("doc_id"))
+    rows = assign_shards(thrice, [1]).collect()
     assert_gapless(rows)
     gaps = [b.slot - a.slot for a, b in pairwise(sorted(rows)) if a.doc_id == b.doc_id]
     assert len(gaps) == 666 and min(gaps) >= 999 // PILES - 1
