@@ -1,19 +1,28 @@
 """A proposed main genre, from the summary, for movies that list none."""
 
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.functions.text import TAGS, terms
+from reeltally.functions.text import TAGS, space_separated, terms
 from reeltally.models.holdout import TEST, TRAIN, has_role, role
-from reeltally.operators.ranking import first_per_key
 from reeltally.operators.skew import join_lookup
 from reeltally.sources.scratch import Workspace, materialised
-from reeltally.sources.sizing import shuffle_partitions
+from reeltally.tasks import ship_library
 
 # Each genre's terms are blended with this many occurrences at the rates of all summaries.
 _BLENDED_OCCURRENCES = 5000
 # Evidence is added up in whole multiples of 1 / this, so equal summaries get exactly equal sums.
 _PRECISION = 2**20
+# A task scores a bundle of about this size, in which a movie weighs its terms and a fixed part.
+_BUNDLE_BYTES = 32 * 2**20
+_MOVIE_BYTES = 16
+# About how many lifts and sums a task works on at a time.
+_NUMBERS_AT_ONCE = 2**16
 
 
 def impute(movies: DataFrame) -> DataFrame:
@@ -21,8 +30,8 @@ def impute(movies: DataFrame) -> DataFrame:
 
     The model is naive Bayes over the distinct terms of whole summaries, with Dirichlet smoothing
     (Zhai and Lafferty, 2001), and learns from train movies alone. It is a table with a row for each
-    genre and term that occur together, and is applied by joins, so it has room for all of both. A
-    summary without any known term gets the commonest genre.
+    term, listing the genres that use it, so it has room for all of both. A summary without any
+    known term gets the commonest genre.
     """
     spark, genre = movies.sparkSession, TAGS.first("genres")
     with Workspace(spark, "genre-model") as work:
@@ -31,14 +40,17 @@ def impute(movies: DataFrame) -> DataFrame:
                 "movie_id",
                 role(genre.isNotNull(), "unlabelled"),
                 genre.alias("genre"),
-                F.array_distinct(terms("summary")).alias("terms"),
-            )
+                # No term holds a space, and one text is smaller in a shuffle than an array.
+                F.array_join(F.array_distinct(terms("summary")), " ").alias("terms"),
+            ),
+            compression="zstd",
         )
         train = examples.where(has_role(TRAIN))
-        sizes = [F.count("*").alias("movies"), F.sum(F.size("terms")).alias("occurrences")]
-        genres = work.save(train.groupBy("genre").agg(*sizes))
-        lifts = work.save(_lifts(work, train, genres))
-        predicted = examples.join(_likeliest(work, examples, lifts, genres), "movie_id", "left")
+        counts = work.save(_mentions(train, "genre").groupBy("genre", "term").count())
+        genres = work.save(_genres(train, counts))
+        labelled = work.save(_likeliest(work, examples, work.save(_lifts(counts, genres)), genres))
+        names = genres.select("label", F.col("genre").alias("predicted_genre"))
+        predicted = join_lookup(labelled, names, ["label"], spread=["movie_id"], how="left")
         commonest = _commonest_genre(examples)
         guess = F.coalesce("predicted_genre", commonest).alias("predicted_genre")
         return materialised(predicted.select("movie_id", "role", "genre", guess))
@@ -62,36 +74,103 @@ def _commonest_genre(examples: DataFrame) -> Column:
     return counts.orderBy(F.desc("count"), "genre").limit(1).select("genre").scalar()
 
 
-def _lifts(work: Workspace, train: DataFrame, genres: DataFrame) -> DataFrame:
-    """By how much a ``term`` is likelier under a ``genre`` than if the genre had never used it."""
-    mentions = train.select("genre", F.explode("terms").alias("term"))
-    counts = work.save(mentions.groupBy("genre", "term").count())
-    totals = counts.groupBy("term").agg(F.sum("count").alias("total"), F.count("*").alias("genres"))
-    usual = _BLENDED_OCCURRENCES * F.col("total") / genres.select(F.sum("occurrences")).scalar()
-    lift = (F.log1p(F.col("count") / usual) * _PRECISION).cast("bigint").alias("lift")
-    joined = join_lookup(counts, totals, ["term"], spread=["genre"], sizes="genres")
-    return joined.select("term", F.xxhash64("genre").alias("label"), lift)
+def _mentions(examples: DataFrame, by: str) -> DataFrame:
+    with_terms = examples.where(F.col("terms") != "")
+    return with_terms.select(by, F.explode(space_separated("terms")).alias("term"))
+
+
+def _genres(train: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each genre's log ``prior``, the ``dilution`` that a known term costs it, and its ``label``.
+
+    Labels count from 0 in the order of the names.
+    """
+    used = counts.groupBy("genre").agg(F.sum("count").alias("occurrences"))
+    return used.join(train.groupBy("genre").count(), "genre").select(
+        "genre",
+        "occurrences",
+        (F.row_number().over(Window.orderBy("genre")) - 1).alias("label"),
+        F.log("count").alias("prior"),
+        F.log1p(F.col("occurrences") / _BLENDED_OCCURRENCES).alias("dilution"),
+    )
+
+
+def _lifts(counts: DataFrame, genres: DataFrame) -> DataFrame:
+    """By how much a ``term`` is likelier under its ``labels`` than if they had never used it."""
+    usual = _BLENDED_OCCURRENCES * F.col("total") / F.col("occurrences")
+
+    def lift(count):
+        return (F.log1p(count / usual) * _PRECISION).cast("int")
+
+    return (
+        join_lookup(counts, genres.select("genre", "label"), ["genre"], spread=["term"])
+        .groupBy("term")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "label"))).alias("uses"),
+            F.sum("count").alias("total"),
+        )
+        .withColumn("occurrences", genres.select(F.sum("occurrences")).scalar())
+        .withColumns({"labels": F.col("uses.label"), "lifts": F.transform("uses.count", lift)})
+        .select("term", "labels", "lifts")
+    )
 
 
 def _likeliest(
     work: Workspace, examples: DataFrame, lifts: DataFrame, genres: DataFrame
 ) -> DataFrame:
-    """The ``predicted_genre`` of each movie, among the genres that have used any of its terms."""
-    spread_out = examples.repartition(shuffle_partitions(examples.sparkSession), "movie_id")
-    mentions = spread_out.select("movie_id", F.explode("terms").alias("term"))
-    # One genre's row of each term is marked, so that the marks count a movie's known terms.
-    firsts = lifts.groupBy("term").agg(F.min("label").alias("first"), F.count("*").alias("genres"))
-    marked = join_lookup(lifts, firsts, ["term"], spread=["label"], sizes="genres")
-    marked = marked.select(*lifts.columns, (F.col("label") == F.col("first")).alias("mark"))
-    sums = work.save(
-        join_lookup(mentions, work.save(marked), ["term"], spread=["movie_id"])
-        .groupBy("movie_id", "label")
-        .agg(F.sum("lift").alias("lift"), F.count_if("mark").alias("marks"))
+    """Each movie with the best ``label`` among the genres that have used any of its terms.
+
+    A common term occurs in nearly every genre, so joining single movies to the model would give a
+    row for each movie and genre. Instead a bundle of movies fetches each of its distinct terms
+    once, and the sums never leave the task that scores it.
+    """
+    ship_library(examples.sparkSession)
+    size = examples.select(F.sum(F.octet_length("terms") + _MOVIE_BYTES)).first()[0] or 0
+    bundles = 1 + size // _BUNDLE_BYTES
+    bundled = examples.withColumn("bundle", F.pmod(F.hash("movie_id"), F.lit(bundles)))
+    wanted = work.save(_mentions(bundled, "bundle").distinct(), compression="zstd")
+    fetched = wanted.join(lifts.hint("merge"), "term")
+    priors, dilutions = map(
+        np.array, genres.orderBy("label").select("prior", "dilution").toArrow().columns
     )
-    known = F.sum("marks").over(Window.partitionBy("movie_id"))
-    dilution = F.log1p(F.col("occurrences") / _BLENDED_OCCURRENCES)
-    score = F.log("movies") + F.col("lift") / _PRECISION - known * dilution
-    labelled = genres.withColumn("label", F.xxhash64("genre"))
-    scored = join_lookup(sums, labelled, ["label"], spread=["movie_id"]).withColumn("score", score)
-    best = first_per_key(scored, ["movie_id"], [F.desc("score"), "genre"])
-    return best.select("movie_id", F.col("genre").alias("predicted_genre"))
+
+    def score(movies, model):
+        labels = _best_labels(movies["terms"], model, priors, dilutions)
+        return movies.select(["movie_id", "role", "genre"]).append_column("label", labels)
+
+    def by_bundle(rows):
+        return rows.repartitionById(bundles, "bundle").groupBy("bundle")
+
+    together = by_bundle(bundled).cogroup(by_bundle(fetched))
+    return together.applyInArrow(score, "movie_id bigint, role string, genre string, label int")
+
+
+def _best_labels(
+    texts: pa.ChunkedArray, model: pa.Table, priors: np.ndarray, dilutions: np.ndarray
+) -> pa.Array:
+    """The label with the highest score for each text, the lowest of equals; null without a term."""
+    pieces = pc.split_pattern(texts, " ")
+    rows = pc.index_in(pc.list_flatten(pieces), value_set=model["term"])
+    owners = pc.list_parent_indices(pieces).filter(rows.is_valid()).to_numpy()
+    rows = rows.drop_null().to_numpy()
+    if not len(rows):
+        return pa.nulls(len(texts), pa.int32())
+    labels, lifts = (pc.list_flatten(model[name]).to_numpy() for name in ("labels", "lifts"))
+    widths = pc.list_value_length(model["labels"]).to_numpy()
+    ends = np.cumsum(widths)
+
+    offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
+    known = np.diff(offsets)
+    numbers = np.cumsum(np.bincount(owners, widths[rows], len(texts)) + len(priors))
+    starts = np.unique(numbers // _NUMBERS_AT_ONCE, return_index=True)[1]
+    best = np.empty(len(texts), np.int32)
+    for start, stop in pairwise([*starts, len(texts)]):
+        part = slice(offsets[start], offsets[stop])
+        width = widths[rows[part]]
+        entries = np.repeat(ends[rows[part]] - np.cumsum(width), width) + np.arange(width.sum())
+        cells = np.repeat((owners[part] - start) * len(priors), width) + labels[entries]
+        sums = np.bincount(cells, lifts[entries], (stop - start) * len(priors))
+        sums = sums.reshape(-1, len(priors))
+        scores = priors + sums / _PRECISION - known[start:stop, None] * dilutions
+        # Every lift is above 0, so a genre without a sum has used none of the terms.
+        best[start:stop] = np.where(sums > 0, scores, -np.inf).argmax(axis=1)
+    return pa.array(best, mask=known == 0)

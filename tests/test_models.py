@@ -1,5 +1,6 @@
 """Models of the catalogue: held-out quality, exact solutions and degenerate input."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -11,7 +12,7 @@ from reeltally.models import main_genre, scores
 from reeltally.operators.mixture import features_of, fit_mixture
 from reeltally.queries import estimates
 from tests import awkward
-from tests.support import cleaned_by_sql, movie, rows_of, tags_of, write_catalogue
+from tests.support import cleaned_by_sql, finished_stages, movie, rows_of, tags_of, write_catalogue
 
 # Made up for the tests: each genre's effect on the score, and the words of its summaries.
 GENRES = {
@@ -65,6 +66,28 @@ def expected_role(movie_id, labelled, otherwise):
     return otherwise if not labelled else "train" if movie_id % 5 else "test"
 
 
+def naive_bayes(movies):
+    """Each movie's likeliest genre, for movies with at most one genre and plain words."""
+    train = [m for m in movies if m["genres"] and m["movie_id"] % 5]
+    sizes, counts = Counter(m["genres"] for m in train), defaultdict(Counter)
+    for m in train:
+        counts[m["genres"]].update(set(m["summary"].split()))
+    totals = sum(counts.values(), Counter())
+
+    def likeliest(summary):
+        known = set(summary.split()) & set(totals)
+
+        def score(genre):
+            blended = (counts[genre][t] + 5000 * totals[t] / totals.total() for t in known)
+            rates = (count / (counts[genre].total() + 5000) for count in blended)
+            return math.log(sizes[genre]) + math.fsum(map(math.log, rates))
+
+        candidates = [genre for genre in sizes if known & set(counts[genre])]
+        return max(sorted(candidates or sizes), key=score)
+
+    return [likeliest(m["summary"]) for m in movies]
+
+
 def test_scores_beat_the_train_mean_and_ignore_test_movies(spark, data_dir, tampered_dir):
     predictions = estimates.score_imputation(spark, data_dir)
     rows = rows_of(predictions)
@@ -118,6 +141,32 @@ def test_each_of_a_hundred_genres_can_be_predicted(spark, tmp_path):
     assert [row[3] for row in rows] == [row[2] for row in rows]
 
 
+def test_a_word_of_all_genres_costs_no_row_for_each_movie_and_genre(spark, tmp_path):
+    movies = [
+        movie(n, genres=f"Genre {n // 20}", summary=f"the {word(n // 20)}") for n in range(2000)
+    ]
+    with finished_stages(spark) as stages:
+        rows = rows_of(estimates.genre_imputation(spark, write_catalogue(tmp_path, movies)))
+    assert [row[3] for row in rows] == [m["genres"] for m in movies]
+    on_disk = sum(stage.outputRecords() + stage.shuffleWriteRecords() for stage in stages)
+    assert on_disk < 10 * len(movies)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_movies_in_many_bundles_get_the_genres_of_one_model(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(main_genre, "_BUNDLE_BYTES", 2000)
+    monkeypatch.setattr(main_genre, "_NUMBERS_AT_ONCE", 50)
+    chance, movies = random.Random(2), []
+    for n in range(500):
+        genre = chance.randrange(8)
+        words = (word(chance.randrange(10 * genre + 30)) for _ in range(chance.randrange(20)))
+        movies.append(movie(n, genres=f"Genre {genre}" if genre else None, summary=" ".join(words)))
+    movies += [movie(501, genres="Tie B", summary="xx"), movie(502, genres="Tie A", summary="xx")]
+    movies += [movie(503, genres="Silent", summary=""), movie(505, genres="New", summary="yy")]
+    rows = rows_of(estimates.genre_imputation(spark, write_catalogue(tmp_path, movies)))
+    assert [row[3] for row in rows] == naive_bayes(movies)
+
+
 def test_every_tag_and_every_director_has_an_effect_on_the_score(spark, tmp_path):
     chance, movies = random.Random(1), []
     for n in range(14_000):
