@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.numbers import whole_quotient
 from reeltally.operators.skew import every_salt, join_lookup, salt_count, salt_of
 from reeltally.sources.scratch import iterate, materialised
+from reeltally.sources.sizing import shuffled_unless_tiny
 
 _STEPS_PER_SAVE = 4
 _PEOPLE_PER_MASK = 64
@@ -37,8 +38,9 @@ def collaboration_rank(
     moving = F.abs(F.col("rank") - F.col("previous")) > tolerance * F.col("rank")
     ranks = iterate(start, several_steps, until=lambda state: state.where(moving).isEmpty())
     partners = F.col("largest.others") + F.coalesce("further", F.lit(0))
+    ranked = shuffled_unless_tiny(people).join(ranks.select("person", "rank"), "person")
     return (
-        people.join(ranks.select("person", "rank"), "person")
+        shuffled_unless_tiny(ranked)
         .join(_further_partners(seats), "person", "left")
         .select("member", partners.alias("partners"), "rank")
     )
@@ -91,7 +93,7 @@ def _step(state: DataFrame, seats: DataFrame, damping: float) -> DataFrame:
     target = (1 - damping) + damping * F.sum("drawn")
     return (
         state.withColumn("salt", every_salt(F.col("salts")))
-        .join(seats, ["person", "salt"])
+        .join(shuffled_unless_tiny(seats), ["person", "salt"])
         .withColumn("drawn", drawn)
         .groupBy("person", "strength", "salts")
         .agg(

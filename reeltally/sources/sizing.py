@@ -53,3 +53,11 @@ def unsplit_if_tiny(scan: DataFrame) -> DataFrame:
     """Tell Spark that one tiny file is one partition, which spares what follows its shuffles."""
     is_tiny = estimated_bytes(scan) <= TINY_BYTES and len(scan.inputFiles()) == 1
     return scan.coalesce(1) if is_tiny else scan
+
+
+def shuffled_unless_tiny(table: DataFrame) -> DataFrame:
+    """Have the table's next join shuffle both sides, even if one of them could be broadcast.
+
+    That suits a loop, where each pass is a new query that would collect the table all over again.
+    """
+    return table if estimated_bytes(table) <= TINY_BYTES else table.hint("merge")

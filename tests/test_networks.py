@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.operators.collaboration import collaboration_rank
 from reeltally.operators.components import connected_components
 from reeltally.operators.neighbours import nearest_neighbours
 from reeltally.plans.catalogue import LIST_FIELDS
 from reeltally.queries.reports import director_influence, similar_movies
+from reeltally.sources import sizing
 from tests.support import cleaned_by_sql, finished_stages, movie, rows_of, tags_of, write_catalogue
 
 
@@ -85,6 +87,21 @@ def test_partners_in_huge_overlapping_crews(spark, tmp_path):
     assert found == {n: 9999 if 1000 <= n < 9000 else 8999 for n in range(10_000)}
 
 
+def test_more_passes_do_not_collect_the_network_more_often(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TINY_BYTES", -1)
+    works = spark.range(30_000)
+    guest_and_host = F.array("id", -1 - F.pmod(F.xxhash64("id"), F.lit(10_000)))
+    ran, collected = [], []
+    for tolerance in (10.0, 0.05):
+        with finished_stages(spark) as stages:
+            ranks = collaboration_rank(works, guest_and_host, tolerance=tolerance)
+        assert ranks.agg(F.avg("rank")).first()[0] == pytest.approx(1)
+        ran.append(len(stages))
+        collected.append(sum(stage.resultSize() > 100_000 for stage in stages))
+    assert ran[0] < ran[1]
+    assert collected[0] == collected[1]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_influence_on_awkward_tables(spark, awkward_dir):
     expected = solved_influence(cleaned_by_sql(awkward_dir))
